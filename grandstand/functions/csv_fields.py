@@ -1,11 +1,11 @@
 """Strict reading of one CSV record held in a text column.
 
 `from_csv` repairs broken quoting, accepts loosely written numbers and does not say which field
-was at fault, so it cannot decide what a load must refuse. These expressions can.
+was at fault, so it cannot decide what a load must refuse. These expressions can. They are
+written as SQL because a load needs them for dozens of columns, and one parsed expression is
+built far faster than a tree of column objects.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampType
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
@@ -18,23 +18,31 @@ _SPELLINGS = {
 }
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes; null if the quoting is broken."""
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    is_sound = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(record, ",")).when(is_sound, fields)
+def split_fields(record: str) -> str:
+    """SQL for the fields of a record, still in their quotes; null if the quoting is broken."""
+    return rf"""
+        CASE
+            WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
+                THEN split({record}, ',')
+            WHEN {record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
+                THEN regexp_extract_all({record} || ',', r'({_FIELD}),', 1)
+        END"""
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field. An empty field is null unless it was quoted."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def unquote(field: str) -> str:
+    """SQL for the text of a field. An empty field is null unless it was quoted."""
+    return f"""
+        CASE
+            WHEN startswith({field}, '"')
+                THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            WHEN {field} <> '' THEN {field}
+        END"""
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """`text` as a value of `data_type`; null if it is misspelt or out of range."""
+def typed_value(text: str, data_type: DataType) -> str:
+    """SQL for a text as a value of `data_type`; null if it is misspelt or out of range."""
     if isinstance(data_type, StringType):
         return text
     spelling = next(pattern for kind, pattern in _SPELLINGS.items() if isinstance(data_type, kind))
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    return rf"CASE WHEN {text} RLIKE r'\A{spelling}\z' THEN {value} END"

@@ -1,10 +1,13 @@
 """Which messages of the event feed become events."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.models.staging import stage
-from grandstand.operators.copies import known_ids
+from grandstand.operators.copies import already_held
+from grandstand.operators.frames import literal_rows
 from grandstand.operators.ranking import first_per_key
 from grandstand.sources.schemas import EVENT_FEED, EVENTS
 
@@ -22,5 +25,14 @@ def first_valid_messages(messages: DataFrame) -> DataFrame:
 
 def accepted_events(messages: DataFrame, known_events: DataFrame) -> DataFrame:
     """The staged events that the messages add to `known_events`, each with its `batch_no`."""
-    replayed = known_ids(messages, known_events, "event_id")
+    replayed = already_held(known_events, messages, "event_id")
     return stage(first_valid_messages(messages).join(replayed, "event_id", "left_anti"), EVENT_FEED)
+
+
+def batch_marks(events: DataFrame) -> DataFrame:
+    """One row per `batch_no` with `mark_ts`, the latest event time in all lower batches."""
+    ends = sorted(events.groupBy("batch_no").agg(F.unix_micros(F.max("event_ts"))).collect())
+    latest_before = [None, *accumulate((end for _, end in ends), max)]
+    marks = [(batch_no, mark) for (batch_no, _), mark in zip(ends, latest_before, strict=False)]
+    rows = literal_rows(events.sparkSession, marks, "batch_no int, micros bigint")
+    return rows.select("batch_no", F.timestamp_micros("micros").alias("mark_ts"))

@@ -68,17 +68,19 @@ def profile_versions(states: DataFrame) -> DataFrame:
     """Turn profile states into versions, each valid until the next one starts.
 
     At one instant the highest `change_id` wins, and a state equal to the one before it opens no
-    version. The last version has a null `valid_to`.
+    version. `version_no` counts from 1, and the last version has a null `valid_to`.
     """
-    timeline = SlicedWindow.by_time(["user_id"], "valid_from")
-    winners = first_per_key(states, ["user_id", "valid_from"], [F.desc_nulls_last("change_id")])
-    profiles = winners.withColumn("profile", F.struct(*PROFILE))
+    winners = materialize(
+        first_per_key(states, ["user_id", "valid_from"], [F.desc_nulls_last("change_id")])
+    )
+    timeline = SlicedWindow.by_time(["user_id"], "valid_from").if_needed_for(winners)
     openings = (
-        timeline.lag(profiles, "profile", "previous")
+        timeline.lag(winners.withColumn("profile", F.struct(*PROFILE)), "profile", "previous")
         .where(~F.col("profile").eqNullSafe(F.col("previous")))
-        .select("user_id", "signup_ts", "valid_from", *PROFILE)
+        .select("user_id", "signup_ts", "valid_from", *PROFILE, F.lit(1).alias("one"))
     )
-    return timeline.lead(materialize(openings), "valid_from", "valid_to")
+    numbered = timeline.running_sum(openings, "one", "version_no").drop("one")
+    return timeline.lead(numbered, "valid_from", "valid_to")
 
 
 def with_user_version(interactions: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -12,58 +12,63 @@ from grandstand.scratch import materialize
 
 TIME_SLICE = timedelta(minutes=10)
 
+# The most rows of one key that a single task is asked to sort.
+MAX_ROWS_PER_KEY = 50_000
 
-@dataclass(frozen=True)
-class SlicedWindow:
-    """A window by `keys` and `order` that never sorts a whole key in one task.
 
-    Each key is cut into slices that are handled independently. A second window, which sees only
-    one or two rows per slice, carries values across the cuts. Results equal those of the plain
-    window as long as `slice_number` never decreases along `order`, `order` has no ties within a
-    key, and keys are not null.
-    """
+@dataclass(frozen=True)
+class PlainWindow:
+    """A window by `keys` and `order` that gives each key to one task."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column
-
-    @classmethod
-    def by_time(cls, keys: Sequence[str], instant: str, *tie_breaks: str) -> "SlicedWindow":
-        return cls(keys, [instant, *tie_breaks], slot_number(instant, TIME_SLICE))
 
-    def lag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the previous row's `column` as `name`."""
-        return self._shift(rows, column, name, 1)
+    def lag(self, rows: DataFrame, column: str, name: str, offset: int = 1) -> DataFrame:
+        """Add the previous row's `column` as `name`, or with an offset of -1 the next row's."""
+        return rows.withColumn(name, F.lag(column, offset).over(self._spec()))
 
     def lead(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the next row's `column` as `name`."""
-        return self._shift(rows, column, name, -1)
+        return self.lag(rows, column, name, -1)
 
     def running_sum(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the sum of `column` up to and including each row as `name`."""
-        total = F.sum(column).over(self._so_far()) + F.coalesce("_carried", F.lit(0))
-        carried = self._carry(rows, F.sum(column), F.sum)
-        return carried.withColumn(name, total).drop("_slice", "_carried")
+        return rows.withColumn(name, F.sum(column).over(self._up_to(Window.currentRow)))
 
     def fill_forward(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace each null in `column` by the key's latest earlier value."""
+        return rows.withColumn(column, _latest(column).over(self._up_to(Window.currentRow)))
 
-        def latest(name: str) -> Column:
-            return F.last(name, ignorenulls=True)
+    def _spec(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-        position = F.when(F.col(column).isNotNull(), F.struct(*self.order))
-        carried = self._carry(rows, F.max_by(column, position), latest)
-        filled = F.coalesce(latest(column).over(self._so_far()), "_carried")
-        return carried.withColumn(column, filled).drop("_slice", "_carried")
+    def _up_to(self, last_row: int) -> WindowSpec:
+        return self._spec().rowsBetween(Window.unboundedPreceding, last_row)
 
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
-    def _so_far(self) -> WindowSpec:
-        return self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+@dataclass(frozen=True)
+class SlicedWindow(PlainWindow):
+    """A window that never sorts a whole key in one task.
 
-    def _shift(self, rows: DataFrame, column: str, name: str, offset: int) -> DataFrame:
-        in_slice = self._in_slice()
+    Each key is cut into slices that are handled independently. A second window, which sees only
+    one or two rows per slice, carries values across the cuts. Results equal those of the plain
+    window as long as `slice_number` never decreases along `order`, `order` has no ties within a
+    key, and keys are not null.
+    """
+
+    slice_number: Column
+
+    @classmethod
+    def by_time(cls, keys: Sequence[str], instant: str, *tie_breaks: str) -> "SlicedWindow":
+        return cls(keys, [instant, *tie_breaks], slot_number(instant, TIME_SLICE))
+
+    def if_needed_for(self, rows: DataFrame) -> PlainWindow:
+        """This window if `rows` has a hot key, and otherwise the cheaper plain one."""
+        hot_keys = rows.groupBy(*self.keys).count().where(F.col("count") > MAX_ROWS_PER_KEY)
+        return self if hot_keys.count() else PlainWindow(self.keys, self.order)
+
+    def lag(self, rows: DataFrame, column: str, name: str, offset: int = 1) -> DataFrame:
+        in_slice = self._in_slice()._spec()
         marked = rows.withColumn("_slice", self.slice_number).withColumns(
             {
                 name: F.lag(column, offset).over(in_slice),
@@ -71,27 +76,40 @@ class SlicedWindow:
                 "_hands_over": F.lag("_slice", -offset).over(in_slice).isNull(),
             }
         )
-        across_slices = Window.partitionBy(*self.keys).orderBy(*self.order)
-        edges = (
-            marked.where(F.col("_receives") | F.col("_hands_over"))
-            .withColumn(name, F.lag(column, offset).over(across_slices))
-            .where("_receives")
-        )
-        return marked.where(~F.col("_receives")).unionByName(edges).select(*rows.columns, name)
+        edges = marked.where(F.col("_receives") | F.col("_hands_over"))
+        received = super().lag(edges, column, name, offset).where("_receives")
+        return marked.where(~F.col("_receives")).unionByName(received).select(*rows.columns, name)
+
+    def running_sum(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        summed = self._in_slice().running_sum(self._carry(rows, F.sum(column), F.sum), column, name)
+        total = F.col(name) + F.coalesce("_carried", F.lit(0))
+        return summed.withColumn(name, total).drop("_slice", "_carried")
+
+    def fill_forward(self, rows: DataFrame, column: str) -> DataFrame:
+        position = F.when(F.isnotnull(column), F.struct(*self.order))
+        carried = self._carry(rows, F.max_by(column, position), _latest)
+        filled = self._in_slice().fill_forward(carried, column)
+        return filled.withColumn(column, F.coalesce(column, "_carried")).drop("_slice", "_carried")
+
+    def _in_slice(self) -> PlainWindow:
+        return PlainWindow([*self.keys, "_slice"], self.order)
 
     def _carry(self, rows: DataFrame, summary: Column, fold: Callable[[str], Column]) -> DataFrame:
         """Give each row `_carried`: the summaries of its key's earlier slices, folded into one."""
         sliced = materialize(rows).withColumn("_slice", self.slice_number)
-        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = PlainWindow(self.keys, ["_slice"])._up_to(-1)
         carried = (
             sliced.groupBy(*self.keys, "_slice")
             .agg(summary.alias("_summary"))
-            .select(*self.keys, "_slice", fold("_summary").over(earlier).alias("_carried"))
+            .select(*self.keys, "_slice", fold("_summary").over(earlier_slices).alias("_carried"))
         )
         return sliced.join(carried, [*self.keys, "_slice"])
 
 
+def _latest(column: str) -> Column:
+    return F.last(column, ignorenulls=True)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, instant: str, valid_from: str
 ) -> DataFrame:
@@ -107,15 +125,18 @@ def as_of_join(
         F.lit(False).alias("_is_row"),
         F.struct(*attributes).alias("_version"),
     )
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(starts, allowMissingColumns=True)
-    filled = SlicedWindow.by_time([key], instant, "_is_row").fill_forward(timeline, "_version")
+    timeline = materialize(
+        rows.withColumn("_is_row", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    )
+    window = SlicedWindow.by_time([key], instant, "_is_row").if_needed_for(timeline)
+    filled = window.fill_forward(timeline, "_version")
     return filled.where("_is_row").select(*rows.columns, "_version.*")
 
 
 def exact_median(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """The median of an integer column per key, found on a histogram instead of in one buffer."""
     histogram = rows.groupBy(key, column).agg(F.count("*").alias("_count"))
-    window = SlicedWindow([key], [column], F.shiftright(column, 12))
+    window = SlicedWindow([key], [column], F.shiftright(column, 12)).if_needed_for(rows)
     cumulative = window.running_sum(histogram, "_count", "_through")
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_size")))
     before = F.col("_through") - F.col("_count")

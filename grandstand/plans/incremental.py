@@ -7,57 +7,70 @@ from grandstand.functions.dates import month_id
 from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
-from grandstand.operators.frames import literal_rows
+from grandstand.models.feed import batch_marks
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import CONTENT
 from grandstand.sources.snapshot import Snapshot
-from grandstand.sources.upserts import matching_rows, swap_rows
+from grandstand.sources.upserts import KeyedTable
 
 
-class FactJob(BatchJob):
-    """A fact stored by day, built in full from `history` and then fed batches of staged events."""
+class HighWaterFact(BatchJob):
+    """Upserts the interactions of staged events later than anything stored. This loses data.
+
+    Events at or before the mark are ignored, and an interaction that continues in a later batch
+    is replaced by its continuation. Rows without a session never match and are always inserted.
+    `LateEventFact` has none of these flaws.
+    """
+
+    TABLE = KeyedTable(FACT, [*GRAIN, "keyless_since"], "date_id")
 
     def __init__(self, root: str, history: DataFrame) -> None:
         super().__init__(history.sparkSession, root)
         self.history = history
 
+    @staticmethod
+    def _rows(events: DataFrame) -> DataFrame:
+        # A new row starts after every stored one, so its start keeps it from matching any.
+        keyless_since = F.when(F.isnull("session_id"), F.col("first_event_ts"))
+        return fact.interaction_fact(events).withColumn("keyless_since", keyless_since)
+
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.replace(FACT, fact.interaction_fact(self.history), "date_id")
+        self.TABLE.replace(snapshot, self._rows(self.history))
+
+    def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
+        # A row is only ever replaced by a later one, so superseded rows cannot raise the mark.
+        newer = fact.after_high_water(rows, self.TABLE.with_superseded(snapshot))
+        self.TABLE.upsert(snapshot, self._rows(newer))
 
     def result(self) -> DataFrame:
-        return self.open().read(FACT)
+        return self.TABLE.read(self.open()).drop("keyless_since")
 
 
-class HighWaterFact(FactJob):
-    """Upserts the interactions of events later than anything stored. This loses data.
+class LateEventFact(BatchJob):
+    """Keeps the fact equal to a full refresh, however late or split the staged events arrive.
 
-    Events at or before the mark are ignored, and an interaction that continues in a later batch
-    is replaced by its continuation. Rows without a key never match and are always inserted.
-    `LateEventFact` has none of these flaws.
+    New events are combined with the stored rows that they continue, so old events are never read
+    again. Each event must be passed only once; `models.feed.accepted_events` sees to that.
     """
 
-    def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        stored = snapshot.read(FACT)
-        updates = materialize(fact.interaction_fact(fact.after_high_water(rows, stored)))
-        keyed = updates.where(F.isnotnull("content_session_id"))
-        replaced = matching_rows(stored.select(*GRAIN, "date_id"), keyed, GRAIN)
-        swap_rows(snapshot, FACT, GRAIN, replaced, updates)
+    TABLE = KeyedTable(FACT, GRAIN, "date_id")
 
+    def __init__(self, root: str, history: DataFrame) -> None:
+        super().__init__(history.sparkSession, root)
+        self.history = history
 
-class LateEventFact(FactJob):
-    """Keeps the fact equal to a full refresh, however late or split the events arrive.
-
-    New events are combined with the stored rows that they continue, so old events are never read
-    again. Each event must be passed only once; `models.feed.accepted_events` sees to that.
-    """
+    def create_tables(self, snapshot: Snapshot) -> None:
+        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(fact.interactions(rows))
-        continued = matching_rows(snapshot.read(FACT), additions, GRAIN)
-        restated = fact.as_fact(fact.combine_interactions(continued, additions))
-        swap_rows(snapshot, FACT, GRAIN, continued, restated)
+        continued = self.TABLE.look_up(snapshot, additions)
+        self.TABLE.upsert(snapshot, fact.as_fact(fact.combine_interactions(continued, additions)))
+
+    def result(self) -> DataFrame:
+        return self.TABLE.read(self.open())
 
 
 def high_water_outcome(history: DataFrame, batches: DataFrame) -> DataFrame:
@@ -66,16 +79,10 @@ def high_water_outcome(history: DataFrame, batches: DataFrame) -> DataFrame:
     Nothing is stored: each batch's mark follows from the latest event times before it, and the
     last batch with events beyond its mark supplies an interaction's whole row.
     """
-    latest_micros = F.unix_micros(F.max("event_ts"))
-    event_times = history.select(F.col("event_ts").alias("max_event_ts"))
-    mark = fact.high_water_mark(event_times).select(F.unix_micros("mark_ts")).first()[0]
-    marks = []
-    for batch_no, latest in sorted(batches.groupBy("batch_no").agg(latest_micros).collect()):
-        marks.append((batch_no, mark))
-        mark = max(mark, latest)
-    merged = batches.join(
-        literal_rows(batches.sparkSession, marks, "batch_no int, mark bigint"), "batch_no"
-    ).where(F.unix_micros("event_ts") > F.col("mark"))
+    first_mark = fact.high_water_mark(history.withColumnRenamed("event_ts", "max_event_ts"))
+    merged = batches.join(batch_marks(batches), "batch_no").where(
+        F.col("event_ts") > F.greatest("mark_ts", first_mark.scalar())
+    )
     events = history.join(batches, GRAIN, "left_semi").unionByName(merged, allowMissingColumns=True)
     candidates = fact.interactions(events.where(F.isnotnull("session_id")), "batch_no")
     return fact.as_fact(first_per_key(candidates, GRAIN, [F.desc_nulls_last("batch_no")]))
@@ -84,30 +91,32 @@ def high_water_outcome(history: DataFrame, batches: DataFrame) -> DataFrame:
 class DailyContentMart(BatchJob):
     """Daily performance per item, restated for just the days that a batch of events touches.
 
-    Distinct users cannot be added up, so the interactions are stored too, by day, and a touched
-    day is recomputed from them.
+    Distinct users cannot be added up, so the interactions are stored too, and the rows of the
+    touched days and items are recomputed from them. An interaction that a late event moves to an
+    earlier day touches both days.
     """
 
-    INTERACTIONS, MART = "interactions", "daily_content_mart"
+    INTERACTIONS = KeyedTable("interactions", GRAIN, "date_id")
+    MART = KeyedTable("daily_content_mart", ["date_id", "content_id"], "date_id")
 
     def __init__(self, root: str, history: DataFrame) -> None:
         super().__init__(history.sparkSession, root)
         self.history = history
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.replace(self.INTERACTIONS, fact.interactions(self.history), "date_id")
-        snapshot.replace(self.MART, daily_content(snapshot.read(self.INTERACTIONS)), "date_id")
+        self.INTERACTIONS.replace(snapshot, fact.interactions(self.history))
+        self.MART.replace(snapshot, daily_content(self.INTERACTIONS.read(snapshot)))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(fact.interactions(rows))
-        continued = matching_rows(snapshot.read(self.INTERACTIONS), additions, GRAIN)
-        restated = fact.combine_interactions(continued, additions)
-        days = swap_rows(snapshot, self.INTERACTIONS, GRAIN, continued, restated)
-        restated_days = daily_content(snapshot.read(self.INTERACTIONS, days))
-        snapshot.replace_partitions(self.MART, restated_days, days)
+        continued = materialize(self.INTERACTIONS.look_up(snapshot, additions))
+        self.INTERACTIONS.upsert(snapshot, fact.combine_interactions(continued, additions))
+        touched = continued.unionByName(additions).select(*self.MART.keys)
+        affected = self.INTERACTIONS.read(snapshot).join(touched, self.MART.keys, "left_semi")
+        self.MART.upsert(snapshot, daily_content(affected), remove=continued)
 
     def result(self) -> DataFrame:
-        return self.open().read(self.MART)
+        return self.MART.read(self.open())
 
 
 def daily_content(interactions: DataFrame) -> DataFrame:
@@ -127,7 +136,7 @@ class ContentDimension(BatchJob):
     loses. Edits cluster on recent items, so the table is partitioned by month of publication.
     """
 
-    TABLE = "content_dim"
+    TABLE = KeyedTable("content_dim", ["content_id"], "publish_month")
     VERSION = ("updated_ts", "update_id")
 
     def __init__(self, root: str, content: DataFrame) -> None:
@@ -142,15 +151,16 @@ class ContentDimension(BatchJob):
         unedited = self.content.withColumns(
             {"updated_ts": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}
         )
-        snapshot.replace(self.TABLE, self._stored_form(unedited), "publish_month")
+        self.TABLE.replace(snapshot, self._stored_form(unedited))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        key = ["content_id"]
         edits = self._stored_form(rows.dropna(subset=["content_id", "updated_ts"]))
-        edited = matching_rows(snapshot.read(self.TABLE), edits.select(*key).distinct(), key)
-        latest_first = [F.desc_nulls_last(name) for name in self.VERSION]
-        winners = first_per_key(edited.unionByName(edits), key, latest_first)
-        swap_rows(snapshot, self.TABLE, key, edited, winners)
+        candidates = materialize(self._latest(edits))
+        incumbents = self.TABLE.look_up(snapshot, candidates)
+        self.TABLE.upsert(snapshot, self._latest(incumbents.unionByName(candidates)))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, ["content_id"], [*map(F.desc_nulls_last, self.VERSION)])
 
     def result(self) -> DataFrame:
-        return self.open().read(self.TABLE).drop("update_id", "publish_month")
+        return self.TABLE.read(self.open()).drop("update_id", "publish_month")

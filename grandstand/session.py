@@ -46,6 +46,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # By default each daily folder of a table is listed by a task of its own.
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     return spark
 
 

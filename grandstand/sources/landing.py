@@ -21,30 +21,26 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     `bad_value` or `missing_value`. `column_name` is the leftmost column with that fault.
     """
     carried = [*ORIGIN, "csv_text"]
-    texts = {name: F.col(f"{name}_text") for name in table.columns}
-    body = records.where(
-        (F.col("target_table") == table.name) & (F.col("record_no") != HEADER_RECORD_NO)
+    texts = [f"{unquote(f'get(fields, {i})')} AS {name}_text" for i, name in enumerate(table.columns)]
+    values = [f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in table.columns.items()]
+    return (
+        records.where(f"target_table = '{table.name}' AND record_no <> {HEADER_RECORD_NO}")
+        .selectExpr(*carried, f"{split_fields('csv_text')} AS fields")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .withColumn("fault", _first_fault(table))
+        .selectExpr(*carried, *table.columns, "fault.*")
     )
-    typed = (
-        body.select(*carried, split_fields(F.col("csv_text")).alias("fields"))
-        .select(
-            *carried,
-            F.array_size("fields").eqNullSafe(len(texts)).alias("well_formed"),
-            *(unquote(F.get("fields", i)).alias(f"{name}_text") for i, name in enumerate(texts)),
-        )
-        .withColumns({name: typed_value(texts[name], kind) for name, kind in table.columns.items()})
-    )
-    fault = F.when(~F.col("well_formed"), _fault("malformed", None))
-    for name, text in texts.items():
-        fault = fault.when(text.isNotNull() & F.isnull(name), _fault("bad_value", name))
-    for name in table.required:
-        fault = fault.when(F.isnull(name), _fault("missing_value", name))
-    return typed.withColumn("fault", fault).select(*carried, *table.columns, "fault.*")
 
 
-def _fault(reason: str, column: str | None) -> Column:
-    column_name = F.lit(column).cast("string")
-    return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
+def _first_fault(table: Table) -> Column:
+    faults = {f"array_size(fields) IS DISTINCT FROM {len(table.columns)}": "'malformed', NULL"}
+    for name in table.columns:
+        faults[f"{name}_text IS NOT NULL AND {name} IS NULL"] = f"'bad_value', '{name}'"
+    for name in table.required:
+        faults[f"{name} IS NULL"] = f"'missing_value', '{name}'"
+    branches = " ".join(f"WHEN {found} THEN struct({fault})" for found, fault in faults.items())
+    return F.expr(f"CASE {branches} END").cast("struct<reason string, column_name string>")
 
 
 def sort_out_records(records: DataFrame, table: Table, root: str) -> DataFrame:

@@ -1,39 +1,98 @@
-"""Changing some rows of a stored table by rewriting only the partitions that hold them."""
+"""Upserts into a stored table, at a cost that follows the batch and not the table.
+
+Late events scatter over weeks of daily partitions, so rewriting every touched partition would
+rewrite half the table per batch. A batch therefore writes only its own rows, to a side table
+that reads lay over the main one. Every few batches the side table is folded in.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grandstand.operators.frames import distinct_values, join_null_safe
-from grandstand.scratch import materialize
 from grandstand.sources.snapshot import Snapshot
 
-
-def matching_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs among `changes`, fetched once. Nulls match each other."""
-    return materialize(join_null_safe(stored, changes.select(*keys), keys, "left_semi"))
+UPSERTS_PER_FOLD = 8
 
 
-def swap_rows(
-    snapshot: Snapshot, name: str, keys: Sequence[str], old: DataFrame, new: DataFrame
-) -> list[int]:
-    """Take the rows `old` out of a table, put `new` in, and return the partitions rewritten.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which the rows given for a key replace all earlier rows of that key.
 
-    The partitions of both count, because a restated row may move and leave its old one empty.
+    Null key values match each other.
     """
-    column = snapshot.partition_column(name)
-    touched = distinct_values(old.select(column).union(new.select(column)), column)
-    kept = join_null_safe(snapshot.read(name, touched), old.select(*keys), keys, "left_anti")
-    snapshot.replace_partitions(name, kept.unionByName(new), touched)
-    return touched
-
-
-def add_totals(snapshot: Snapshot, name: str, keys: Sequence[str], amounts: DataFrame) -> None:
-    """Add `amounts` to a table of sums whose partition follows from its keys."""
-    column = snapshot.partition_column(name)
-    touched = distinct_values(amounts, column)
-    groups = [*keys, column]
-    sums = [F.sum(measure).alias(measure) for measure in amounts.columns if measure not in groups]
-    totals = snapshot.read(name, touched).unionByName(amounts).groupBy(*groups).agg(*sums)
-    snapshot.replace_partitions(name, totals, touched)
+
+    name: str
+    keys: Sequence[str]
+    partition_by: str | None = None
+
+    @property
+    def _recent(self) -> str:
+        return f"{self.name}_recent"
+
+    def create(self, snapshot: Snapshot, schema: StructType) -> None:
+        """Start the table afresh, without rows."""
+        snapshot.create(self.name, schema, self.partition_by)
+        recent = StructType([*schema]).add("is_removal", "boolean").add("upsert_no", "integer")
+        snapshot.create(self._recent, recent)
+
+    def replace(self, snapshot: Snapshot, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.create(snapshot, rows.schema)
+        snapshot.append(self.name, rows)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        return self._with_recent(snapshot, snapshot.read(self.name))
+
+    def with_superseded(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows along with replaced ones that are not yet folded away; needs no join."""
+        main = snapshot.read(self.name)
+        return main.union(snapshot.read(self._recent).where("NOT is_removal").select(*main.columns))
+
+    def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `wanted`."""
+        return self._matching(self.read(snapshot), wanted, "left_semi")
+
+    def upsert(self, snapshot: Snapshot, rows: DataFrame, remove: DataFrame | None = None) -> None:
+        """Insert or replace `rows`, and remove the keys in `remove` that `rows` does not have."""
+        pending = len(snapshot.folders(self._recent))
+        if not pending and not snapshot.folders(self.name):
+            snapshot.append(self.name, rows)
+            return
+        changes = rows.withColumn("is_removal", F.lit(False))
+        if remove is not None:
+            removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        snapshot.append(self._recent, changes.withColumn("upsert_no", F.lit(pending)))
+        if pending + 1 >= UPSERTS_PER_FOLD:
+            self.fold(snapshot)
+
+    def fold(self, snapshot: Snapshot) -> None:
+        """Move the recent upserts into the main table, rewriting only the partitions they touch.
+
+        A row may have moved, so the partition that it leaves counts as touched too.
+        """
+        main, recent = snapshot.read(self.name), snapshot.read(self._recent)
+        if column := self.partition_by:
+            left = self._matching(main, recent, "left_semi").select(column)
+            touched = distinct_values(left.union(recent.select(column)).dropna(), column)
+            rows = self._with_recent(snapshot, snapshot.read(self.name, touched))
+            snapshot.replace_partitions(self.name, rows, touched)
+        else:
+            snapshot.replace(self.name, self._with_recent(snapshot, main))
+        snapshot.create(self._recent, recent.schema)
+
+    def _with_recent(self, snapshot: Snapshot, main: DataFrame) -> DataFrame:
+        if not snapshot.folders(self._recent):
+            return main
+        recent = snapshot.read(self._recent)
+        latest = recent.groupBy(*self.keys).agg(F.max("upsert_no").alias("upsert_no"))
+        current = join_null_safe(recent, latest, latest.columns, "left_semi").where("NOT is_removal")
+        return self._matching(main, recent, "left_anti").union(current.select(*main.columns))
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, others.select(*self.keys), self.keys, how)

@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.functions.dates import seconds_between
-from grandstand.models.feed import accepted_events, first_valid_messages, is_valid_message
+from grandstand.models.feed import (
+    accepted_events,
+    batch_marks,
+    first_valid_messages,
+    is_valid_message,
+)
 from grandstand.models.staging import stage
-from grandstand.operators.copies import known_ids
-from grandstand.operators.frames import distinct_values, literal_rows, union_all
+from grandstand.operators.copies import already_held
+from grandstand.operators.frames import literal_rows
 from grandstand.plans.batches import BatchJob
 from grandstand.plans.incremental import LateEventFact
 from grandstand.scratch import materialize
+from grandstand.session import concurrently
 from grandstand.sources.schemas import EVENT_FEED, EVENTS
 from grandstand.sources.snapshot import Snapshot
 
 
 def _unseen_messages(messages: DataFrame, seen: DataFrame) -> DataFrame:
     """Each message once, unless an earlier micro-batch has brought it already."""
-    redelivered = known_ids(messages, seen, "message_id")
+    redelivered = already_held(seen, messages, "message_id")
     return materialize(messages.distinct().join(redelivered, "message_id", "left_anti"))
 
 
@@ -45,29 +51,26 @@ class EventIngest(BatchJob):
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         messages = _unseen_messages(rows, snapshot.read(self.OUTCOMES))
-        # Who holds each event id: the raw events, an earlier micro-batch, or one of these messages.
-        claims = union_all(
-            holders.select("event_id", F.lit(is_raw).alias("is_raw"), holder.alias("holder"))
-            for holders, is_raw, holder in (
-                (known_ids(messages, self.raw_events, "event_id"), True, F.lit(None)),
-                (known_ids(messages, snapshot.read(self.EVENTS), "event_id"), False, F.lit(None)),
-                (first_valid_messages(messages), False, F.col("message_id")),
-            )
+        stored_ids = self.raw_events.select("event_id", F.lit("replay").alias("repeat")).union(
+            snapshot.read(self.EVENTS).select("event_id", F.lit("retry"))
         )
-        owners = claims.groupBy("event_id").agg(
-            F.max("is_raw").alias("is_raw"),
-            F.when(F.count("*") == 1, F.max("holder")).alias("holder"),
+        firsts = first_valid_messages(messages).select("message_id", F.lit(True).alias("is_first"))
+        outcome = F.coalesce(
+            F.when(~is_valid_message(), "invalid"),
+            F.col("repeat"),
+            F.when(F.col("is_first"), "accepted").otherwise("retry"),
         )
-        outcome = (
-            F.when(~is_valid_message(), "invalid")
-            .when(F.col("is_raw"), "replay")
-            .when(F.col("holder") == F.col("message_id"), "accepted")
-            .otherwise("retry")
+        judged = materialize(
+            messages.join(already_held(stored_ids, messages, "event_id"), "event_id", "left")
+            .join(firsts, "message_id", "left")
+            .withColumn("outcome", outcome)
         )
-        judged = messages.join(materialize(owners), "event_id", "left").withColumn("outcome", outcome)
-        snapshot.append(self.EVENTS, judged.where(F.col("outcome") == "accepted"))
-        snapshot.append(self.QUARANTINE, messages.where(~is_valid_message()))
-        snapshot.append(self.OUTCOMES, judged)
+        outputs = {
+            self.EVENTS: judged.where(F.col("outcome") == "accepted"),
+            self.QUARANTINE: judged.where(F.col("outcome") == "invalid"),
+            self.OUTCOMES: judged,
+        }
+        concurrently(self.spark, lambda name: snapshot.append(name, outputs[name]), outputs)
 
     def result(self) -> DataFrame:
         return self.open().read(self.OUTCOMES)
@@ -100,36 +103,20 @@ class LatenessMonitor(BatchJob):
 
     SEEN, REPORTS = "seen_messages", "reports"
     COUNTS = ("message_count", "behind_mark", "over_1h", "over_24h", "from_future")
+    REPORT_SCHEMA = (
+        "batch_no int, message_count bigint, mark_ts timestamp, behind_mark bigint, over_1h bigint,"
+        " over_24h bigint, from_future bigint, oldest_event_ts timestamp, newest_event_ts timestamp"
+    )
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        no_messages = literal_rows(self.spark, [], EVENT_FEED.schema)
-        snapshot.create(self.SEEN, no_messages.select("message_id").schema)
-        snapshot.create(self.REPORTS, self._report(no_messages, None).schema)
+        snapshot.create(self.SEEN, StructType.fromDDL("message_id bigint"))
+        snapshot.create(self.REPORTS, StructType.fromDDL(self.REPORT_SCHEMA))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         timed = rows.select("message_id", "batch_no", "received_ts", "event_ts").dropna()
         messages = _unseen_messages(timed, snapshot.read(self.SEEN))
         snapshot.append(self.SEEN, messages)
-        for batch_no in distinct_values(messages, "batch_no"):
-            earlier = snapshot.read(self.REPORTS).where(F.col("batch_no") < batch_no)
-            mark = earlier.agg(F.unix_micros(F.max("newest_event_ts"))).first()[0]
-            batch = messages.where(F.col("batch_no") == batch_no)
-            snapshot.append(self.REPORTS, self._report(batch, mark))
-
-    @staticmethod
-    def _report(messages: DataFrame, mark_micros: int | None) -> DataFrame:
-        mark = F.timestamp_micros(F.lit(mark_micros).cast("bigint"))
-        delay = seconds_between("event_ts", "received_ts")
-        return messages.groupBy("batch_no").agg(
-            F.count("*").alias("message_count"),
-            mark.alias("mark_ts"),
-            F.count_if(F.col("event_ts") <= mark).alias("behind_mark"),
-            F.count_if(delay > timedelta(hours=1).total_seconds()).alias("over_1h"),
-            F.count_if(delay > timedelta(hours=24).total_seconds()).alias("over_24h"),
-            F.count_if(delay < 0).alias("from_future"),
-            F.min("event_ts").alias("oldest_event_ts"),
-            F.max("event_ts").alias("newest_event_ts"),
-        )
+        snapshot.append(self.REPORTS, _lateness(messages, snapshot.read(self.REPORTS)))
 
     def result(self) -> DataFrame:
         parts = self.open().read(self.REPORTS).drop("newest_event_ts")
@@ -137,3 +124,22 @@ class LatenessMonitor(BatchJob):
             (F.sum if name in self.COUNTS else F.min)(name).alias(name) for name in parts.columns[1:]
         ]
         return parts.groupBy("batch_no").agg(*combined)
+
+
+def _lateness(messages: DataFrame, earlier_reports: DataFrame) -> DataFrame:
+    times = messages.select("batch_no", "event_ts")
+    marks = batch_marks(times.union(earlier_reports.select("batch_no", "newest_event_ts")))
+    delay = seconds_between("event_ts", "received_ts")
+    return (
+        messages.join(marks, "batch_no")
+        .groupBy("batch_no", "mark_ts")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(F.col("event_ts") <= F.col("mark_ts")).alias("behind_mark"),
+            F.count_if(delay > timedelta(hours=1).total_seconds()).alias("over_1h"),
+            F.count_if(delay > timedelta(hours=24).total_seconds()).alias("over_24h"),
+            F.count_if(delay < 0).alias("from_future"),
+            F.min("event_ts").alias("oldest_event_ts"),
+            F.max("event_ts").alias("newest_event_ts"),
+        )
+    )

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.dates import month_id
 from grandstand.models.staging import stage
 from grandstand.models.users import PROFILE, edit_states, profile_versions, signup_states
-from grandstand.operators.sequences import SlicedWindow
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import USER_CHANGES
 from grandstand.sources.snapshot import Snapshot
-from grandstand.sources.upserts import swap_rows
+from grandstand.sources.upserts import KeyedTable
 
 
 class UserHistory(BatchJob):
@@ -21,41 +19,27 @@ class UserHistory(BatchJob):
     are kept, and the versions of each user in a micro-batch are derived again from them.
     """
 
-    EDITS, HISTORY = "profile_edits", "user_history"
+    EDITS = "profile_edits"
+    HISTORY = KeyedTable("user_history", ["user_id"])
 
     def __init__(self, root: str, users: DataFrame) -> None:
         super().__init__(users.sparkSession, root)
         self.users = users
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        signups = signup_states(self.users)
-        first = signups.withColumns(
+        first = signup_states(self.users).withColumns(
             {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp")}
         )
-        snapshot.create(self.EDITS, signups.schema)
-        snapshot.replace(self.HISTORY, _stored_form(first), "signup_month")
+        snapshot.create(self.EDITS, USER_CHANGES.schema)
+        self.HISTORY.replace(
+            snapshot, first.select("user_id", "version_no", "valid_from", "valid_to", *PROFILE)
+        )
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
+        snapshot.append(self.EDITS, stage(rows, USER_CHANGES))
         edited = materialize(self.users.join(rows.select("user_id").distinct(), "user_id"))
-        snapshot.append(self.EDITS, edit_states(stage(rows, USER_CHANGES), edited))
-        edits = snapshot.read(self.EDITS).join(edited, "user_id", "left_semi")
-        versions = profile_versions(signup_states(edited).unionByName(edits))
-        numbered = SlicedWindow.by_time(["user_id"], "valid_from").running_sum(
-            versions.withColumn("one", F.lit(1)), "one", "version_no"
-        )
-        outdated = edited.withColumn("signup_month", month_id("signup_ts"))
-        swap_rows(snapshot, self.HISTORY, ["user_id"], outdated, _stored_form(numbered))
+        states = signup_states(edited).unionByName(edit_states(snapshot.read(self.EDITS), edited))
+        self.HISTORY.upsert(snapshot, profile_versions(states))
 
     def result(self) -> DataFrame:
-        return self.open().read(self.HISTORY).drop("signup_month")
-
-
-def _stored_form(versions: DataFrame) -> DataFrame:
-    return versions.select(
-        "user_id",
-        F.col("version_no").cast("int"),
-        "valid_from",
-        "valid_to",
-        *PROFILE,
-        month_id("signup_ts").alias("signup_month"),
-    )
+        return self.HISTORY.read(self.open())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grandstand.functions.dates import date_id, month_id, slot_start
+from grandstand.functions.dates import date_id, slot_start
 from grandstand.models.staging import stage
 from grandstand.operators.frames import distinct_values
 from grandstand.operators.ranking import top_k
@@ -14,21 +14,20 @@ from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import EVENTS
 from grandstand.sources.snapshot import Snapshot
-from grandstand.sources.upserts import add_totals, swap_rows
+from grandstand.sources.upserts import KeyedTable
 
 
 class PlatformHourly(BatchJob):
     """Events, seconds, scrolls and live events per clock hour and platform.
 
     Events are summed per session before they meet the staged `sessions`, so a hot session
-    reaches the join as one row per hour. The table is small and is stored by month.
+    reaches the join as one row per hour.
     """
 
-    TABLE = "platform_hourly"
-    KEYS = ("hour_start", "platform_type")
+    TABLE = KeyedTable("platform_hourly", ["hour_start", "platform_type"])
     SCHEMA = (
         "hour_start timestamp, platform_type string, event_count bigint, total_seconds bigint,"
-        " total_scrolls bigint, live_events bigint, month_id int"
+        " total_scrolls bigint, live_events bigint"
     )
 
     def __init__(self, root: str, sessions: DataFrame) -> None:
@@ -36,7 +35,7 @@ class PlatformHourly(BatchJob):
         self.sessions = sessions
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.create(self.TABLE, StructType.fromDDL(self.SCHEMA), "month_id")
+        self.TABLE.create(snapshot, StructType.fromDDL(self.SCHEMA))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         amounts = {
@@ -45,37 +44,39 @@ class PlatformHourly(BatchJob):
             "total_scrolls": F.sum("scroll_count"),
             "live_events": F.count_if(F.col("live_game_flag") > 0),
         }
-        additions = (
+        sums = [F.sum(name).alias(name) for name in amounts]
+        additions = materialize(
             stage(rows, EVENTS)
             .groupBy(slot_start("event_ts", timedelta(hours=1)).alias("hour_start"), "session_id")
             .agg(*(amount.alias(name) for name, amount in amounts.items()))
             .join(self.sessions.select("session_id", "platform_type"), "session_id", "left")
-            .groupBy(*self.KEYS)
-            .agg(*(F.sum(name).alias(name) for name in amounts))
-            .withColumn("month_id", month_id("hour_start"))
+            .groupBy(*self.TABLE.keys)
+            .agg(*sums)
         )
-        add_totals(snapshot, self.TABLE, self.KEYS, materialize(additions))
+        parts = self.TABLE.look_up(snapshot, additions).unionByName(additions)
+        self.TABLE.upsert(snapshot, parts.groupBy(*self.TABLE.keys).agg(*sums))
 
     def result(self) -> DataFrame:
-        return self.open().read(self.TABLE).drop("month_id")
+        return self.TABLE.read(self.open())
 
 
 class TrendingContent(BatchJob):
     """The top items by seconds in a sliding window.
 
-    A late event can lift any item into the lead, so the totals of all items are kept, once per
-    slide rather than once per window. Only the windows that a micro-batch touches are ranked again.
+    A late event can lift any item into the lead, so the totals of all items are kept, per slide
+    rather than per window. Only the windows that a micro-batch touches are ranked again.
     """
 
     WINDOW, SLIDE, LEADERS = timedelta(hours=1), timedelta(minutes=15), 5
-    SLOTS, RANKING = "slot_totals", "trending_content"
-    _TOTALS = "content_id bigint, total_seconds bigint, event_count bigint"
+    SLOTS = "slot_totals"
+    RANKING = KeyedTable("trending_content", ["window_start"])
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        slots = f"slot_start timestamp, {self._TOTALS}, date_id int"
-        ranking = f"window_start timestamp, window_rank int, {self._TOTALS}, month_id int"
+        totals = "content_id bigint, total_seconds bigint, event_count bigint"
+        slots = f"slot_start timestamp, {totals}, date_id int"
+        ranking = f"window_start timestamp, window_rank int, {totals}"
         snapshot.create(self.SLOTS, StructType.fromDDL(slots), "date_id")
-        snapshot.create(self.RANKING, StructType.fromDDL(ranking), "month_id")
+        self.RANKING.create(snapshot, StructType.fromDDL(ranking))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(
@@ -86,11 +87,9 @@ class TrendingContent(BatchJob):
             )
             .withColumn("date_id", date_id("slot_start"))
         )
-        add_totals(snapshot, self.SLOTS, ["slot_start", "content_id"], additions)
-        windows = self._by_window(additions).select("window_start").distinct()
-        windows = materialize(windows.withColumn("month_id", month_id("window_start")))
-        leaders = materialize(self._leaders(snapshot, windows))
-        swap_rows(snapshot, self.RANKING, ["window_start"], windows, leaders)
+        snapshot.append(self.SLOTS, additions)
+        windows = materialize(self._by_window(additions).select("window_start").distinct())
+        self.RANKING.upsert(snapshot, self._leaders(snapshot, windows))
 
     def _leaders(self, snapshot: Snapshot, windows: DataFrame) -> DataFrame:
         """Rank the given windows, reading only the days that they span."""
@@ -100,7 +99,7 @@ class TrendingContent(BatchJob):
         totals = (
             self._by_window(slots)
             .join(windows, "window_start")
-            .groupBy("window_start", "month_id", "content_id")
+            .groupBy("window_start", "content_id")
             .agg(*(F.sum(name).alias(name) for name in ("total_seconds", "event_count")))
         )
         order = [F.desc("total_seconds"), "content_id"]
@@ -113,4 +112,4 @@ class TrendingContent(BatchJob):
         return slots.withColumn("window_start", F.explode(starts))
 
     def result(self) -> DataFrame:
-        return self.open().read(self.RANKING).drop("month_id")
+        return self.RANKING.read(self.open())

@@ -12,7 +12,7 @@ from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import EVENTS
 from grandstand.sources.snapshot import Snapshot
-from grandstand.sources.upserts import swap_rows
+from grandstand.sources.upserts import KeyedTable
 
 # A pause longer than this starts a new visit.
 GAP = timedelta(minutes=30)
@@ -21,14 +21,14 @@ GAP = timedelta(minutes=30)
 class Visits(BatchJob):
     """Stores one row per visit. A late event may extend a visit or join two into one."""
 
-    TABLE = "visits"
+    TABLE = KeyedTable("visits", ["user_id", "visit_start"], "end_date_id")
     SCHEMA = (
         "user_id bigint, visit_start timestamp, visit_end timestamp, event_count bigint,"
         " total_seconds bigint, blank_session_events bigint, end_date_id int"
     )
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.create(self.TABLE, StructType.fromDDL(self.SCHEMA), "end_date_id")
+        self.TABLE.create(snapshot, StructType.fromDDL(self.SCHEMA))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         fragments = materialize(visit_fragments(stage(rows, EVENTS)))
@@ -37,18 +37,18 @@ class Visits(BatchJob):
             (F.max("visit_end") + GAP).alias("reach_end"),
         )
         first_day = fragments.agg(date_id(F.min("visit_start") - GAP)).first()[0]
-        stored = snapshot.read(self.TABLE).where(F.col("end_date_id") >= first_day)
+        stored = self.TABLE.read(snapshot).where(F.col("end_date_id") >= first_day)
         in_reach = materialize(
             stored.join(reach, "user_id")
             .where("visit_end >= reach_start AND visit_start <= reach_end")
             .select(*stored.columns)
         )
         visits = join_fragments(in_reach.drop("end_date_id").unionByName(fragments))
-        visits = materialize(visits.withColumn("end_date_id", date_id("visit_end")))
-        swap_rows(snapshot, self.TABLE, ["user_id", "visit_start"], in_reach, visits)
+        dated = visits.withColumn("end_date_id", date_id("visit_end"))
+        self.TABLE.upsert(snapshot, dated, remove=in_reach)
 
     def result(self) -> DataFrame:
-        return self.open().read(self.TABLE).drop("end_date_id")
+        return self.TABLE.read(self.open()).drop("end_date_id")
 
 
 def visit_fragments(events: DataFrame) -> DataFrame:
