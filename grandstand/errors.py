@@ -9,6 +9,10 @@ class MissingInput(DataError):
     """A file or table that the job needs is not there."""
 
 
+class MalformedInput(DataError):
+    """A file holds a record that does not fit the declared columns."""
+
+
 class ConstraintViolation(DataError):
     """A load holds a repeated key or lacks a required value."""
 

@@ -33,6 +33,12 @@ MARTS = {
 
 STAGING_VIEWS = {view_name(table): table for table in RAW_TABLES}
 
+LAYERS = {
+    "raw": [table.name for table in RAW_TABLES],
+    "staging": list(STAGING_VIEWS),
+    "marts": list(MARTS),
+}
+
 
 def all_models(star: Star) -> dict[str, DataFrame]:
     """The six staging views and ten marts as plans over the raw tables, without storing them."""

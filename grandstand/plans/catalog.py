@@ -1,45 +1,35 @@
-"""Names under which SQL users find the warehouse. Views store no rows."""
+"""Views in the Spark catalog, through which other sessions and SQL tools find the warehouse."""
 
 from collections import defaultdict
 
-from grandstand.models.marts import STAGING_VIEWS
+from grandstand.models.marts import LAYERS, STAGING_VIEWS
 from grandstand.models.staging import staging_expressions
-from grandstand.plans.warehouse import LAYERS, Warehouse
 from grandstand.sources.snapshot import Snapshot
 
 
-def create_session_views(warehouse: Warehouse) -> None:
-    """Offer staging and marts to this session under their own names, such as `stg_users`."""
-    for layer in ("staging", "marts"):
-        for name in LAYERS[layer]:
-            if warehouse.has(layer, name):
-                warehouse.table(layer, name).createOrReplaceTempView(name)
-
-
-def create_catalog_views(warehouse: Warehouse, prefix: str = "") -> None:
-    """Offer the warehouse to all sessions in the databases `raw`, `staging` and `marts`.
+def create_catalog_views(snapshot: Snapshot, prefix: str) -> None:
+    """Point the databases `<prefix>raw`, `<prefix>staging` and `<prefix>marts` at a snapshot.
 
     A catalog replaces views one at a time, so for a moment its readers may see old and new
     tables together. Readers that open a `Warehouse` never do.
     """
     for layer, names in LAYERS.items():
-        database = f"{prefix}{layer}"
-        location = f"{warehouse.root}/{layer}"
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        database, location = f"`{prefix}{layer}`", f"{snapshot.root}/{layer}"
+        snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         for name in names:
             stored = f"raw/{STAGING_VIEWS[name].name}" if layer == "staging" else f"{layer}/{name}"
-            if stored not in warehouse.snapshot:
+            if stored not in snapshot:
                 continue
-            select = _select_stored(warehouse.snapshot, stored)
+            select = _select_stored(snapshot, stored)
             if layer == "staging":
                 columns = ", ".join(staging_expressions(STAGING_VIEWS[name]))
                 select = f"SELECT {columns} FROM ({select})"
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {select}")
+            snapshot.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {select}")
 
 
 def _select_stored(snapshot: Snapshot, name: str) -> str:
     """SQL that reads exactly the current folders of a table."""
-    columns = snapshot.read(name, partitions=[]).dtypes
+    columns = [(field.name, field.dataType.simpleString()) for field in snapshot.schema(name)]
     folders = snapshot.folders(name)
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns)

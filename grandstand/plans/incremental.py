@@ -16,39 +16,48 @@ from grandstand.sources.snapshot import Snapshot
 from grandstand.sources.upserts import KeyedTable
 
 
-class HighWaterFact(BatchJob):
-    """Upserts the interactions of staged events later than anything stored. This loses data.
+def high_water_table(name: str) -> KeyedTable:
+    return KeyedTable(name, ["content_session_id"], "date_id", nulls_match=False)
 
-    Events at or before the mark are ignored, and an interaction that continues in a later batch
-    is replaced by its continuation. Rows without a session never match and are always inserted.
-    `LateEventFact` has none of these flaws.
+
+def merge_by_high_water(snapshot: Snapshot, table: KeyedTable, events: DataFrame) -> None:
+    """Upsert the interactions of the staged events later than anything stored. This loses data.
+
+    Events at or before the mark are ignored, and an interaction that continues is replaced by
+    its continuation. Rows without a key never match and are always inserted. `LateEventFact`
+    has none of these flaws.
     """
+    # A row is only ever replaced by a later one, so superseded rows cannot raise the mark.
+    newer = fact.after_high_water(events, table.with_superseded(snapshot))
+    table.upsert(snapshot, fact.interaction_fact(newer))
+
 
-    TABLE = KeyedTable(FACT, [*GRAIN, "keyless_since"], "date_id")
+class FactJob(BatchJob):
+    """A fact that is built in full from `history` and then fed batches of staged events."""
+
+    TABLE: KeyedTable
 
     def __init__(self, root: str, history: DataFrame) -> None:
         super().__init__(history.sparkSession, root)
         self.history = history
 
-    @staticmethod
-    def _rows(events: DataFrame) -> DataFrame:
-        # A new row starts after every stored one, so its start keeps it from matching any.
-        keyless_since = F.when(F.isnull("session_id"), F.col("first_event_ts"))
-        return fact.interaction_fact(events).withColumn("keyless_since", keyless_since)
-
     def create_tables(self, snapshot: Snapshot) -> None:
-        self.TABLE.replace(snapshot, self._rows(self.history))
-
-    def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        # A row is only ever replaced by a later one, so superseded rows cannot raise the mark.
-        newer = fact.after_high_water(rows, self.TABLE.with_superseded(snapshot))
-        self.TABLE.upsert(snapshot, self._rows(newer))
+        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
 
     def result(self) -> DataFrame:
-        return self.TABLE.read(self.open()).drop("keyless_since")
+        return self.TABLE.read(self.open())
+
+
+class HighWaterFact(FactJob):
+    """Maintains the fact with `merge_by_high_water`, which needs no lookup but loses data."""
+
+    TABLE = high_water_table(FACT)
+
+    def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
+        merge_by_high_water(snapshot, self.TABLE, rows)
 
 
-class LateEventFact(BatchJob):
+class LateEventFact(FactJob):
     """Keeps the fact equal to a full refresh, however late or split the staged events arrive.
 
     New events are combined with the stored rows that they continue, so old events are never read
@@ -57,21 +66,11 @@ class LateEventFact(BatchJob):
 
     TABLE = KeyedTable(FACT, GRAIN, "date_id")
 
-    def __init__(self, root: str, history: DataFrame) -> None:
-        super().__init__(history.sparkSession, root)
-        self.history = history
-
-    def create_tables(self, snapshot: Snapshot) -> None:
-        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
-
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(fact.interactions(rows))
         continued = self.TABLE.look_up(snapshot, additions)
         self.TABLE.upsert(snapshot, fact.as_fact(fact.combine_interactions(continued, additions)))
 
-    def result(self) -> DataFrame:
-        return self.TABLE.read(self.open())
-
 
 def high_water_outcome(history: DataFrame, batches: DataFrame) -> DataFrame:
     """The keyed rows that `HighWaterFact` ends up with for the interactions that `batches` touch.

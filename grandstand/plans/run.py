@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.errors import DataError
+from grandstand.models.marts import LAYERS, MARTS
 from grandstand.operators.frames import union_all
-from grandstand.plans.views import create_catalog_views, create_session_views
-from grandstand.plans.warehouse import CHECK_REPORT, LAYERS, Warehouse
+from grandstand.plans.warehouse import CHECK_REPORT, Warehouse
 from grandstand.quality.gate import require_pass
-from grandstand.sources.csv_files import read_csv_tables
+from grandstand.sources.csv_files import read_csv_tables, reporting_malformed_records
 
 logger = logging.getLogger(__name__)
 
@@ -34,17 +34,16 @@ def run_warehouse(
     Checks come after publishing: a run that fails them keeps its marts. For the opposite order
     see `deliveries.publish_if_sound`.
     """
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, root, catalog_prefix=catalog_prefix)
     warehouse.ensure_raw_tables()
 
     def load() -> None:
-        warehouse.load(read_csv_tables(spark, csv_folder))
+        with reporting_malformed_records():
+            warehouse.load(read_csv_tables(spark, csv_folder))
 
     for step in (load, warehouse.build, warehouse.check):
         publish_step(warehouse, step, retry_delay_seconds)
-    create_session_views(warehouse)
-    if catalog_prefix is not None:
-        create_catalog_views(warehouse, catalog_prefix)
+    warehouse.create_session_views()
     if raise_on_failed_check:
         require_pass(warehouse.snapshot.read(CHECK_REPORT))
     return run_summary(warehouse)
@@ -68,7 +67,7 @@ def build_models(warehouse: Warehouse, models: Iterable[str] | None = None) -> N
     """Rebuild and publish all models or the chosen ones; the others stay as they are."""
     warehouse.build(models)
     warehouse.publish()
-    create_session_views(warehouse)
+    warehouse.create_session_views()
 
 
 def run_summary(warehouse: Warehouse) -> DataFrame:
@@ -98,8 +97,8 @@ def run_summary(warehouse: Warehouse) -> DataFrame:
 def model_summary(warehouse: Warehouse) -> DataFrame:
     """The rows, columns and null cells of every staging view and mart, as read back."""
 
-    def measure(layer: str, name: str, kind: str) -> DataFrame:
-        rows = warehouse.table(layer, name)
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        layer, kind = ("marts", "table") if name in MARTS else ("staging", "view")
         nulls_in_row = sum(F.isnull(column).cast("int") for column in rows.columns)
         return rows.agg(
             F.lit(name).alias("model_name"),
@@ -110,8 +109,4 @@ def model_summary(warehouse: Warehouse) -> DataFrame:
             F.coalesce(F.sum(nulls_in_row), F.lit(0)).alias("null_cells"),
         )
 
-    return union_all(
-        measure(layer, name, kind)
-        for layer, kind in (("staging", "view"), ("marts", "table"))
-        for name in LAYERS[layer]
-    )
+    return union_all(measure(name, rows) for name, rows in warehouse.models().items())

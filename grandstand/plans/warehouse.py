@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.errors import MissingInput
 from grandstand.models.fact import FACT
-from grandstand.models.marts import MARTS, STAGING_VIEWS
+from grandstand.models.marts import LAYERS, MARTS, STAGING_VIEWS
 from grandstand.models.staging import stage
 from grandstand.models.star import Star
+from grandstand.plans.catalog import create_catalog_views
+from grandstand.plans.incremental import high_water_table, merge_by_high_water
 from grandstand.quality.constraints import enforce_constraints
 from grandstand.quality.gate import check_report
 from grandstand.session import concurrently
 from grandstand.sources.schemas import RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
 
-LAYERS = {
-    "raw": [table.name for table in RAW_TABLES],
-    "staging": list(STAGING_VIEWS),
-    "marts": list(MARTS),
-}
 CHECK_REPORT = "audit/check_report"
 
 
@@ -30,6 +27,7 @@ class Warehouse:
     of them at once.
 
     With `external_raw`, the raw layer is those tables, kept by someone else and not copied.
+    With `catalog_prefix`, publishing also points views in the Spark catalog at the new tables.
     """
 
     def __init__(
@@ -37,30 +35,41 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         external_raw: Mapping[Table, DataFrame] | None = None,
+        catalog_prefix: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.external_raw = external_raw
+        self.catalog_prefix = catalog_prefix
         self.snapshot = Snapshot(spark, root)
 
     def raw(self, table: Table) -> DataFrame:
-        if self.external_raw:
-            return self.external_raw[table]
-        return self.snapshot.read(f"raw/{table.name}")
-
-    def has(self, layer: str, name: str) -> bool:
-        if layer == "staging":
-            layer, name = "raw", STAGING_VIEWS[name].name
-        return f"{layer}/{name}" in self.snapshot or (layer == "raw" and bool(self.external_raw))
+        return self.external_raw[table] if self.external_raw else self._stored("raw", table.name)
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A raw table, staging view or mart."""
-        if not self.has(layer, name):
-            raise MissingInput(f"The warehouse at {self.root} has no {layer}.{name} yet")
+        if name not in LAYERS[layer]:
+            raise ValueError(f"No such model: {layer}.{name}")
         if layer == "raw":
             return self.raw(next(table for table in RAW_TABLES if table.name == name))
         if layer == "staging":
             return stage(self.raw(STAGING_VIEWS[name]), STAGING_VIEWS[name])
+        return self._stored(layer, name)
+
+    def models(self) -> dict[str, DataFrame]:
+        """The staging views, and the marts that have been built, by name."""
+        views = {name: self.table("staging", name) for name in STAGING_VIEWS}
+        built = [name for name in MARTS if f"marts/{name}" in self.snapshot]
+        return views | {name: self.table("marts", name) for name in built}
+
+    def create_session_views(self) -> None:
+        """Offer the models to this session's SQL under their own names, such as `stg_users`."""
+        for name, rows in self.models().items():
+            rows.createOrReplaceTempView(name)
+
+    def _stored(self, layer: str, name: str) -> DataFrame:
+        if f"{layer}/{name}" not in self.snapshot:
+            raise MissingInput(f"The warehouse at {self.root} has no {layer}.{name} yet")
         return self.snapshot.read(f"{layer}/{name}")
 
     def star(self) -> Star:
@@ -72,7 +81,7 @@ class Warehouse:
 
     def ensure_raw_tables(self) -> None:
         """Create the raw tables that are absent, empty. Existing rows stay."""
-        absent = [table for table in RAW_TABLES if not self.has("raw", table.name)]
+        absent = [table for table in RAW_TABLES if f"raw/{table.name}" not in self.snapshot]
         for table in absent:
             self.snapshot.create(f"raw/{table.name}", table.schema)
         if absent:
@@ -111,17 +120,30 @@ class Warehouse:
 
         concurrently(self.spark, write, names)
 
+    def merge_fact(self) -> None:
+        """Add the raw events beyond the fact's mark to it, or build it in full if there is none.
+
+        This is far cheaper than `build`, but see `merge_by_high_water` for what it loses.
+        """
+        if f"marts/{FACT}" not in self.snapshot:
+            self.build([FACT])
+            return
+        table = high_water_table(f"marts/{FACT}")
+        merge_by_high_water(self.snapshot, table, Star(self.raw).events)
+        table.fold(self.snapshot)
+
     def check(self) -> DataFrame:
         """Run all declared checks. The report is stored, to be published with what it judges."""
-        models = {
-            name: self.table(layer, name) for layer in ("staging", "marts") for name in LAYERS[layer]
-        }
+        models = {name: self.table("staging", name) for name in STAGING_VIEWS}
+        models |= {name: self.table("marts", name) for name in MARTS}
         self.snapshot.replace(CHECK_REPORT, check_report(models))
         return self.snapshot.read(CHECK_REPORT)
 
     def publish(self, **marks: int) -> None:
         """Switch readers to everything that was loaded and built since the last time."""
         self.snapshot.commit(**marks)
+        if self.catalog_prefix is not None:
+            create_catalog_views(self.snapshot, self.catalog_prefix)
 
     def discard(self) -> None:
         """Forget unpublished changes and return to what readers see."""

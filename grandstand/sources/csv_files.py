@@ -3,12 +3,15 @@
 An unquoted empty field is null and `""` is the empty text, in both directions.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from grandstand.errors import LossyCopy, MissingInput
+from grandstand.errors import LossyCopy, MalformedInput, MissingInput
 from grandstand.files import Files
 from grandstand.operators.copies import checksum
 from grandstand.session import concurrently, configure
@@ -54,6 +57,17 @@ def read_csv_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     return {table: read_csv(spark, path, table) for table, path in paths.items()}
 
 
+@contextmanager
+def reporting_malformed_records() -> Iterator[None]:
+    """Tell a job that failed on a bad record from one that failed for a passing reason."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if found := re.search(r"\[MALFORMED_RECORD_IN_PARSING\S* (.*)", str(error)):
+            raise MalformedInput(found[1]) from error
+        raise
+
+
 def export_csv_tables(spark: SparkSession, tables: Mapping[Table, DataFrame], root: str) -> str:
     """Export tables to a new folder under `root` and return that folder.
 

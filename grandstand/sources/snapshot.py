@@ -31,19 +31,23 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
-        self.root = root
         self._files = Files(spark, root)
-        self._commits = f"{root}/_commits"
+        self.root = self._files.absolute(root)
+        self._commits = f"{self.root}/_commits"
         state = {"version": 0, "tables": {}, "marks": {}}
         if names := self._files.names(self._commits):
             state = json.loads(self._files.read_text(f"{self._commits}/{names[-1]}"))
         self.version: int = state["version"]
         self.marks: dict = state["marks"]
         self._tables: dict[str, dict] = state["tables"]
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def partition_column(self, name: str) -> str | None:
         return self._tables[name]["partition_by"]
 
@@ -57,21 +61,28 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or just the given partitions of it."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        folders = self.folders(name, partitions)
+        schema = self.schema(name)
+        folders = tuple(self.folders(name, partitions))
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*folders).select(*schema.names)
+        # Written folders never change, so their files need to be listed only once.
+        if folders not in self._listed:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            self._listed[folders] = reader.parquet(*folders).to(schema)
+        return self._listed[folders]
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start a table afresh, without rows."""
         self._tables[name] = {
-            "schema": schema.jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "partition_by": partition_by,
             "folders": {},
         }
 
+    def forget(self, name: str) -> None:
+        """Take a table out of the snapshot, if it is there. Earlier commits keep their files."""
+        self._tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table."""
         self.create(name, rows.schema, partition_by)
@@ -90,7 +101,7 @@ class Snapshot:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, taking its columns from them by name."""
         table = self._tables[name]
-        rows = rows.to(StructType.fromJson(table["schema"]).toNullable())
+        rows = rows.to(self.schema(name))
         folder = f"write=w{uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         if column := table["partition_by"]:

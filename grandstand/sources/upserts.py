@@ -5,14 +5,14 @@ rewrite half the table per batch. A batch therefore writes only its own rows, to
 that reads lay over the main one. Every few batches the side table is folded in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grandstand.operators.frames import distinct_values, join_null_safe
+from grandstand.operators.frames import distinct_values
 from grandstand.sources.snapshot import Snapshot
 
 UPSERTS_PER_FOLD = 8
@@ -22,12 +22,14 @@ UPSERTS_PER_FOLD = 8
 class KeyedTable:
     """A table in which the rows given for a key replace all earlier rows of that key.
 
-    Null key values match each other.
+    Without `nulls_match`, a key with a null matches nothing, as in SQL's `MERGE`, and its rows
+    only ever pile up.
     """
 
     name: str
     keys: Sequence[str]
     partition_by: str | None = None
+    nulls_match: bool = True
 
     @property
     def _recent(self) -> str:
@@ -36,39 +38,53 @@ class KeyedTable:
     def create(self, snapshot: Snapshot, schema: StructType) -> None:
         """Start the table afresh, without rows."""
         snapshot.create(self.name, schema, self.partition_by)
-        recent = StructType([*schema]).add("is_removal", "boolean").add("upsert_no", "integer")
-        snapshot.create(self._recent, recent)
+        snapshot.forget(self._recent)
 
     def replace(self, snapshot: Snapshot, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.create(snapshot, rows.schema)
         snapshot.append(self.name, rows)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows."""
-        return self._with_recent(snapshot, snapshot.read(self.name))
+    def read(self, snapshot: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of the given partitions."""
+        main = snapshot.read(self.name, partitions)
+        if self._recent not in snapshot:
+            return main
+        recent = snapshot.read(self._recent)
+        latest = recent.groupBy(*self.keys).agg(F.max("upsert_no")).toDF(*self._aliases, "latest_no")
+        written = recent.where("NOT is_removal").drop("is_removal")
+        if partitions is not None:
+            written = written.where(F.col(self.partition_by).isin(*partitions))
+        versions = main.withColumn("upsert_no", F.lit(0)).unionByName(written)
+        is_superseded = [*self._same_key(), F.col("upsert_no") < F.col("latest_no")]
+        return versions.join(latest, is_superseded, "left_anti").drop("upsert_no")
 
     def with_superseded(self, snapshot: Snapshot) -> DataFrame:
         """The current rows along with replaced ones that are not yet folded away; needs no join."""
         main = snapshot.read(self.name)
+        if self._recent not in snapshot:
+            return main
         return main.union(snapshot.read(self._recent).where("NOT is_removal").select(*main.columns))
 
     def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `wanted`."""
-        return self._matching(self.read(snapshot), wanted, "left_semi")
+        return self._having_key_in(self.read(snapshot), wanted)
 
     def upsert(self, snapshot: Snapshot, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and remove the keys in `remove` that `rows` does not have."""
-        pending = len(snapshot.folders(self._recent))
-        if not pending and not snapshot.folders(self.name):
-            snapshot.append(self.name, rows)
-            return
+        if self._recent not in snapshot:
+            if not snapshot.folders(self.name):
+                snapshot.append(self.name, rows)
+                return
+            schema = snapshot.schema(self.name).add("is_removal", "boolean").add("upsert_no", "long")
+            snapshot.create(self._recent, schema)
         changes = rows.withColumn("is_removal", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        snapshot.append(self._recent, changes.withColumn("upsert_no", F.lit(pending)))
-        if pending + 1 >= UPSERTS_PER_FOLD:
+        upsert_no = len(snapshot.folders(self._recent)) + 1
+        snapshot.append(self._recent, changes.withColumn("upsert_no", F.lit(upsert_no)))
+        if upsert_no >= UPSERTS_PER_FOLD:
             self.fold(snapshot)
 
     def fold(self, snapshot: Snapshot) -> None:
@@ -76,23 +92,25 @@ class KeyedTable:
 
         A row may have moved, so the partition that it leaves counts as touched too.
         """
-        main, recent = snapshot.read(self.name), snapshot.read(self._recent)
+        if self._recent not in snapshot:
+            return
         if column := self.partition_by:
-            left = self._matching(main, recent, "left_semi").select(column)
+            recent = snapshot.read(self._recent)
+            left = self._having_key_in(snapshot.read(self.name), recent).select(column)
             touched = distinct_values(left.union(recent.select(column)).dropna(), column)
-            rows = self._with_recent(snapshot, snapshot.read(self.name, touched))
-            snapshot.replace_partitions(self.name, rows, touched)
+            snapshot.replace_partitions(self.name, self.read(snapshot, touched), touched)
         else:
-            snapshot.replace(self.name, self._with_recent(snapshot, main))
-        snapshot.create(self._recent, recent.schema)
+            snapshot.replace(self.name, self.read(snapshot))
+        snapshot.forget(self._recent)
 
-    def _with_recent(self, snapshot: Snapshot, main: DataFrame) -> DataFrame:
-        if not snapshot.folders(self._recent):
-            return main
-        recent = snapshot.read(self._recent)
-        latest = recent.groupBy(*self.keys).agg(F.max("upsert_no").alias("upsert_no"))
-        current = join_null_safe(recent, latest, latest.columns, "left_semi").where("NOT is_removal")
-        return self._matching(main, recent, "left_anti").union(current.select(*main.columns))
+    @property
+    def _aliases(self) -> list[str]:
+        return [f"other_{key}" for key in self.keys]
+
+    def _same_key(self) -> list[Column]:
+        equals = "<=>" if self.nulls_match else "="
+        return [F.expr(f"{key} {equals} other_{key}") for key in self.keys]
 
-    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, others.select(*self.keys), self.keys, how)
+    def _having_key_in(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        keys = others.select(*self.keys).toDF(*self._aliases)
+        return rows.join(keys, self._same_key(), "left_semi")
