@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.functions.aggregates import sums
 from grandstand.models.fact import is_completed
 from grandstand.scratch import materialize
 
@@ -72,14 +73,15 @@ def subtotals(
         free_bits = sum(bit for dimension, bit in bits.items() if dimension not in fixed)
         free_masks = {mask & free_bits for mask in masks}
         cells = visits.where(F.isnotnull(key)).select(key, *dimensions).distinct()
+        # A key has at most one row per cell by now, so one task can deduplicate all its copies.
         counts = (
-            regroup(cells, free_masks)
+            regroup(cells.repartition(key), free_masks)
             .groupBy(F.col(MASK).alias("free_mask"), *dimensions)
-            .agg((F.count(key) if free_masks == {0} else F.countDistinct(key)).alias(name))
+            .agg(F.countDistinct(key).alias(name))
         )
         return regroup(counts, masks).where(F.col(MASK).bitwiseAND(free_bits) == F.col("free_mask"))
 
-    cells = visits.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in ADDITIVE))
+    cells = visits.groupBy(*dimensions).agg(*sums(*ADDITIVE))
     parts = regroup(cells, masks)
     for key, fixed in (("user", of_user), ("session", of_session)):
         counts = distinct_counts(f"{key}_id", fixed, f"{key}_count")

@@ -28,6 +28,10 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def largest_size(self, path: str) -> int:
+        """The bytes in a file, or in the largest file of a folder."""
+        return max((entry.getLen() for entry in self._fs.listStatus(self._path(path))), default=0)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

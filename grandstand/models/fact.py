@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.dates import date_id
 from grandstand.functions.keys import interaction_key
-from grandstand.operators.frames import join_null_safe
+from grandstand.operators.frames import join_null_safe, union_all
 
 FACT = "user_content_interaction_fact"
 GRAIN = ["user_id", "session_id", "content_id"]
@@ -36,9 +36,9 @@ def interactions(events: DataFrame, *apart_by: str) -> DataFrame:
     return _booked(events.groupBy(*GRAIN, *apart_by).agg(*measures))
 
 
-def combine_interactions(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Merge two sets of interactions as if their events had been aggregated together."""
-    parts = earlier.select(*GRAIN, *MEASURES).union(later.select(*GRAIN, *MEASURES))
+def combine_interactions(*partials: DataFrame) -> DataFrame:
+    """Merge partial interactions as if their events had been aggregated together."""
+    parts = union_all(partial.select(*GRAIN, *MEASURES) for partial in partials)
     measures = [aggregate(name).alias(name) for name, (aggregate, _) in MEASURES.items()]
     return _booked(parts.groupBy(*GRAIN).agg(*measures))
 

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.analytics.measures import measures
+from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import month_id
 from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
 from grandstand.models.feed import batch_marks
+from grandstand.operators.frames import union_all
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
+from grandstand.quality.audits import fact_drift
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import CONTENT
 from grandstand.sources.snapshot import Snapshot
 from grandstand.sources.upserts import KeyedTable
 
+DAILY_MEASURES = ("interactions", "user_count", "total_seconds", "completions")
+
 
 def high_water_table(name: str) -> KeyedTable:
     return KeyedTable(name, ["content_session_id"], "date_id", nulls_match=False)
@@ -72,27 +78,29 @@ class LateEventFact(FactJob):
         self.TABLE.upsert(snapshot, fact.as_fact(fact.combine_interactions(continued, additions)))
 
 
-def high_water_outcome(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """The keyed rows that `HighWaterFact` ends up with for the interactions that `batches` touch.
+def high_water_drift(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Where `HighWaterFact` would differ from a full refresh, found without running it.
 
-    Nothing is stored: each batch's mark follows from the latest event times before it, and the
-    last batch with events beyond its mark supplies an interaction's whole row.
+    Only interactions that the batches touch can differ. Each batch's mark follows from the event
+    times before it, and the last batch with events beyond its mark supplies the whole row.
     """
     first_mark = fact.high_water_mark(history.withColumnRenamed("event_ts", "max_event_ts"))
-    merged = batches.join(batch_marks(batches), "batch_no").where(
-        F.col("event_ts") > F.greatest("mark_ts", first_mark.scalar())
-    )
-    events = history.join(batches, GRAIN, "left_semi").unionByName(merged, allowMissingColumns=True)
-    candidates = fact.interactions(events.where(F.isnotnull("session_id")), "batch_no")
-    return fact.as_fact(first_per_key(candidates, GRAIN, [F.desc_nulls_last("batch_no")]))
+    is_merged = F.col("event_ts") > F.greatest("mark_ts", first_mark.scalar())
+    new_events = batches.join(batch_marks(batches), "batch_no").withColumn("is_merged", is_merged)
+    new_parts = materialize(fact.interactions(new_events, "batch_no", "is_merged"))
+    old_parts = materialize(fact.interactions(history).join(new_parts, GRAIN, "left_semi"))
+    parts = old_parts.unionByName(new_parts, allowMissingColumns=True)
+    kept = parts.where(F.isnull("batch_no") | F.col("is_merged"))
+    incremental = first_per_key(kept, GRAIN, [F.desc_nulls_last("batch_no")])
+    return fact_drift(fact.as_fact(fact.combine_interactions(parts)), fact.as_fact(incremental))
 
 
 class DailyContentMart(BatchJob):
     """Daily performance per item, restated for just the days that a batch of events touches.
 
-    Distinct users cannot be added up, so the interactions are stored too, and the rows of the
-    touched days and items are recomputed from them. An interaction that a late event moves to an
-    earlier day touches both days.
+    The interactions are stored too. A batch restates all that each of its users did with each of
+    its items, and the mart moves by the difference between after and before. That is exact even
+    for distinct users, and corrects both days when a late event moves an interaction.
     """
 
     INTERACTIONS = KeyedTable("interactions", GRAIN, "date_id")
@@ -108,11 +116,20 @@ class DailyContentMart(BatchJob):
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(fact.interactions(rows))
-        continued = materialize(self.INTERACTIONS.look_up(snapshot, additions))
-        self.INTERACTIONS.upsert(snapshot, fact.combine_interactions(continued, additions))
-        touched = continued.unionByName(additions).select(*self.MART.keys)
-        affected = self.INTERACTIONS.read(snapshot).join(touched, self.MART.keys, "left_semi")
-        self.MART.upsert(snapshot, daily_content(affected), remove=continued)
+        pair = ["user_id", "content_id"]
+        stored = self.INTERACTIONS.read(snapshot)
+        before = materialize(stored.join(additions.select(*pair).distinct(), pair, "left_semi"))
+        after = materialize(fact.combine_interactions(before, additions))
+        self.INTERACTIONS.upsert(snapshot, after)
+
+        touched = before.unionByName(after).select(*self.MART.keys).distinct()
+        taken_back = daily_content(before).withColumns({n: -F.col(n) for n in DAILY_MEASURES})
+        restated = (
+            union_all([self.MART.look_up(snapshot, touched), taken_back, daily_content(after)])
+            .groupBy(*self.MART.keys)
+            .agg(*sums(*DAILY_MEASURES))
+        )
+        self.MART.upsert(snapshot, restated.where("interactions > 0"), remove=taken_back)
 
     def result(self) -> DataFrame:
         return self.MART.read(self.open())
@@ -120,12 +137,7 @@ class DailyContentMart(BatchJob):
 
 def daily_content(interactions: DataFrame) -> DataFrame:
     """Interactions, users, seconds and completions per day and item."""
-    return interactions.groupBy("date_id", "content_id").agg(
-        F.count("*").alias("interactions"),
-        F.countDistinct("user_id").alias("user_count"),
-        F.sum("time_spent_seconds").alias("total_seconds"),
-        F.count_if(fact.is_completed()).alias("completions"),
-    )
+    return interactions.groupBy("date_id", "content_id").agg(*measures(*DAILY_MEASURES))
 
 
 class ContentDimension(BatchJob):

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grandstand.models.fact import GRAIN, interaction_fact
 from grandstand.models.feed import accepted_events
 from grandstand.models.star import Star
 from grandstand.plans import deliveries, incremental, run
 from grandstand.plans.warehouse import Warehouse
-from grandstand.quality.audits import fact_drift
 from grandstand.scratch import materialize, scratch_folder
 from grandstand.sources.parquet import read_raw_tables, read_table
 from grandstand.sources.schemas import CONTENT_UPDATES, EVENT_FEED, LANDING_RECORDS
@@ -62,10 +60,7 @@ def fact_late_event_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The interactions that merging by high-water mark loses or cuts short."""
-    history, batches = _history_and_batches(spark, folder)
-    continued = history.join(batches, GRAIN, "left_semi")
-    full = interaction_fact(continued.unionByName(batches.select(*history.columns)))
-    return fact_drift(full, incremental.high_water_outcome(history, batches))
+    return incremental.high_water_drift(*_history_and_batches(spark, folder))
 
 
 def daily_content_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,28 @@
 """Audits of measures, timings, tags and the tree, none of which the key checks look at."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grandstand.functions.aggregates import sum_where, sums
 from grandstand.functions.dates import date_id
 from grandstand.models.fact import GRAIN, compare_facts
 from grandstand.models.hierarchy import ancestor_chains, roll_up
 from grandstand.models.staging import EVENT_TYPES
 from grandstand.models.star import Star
 from grandstand.models.tags import EDITORIAL
+from grandstand.operators.frames import join_null_safe
+from grandstand.scratch import materialize
 
 FLAGS = ("completed_flag", "live_game_flag", "major_tournament_flag")
 CONFIDENCE_BANDS = 10
 
+# The rules that an event breaks by preceding an instant of its session, item or user.
+EARLIEST_INSTANTS = {
+    "before_session": "session_start_ts",
+    "before_publish": "publish_ts",
+    "before_signup": "signup_ts",
+}
+
 
 def tree_audit(categories: DataFrame) -> DataFrame:
     """How each category's way up ends: `rooted`, `missing_parent`, `in_cycle` or `below_cycle`.
@@ -44,7 +54,9 @@ def tree_audit(categories: DataFrame) -> DataFrame:
 def event_rule_audit(star: Star) -> DataFrame:
     """Per day, how many events break each plausibility rule. One event may break several.
 
-    A rule that needs the session, item or user is not broken when that is unknown.
+    A rule that needs the session, item or user is not broken when that is unknown. Those are
+    joined to each interaction's span of time per day, not to every event. Only spans that an
+    earliest instant cuts in two need a second look at their events.
     """
     own_rules = {
         "unknown_type": F.isnull("event_type") | ~F.col("event_type").isin(*EVENT_TYPES),
@@ -52,23 +64,39 @@ def event_rule_audit(star: Star) -> DataFrame:
         "bad_percentage": ~F.col("completion_pct").between(0, 100),
         "bad_flag": (F.least(*FLAGS) < 0) | (F.greatest(*FLAGS) > 1),
     }
-    joined_rules = {
-        "other_user": F.col("user_id") != F.col("session_user_id"),
-        "before_session": F.col("event_ts") < F.col("session_start_ts"),
-        "before_publish": F.col("event_ts") < F.col("publish_ts"),
-        "before_signup": F.col("event_ts") < F.col("signup_ts"),
-    }
+    keys = [*GRAIN, "event_date"]
+    spans = star.events.groupBy(*keys).agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count("*").alias("event_count"),
+        *(F.count_if(broken).alias(rule) for rule, broken in own_rules.items()),
+    )
     sessions = star.sessions.select(
-        "session_id", "session_start_ts", F.col("user_id").alias("session_user_id")
+        "session_id", "session_start_ts", F.col("user_id").alias("owner_id")
     )
-    judged = (
-        star.look_up(star.events.withColumns(own_rules), "publish_ts", "signup_ts")
-        .join(sessions, "session_id", "left")
-        .withColumns(joined_rules)
+    spans = materialize(
+        star.look_up(spans, "publish_ts", "signup_ts").join(sessions, "session_id", "left")
     )
-    return judged.groupBy("event_date").agg(
-        F.count("*").alias("event_count"),
-        *(F.count_if(rule).alias(rule) for rule in own_rules | joined_rules),
+    whole_spans = spans.selectExpr(
+        "event_date",
+        "event_count",
+        *own_rules,
+        "if(user_id <> owner_id, event_count, 0) AS other_user",
+        *(f"if(last_ts < {ts}, event_count, 0) AS {rule}" for rule, ts in EARLIEST_INSTANTS.items()),
+    )
+    is_cut = " OR ".join(f"first_ts < {ts} AND {ts} <= last_ts" for ts in EARLIEST_INSTANTS.values())
+    in_cut_spans = join_null_safe(star.events, materialize(spans.where(is_cut)), keys, "inner")
+    early_events = in_cut_spans.selectExpr(
+        "event_date",
+        *(
+            f"if(event_ts < {ts} AND {ts} <= last_ts, 1, 0) AS {rule}"
+            for rule, ts in EARLIEST_INSTANTS.items()
+        ),
+    )
+    return (
+        whole_spans.unionByName(early_events, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*sums(*whole_spans.columns[1:]))
     )
 
 
@@ -86,16 +114,12 @@ def reconcile_seconds(events: DataFrame) -> DataFrame:
         .agg(F.sum("seconds").alias("seconds"))
         .withColumn("day", F.explode(F.array_distinct(F.array("event_date", "booked_date"))))
     )
-
-    def seconds_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("seconds")).otherwise(0))
-
     happened, booked = F.col("event_date") == F.col("day"), F.col("booked_date") == F.col("day")
     return flows.groupBy(date_id("day").alias("date_id")).agg(
-        seconds_where(happened).alias("event_seconds"),
-        seconds_where(booked).alias("fact_seconds"),
-        seconds_where(~booked).alias("carried_in"),
-        seconds_where(~happened).alias("carried_out"),
+        sum_where("seconds", happened).alias("event_seconds"),
+        sum_where("seconds", booked).alias("fact_seconds"),
+        sum_where("seconds", ~booked).alias("carried_in"),
+        sum_where("seconds", ~happened).alias("carried_out"),
     )
 
 
@@ -143,17 +167,13 @@ def tag_agreement(tags: DataFrame, closure: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(F.min("depth").alias("distance"))
     )
-
-    def tags_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("tags")).otherwise(0))
-
     return (
         judged.join(distances, pair, "left")
         .groupBy("source", "confidence_band")
         .agg(
             F.sum("tags").alias("tag_count"),
-            tags_where(F.col("distance") == 0).alias("exact_matches"),
-            tags_where(F.isnotnull("distance")).alias("related_matches"),
+            sum_where("tags", F.col("distance") == 0).alias("exact_matches"),
+            sum_where("tags", F.isnotnull("distance")).alias("related_matches"),
         )
         .withColumn("agreement_rate", F.col("related_matches") / F.col("tag_count"))
     )

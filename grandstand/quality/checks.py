@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from grandstand.scratch import materialize
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -11,9 +14,27 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value that occurs more than once, with its `row_count`."""
+    if is_integer(rows, column):
+        rows = _near_repeats(rows, column)
     return _value_counts(rows, column).where(F.col("row_count") > 1)
 
 
+def is_integer(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def _near_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """The values in those blocks of 64 consecutive integers that hold a repeat.
+
+    A block has one if it has more rows than bits set in its bitmap. Ids are handed out densely,
+    so proving a key unique shuffles one row per 64 ids instead of every id.
+    """
+    values = rows.where(F.isnotnull(column)).select(column, F.shiftright(column, 6).alias("block"))
+    bitmap = F.bit_or(F.expr(f"shiftleft(1L, int(`{column}` & 63))"))
+    blocks = values.groupBy("block").agg((F.count("*") > F.bit_count(bitmap)).alias("repeats"))
+    return values.join(materialize(blocks.where("repeats")), "block", "left_semi")
+
+
 def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Each non-null value that the parent lacks, with its `row_count`.
 

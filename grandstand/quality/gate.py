@@ -3,43 +3,71 @@
 Run one by one, the checks would scan the events eight times and shuffle them four times. Here a
 key and the columns drawn from it form a family. All checked values of all tables go through one
 aggregate, which counts for each family and value how often every member holds it. Nulls, repeats
-and orphans can all be read off those counts, without a join.
+and orphans can all be read off those counts, without a join. Only an integer key that has no
+family, such as the event id, is checked for repeats apart, because there is a cheaper way to.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from grandstand.errors import QualityGateFailed
 from grandstand.operators.frames import literal_rows, union_all
+from grandstand.quality.checks import is_integer, repeated_values
 from grandstand.quality.rules import RULES, Rule
+from grandstand.session import concurrently
 
 # The member number of the key at the head of a family.
 HEAD = 0
 
 
+@dataclass(frozen=True)
+class _Member:
+    """A rule's place in its family, and whether the aggregate needs its values or only its nulls."""
+
+    rule: Rule
+    family: int
+    number: int
+    by_value: bool
+
+
 def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per check with its number of failures. A failing check stops no other.
 
     Failures are null rows for `not_null`, distinct repeated values for `unique`, and rows whose
     value the parent lacks for `relationships`.
     """
-    places = _places_in_families(rules)
+    spark = next(iter(tables.values())).sparkSession
+    members = _families(tables, rules)
     declared = literal_rows(
-        next(iter(tables.values())).sparkSession,
-        [(rule.table, rule.column, check, *places[rule]) for rule in rules for check in rule.checks],
+        spark,
+        [
+            (member.rule.table, member.rule.column, check, member.family, member.number)
+            for member in members
+            for check in member.rule.checks
+        ],
         "table_name string, column_name string, check_name string, family int, member int",
     )
     values = union_all(
-        _checked_values(rows, {rule: place for rule, place in places.items() if rule.table == name})
-        for name, rows in tables.items()
-        if any(rule.table == name for rule in places)
+        _checked_values(tables[name], [member for member in members if member.rule.table == name])
+        for name in dict.fromkeys(member.rule.table for member in members)
     )
-    largest_family = 1 + max(member for _, member in places.values())
-    found = _count_failures(values, largest_family)
+
+    def count_repeats(key: _Member) -> DataFrame:
+        repeats = repeated_values(tables[key.rule.table], key.rule.column)
+        return repeats.selectExpr(
+            f"{key.family} AS family",
+            f"{key.number} AS member",
+            "'unique' AS check_name",
+            "count(*) AS failures",
+        )
+
+    lone_keys = [member for member in members if member.rule.unique and not member.by_value]
+    in_families = _count_failures(values, 1 + max(member.number for member in members))
+    found = union_all([in_families, *concurrently(spark, count_repeats, lone_keys)])
     failures = F.coalesce("failures", F.lit(0))
     return declared.join(found, ["family", "member", "check_name"], "left").select(
         "table_name",
@@ -50,62 +78,59 @@ def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES)
     )
 
 
-def _places_in_families(rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
-    """Number each rule's family, and the rule within it."""
+def _families(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> list[_Member]:
     children = defaultdict(list)
     for rule in rules:
         children[rule.parent or rule] += [rule] if rule.parent else []
-    return {
-        rule: (family, member)
-        for family, (head, others) in enumerate(children.items())
-        for member, rule in enumerate([head, *others], start=HEAD)
-    }
+    members = []
+    for family, (head, others) in enumerate(children.items()):
+        by_value = bool(others) or (head.unique and not is_integer(tables[head.table], head.column))
+        for number, rule in enumerate([head, *others], start=HEAD):
+            members.append(_Member(rule, family, number, by_value))
+    return members
 
 
-def _checked_values(rows: DataFrame, places: Mapping[Rule, tuple[int, int]]) -> DataFrame:
+def _checked_values(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
     """One row per checked cell of a table, from a single scan."""
 
-    def cell(rule: Rule) -> Column:
-        family, member = places[rule]
-        number = text = F.lit(None)
-        if not (rule.unique or rule.parent):
-            number = F.when(F.isnotnull(rule.column), 0)
-        elif isinstance(rows.schema[rule.column].dataType, IntegralType):
-            number = F.col(rule.column)
-        else:
-            text = F.col(rule.column)
-        return F.struct(
-            F.lit(family).alias("family"),
-            F.lit(member).alias("member"),
-            number.cast("bigint").alias("number"),
-            text.cast("string").alias("text"),
+    def cell(member: _Member) -> str:
+        column = f"`{member.rule.column}`"
+        number, text = (column, "NULL") if is_integer(rows, member.rule.column) else ("NULL", column)
+        return (
+            f"struct({member.family} AS family, {member.number} AS member,"
+            f" bigint({number}) AS number, string({text}) AS text,"
+            f" {member.by_value} OR {column} IS NULL AS matters)"
         )
 
-    return rows.select(F.inline(F.array(*map(cell, places))))
+    if not any(member.by_value for member in members):
+        # Parquet answers this filter from its statistics.
+        rows = rows.where(" OR ".join(f"`{member.rule.column}` IS NULL" for member in members))
+    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, members))}))")
+    return cells.where("matters").drop("matters")
 
 
 def _count_failures(values: DataFrame, family_size: int) -> DataFrame:
-    """Failures by family, member and kind of check."""
-    held = {member: F.col(f"held_{member}") for member in range(family_size)}
+    """Failures by family, member and kind of check, for the combinations that have any."""
+    members = range(family_size)
     counts = values.groupBy("family", "number", "text").agg(
-        *(F.count_if(F.col("member") == member).alias(f"held_{member}") for member in held)
+        *(F.expr(f"count_if(member = {member}) AS held_{member}") for member in members)
     )
-    is_null = F.isnull("number") & F.isnull("text")
-    totals = [
-        F.struct(
-            F.lit(member).alias("member"),
-            F.lit(check).alias("check_name"),
-            F.sum(offenders).alias("failures"),
-        )
-        for member, times in held.items()
-        for check, offenders in {
-            "not_null": F.when(is_null, times),
-            "unique": F.when(~is_null & (times > 1), 1),
-            "relationships": F.when(~is_null & (held[HEAD] == 0), times),
+    totals = ", ".join(
+        f"struct({member} AS member, '{check}' AS check_name, {failures} AS failures)"
+        for member in members
+        for check, failures in {
+            "not_null": f"sum(held_{member}) FILTER (WHERE is_null)",
+            "unique": f"count_if(NOT is_null AND held_{member} > 1)",
+            "relationships": f"sum(held_{member}) FILTER (WHERE NOT is_null AND held_{HEAD} = 0)",
         }.items()
-    ]
-    by_family = counts.groupBy("family").agg(F.array(*totals).alias("totals"))
-    return by_family.select("family", F.inline("totals"))
+    )
+    return (
+        counts.withColumn("is_null", F.isnull("number") & F.isnull("text"))
+        .groupBy("family")
+        .agg(F.expr(f"array({totals}) AS totals"))
+        .select("family", F.inline("totals"))
+        .where("failures > 0")
+    )
 
 
 def describe_failures(report: DataFrame) -> list[str]:

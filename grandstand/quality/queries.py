@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.models.marts import all_models
 from grandstand.models.star import Star
-from grandstand.operators.copies import later_copies
+from grandstand.operators.copies import later_copies, suspected_copies
 from grandstand.quality import audits, offenders
 from grandstand.quality.constraints import constraint_report
 from grandstand.quality.gate import check_report
@@ -56,8 +56,8 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def double_fired_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events that repeat an earlier one in all but their id, and what they add to the sums."""
     recorded = [name for name in EVENTS.columns if name != EVENTS.key]
-    events = read_table(spark, folder, EVENTS)
-    return later_copies(events, recorded, "event_id", "original_event_id").select(
+    suspects = suspected_copies(read_table(spark, folder, EVENTS), recorded)
+    return later_copies(suspects, recorded, "event_id", "original_event_id").select(
         "event_id", "original_event_id", "time_spent_seconds", "scroll_count"
     )
 

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grandstand.errors import LossyCopy, MalformedInput, MissingInput
 from grandstand.files import Files
@@ -18,6 +19,8 @@ from grandstand.session import concurrently, configure
 from grandstand.sources.schemas import RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
 
+MAX_BYTES_PER_TASK = 256 << 20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -42,12 +45,24 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return reader.csv(
         path,
         mode="FAILFAST",
-        multiLine=True,
+        multiLine=not _worth_splitting(spark, path),
         nullValue=_UNUSED_NULL_MARKER,
         unescapedQuoteHandling="RAISE_ERROR",
     )
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and can be cut at any line end.
+
+    A file whose records span lines has to be read from its start by a single task. Such a record
+    shows as a line with an odd number of quotes, which a parallel scan can look for.
+    """
+    if Files(spark, path).largest_size(path) <= MAX_BYTES_PER_TASK:
+        return False
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+
+
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     """Read all six raw tables, each from the file or folder `<table>.csv`; all must be there."""
     paths = {table: f"{folder}/{table.name}.csv" for table in RAW_TABLES}

@@ -20,7 +20,7 @@ class UserHistory(BatchJob):
     """
 
     EDITS = "profile_edits"
-    HISTORY = KeyedTable("user_history", ["user_id"])
+    HISTORY = KeyedTable("user_history", ["user_id", "version_no"])
 
     def __init__(self, root: str, users: DataFrame) -> None:
         super().__init__(users.sparkSession, root)
@@ -39,7 +39,8 @@ class UserHistory(BatchJob):
         snapshot.append(self.EDITS, stage(rows, USER_CHANGES))
         edited = materialize(self.users.join(rows.select("user_id").distinct(), "user_id"))
         states = signup_states(edited).unionByName(edit_states(snapshot.read(self.EDITS), edited))
-        self.HISTORY.upsert(snapshot, profile_versions(states))
+        outdated = self.HISTORY.with_superseded(snapshot).join(edited, "user_id", "left_semi")
+        self.HISTORY.upsert(snapshot, profile_versions(states), remove=outdated)
 
     def result(self) -> DataFrame:
         return self.HISTORY.read(self.open())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import date_id, slot_start
 from grandstand.models.staging import stage
 from grandstand.operators.frames import distinct_values
@@ -44,17 +45,16 @@ class PlatformHourly(BatchJob):
             "total_scrolls": F.sum("scroll_count"),
             "live_events": F.count_if(F.col("live_game_flag") > 0),
         }
-        sums = [F.sum(name).alias(name) for name in amounts]
         additions = materialize(
             stage(rows, EVENTS)
             .groupBy(slot_start("event_ts", timedelta(hours=1)).alias("hour_start"), "session_id")
             .agg(*(amount.alias(name) for name, amount in amounts.items()))
             .join(self.sessions.select("session_id", "platform_type"), "session_id", "left")
             .groupBy(*self.TABLE.keys)
-            .agg(*sums)
+            .agg(*sums(*amounts))
         )
         parts = self.TABLE.look_up(snapshot, additions).unionByName(additions)
-        self.TABLE.upsert(snapshot, parts.groupBy(*self.TABLE.keys).agg(*sums))
+        self.TABLE.upsert(snapshot, parts.groupBy(*self.TABLE.keys).agg(*sums(*amounts)))
 
     def result(self) -> DataFrame:
         return self.TABLE.read(self.open())
@@ -100,7 +100,7 @@ class TrendingContent(BatchJob):
             self._by_window(slots)
             .join(windows, "window_start")
             .groupBy("window_start", "content_id")
-            .agg(*(F.sum(name).alias(name) for name in ("total_seconds", "event_count")))
+            .agg(*sums("total_seconds", "event_count"))
         )
         order = [F.desc("total_seconds"), "content_id"]
         return top_k(totals, ["window_start"], order, self.LEADERS, "window_rank")

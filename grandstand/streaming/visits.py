@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import date_id, slot_number
 from grandstand.models.staging import stage
 from grandstand.plans.batches import BatchJob
@@ -77,10 +78,9 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
 
 
 def _combine_parts(pieces: DataFrame) -> DataFrame:
-    sums = ("event_count", "total_seconds", "blank_session_events")
     combined = pieces.groupBy("user_id", "part").agg(
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
-        *(F.sum(name).alias(name) for name in sums),
+        *sums("event_count", "total_seconds", "blank_session_events"),
     )
     return combined.drop("part")

@@ -6,7 +6,7 @@ import statistics
 import pytest
 
 from grandstand.operators import graphs, sequences
-from grandstand.operators.copies import checksum, later_copies
+from grandstand.operators.copies import checksum, later_copies, suspected_copies
 from grandstand.operators.frames import literal_rows
 from grandstand.operators.ranking import top_k
 from grandstand.operators.sequences import PlainWindow, SlicedWindow
@@ -80,7 +80,9 @@ def test_top_k_limits_each_group_before_the_shuffle(series):
 
 def test_copies_match_on_nulls_but_not_on_equal_hashes(spark):
     rows = [(4, "a", None), (2, "a", None), (3, None, "a"), (9, "a", None), (1, "b", "c")]
-    copies = later_copies(literal_rows(spark, rows, "id int, x string, y string"), "xy", "id", "of")
+    suspects = suspected_copies(literal_rows(spark, rows, "id int, x string, y string"), ["x", "y"])
+    assert rows_of(suspects.select("id")) == [(2,), (3,), (4,), (9,)]
+    copies = later_copies(suspects, ["x", "y"], "id", "of")
     assert rows_of(copies.select("id", "of")) == [(4, 2), (9, 2)]
 
 

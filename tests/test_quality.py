@@ -6,7 +6,9 @@ import pytest
 
 from grandstand.errors import QualityGateFailed
 from grandstand.models.fact import FACT
+from grandstand.operators.frames import literal_rows
 from grandstand.quality import queries
+from grandstand.quality.checks import repeated_values
 from grandstand.quality.gate import require_pass
 from grandstand.quality.rules import RULES, STAGED_USER, Rule
 from grandstand.sources.schemas import EVENTS, SESSIONS
@@ -24,6 +26,13 @@ def test_a_parent_must_be_a_key():
         Rule("child", "id", parent=Rule("middle", "id", unique=True, parent=STAGED_USER))
 
 
+def test_repeated_integers_are_found_anywhere_in_their_range(spark):
+    repeated = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    values = [*range(-70, 70), -(2**63), 2**63 - 1, *repeated, 0, None, None]
+    rows = literal_rows(spark, [(value,) for value in values], "id bigint")
+    assert_same_rows(repeated_values(rows, "id"), [(value, values.count(value)) for value in repeated])
+
+
 def test_clean_data_passes(spark, tiny_site):
     require_pass(queries.quality_gate(spark, tiny_site))
 

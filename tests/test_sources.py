@@ -19,7 +19,7 @@ from grandstand.sources.schemas import (
     USERS,
 )
 from grandstand.sources.snapshot import Snapshot
-from tests.sites import AWKWARD_TEXTS, TINY, landed
+from tests.sites import AWKWARD_TEXTS, TINY, landed, write_csv_files
 from tests.support import assert_same_rows, at, raw, rows_of
 
 AWKWARD_ITEMS = [
@@ -115,6 +115,18 @@ def test_windows_line_ends_are_read(spark, tmp_path: Path):
     assert rows_of(rows) == [(1, "x\ny", "sport", None, ""), (2, "y", "team", 1, None)]
 
 
+@pytest.mark.parametrize("name, is_split", [('a "b", c', True), ("two\nlines", False)])
+def test_large_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, name, is_split):
+    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    categories = [(number, name, "", None, None) for number in range(300)]
+    folder = write_csv_files(tmp_path / "csv", {CATEGORIES: categories})
+    rows = csv_files.read_csv(session, f"{folder}/categories.csv", CATEGORIES)
+    assert_same_rows(rows, categories)
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def test_database_reload_replaces_rows_and_keeps_the_definition(spark):
     database = Database.in_process(spark)
     narrow = Database(database.url, {"createTableColumnTypes": "city VARCHAR(8)"})
