@@ -53,9 +53,8 @@ def cohort_retention(interactions: DataFrame) -> DataFrame:
     grid = (
         active.where(F.col("week") == F.col("cohort_week"))
         .withColumn("last_week", active.agg(F.max("week")).scalar())
-        .select(
-            "cohort_week", F.col("active_users").alias("cohort_size"), F.explode(weeks).alias("week")
-        )
+        .select("cohort_week", "active_users", F.explode(weeks).alias("week"))
+        .withColumnRenamed("active_users", "cohort_size")
     )
     return (
         grid.join(active, ["cohort_week", "week"], "left")
@@ -122,7 +121,8 @@ def growth_accounting(events: DataFrame) -> DataFrame:
         )
     )
     week_before = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"), F.col("active_users").alias("active_before")
+        F.date_add("week_start", 7).alias("week_start"),
+        F.col("active_users").alias("active_before"),
     )
     return (
         date_spine(weekly, "week_start", step_days=7)

@@ -65,7 +65,8 @@ def subtotals(
 
     def regroup(rows: DataFrame, targets: Collection[int]) -> DataFrame:
         kept = {
-            name: F.when(F.col(MASK).bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()
+            name: F.when(F.col(MASK).bitwiseAND(bit) == 0, F.col(name))
+            for name, bit in bits.items()
         }
         return rows.withColumn(MASK, F.explode(F.lit(sorted(targets)))).withColumns(kept)
 

@@ -65,7 +65,8 @@ def co_engagement(events: DataFrame, k: int = 10, small_session: int = SMALL_BAS
         F.struct("item", "partner"),
         F.struct(F.col("partner").alias("item"), F.col("item").alias("partner")),
     )
-    related = pairs.where(F.col("shared") >= MIN_SHARED_SESSIONS).select(F.inline(both_ways), "shared")
+    frequent = pairs.where(F.col("shared") >= MIN_SHARED_SESSIONS)
+    related = frequent.select(F.inline(both_ways), "shared")
     best = top_k(related, ["item"], [F.desc("shared"), "partner"], k, "related_rank")
     return sessions.with_jaccard(best).select(
         F.col("item").alias("content_id"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.measures import MEASURES, measures
+from grandstand.analytics.measures import MEASURES, STANDARD, measures
 from grandstand.functions.dates import period_start
 from grandstand.models.dimensions import PLACE
 from grandstand.models.star import Star
@@ -82,8 +82,10 @@ def answer(star: Star, request: MetricRequest) -> DataFrame:
     for level, names in BRIDGED_DIMENSIONS.items():
         if any(name in request.dimensions or name in request.filters for name in names):
             rows = _through_bridge(star, rows, request, level)
-    period = [period_start("first_event_ts", request.grain).alias("period_start")] if request.grain else []
-    return rows.groupBy(*period, *request.dimensions).agg(*measures(*request.measures))
+    groups = list(request.dimensions)
+    if request.grain:
+        groups.insert(0, period_start("first_event_ts", request.grain).alias("period_start"))
+    return rows.groupBy(*groups).agg(*measures(*request.measures))
 
 
 def _filtered(rows: DataFrame, request: MetricRequest, dimensions: Sequence[str]) -> DataFrame:
@@ -109,7 +111,8 @@ def _through_bridge(star: Star, rows: DataFrame, request: MetricRequest, level:
     )
     filters = [request.filters[name] for name in names if name in request.filters]
     if any(None in values for values in filters):
-        bridge = star.interactions.select("content_id").distinct().join(bridge, "content_id", "left")
+        viewed_items = star.interactions.select("content_id").distinct()
+        bridge = viewed_items.join(bridge, "content_id", "left")
     reported = [name for name in names if name in request.dimensions]
     bridge = _filtered(bridge, request, names).select("content_id", *reported).distinct()
     return rows.join(bridge, "content_id", "inner" if filters else "left")
@@ -138,7 +141,7 @@ def answer_all(star: Star, requests: Mapping[str, MetricRequest]) -> DataFrame:
 
 # The tiles of the standing engagement dashboard.
 DASHBOARD = {
-    "site_totals": MetricRequest(["interactions", "user_count", "total_seconds", "completion_rate"]),
+    "site_totals": MetricRequest(STANDARD),
     "weekly_by_platform": MetricRequest(
         ["interactions", "user_count"], ["platform_type"], grain="week"
     ),

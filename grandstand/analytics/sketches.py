@@ -73,7 +73,7 @@ def heavy_content(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     return (
         events.groupBy(week_start("event_date").alias("week_start"))
         .agg(F.count("*").alias("week_events"), leaders.alias("leaders"))
-        .select("week_start", "week_events", F.inline("leaders").alias("content_id", "approx_events"))
+        .select("*", F.inline("leaders").alias("content_id", "approx_events"))
         .where(F.col("approx_events") >= share * F.col("week_events"))
         .select("week_start", "content_id", "week_events", "approx_events")
     )

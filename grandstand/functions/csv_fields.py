@@ -22,7 +22,7 @@ def split_fields(record: str) -> str:
     """SQL for the fields of a record, still in their quotes; null if the quoting is broken."""
     return rf"""
         CASE
-            WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
+            WHEN {record} NOT LIKE ALL ('%"%', '%\n%', '%\r%')
                 THEN split({record}, ',')
             WHEN {record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
                 THEN regexp_extract_all({record} || ',', r'({_FIELD}),', 1)

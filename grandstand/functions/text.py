@@ -17,3 +17,9 @@ def readable_label(code: Column) -> Column:
         pieces, lambda piece: F.when(piece.rlike(WORD), F.initcap(piece)).otherwise(piece)
     )
     return F.array_join(capitalised, "")
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The different lower-case words of a whole text; none if it is null."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))

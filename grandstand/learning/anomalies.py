@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.analytics.measures import measures
 from grandstand.functions.dates import seconds_between
 from grandstand.scratch import materialize
 
@@ -39,8 +40,7 @@ def session_behaviour(events: DataFrame) -> DataFrame:
             seconds_between(F.min("first_ts"), F.max("last_ts")).alias("duration_seconds"),
         )
     )
-    breadth = in_session.groupBy("session_id").agg(F.countDistinct("content_id").alias("item_count"))
-    return breadth.join(pace, "session_id")
+    return in_session.groupBy("session_id").agg(*measures("item_count")).join(pace, "session_id")
 
 
 def _signals() -> dict[str, Column]:

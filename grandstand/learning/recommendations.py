@@ -1,16 +1,25 @@
 """Personal recommendations of items that a user has not seen.
 
-An item scores for being current, and for being where others went next from the items that the
-user saw lately. The work is linear in the history: users are never crossed with the catalogue.
+An item's topics are the words of its title, which name teams, leagues and sports. A user's
+interests are the topics that they chose far more often than the audience at large; that ratio is
+the interest's lift. The score of an item is
+
+    the user's recent views * the item's share of all recent views * its best lift for the user.
+
+Within one topic, items therefore rank alike for everybody. A user's best unseen items must be
+near the top of the chart of one of their interests, so they are found exactly without ever
+crossing users with the catalogue.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.navigation import transitions
+from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import seconds_between
+from grandstand.functions.text import distinct_words
 from grandstand.learning.training import first_held_out_day
-from grandstand.models.fact import GRAIN, interactions
 from grandstand.models.star import Star
 from grandstand.operators.ranking import top_k
 from grandstand.operators.sequences import SlicedWindow
@@ -18,15 +27,18 @@ from grandstand.scratch import materialize
 
 HELD_OUT_DAYS = 7
 
-# After this many days a view counts half: towards what is current, and towards a user's taste.
-TREND_HALF_WEIGHT_DAYS = 3
-TASTE_HALF_WEIGHT_DAYS = 14
+# After this many days a view counts as half a recent one.
+HALF_WEIGHT_DAYS = 3
 
-# The model's size and mix: successors remembered per item, and their weight against the trend.
-SUCCESSORS = 20
-TASTE_WEIGHT = 0.05
+# The views added to both sides of a lift, and the lift that makes an interest. Together they
+# keep a single view from making one.
+PRIOR_VIEWS = 1
+MIN_LIFT = 2
 
-RANKS_PER_BLOCK = 10_000
+# The topic that every item has and that interests every user, with a lift of 1.
+ANYTHING = ""
+
+POSITIONS_PER_BLOCK = 10_000
 PAIR = ["user_id", "content_id"]
 
 
@@ -34,91 +46,80 @@ def evaluate_recommendations(star: Star, k: int = 10) -> DataFrame:
     """Recommend from all but the last week, and mark as `hit` what users took up in that week."""
     cut = first_held_out_day(star.events, HELD_OUT_DAYS)
     is_past = F.col("event_date") < cut
-    history = interactions(star.events.where(is_past)).join(star.content, "content_id", "left_semi")
     taken_up = star.events.where(~is_past).select(*PAIR, F.lit(True).alias("hit")).distinct()
     return (
-        recommend(history, cut, k)
+        recommend(star.events.where(is_past), star.content, cut, k)
         .join(taken_up, PAIR, "left")
         .fillna(False, subset=["hit"])
         .select("user_id", "item_rank", "content_id", "score", "hit")
     )
 
 
-def recommend(history: DataFrame, today: Column, k: int = 10) -> DataFrame:
-    """Each user's `k` best unseen items among those in the `history` of interactions."""
-    history = materialize(history.select(*GRAIN, "first_event_ts"))
-    age_days = seconds_between(F.max("first_event_ts"), today.cast("timestamp")) / 86_400
-    seen = materialize(history.groupBy(*PAIR).agg(age_days.alias("age_days")))
-    users = materialize(
-        seen.groupBy("user_id").agg(
-            F.count("*").alias("items_seen"),
-            F.sum(_recency(TASTE_HALF_WEIGHT_DAYS)).alias("total_recency"),
-        )
-    )
-    chart = _trend_chart(seen)
-    successors = top_k(
-        transitions(history),
-        ["from_content_id"],
-        [F.desc("move_count"), "to_content_id"],
-        SUCCESSORS,
-        "successor_rank",
-    )
-    suggested = (
-        seen.withColumnRenamed("content_id", "from_content_id")
-        .join(users, "user_id")
-        .join(materialize(successors), "from_content_id")
-        .select(
-            "user_id",
-            F.col("to_content_id").alias("content_id"),
-            (_recency(TASTE_HALF_WEIGHT_DAYS) / F.col("total_recency") * F.col("move_share")).alias(
-                "taste"
-            ),
-        )
+def recommend(history: DataFrame, content: DataFrame, today: Column, k: int = 10) -> DataFrame:
+    """Each user's `k` best unseen items, among the known items in a `history` of events."""
+    age = seconds_between(F.max("event_ts"), today.cast("timestamp"))
+    recency = 1 / (1 + (age / timedelta(days=HALF_WEIGHT_DAYS).total_seconds()) ** 2)
+    seen = materialize(
+        history.groupBy(*PAIR).agg(recency.alias("recency")).join(content, "content_id", "semi")
     )
+    topic = F.explode(F.array_append(distinct_words("content_title"), ANYTHING))
+    topics = content.select("content_id", topic.alias("topic"))
+    charts = _topic_charts(seen, topics)
     scored = (
-        suggested.union(_chart_toppers(users, chart, k).withColumn("taste", F.lit(0.0)))
+        _positions_to_try(_interests(seen, topics, charts), k)
+        .join(charts, ["topic", "position"])
         .groupBy(*PAIR)
-        .agg(F.sum("taste").alias("taste"))
+        .agg(F.max(F.col("weight") * F.col("trend")).alias("score"))
         .join(seen, PAIR, "left_anti")
-        .join(chart, "content_id")
-        .select(*PAIR, (F.col("trend") + TASTE_WEIGHT * F.col("taste")).alias("score"))
     )
     return top_k(scored, ["user_id"], [F.desc("score"), "content_id"], k, "item_rank")
 
 
-def _recency(half_weight_days: float) -> Column:
-    return 1 / (1 + (F.col("age_days") / half_weight_days) ** 2)
+def _topic_charts(seen: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each topic's items with their share of views, their recent share, and their place by that."""
+    all_views, recent_views = seen.agg(F.count("*"), F.sum("recency")).first()
+    entries = (
+        seen.groupBy("content_id")
+        .agg(
+            (F.count("*") / all_views).alias("view_share"),
+            (F.sum("recency") / recent_views).alias("trend"),
+        )
+        .join(topics, "content_id")
+        .withColumns({"rarity": -F.col("trend"), "one": F.lit(1)})
+    )
+    chart = SlicedWindow(["topic"], ["rarity", "content_id"], F.floor(-1000 * F.log("trend")))
+    return materialize(chart.running_sum(entries, "one", "position").drop("rarity", "one"))
 
 
-def _trend_chart(seen: DataFrame) -> DataFrame:
-    """Every item's `trend`, its share of recent viewers, and its `position` by that."""
-    items = materialize(
-        seen.groupBy("content_id").agg(F.sum(_recency(TREND_HALF_WEIGHT_DAYS)).alias("viewers"))
-    )
-    shares = items.select(
-        "content_id",
-        (F.col("viewers") / items.agg(F.sum("viewers")).scalar()).alias("trend"),
-        (-F.log("viewers")).alias("rarity"),
-        F.lit(1).alias("one"),
+def _interests(seen: DataFrame, topics: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each user's interests, with the items seen on them and the weight they give to a trend."""
+    users = seen.groupBy("user_id").agg(F.count("*").alias("views"), *sums("recency"))
+    shares = charts.groupBy("topic").agg(*sums("view_share"))
+    expected = F.col("views") * F.col("view_share")
+    lift = (F.col("items_seen") + PRIOR_VIEWS) / (expected + PRIOR_VIEWS)
+    return (
+        seen.join(topics, "content_id")
+        .groupBy("user_id", "topic")
+        .agg(F.count("*").alias("items_seen"))
+        .where((F.col("items_seen") > 1) | (F.col("topic") == ANYTHING))
+        .join(materialize(users), "user_id")
+        .join(materialize(shares), "topic")
+        .where((lift >= MIN_LIFT) | (F.col("topic") == ANYTHING))
+        .select("user_id", "topic", "items_seen", (F.col("recency") * lift).alias("weight"))
     )
-    whole_chart = SlicedWindow(["one"], ["rarity", "content_id"], F.floor(F.col("rarity") * 1000))
-    positions = whole_chart.running_sum(shares, "one", "position")
-    return materialize(positions.select("content_id", "trend", "position"))
 
 
-def _chart_toppers(users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the chart's top to hold `k` unseen items, if there are that many.
+def _positions_to_try(interests: DataFrame, k: int) -> DataFrame:
+    """For each interest, enough of the chart's top positions to hold `k` unseen items.
 
-    An account that has seen most of the catalogue needs most of the chart, so positions are
-    dealt out in blocks that different tasks expand.
+    An account that has seen most of the catalogue needs most of a chart, so positions are dealt
+    out in blocks that different tasks expand.
     """
-    first = F.explode(F.sequence(F.lit(1), F.col("depth"), F.lit(RANKS_PER_BLOCK)))
-    last = F.least(F.col("first") + RANKS_PER_BLOCK - 1, F.col("depth"))
+    depth = F.col("items_seen") + k
+    first = F.explode(F.sequence(F.lit(1), depth, F.lit(POSITIONS_PER_BLOCK)))
+    last = F.least(F.col("first") + POSITIONS_PER_BLOCK - 1, depth)
     return (
-        users.withColumn("depth", F.col("items_seen") + k)
-        .select("user_id", "depth", first.alias("first"))
-        .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence("first", last)).alias("position"))
-        .join(chart, "position")
-        .select(*PAIR)
+        interests.withColumn("first", first)
+        .repartition("user_id", "topic", "first")
+        .withColumn("position", F.explode(F.sequence("first", last)))
     )

@@ -7,6 +7,9 @@ WITH sports AS (
     GROUP BY content_id
     HAVING count(DISTINCT reached_id) = 1
 )
-SELECT content_id, editorial_sport_id, publish_ts::DATE >= max(publish_ts::DATE) OVER () - 13 AS held_out
+SELECT
+    content_id,
+    editorial_sport_id,
+    publish_ts::DATE >= max(publish_ts::DATE) OVER () - 13 AS held_out
 FROM raw_content
 LEFT JOIN sports USING (content_id)

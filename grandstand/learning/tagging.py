@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.text import WORD
+from grandstand.functions.text import distinct_words
 from grandstand.models.hierarchy import closure_to_level, roll_up
 from grandstand.models.star import Star
 from grandstand.models.tags import EDITORIAL
@@ -43,7 +43,7 @@ def tag_sports(star: Star) -> DataFrame:
             "content_id",
             "editorial_sport_id",
             (F.datediff(last_day, "publish_ts") < HELD_OUT_DAYS).alias("held_out"),
-            F.coalesce("content_title", F.lit("")).alias("title"),
+            distinct_words("content_title").alias("words"),
         )
     )
     teaches = F.isnotnull("editorial_sport_id") & ~F.col("held_out")
@@ -51,9 +51,8 @@ def tag_sports(star: Star) -> DataFrame:
     sport = confidence = F.lit(None)
     if sport_ids:
         sports = F.lit(sport_ids).cast("array<bigint>")
-        words = F.regexp_extract_all(F.lower("title"), F.lit(WORD), 0)
         hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-        items = hashing.setBinary(True).transform(items.withColumn("words", words))
+        items = hashing.transform(items)
         label = F.array_position(sports, F.col("editorial_sport_id")) - 1
         model = NaiveBayes(smoothing=SMOOTHING).fit(items.where(teaches).withColumn("label", label))
         items = model.transform(items)

@@ -79,12 +79,12 @@ def team_league_sport(categories: DataFrame, closure: DataFrame) -> DataFrame:
         "category_id", F.col("category_name").alias("team_name")
     )
     lineage = roll_up(teams, closure).join(categories, "category_id")
-    nearest = [
-        F.min_by(f"category_{part}", F.when(F.col("category_level") == level, F.col("depth"))).alias(
-            f"{level}_{part}"
-        )
-        for level in ("league", "sport")
-        for part in ("id", "name")
-    ]
+    nearest = []
+    for level in ("league", "sport"):
+        distance = F.when(F.col("category_level") == level, F.col("depth"))
+        nearest += [
+            F.min_by("category_id", distance).alias(f"{level}_id"),
+            F.min_by("category_name", distance).alias(f"{level}_name"),
+        ]
     team_id = F.col("descendant_category_id").alias("team_id")
     return lineage.groupBy(team_id, "team_name").agg(*nearest)

@@ -8,7 +8,7 @@ its exact count over all baskets, and every pair left out is provably outdone by
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.frames import union_all
@@ -59,13 +59,8 @@ class Baskets:
         """
         proposals, limit = [], self._small_basket
         while not contents.isEmpty():
-            # Two independent sums of hashes identify an item's set of baskets without listing it.
-            fingerprint = {
-                f"hash_{seed}": F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(38,0)"))
-                for seed in range(2)
-            }
-            kinds = contents.groupBy("item").agg(*(c.alias(n) for n, c in fingerprint.items()))
-            preferred = top_k(kinds.join(self.items, "item"), list(fingerprint), prefer, keep, "nth")
+            kinds = contents.groupBy("item").agg(_fingerprint("basket").alias("kind"))
+            preferred = top_k(kinds.join(self.items, "item"), ["kind"], prefer, keep, "place")
             partners = materialize(contents.join(preferred, "item", "left_semi"))
             crowded = materialize(_baskets_over(partners, limit))
             ready = materialize(partners.join(crowded, "basket", "left_anti"))
@@ -78,6 +73,12 @@ class Baskets:
         )
 
 
+def _fingerprint(column: str) -> Column:
+    """Two independent sums of 64-bit hashes, which identify a set without collecting it."""
+    hashes = (F.xxhash64(F.lit(seed), column).cast("decimal(38,0)") for seed in range(2))
+    return F.array(*map(F.sum, hashes))
+
+
 def _baskets_over(contents: DataFrame, size: int) -> DataFrame:
     return contents.groupBy("basket").count().where(F.col("count") > size).select("basket")
 

@@ -77,21 +77,19 @@ def event_rule_audit(star: Star) -> DataFrame:
     spans = materialize(
         star.look_up(spans, "publish_ts", "signup_ts").join(sessions, "session_id", "left")
     )
+    limits = EARLIEST_INSTANTS.items()
     whole_spans = spans.selectExpr(
         "event_date",
         "event_count",
         *own_rules,
         "if(user_id <> owner_id, event_count, 0) AS other_user",
-        *(f"if(last_ts < {ts}, event_count, 0) AS {rule}" for rule, ts in EARLIEST_INSTANTS.items()),
+        *(f"if(last_ts < {ts}, event_count, 0) AS {rule}" for rule, ts in limits),
     )
-    is_cut = " OR ".join(f"first_ts < {ts} AND {ts} <= last_ts" for ts in EARLIEST_INSTANTS.values())
+    is_cut = " OR ".join(f"first_ts < {ts} AND {ts} <= last_ts" for _, ts in limits)
     in_cut_spans = join_null_safe(star.events, materialize(spans.where(is_cut)), keys, "inner")
     early_events = in_cut_spans.selectExpr(
         "event_date",
-        *(
-            f"if(event_ts < {ts} AND {ts} <= last_ts, 1, 0) AS {rule}"
-            for rule, ts in EARLIEST_INSTANTS.items()
-        ),
+        *(f"if(event_ts < {ts} AND {ts} <= last_ts, 1, 0) AS {rule}" for rule, ts in limits),
     )
     return (
         whole_spans.unionByName(early_events, allowMissingColumns=True)

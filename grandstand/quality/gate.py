@@ -26,7 +26,7 @@ HEAD = 0
 
 @dataclass(frozen=True)
 class _Member:
-    """A rule's place in its family, and whether the aggregate needs its values or only its nulls."""
+    """A rule's place in its family, and whether its values are compared or only its nulls."""
 
     rule: Rule
     family: int
@@ -94,8 +94,8 @@ def _checked_values(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
     """One row per checked cell of a table, from a single scan."""
 
     def cell(member: _Member) -> str:
-        column = f"`{member.rule.column}`"
-        number, text = (column, "NULL") if is_integer(rows, member.rule.column) else ("NULL", column)
+        column = member.rule.column
+        number, text = (column, "NULL") if is_integer(rows, column) else ("NULL", column)
         return (
             f"struct({member.family} AS family, {member.number} AS member,"
             f" bigint({number}) AS number, string({text}) AS text,"
@@ -104,7 +104,7 @@ def _checked_values(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
 
     if not any(member.by_value for member in members):
         # Parquet answers this filter from its statistics.
-        rows = rows.where(" OR ".join(f"`{member.rule.column}` IS NULL" for member in members))
+        rows = rows.where(" OR ".join(f"{member.rule.column} IS NULL" for member in members))
     cells = rows.selectExpr(f"inline(array({', '.join(map(cell, members))}))")
     return cells.where("matters").drop("matters")
 

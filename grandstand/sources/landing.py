@@ -21,8 +21,10 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     `bad_value` or `missing_value`. `column_name` is the leftmost column with that fault.
     """
     carried = [*ORIGIN, "csv_text"]
-    texts = [f"{unquote(f'get(fields, {i})')} AS {name}_text" for i, name in enumerate(table.columns)]
-    values = [f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in table.columns.items()]
+    texts, values = [], []
+    for position, (name, kind) in enumerate(table.columns.items()):
+        texts.append(unquote(f"get(fields, {position})") + f" AS {name}_text")
+        values.append(typed_value(f"{name}_text", kind) + f" AS {name}")
     return (
         records.where(f"target_table = '{table.name}' AND record_no <> {HEADER_RECORD_NO}")
         .selectExpr(*carried, f"{split_fields('csv_text')} AS fields")

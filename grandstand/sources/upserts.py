@@ -51,7 +51,7 @@ class KeyedTable:
         if self._recent not in snapshot:
             return main
         recent = snapshot.read(self._recent)
-        latest = recent.groupBy(*self.keys).agg(F.max("upsert_no")).toDF(*self._aliases, "latest_no")
+        latest = recent.groupBy(*self.keys).max("upsert_no").toDF(*self._aliases, "latest_no")
         written = recent.where("NOT is_removal").drop("is_removal")
         if partitions is not None:
             written = written.where(F.col(self.partition_by).isin(*partitions))
@@ -76,8 +76,8 @@ class KeyedTable:
             if not snapshot.folders(self.name):
                 snapshot.append(self.name, rows)
                 return
-            schema = snapshot.schema(self.name).add("is_removal", "boolean").add("upsert_no", "long")
-            snapshot.create(self._recent, schema)
+            bookkeeping = StructType.fromDDL("is_removal boolean, upsert_no int")
+            snapshot.create(self._recent, StructType([*snapshot.schema(self.name), *bookkeeping]))
         changes = rows.withColumn("is_removal", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))

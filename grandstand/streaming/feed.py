@@ -121,7 +121,8 @@ class LatenessMonitor(BatchJob):
     def result(self) -> DataFrame:
         parts = self.open().read(self.REPORTS).drop("newest_event_ts")
         combined = [
-            (F.sum if name in self.COUNTS else F.min)(name).alias(name) for name in parts.columns[1:]
+            (F.sum if name in self.COUNTS else F.min)(name).alias(name)
+            for name in parts.columns[1:]
         ]
         return parts.groupBy("batch_no").agg(*combined)
 

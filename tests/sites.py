@@ -158,7 +158,8 @@ def odd_tables(seed: int = 11) -> dict[Table, list[tuple]]:
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + draw.sample(rows, len(rows) // 8)
 
-    places = [("CA", "a|b", "c"), ("CA", "a", "b|c"), ("CA", "", "c"), ("", "a", "c"), ("US", "", "")]
+    places = [("CA", "a|b", "c"), ("CA", "a", "b|c"), ("CA", "", "c")]
+    places += [("", "a", "c"), ("US", "", "")]
     # Two sound trees, a missing parent, a self-parent, and a cycle of three with a tail.
     parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: None, 7: 6, 8: 6, 9: 77, 10: 9, 11: 11}
     parents |= {12: 13, 13: 14, 14: 12, 15: 12, 16: None, 17: 11}
@@ -177,8 +178,8 @@ def odd_tables(seed: int = 11) -> dict[Table, list[tuple]]:
             *((1000 + copy, *events[copy % 5][1:]) for copy in range(12)),
         ],
         CATEGORIES: [
-            (node, pick("Polo", ""), levels.get(node, pick(*["team"] * 5, "")), parent, pick(None, ""))
-            for node, parent in parents.items()
+            (n, pick("Polo", ""), levels.get(n, pick(*["team"] * 5, "")), parent, pick(None, ""))
+            for n, parent in parents.items()
         ],
         TAGS: with_repeats(
             [

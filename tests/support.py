@@ -90,7 +90,8 @@ def rows_of(result: DataFrame | pyarrow.Table | Iterable[tuple]) -> list[tuple]:
         result = zip(*(column.to_pylist() for column in result.columns), strict=True)
 
     def order(row: tuple) -> list:
-        return [(value is None, round(value, 6) if type(value) is float else value) for value in row]
+        rounded = (round(value, 6) if type(value) is float else value for value in row)
+        return [(value is None, value) for value in rounded]
 
     return sorted(result, key=order)
 

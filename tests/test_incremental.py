@@ -57,7 +57,8 @@ def test_moved_interaction_corrects_both_days_of_the_mart(spark, tmp_path):
     history = [event(1, minute(0)), event(2, minute(0), item=11), event(3, user=2, item=11)]
     job = DailyContentMart(str(tmp_path), staged(spark, EVENTS, history))
     day_before = minute(-24 * 60)
-    job.apply(staged(spark, EVENTS, [event(4, day_before, done=2), event(5, day_before, item=11)]), 1)
+    late = [event(4, day_before, done=2), event(5, day_before, item=11)]
+    job.apply(staged(spark, EVENTS, late), 1)
     assert rows_of(job.result()) == [
         (20250304, 10, 1, 1, 20, 1),
         (20250304, 11, 1, 1, 20, 0),

@@ -71,9 +71,8 @@ def test_held_out_events_do_not_reach_the_models(spark, odd_site, tmp_path):
     held_out = [row for row in tables[EVENTS] if row[4] > recent]
     completions = [(-1 - row[0], *row[1:5], "complete", 99, 9, 100, 1, 1, 1) for row in held_out]
     other_future = write_tables(tmp_path, tables | {EVENTS: tables[EVENTS] + completions})
-    assert_same_rows(
-        *(queries.completion_prediction(spark, s).drop("completed") for s in (odd_site, other_future))
-    )
+    scores = [queries.completion_prediction(spark, folder) for folder in (odd_site, other_future)]
+    assert_same_rows(*(scored.drop("completed") for scored in scores))
 
     last = max(held_out, key=lambda row: row[4])
     past = [row for row in tables[EVENTS] if row not in held_out]
@@ -156,9 +155,13 @@ def test_forecast(spark, site):
 
 
 def test_planted_robots_are_flagged_and_readers_are_not(spark, sample_site):
-    crawler = [event(-n, minute(n / 60), session="crawler", item=n, seconds=0) for n in range(1, 60)]
+    crawler = [
+        event(-n, minute(n / 60), session="crawler", item=n, seconds=0) for n in range(1, 60)
+    ]
     refresher = [event(-n, minute(n / 600), session="refresher") for n in range(100, 700)]
-    reader = [event(-n, minute(n), session="reader", item=n // 8, seconds=40) for n in range(800, 840)]
+    reader = [
+        event(-n, minute(n), session="reader", item=n // 8, seconds=40) for n in range(800, 840)
+    ]
     star = Star.from_folder(spark, sample_site)
     events = star.events.union(staged(spark, EVENTS, crawler + refresher + reader))
 

@@ -11,7 +11,7 @@ from grandstand.models import dimensions, fact, hierarchy, staging, users
 from grandstand.models.star import Star
 from grandstand.operators.frames import literal_rows
 from grandstand.sources.schemas import CATEGORIES, EVENTS, USER_CHANGES, USERS
-from tests.support import assert_same_rows, at, event, minute, physical_plan, rows_of, staged
+from tests.support import assert_same_rows, event, minute, physical_plan, rows_of, staged
 
 
 @pytest.fixture(scope="module")
@@ -107,12 +107,14 @@ def closure_of(spark, parents: dict):
 
 def test_closure_has_no_depth_limit(spark):
     closure = closure_of(spark, {node: node - 1 for node in range(150)})
-    assert_same_rows(closure, [(up, node, node - up) for node in range(150) for up in range(node + 1)])
+    expected = [(up, node, node - up) for node in range(150) for up in range(node + 1)]
+    assert_same_rows(closure, expected)
 
 
 def test_members_of_a_long_cycle_are_each_others_ancestors_once(spark):
     closure = closure_of(spark, {node: (node + 1) % 21 for node in range(21)})
-    assert_same_rows(closure, [(up, node, (up - node) % 21) for node in range(21) for up in range(21)])
+    expected = [(up, node, (up - node) % 21) for node in range(21) for up in range(21)]
+    assert_same_rows(closure, expected)
 
 
 def test_history_without_changes_is_the_plain_dimension(spark, star):

@@ -69,7 +69,8 @@ def test_exact_median(spark, key_limit):
     draw = random.Random(2)
     groups = {key: draw.choices([-9000, 0, 0, 1, 5000, 70_000], k=key) for key in range(1, 25)}
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = sequences.exact_median(literal_rows(spark, rows, "k int, v bigint"), "k", "v", "median")
+    table = literal_rows(spark, rows, "key int, value bigint")
+    medians = sequences.exact_median(table, "key", "value", "median")
     assert_same_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 

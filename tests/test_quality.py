@@ -30,7 +30,7 @@ def test_repeated_integers_are_found_anywhere_in_their_range(spark):
     repeated = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
     values = [*range(-70, 70), -(2**63), 2**63 - 1, *repeated, 0, None, None]
     rows = literal_rows(spark, [(value,) for value in values], "id bigint")
-    assert_same_rows(repeated_values(rows, "id"), [(value, values.count(value)) for value in repeated])
+    assert_same_rows(repeated_values(rows, "id"), [(n, values.count(n)) for n in repeated])
 
 
 def test_clean_data_passes(spark, tiny_site):
@@ -43,8 +43,8 @@ def test_planted_faults_fail_exactly_their_checks(spark, tmp_path):
         EVENTS: [event(6, now, session=""), event(7, now, user=3), event(7, now, user=3)],
         SESSIONS: [("s3", 1, now, "TV", "CA", "a|b", "c"), ("s4", 1, now, "TV", "CA", "a", "b|c")],
     }
-    site = write_tables(tmp_path, TINY | {table: TINY[table] + rows for table, rows in faults.items()})
-    report = queries.quality_gate(spark, site)
+    tables = {table: rows + faults.get(table, []) for table, rows in TINY.items()}
+    report = queries.quality_gate(spark, write_tables(tmp_path, tables))
     assert_same_rows(
         report.where("NOT passed").drop("passed"),
         [
@@ -64,4 +64,5 @@ def test_planted_faults_fail_exactly_their_checks(spark, tmp_path):
 def test_reconciliation_balances_every_day(spark, odd_site):
     days = queries.fact_reconciliation(spark, odd_site).collect()
     assert any(day.carried_in for day in days)
-    assert all(day.event_seconds == day.fact_seconds + day.carried_in - day.carried_out for day in days)
+    for day in days:
+        assert day.event_seconds == day.fact_seconds + day.carried_in - day.carried_out

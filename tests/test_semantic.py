@@ -44,7 +44,8 @@ def test_filters_grain_and_days_together(odd, odd_site):
     expected = """
         WITH teams AS (
             SELECT DISTINCT content_id, category_name
-            FROM ${content_category_rollup} JOIN ${stg_categories} USING (category_id, category_level)
+            FROM ${content_category_rollup}
+            JOIN ${stg_categories} USING (category_id, category_level)
             WHERE category_level = 'team'
         ),
         sports AS (SELECT * FROM ${content_category_rollup} WHERE category_level = 'sport')

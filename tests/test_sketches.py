@@ -36,7 +36,8 @@ def test_league_audience_overlap(spark, site):
 
 def test_time_spent_quantiles(spark, site):
     found = rows_of(queries.approx_time_spent_quantiles(spark, site))
-    for row, (*group, seconds) in zip(found, rows_of(defined(site, "sorted_time_spent")), strict=True):
+    exact = rows_of(defined(site, "sorted_time_spent"))
+    for row, (*group, seconds) in zip(found, exact, strict=True):
         assert row[:3] == (*group, len(seconds))
         slack = 0.005 * len(seconds) + 1
         for share, value in zip((0.5, 0.9, 0.99), row[3:], strict=True):
@@ -61,7 +62,7 @@ def test_sketches_hold_up_far_beyond_their_size(spark):
         F.when(F.col("id") % 2 == 0, F.col("id") % 6).otherwise(F.col("id")).alias("content_id"),
         F.lit("2025-03-05").cast("date").alias("event_date"),
     )
-    tags = literal_rows(spark, [(0, 1), (2, 1), (2, 2), (4, 2)], "content_id long, category_id long")
+    tags = literal_rows(spark, [(0, 1), (2, 1), (2, 2), (4, 2)], "content_id int, category_id int")
 
     reach = sketches.reach_by_period(sketches.daily_reach_sketches(events, tags))
     assert [row[-1] for row in rows_of(reach)] == pytest.approx([100_000] * 6, rel=0.05)

@@ -75,7 +75,8 @@ def test_unreadable_records_are_stored_with_their_text(spark, tmp_path):
     records = raw(spark, LANDING_RECORDS, landed({USERS: [*USER_RECORDS]}))
     readable = landing.sort_out_records(records, USERS, str(tmp_path))
     aside = Snapshot(spark, str(tmp_path)).read("unreadable_users")
-    unreadable = [(text,) for text, fault in USER_RECORDS.items() if fault and "key" not in fault[0]]
+    reasons = {text: fault[0] for text, fault in USER_RECORDS.items() if fault}
+    unreadable = [(text,) for text, reason in reasons.items() if reason != "duplicate_key"]
     assert_same_rows(aside.select("csv_text"), unreadable)
     assert readable.count() + aside.count() == len(USER_RECORDS)
 
@@ -116,7 +117,7 @@ def test_windows_line_ends_are_read(spark, tmp_path: Path):
 
 
 @pytest.mark.parametrize("name, is_split", [('a "b", c', True), ("two\nlines", False)])
-def test_large_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, name, is_split):
+def test_large_file_is_split_only_between_records(spark, tmp_path, monkeypatch, name, is_split):
     monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)

@@ -99,7 +99,7 @@ def test_refused_load_leaves_nothing_to_publish(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.raw(EVENTS), TINY[EVENTS])
 
 
-def test_stopped_run_restarts_and_failed_checks_keep_the_marts(spark, tmp_path, monkeypatch, capsys):
+def test_run_restarts_and_failed_checks_keep_the_marts(spark, tmp_path, monkeypatch, capsys):
     folder = write_csv_files(tmp_path / "csv", tiny_plus(EVENTS, event(6, item=404)))
     command = ["run", folder, str(tmp_path / "warehouse")]
     with monkeypatch.context() as patch, pytest.raises(Stop):
