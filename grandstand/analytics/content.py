@@ -1,12 +1,10 @@
 """How items and their authors perform."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.analytics.measures import measures
-from grandstand.functions.dates import seconds_between, slot_number
+from grandstand.functions.dates import slot_number
 from grandstand.operators.ranking import top_k
 from grandstand.operators.sequences import TIME_SLICE, exact_median
 from grandstand.scratch import materialize
@@ -25,8 +23,8 @@ def top_content(interactions: DataFrame, content: DataFrame, k: int = 10) -> Dat
 
 def age_curve(interactions: DataFrame, content: DataFrame) -> DataFrame:
     """Interactions by content type and whole days since publication, with the share so far."""
-    days = seconds_between("publish_ts", "first_event_ts") / timedelta(days=1).total_seconds()
-    age = F.greatest(F.floor(days), F.lit(BEFORE_PUBLICATION)).cast("int")
+    days = F.timestamp_diff("DAY", "publish_ts", "first_event_ts").cast("int")
+    age = F.when(F.col("first_event_ts") < F.col("publish_ts"), BEFORE_PUBLICATION).otherwise(days)
     of_type = Window.partitionBy("content_type")
     so_far = F.sum("interactions").over(of_type.orderBy("age_days"))
     return (

@@ -1,6 +1,6 @@
 """Small conveniences for making and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow
@@ -15,6 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, with its `table_name` and `row_count`."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows held in the plan itself, so that reading them starts no Python worker."""
     if isinstance(schema, str):

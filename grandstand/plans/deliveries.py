@@ -1,19 +1,38 @@
-"""Taking landed deliveries, each a full snapshot of the site, into a warehouse."""
+"""Taking landed deliveries, each a full snapshot of the site, into a warehouse.
 
+Every attempt is logged in the same commit as its effect. A job that is started again goes on
+after the last logged delivery, so readers never fall back to an older one.
+"""
+
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grandstand.models.fact import FACT, GRAIN, compare_facts
 from grandstand.operators.frames import literal_rows
 from grandstand.plans.warehouse import Warehouse
+from grandstand.quality.gate import describe_failures
 from grandstand.scratch import materialize
-from grandstand.session import concurrently
 from grandstand.sources.landing import delivery_summary, delivery_tables
 from grandstand.sources.schemas import RAW_TABLES, Table
 
+logger = logging.getLogger(__name__)
+
 LIVE_DELIVERY = "live_delivery_no"
+LOAD_LOG, PUBLISH_LOG = "audit/loads", "audit/publications"
+LOG_SCHEMAS = {
+    LOAD_LOG: (
+        "delivery_no int, target_table string, file_count bigint, record_count bigint,"
+        " bad_records bigint, loaded boolean, rows_after bigint"
+    ),
+    PUBLISH_LOG: (
+        "delivery_no int, loaded boolean, failed_checks int, published boolean,"
+        " live_delivery_no int, live_fact_rows bigint"
+    ),
+}
 
 
 class Deliveries:
@@ -33,28 +52,31 @@ class Deliveries:
         return delivery_tables(self._records, delivery_no)
 
 
+def _not_yet_logged(warehouse: Warehouse, log: str, deliveries: Deliveries) -> list[int]:
+    if log not in warehouse.snapshot:
+        warehouse.snapshot.create(log, StructType.fromDDL(LOG_SCHEMAS[log]))
+        warehouse.publish()
+    last = warehouse.snapshot.marks.get(log)
+    return [number for number in deliveries.numbers if last is None or number > last]
+
+
 def load_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
-    """Try each delivery in turn; a faulty one leaves the raw tables as they were.
+    """Try each new delivery in turn; a faulty one leaves the raw tables as they were.
 
-    Returns the delivery summary with what each table held after each attempt.
+    Returns the log: each delivery's summary, with what the tables held after the attempt.
     """
     warehouse.ensure_raw_tables()
-
-    def stored_rows() -> list[int]:
-        return concurrently(warehouse.spark, lambda table: warehouse.raw(table).count(), RAW_TABLES)
-
-    counts, attempts = stored_rows(), []
-    for number in deliveries.numbers:
+    for number in _not_yet_logged(warehouse, LOAD_LOG, deliveries):
         if number in deliveries.loadable:
             warehouse.load(deliveries.tables(number), checked=True)
-            warehouse.publish()
-            counts = stored_rows()
-        attempts += [(number, table.name, n) for table, n in zip(RAW_TABLES, counts, strict=True)]
-    after = literal_rows(
-        warehouse.spark, attempts, "delivery_no int, target_table string, rows_after bigint"
-    )
-    log = deliveries.summary.withColumnRenamed("loadable", "loaded")
-    return log.join(after, ["delivery_no", "target_table"])
+        entry = (
+            deliveries.summary.where(F.col("delivery_no") == number)
+            .withColumnRenamed("loadable", "loaded")
+            .join(warehouse.row_counts("raw").toDF("target_table", "rows_after"), "target_table")
+        )
+        warehouse.snapshot.append(LOAD_LOG, entry)
+        warehouse.publish(**{LOAD_LOG: number})
+    return warehouse.snapshot.read(LOAD_LOG)
 
 
 def reload_and_refresh_fact(
@@ -88,35 +110,29 @@ def refresh_changes(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     )
 
 
-def publish_if_sound(warehouse: Warehouse, deliveries: Deliveries, delivery_no: int) -> int:
-    """Load, build and check a delivery aside, and return the number of failed checks.
+def publish_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+    """Load, build and check each new delivery aside, and return the log of the attempts.
 
-    If there is none, readers switch to its raw tables and all its marts together. Otherwise,
-    and after a stop at any point, they keep what they had.
+    If no check fails, readers switch to the delivery's raw tables and all its marts together.
+    Otherwise, and after a stop at any point, they keep what they had.
     """
-    try:
-        warehouse.load(deliveries.tables(delivery_no), checked=True)
-        warehouse.build()
-        failed_checks = warehouse.check().where(~F.col("passed")).count()
-        if not failed_checks:
-            warehouse.publish(**{LIVE_DELIVERY: delivery_no})
-        return failed_checks
-    finally:
-        warehouse.discard()
-
-
-def publish_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
-    """Put each delivery through `publish_if_sound` and report what readers saw afterwards."""
-    attempts = []
-    for number in deliveries.numbers:
-        loaded = number in deliveries.loadable
-        failed_checks = publish_if_sound(warehouse, deliveries, number) if loaded else None
-        live = warehouse.snapshot.marks.get(LIVE_DELIVERY)
+    for number in _not_yet_logged(warehouse, PUBLISH_LOG, deliveries):
+        loaded, failed_checks = number in deliveries.loadable, None
+        if loaded:
+            warehouse.load(deliveries.tables(number), checked=True)
+            warehouse.build()
+            failures = describe_failures(warehouse.check())
+            failed_checks = len(failures)
+            for failure in failures:
+                logger.warning("Delivery %d is held back by %s", number, failure)
+        passed = failed_checks == 0
+        if not passed:
+            warehouse.discard()
+        live = number if passed else warehouse.snapshot.marks.get(LIVE_DELIVERY)
         fact_rows = None if live is None else warehouse.table("marts", FACT).count()
-        attempts.append((number, loaded, failed_checks, failed_checks == 0, live, fact_rows))
-    return literal_rows(
-        warehouse.spark,
-        attempts,
-        "delivery_no int, loaded boolean, failed_checks int, published boolean,"
-        " live_delivery_no int, live_fact_rows bigint",
-    )
+        entry = (number, loaded, failed_checks, passed, live, fact_rows)
+        warehouse.snapshot.append(
+            PUBLISH_LOG, literal_rows(warehouse.spark, [entry], LOG_SCHEMAS[PUBLISH_LOG])
+        )
+        warehouse.publish(**{PUBLISH_LOG: number, LIVE_DELIVERY: live})
+    return warehouse.snapshot.read(PUBLISH_LOG)

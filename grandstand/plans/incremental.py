@@ -23,7 +23,11 @@ DAILY_MEASURES = ("interactions", "user_count", "total_seconds", "completions")
 
 
 def high_water_table(name: str) -> KeyedTable:
-    return KeyedTable(name, ["content_session_id"], "date_id", nulls_match=False)
+    """The fact as matched by `content_session_id`, which is null without a session.
+
+    Matching on the key's three parts is equivalent, and spreads the keyless rows over all tasks.
+    """
+    return KeyedTable(name, GRAIN, "date_id", nulls_match=False)
 
 
 def merge_by_high_water(snapshot: Snapshot, table: KeyedTable, events: DataFrame) -> None:

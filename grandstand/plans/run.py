@@ -32,7 +32,7 @@ def run_warehouse(
 
     Each step publishes only when it is complete, so a stopped run is simply started again.
     Checks come after publishing: a run that fails them keeps its marts. For the opposite order
-    see `deliveries.publish_if_sound`.
+    see `deliveries.publish_deliveries`.
     """
     warehouse = Warehouse(spark, root, catalog_prefix=catalog_prefix)
     warehouse.ensure_raw_tables()
@@ -73,13 +73,7 @@ def build_models(warehouse: Warehouse, models: Iterable[str] | None = None) -> N
 def run_summary(warehouse: Warehouse) -> DataFrame:
     """Each table and view with its rows, its declared and failed checks, and the verdict."""
     sizes = union_all(
-        warehouse.table(layer, name).agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, names in LAYERS.items()
-        for name in names
+        warehouse.row_counts(layer).withColumn("layer", F.lit(layer)) for layer in LAYERS
     )
     report = warehouse.snapshot.read(CHECK_REPORT)
     outcomes = report.groupBy("table_name").agg(

@@ -9,6 +9,7 @@ from grandstand.models.fact import FACT
 from grandstand.models.marts import LAYERS, MARTS, STAGING_VIEWS
 from grandstand.models.staging import stage
 from grandstand.models.star import Star
+from grandstand.operators.frames import row_counts
 from grandstand.plans.catalog import create_catalog_views
 from grandstand.plans.incremental import high_water_table, merge_by_high_water
 from grandstand.quality.constraints import enforce_constraints
@@ -62,6 +63,10 @@ class Warehouse:
         built = [name for name in MARTS if f"marts/{name}" in self.snapshot]
         return views | {name: self.table("marts", name) for name in built}
 
+    def row_counts(self, layer: str) -> DataFrame:
+        """The `table_name` and `row_count` of everything in a layer."""
+        return row_counts({name: self.table(layer, name) for name in LAYERS[layer]})
+
     def create_session_views(self) -> None:
         """Offer the models to this session's SQL under their own names, such as `stg_users`."""
         for name, rows in self.models().items():
@@ -139,7 +144,7 @@ class Warehouse:
         self.snapshot.replace(CHECK_REPORT, check_report(models))
         return self.snapshot.read(CHECK_REPORT)
 
-    def publish(self, **marks: int) -> None:
+    def publish(self, **marks: int | None) -> None:
         """Switch readers to everything that was loaded and built since the last time."""
         self.snapshot.commit(**marks)
         if self.catalog_prefix is not None:

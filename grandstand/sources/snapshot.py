@@ -113,7 +113,7 @@ class Snapshot:
             rows.write.parquet(path)
             table["folders"][folder] = None
 
-    def commit(self, **marks: int | str) -> None:
+    def commit(self, **marks: int | str | None) -> None:
         """Show all writes so far to new readers. Fails if someone else has committed meanwhile."""
         state = {"version": self.version + 1, "tables": self._tables, "marks": self.marks | marks}
         self._files.create_text(self._commits, f"{state['version']:010d}.json", json.dumps(state))

@@ -16,6 +16,7 @@ from grandstand.models.feed import (
 from grandstand.models.staging import stage
 from grandstand.operators.copies import already_held
 from grandstand.operators.frames import literal_rows
+from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
 from grandstand.plans.incremental import LateEventFact
 from grandstand.scratch import materialize
@@ -60,11 +61,10 @@ class EventIngest(BatchJob):
             F.col("repeat"),
             F.when(F.col("is_first"), "accepted").otherwise("retry"),
         )
-        judged = materialize(
-            messages.join(already_held(stored_ids, messages, "event_id"), "event_id", "left")
-            .join(firsts, "message_id", "left")
-            .withColumn("outcome", outcome)
-        )
+        matched = messages.join(already_held(stored_ids, messages, "event_id"), "event_id", "left")
+        # Once a reload has taken accepted events into the raw ones, they match on both sides.
+        once = first_per_key(matched, ["message_id"], [F.col("repeat") != "replay"])
+        judged = materialize(once.join(firsts, "message_id", "left").withColumn("outcome", outcome))
         outputs = {
             self.EVENTS: judged.where(F.col("outcome") == "accepted"),
             self.QUARANTINE: judged.where(F.col("outcome") == "invalid"),

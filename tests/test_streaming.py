@@ -101,6 +101,10 @@ def test_ingest_stores_accepted_events_and_quarantines_invalid_ones(spark, tmp_p
     assert_same_rows(job.open().read(job.QUARANTINE), [invalid])
     assert [row[-1] for row in rows_of(job.result())] == ["invalid", "replay", "accepted", "retry"]
 
+    after_reload = EventIngest(str(tmp_path), raw(spark, EVENTS, [event(1), event(2)]))
+    after_reload.apply(raw(spark, EVENT_FEED, [message(5, 2, event(2))]), 1)
+    assert rows_of(after_reload.result().where("batch_no = 2")) == [(5, 2, 2, "replay")]
+
 
 def test_late_event_joins_visits_exactly_half_an_hour_away(spark, tmp_path):
     job = Visits(spark, str(tmp_path))

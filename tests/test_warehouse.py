@@ -150,12 +150,26 @@ def test_unknown_model_is_refused(warehouse):
         warehouse.build(["weather_dim"])
 
 
-def test_readers_keep_the_live_marts_through_failures_and_stops(spark, warehouse, monkeypatch):
-    records = landed(tiny_plus(EVENTS, event(6, item=404)), tiny_plus(EVENTS, event(6, item=12)))
-    landing = deliveries.Deliveries(raw(spark, LANDING_RECORDS, records))
-    assert deliveries.publish_if_sound(warehouse, landing, 1) == 2
-    monkeypatch.setattr(Warehouse, "publish", stop)
+def test_readers_keep_the_live_marts_through_failures_and_stops(spark, tmp_path, monkeypatch):
+    unknown_item, new_item = (tiny_plus(EVENTS, event(6, item=item)) for item in (404, 12))
+    records = raw(spark, LANDING_RECORDS, landed(TINY, unknown_item, new_item))
+    landing, root = deliveries.Deliveries(records), str(tmp_path)
+    check, live_rows = Warehouse.check, []
+
+    def check_and_stop_the_third_time(warehouse):
+        report = check(warehouse)
+        live = Warehouse(spark, root).snapshot
+        live_rows.append(f"marts/{FACT}" in live and live.read(f"marts/{FACT}").count())
+        return stop() if len(live_rows) == 3 else report
+
+    monkeypatch.setattr(Warehouse, "check", check_and_stop_the_third_time)
     with pytest.raises(Stop):
-        deliveries.publish_if_sound(warehouse, landing, 2)
-    for reader in (warehouse, Warehouse(spark, warehouse.root)):
-        assert (reader.raw(EVENTS).count(), reader.table("marts", FACT).count()) == (5, 4)
+        deliveries.publish_deliveries(Warehouse(spark, root), landing)
+    log = deliveries.publish_deliveries(Warehouse(spark, root), landing)
+
+    assert live_rows == [False, 4, 4, 4]
+    assert rows_of(log) == [
+        (1, True, 0, True, 1, 4),
+        (2, True, 2, False, 1, 4),
+        (3, True, 0, True, 3, 5),
+    ]
