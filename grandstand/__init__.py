@@ -1,3 +1 @@
 """A content-engagement warehouse for a sports-media site, built on PySpark."""
-
-__version__ = "0.1.0"

@@ -9,7 +9,7 @@ class Files:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -28,6 +28,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in sorted order, that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def largest_size(self, path: str) -> int:
         """The bytes in a file, or in the largest file of a folder."""
         return max((entry.getLen() for entry in self._fs.listStatus(self._path(path))), default=0)
@@ -50,9 +55,17 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(f"{folder}/{name} was created by another writer")
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a uniquely named folder under `parent` that lasts until the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(Files):
+    """A new, uniquely named folder under `parent`. It lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._own_folder = self._path(self.path)
+        self._fs.mkdirs(self._own_folder)
+        self._fs.deleteOnExit(self._own_folder)
+
+    def remove(self) -> None:
+        self._fs.delete(self._own_folder, True)
+        self._fs.cancelDeleteOnExit(self._own_folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.functions.aggregates import sum_where
 from grandstand.learning.training import first_held_out_day
 from grandstand.models.star import Star
 from grandstand.operators.frames import join_null_safe
@@ -10,16 +11,16 @@ from grandstand.scratch import materialize
 
 HORIZON_DAYS = 7
 
-# The weight of a day in a platform's level halves with every so many days of age.
-LEVEL_HALF_LIFE_DAYS = 10
+# The level of traffic and the platforms' shares of it are taken from this many days.
+RECENT_DAYS = 28
 
 
 def forecast_interactions(star: Star) -> DataFrame:
     """Forecast the last week from the days before it, next to what happened.
 
-    A forecast is the site's typical volume on that weekday times the platform's recent level.
-    The typical volume is a median, which a tournament does not drag up. Days on which the whole
-    site recorded nothing are taken for outages and teach nothing.
+    A forecast is the site's typical volume on that weekday, times how recent days compared with
+    typical ones, times the platform's recent share. The first two are medians, which a tournament
+    does not drag up. Days on which the whole site recorded nothing are taken for outages.
     """
     cut = first_held_out_day(star.events, HORIZON_DAYS)
     daily = materialize(
@@ -32,13 +33,17 @@ def forecast_interactions(star: Star) -> DataFrame:
     site = past.groupBy("day", "weekday").agg(F.sum("interactions").alias("volume"))
     weekdays = site.groupBy("weekday").agg(F.median("volume").alias("typical"))
 
-    weight = F.pow(0.5, F.datediff(cut, "day") / LEVEL_HALF_LIFE_DAYS)
-    expected = site.join(weekdays, "weekday").agg(F.sum(weight * F.col("typical"))).scalar()
+    is_recent = F.datediff(cut, "day") <= RECENT_DAYS
+    level, recent_volume = (
+        site.where(is_recent)
+        .join(weekdays, "weekday")
+        .agg(F.median(F.col("volume") / F.col("typical")), F.sum("volume"))
+        .first()
+    )
     horizon = F.sequence(cut, F.date_add(cut, HORIZON_DAYS - 1))
     forecasts = (
         past.groupBy("platform_type")
-        .agg(F.sum(weight * F.col("interactions")).alias("observed"))
-        .withColumn("level", F.coalesce(F.try_divide("observed", expected), F.lit(0.0)))
+        .agg((sum_where("interactions", is_recent) / (recent_volume or 1)).alias("share"))
         .withColumn("day", F.explode(horizon))
         .withColumn("weekday", F.weekday("day"))
         .join(weekdays, "weekday", "left")
@@ -48,5 +53,5 @@ def forecast_interactions(star: Star) -> DataFrame:
         "platform_type",
         F.col("day").alias("forecast_date"),
         F.coalesce("interactions", F.lit(0)).alias("actual_interactions"),
-        (F.col("level") * F.col("typical")).alias("forecast_interactions"),
+        (F.col("typical") * (level or 0.0) * F.col("share")).alias("forecast_interactions"),
     )

@@ -1,7 +1,6 @@
 """Small conveniences for making and combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,12 @@ from pyspark.sql.types import StructType
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyses the whole plan again at every union, so halving beats adding one at a time.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.frames import distinct_values
+from grandstand.scratch import scratch_scope
 from grandstand.sources.snapshot import Snapshot
 
 
@@ -45,7 +46,8 @@ class BatchJob(ABC):
         snapshot = self.open()
         applied = snapshot.marks.get("batch_no")
         if applied is None or batch_no > applied:
-            self.merge(snapshot, rows)
+            with scratch_scope(self.spark):
+                self.merge(snapshot, rows)
             snapshot.commit(batch_no=batch_no)
 
     def catch_up(self, log: DataFrame) -> DataFrame:

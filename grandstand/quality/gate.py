@@ -4,12 +4,13 @@ Run one by one, the checks would scan the events eight times and shuffle them fo
 key and the columns drawn from it form a family. All checked values of all tables go through one
 aggregate, which counts for each family and value how often every member holds it. Nulls, repeats
 and orphans can all be read off those counts, without a join. Only an integer key that has no
-family, such as the event id, is checked for repeats apart, because there is a cheaper way to.
+family, such as the event id, is checked for repeats apart, where bitmaps make it far cheaper.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,23 +52,13 @@ def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES)
         ],
         "table_name string, column_name string, check_name string, family int, member int",
     )
-    values = union_all(
-        _checked_values(tables[name], [member for member in members if member.rule.table == name])
-        for name in dict.fromkeys(member.rule.table for member in members)
-    )
-
-    def count_repeats(key: _Member) -> DataFrame:
-        repeats = repeated_values(tables[key.rule.table], key.rule.column)
-        return repeats.selectExpr(
-            f"{key.family} AS family",
-            f"{key.number} AS member",
-            "'unique' AS check_name",
-            "count(*) AS failures",
-        )
-
     lone_keys = [member for member in members if member.rule.unique and not member.by_value]
-    in_families = _count_failures(values, 1 + max(member.number for member in members))
-    found = union_all([in_families, *concurrently(spark, count_repeats, lone_keys)])
+    found = union_all(
+        [
+            _failures_in_families(tables, members),
+            *concurrently(spark, partial(_repeats_of_lone_key, tables), lone_keys),
+        ]
+    )
     failures = F.coalesce("failures", F.lit(0))
     return declared.join(found, ["family", "member", "check_name"], "left").select(
         "table_name",
@@ -90,7 +81,16 @@ def _families(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> list[_M
     return members
 
 
-def _checked_values(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
+def _repeats_of_lone_key(tables: Mapping[str, DataFrame], key: _Member) -> DataFrame:
+    return repeated_values(tables[key.rule.table], key.rule.column).selectExpr(
+        f"{key.family} AS family",
+        f"{key.number} AS member",
+        "'unique' AS check_name",
+        "count(*) AS failures",
+    )
+
+
+def _checked_cells(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
     """One row per checked cell of a table, from a single scan."""
 
     def cell(member: _Member) -> str:
@@ -105,19 +105,24 @@ def _checked_values(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
     if not any(member.by_value for member in members):
         # Parquet answers this filter from its statistics.
         rows = rows.where(" OR ".join(f"{member.rule.column} IS NULL" for member in members))
-    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, members))}))")
-    return cells.where("matters").drop("matters")
+    return rows.selectExpr(f"inline(array({', '.join(map(cell, members))}))")
 
 
-def _count_failures(values: DataFrame, family_size: int) -> DataFrame:
+def _failures_in_families(tables: Mapping[str, DataFrame], members: Sequence[_Member]) -> DataFrame:
     """Failures by family, member and kind of check, for the combinations that have any."""
-    members = range(family_size)
-    counts = values.groupBy("family", "number", "text").agg(
-        *(F.expr(f"count_if(member = {member}) AS held_{member}") for member in members)
+    cells = union_all(
+        _checked_cells(tables[name], [member for member in members if member.rule.table == name])
+        for name in dict.fromkeys(member.rule.table for member in members)
+    )
+    numbers = sorted({member.number for member in members})
+    counts = (
+        cells.where("matters")
+        .groupBy("family", "number", "text")
+        .agg(*(F.expr(f"count_if(member = {member}) AS held_{member}") for member in numbers))
     )
     totals = ", ".join(
         f"struct({member} AS member, '{check}' AS check_name, {failures} AS failures)"
-        for member in members
+        for member in numbers
         for check, failures in {
             "not_null": f"sum(held_{member}) FILTER (WHERE is_null)",
             "unique": f"count_if(NOT is_null AND held_{member} > 1)",

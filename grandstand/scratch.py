@@ -1,10 +1,16 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grandstand.files import Files
+from grandstand.files import TemporaryFolder
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,8 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).temporary_folder(parent, purpose)
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what `materialize` writes inside the block only until the block ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,8 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     is not until it has been written out.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    folder = f"{_scope_folder.get() or scratch_folder(spark, 'rows')}/{uuid4().hex}"
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

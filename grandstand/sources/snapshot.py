@@ -35,8 +35,8 @@ class Snapshot:
         self.root = self._files.absolute(root)
         self._commits = f"{self.root}/_commits"
         state = {"version": 0, "tables": {}, "marks": {}}
-        if names := self._files.names(self._commits):
-            state = json.loads(self._files.read_text(f"{self._commits}/{names[-1]}"))
+        if latest := self._files.last_match(f"{self._commits}/*.json"):
+            state = json.loads(self._files.read_text(latest))
         self.version: int = state["version"]
         self.marks: dict = state["marks"]
         self._tables: dict[str, dict] = state["tables"]

@@ -18,16 +18,25 @@ from grandstand.sources.schemas import Table
 
 MICRO_BATCH_BYTES_PER_CORE = 1 << 30
 
+# By default a file is skipped if it was written over a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The Parquet files at `path` as a stream, in micro-batches sized to the cluster."""
+    """The Parquet files at `path` as a stream.
+
+    Events come in micro-batches sized to the cluster. A log is not cut up like that, because the
+    order of the messages within one of its batches decides which of them count.
+    """
     if not Files(spark, path).is_folder(path):
         # A file source takes a folder or a pattern, but not the name of a single file.
         parent, _, name = path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    limit = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = configure(spark).readStream.schema(table.schema)
-    return reader.option("maxBytesPerTrigger", limit).parquet(path)
+    reader = configure(spark).readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
+    if "batch_no" not in table.columns:
+        limit = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(path)
 
 
 def start(job: BatchJob, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

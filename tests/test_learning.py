@@ -1,13 +1,15 @@
 """Held-out accuracy of the learned models, their exact columns, and the absence of leaks."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
-from grandstand.learning import anomalies, queries
+from grandstand.learning import anomalies, queries, recommendations
 from grandstand.models.star import Star
 from grandstand.sources.schemas import EVENTS
 from tests.sites import odd_tables
@@ -111,6 +113,34 @@ def test_recommendations(spark, site):
         assert hits >= 3 * by_chance
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, sample_site, monkeypatch):
+    monkeypatch.setattr(recommendations, "POSITIONS_PER_BLOCK", 7)
+    history = """
+        SELECT user_id, content_id, lower(content_title) AS title,
+            epoch(TIMESTAMPTZ '2025-02-01' - max(event_ts)) / 86400 AS age
+        FROM raw_user_content_events JOIN raw_content USING (content_id) GROUP BY ALL"""
+    views = run_sql(sample_site, history).to_pandas()
+    views["recency"] = 1 / (1 + (views.age / recommendations.HALF_WEIGHT_DAYS) ** 2)
+    words = {row.content_id: set(re.findall(r"[^\W_]+", row.title)) for row in views.itertuples()}
+    trend = (views.groupby("content_id").recency.sum() / views.recency.sum()).to_dict()
+    overall = Counter(word for item in views.content_id for word in words[item])
+
+    expected = []
+    for user, own in views.groupby("user_id"):
+        counts = Counter(word for item in own.content_id for word in words[item])
+        lifts = {w: (n + 1) / (len(own) * overall[w] / len(views) + 1) for w, n in counts.items()}
+        scores = [
+            trend[item] * max((lifts[w] for w in words[item] if lifts.get(w, 0) >= 2), default=1)
+            for item in trend.keys() - set(own.content_id)
+        ]
+        best = enumerate(sorted(scores, reverse=True)[:10], start=1)
+        expected += [(user, rank, float(own.recency.sum() * score)) for rank, score in best]
+
+    star = Star.from_folder(spark, sample_site)
+    found = recommendations.recommend(star.events, star.content, F.lit("2025-02-01"))
+    assert_same_rows(found.select("user_id", "item_rank", "score"), expected)
+
+
 def test_audience_segments(spark, site):
     result = queries.audience_segments(spark, site).toArrow()
     behaviour = """

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from grandstand import scratch
+from grandstand.files import Files
 from grandstand.operators.frames import literal_rows
 from grandstand.sources import upserts
 from grandstand.sources.snapshot import Snapshot, store_table
@@ -95,6 +96,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert folder.parent == Path(scratch.shared_folder(spark))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, frame):
+    outside = scratch.materialize(frame(("a", 1, 1)))
+    with scratch.scratch_scope(spark):
+        (inside,) = scratch.materialize(outside).inputFiles()
+        assert Files(spark, inside).exists(inside)
+    assert not Files(spark, inside).exists(inside)
+    assert rows_of(outside) == [("a", 1, 1)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """Streams cut at arbitrary points, with crashes, must end up equal to the batch definitions."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -69,6 +70,8 @@ def stream_in_parts(spark, site: str, folder: Path, name: str):
     size = len(rows) // 4 + 1
     for part, crash_after in enumerate([None, "merge", "apply", None]):
         write_parquet(inbox / f"{part}.parquet", table, rows[part * size : (part + 1) * size])
+        # Each file looks a month older than the one before it.
+        os.utime(inbox / f"{part}.parquet", (0, minute(-part * 31 * 24 * 60).timestamp()))
         if crash_after:
             with pytest.raises(StreamingQueryException, match="planned crash"):
                 drain(crash_after)
