@@ -24,6 +24,7 @@ def ranked_engagement(star: Star) -> DataFrame:
         .agg(*measures(*STANDARD))
     )
     names = star.categories.select("category_id", "category_name", "category_level")
+    # The window sees one row per category, however much traffic there is.
     in_level = Window.partitionBy("category_level").orderBy(F.desc("total_seconds"), "category_id")
     return names.join(totals, "category_id").withColumn("level_rank", F.row_number().over(in_level))
 

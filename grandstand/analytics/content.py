@@ -25,6 +25,7 @@ def age_curve(interactions: DataFrame, content: DataFrame) -> DataFrame:
     """Interactions by content type and whole days since publication, with the share so far."""
     days = F.timestamp_diff("DAY", "publish_ts", "first_event_ts").cast("int")
     age = F.when(F.col("first_event_ts") < F.col("publish_ts"), BEFORE_PUBLICATION).otherwise(days)
+    # The windows see one row per day of age, however many interactions a type has.
     of_type = Window.partitionBy("content_type")
     so_far = F.sum("interactions").over(of_type.orderBy("age_days"))
     return (

@@ -89,3 +89,12 @@ def score_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
 def without_abnormal_sessions(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The events or interactions that engagement figures should count."""
     return rows.join(scores.where("is_abnormal").select("session_id"), "session_id", "left_anti")
+
+
+def daily_impact(interactions: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each day's interactions and seconds, as recorded and without the abnormal sessions."""
+    figures = ("interactions", "total_seconds")
+    ordinary = without_abnormal_sessions(interactions, scores).groupBy("date_id")
+    cleaned = ordinary.agg(*measures(*figures)).toDF("date_id", *(f"clean_{n}" for n in figures))
+    recorded = interactions.groupBy("date_id").agg(*measures(*figures))
+    return recorded.join(cleaned, "date_id", "left").fillna(0)

@@ -48,3 +48,10 @@ def abnormal_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every active session's score for automated behaviour, with a verdict and its reasons."""
     star = Star.from_folder(spark, folder)
     return anomalies.score_sessions(star.events, star.sessions)
+
+
+def abnormal_traffic_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily interactions and seconds with and without the abnormal sessions."""
+    star = Star.from_folder(spark, folder)
+    scores = anomalies.score_sessions(star.events, star.sessions)
+    return anomalies.daily_impact(star.interactions, scores)

@@ -7,9 +7,9 @@ and unknown parents and cycles end a chain instead of failing the job.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.scratch import checkpoint
+from grandstand.scratch import materialize
 
-DOUBLINGS_PER_CHECKPOINT = 3
+DOUBLINGS_PER_PASS = 3
 
 
 def ancestor_chains(categories: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def ancestor_chains(categories: DataFrame) -> DataFrame:
         "category_id", F.array("category_id").alias("chain"), parent.alias("next_id")
     )
     while True:
-        for _ in range(DOUBLINGS_PER_CHECKPOINT):
+        for _ in range(DOUBLINGS_PER_PASS):
             chains = _double(chains)
-        chains = checkpoint(chains)
+        chains = materialize(chains)
         if chains.where(F.isnotnull("next_id")).isEmpty():
             return chains.drop("next_id")
 

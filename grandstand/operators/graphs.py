@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.scratch import checkpoint, materialize
+from grandstand.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_PASS = 5
 EDGES_PER_SALT = 100_000
 
 
@@ -32,7 +32,7 @@ def page_rank(
         return state.select("node", "score")
     while True:
         base = state.withColumn("score", F.lit(jump))
-        for _ in range(STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_PASS):
             previous = state
             state = _spread(state, flows, base)
         before = previous.select("node", F.col("score").alias("before"))
@@ -86,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any length in logarithmically many passes, until every component is a star around its least
     node.
     """
-    links = checkpoint(
+    links = materialize(
         edges.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
@@ -95,7 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         neighbours = links.union(links.select("other", "node"))
-        summary = checkpoint(
+        summary = materialize(
             neighbours.groupBy("node").agg(
                 F.least(F.min("other"), F.col("node")).alias("least"), F.count("*").alias("degree")
             )
@@ -103,11 +103,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if summary.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return summary.select("node", F.col("least").alias("component"))
         larger = neighbours.where(F.col("other") > F.col("node")).join(summary, "node")
-        links = checkpoint(_small_star(larger.select("other", "least").toDF("node", "other")))
+        links = materialize(_small_star(larger.select("other", "least").toDF("node", "other")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the least of them."""
-    least = checkpoint(links.groupBy("node").agg(F.min("other").alias("least")))
+    least = materialize(links.groupBy("node").agg(F.min("other").alias("least")))
     relinked = links.join(least, "node").where(F.col("other") != F.col("least"))
     return least.union(relinked.select("other", "least")).toDF("node", "other").distinct()

@@ -1,5 +1,8 @@
 """Keeping the fact, a daily mart and the content dimension current without rebuilding them."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +13,11 @@ from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
 from grandstand.models.feed import batch_marks
-from grandstand.operators.frames import union_all
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
 from grandstand.quality.audits import fact_drift
 from grandstand.scratch import materialize
+from grandstand.session import concurrently
 from grandstand.sources.schemas import CONTENT
 from grandstand.sources.snapshot import Snapshot
 from grandstand.sources.upserts import KeyedTable
@@ -123,17 +126,20 @@ class DailyContentMart(BatchJob):
         pair = ["user_id", "content_id"]
         stored = self.INTERACTIONS.read(snapshot)
         before = materialize(stored.join(additions.select(*pair).distinct(), pair, "left_semi"))
-        after = materialize(fact.combine_interactions(before, additions))
-        self.INTERACTIONS.upsert(snapshot, after)
-
-        touched = before.unionByName(after).select(*self.MART.keys).distinct()
-        taken_back = daily_content(before).withColumns({n: -F.col(n) for n in DAILY_MEASURES})
+        after = fact.combine_interactions(before, additions)
+        touched = before.unionByName(additions).select(*self.MART.keys).distinct()
         restated = (
-            union_all([self.MART.look_up(snapshot, touched), taken_back, daily_content(after)])
+            self.MART.look_up(snapshot, touched)
+            .unionByName(_daily_change(before, after))
             .groupBy(*self.MART.keys)
             .agg(*sums(*DAILY_MEASURES))
+            .where("interactions > 0")
         )
-        self.MART.upsert(snapshot, restated.where("interactions > 0"), remove=taken_back)
+        upserts = [
+            partial(self.INTERACTIONS.upsert, snapshot, after),
+            partial(self.MART.upsert, snapshot, restated, remove=touched),
+        ]
+        concurrently(self.spark, call, upserts)
 
     def result(self) -> DataFrame:
         return self.MART.read(self.open())
@@ -144,6 +150,17 @@ def daily_content(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("date_id", "content_id").agg(*measures(*DAILY_MEASURES))
 
 
+def _daily_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of `daily_content(after)`, and those of `daily_content(before)` negated."""
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return (
+        signed.groupBy("date_id", "content_id", "sign")
+        .agg(*measures(*DAILY_MEASURES))
+        .withColumns({name: F.col("sign") * F.col(name) for name in DAILY_MEASURES})
+        .drop("sign")
+    )
+
+
 class ContentDimension(BatchJob):
     """The content dimension under batches of staged edits; an item's latest edit wins.
 

@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="grandstand-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "grandstand").path)
+        folder = context.getCheckpointDir()
     return folder
 
 
@@ -46,8 +45,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
-    Besides saving a second computation, this gives the planner the true size, so that it
-    broadcasts the rows only if they are small. It also matters for hot keys: Spark splits a
+    Besides cutting the lineage, this gives the planner the true size of the rows, so that it
+    broadcasts them only if they are small. It also matters for hot keys: Spark splits a
     skewed join only when both sides are freshly shuffled, which an aggregate by the join key
     is not until it has been written out.
     """
@@ -55,9 +54,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{_scope_folder.get() or scratch_folder(spark, 'rows')}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` with a reliable checkpoint; the lighter choice inside loops."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -11,6 +11,7 @@ A job that stops before its commit leaves only folders that no reader looks at.
 
 import json
 from collections.abc import Collection
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,6 @@ class Snapshot:
         self.version: int = state["version"]
         self.marks: dict = state["marks"]
         self._tables: dict[str, dict] = state["tables"]
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -65,11 +65,7 @@ class Snapshot:
         folders = tuple(self.folders(name, partitions))
         if not folders:
             return literal_rows(self.spark, [], schema)
-        # Written folders never change, so their files need to be listed only once.
-        if folders not in self._listed:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            self._listed[folders] = reader.parquet(*folders).to(schema)
-        return self._listed[folders]
+        return _read_folders(self.spark, f"{self.root}/{name}", folders, schema)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start a table afresh, without rows."""
@@ -120,6 +116,14 @@ class Snapshot:
         self.version, self.marks = state["version"], state["marks"]
 
 
+@lru_cache(maxsize=64)
+def _read_folders(
+    spark: SparkSession, base: str, folders: tuple[str, ...], schema: StructType
+) -> DataFrame:
+    """Written folders never change, so their files are listed once and not for every batch."""
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).to(schema)
+
+
 def store_table(
     rows: DataFrame, root: str, name: str, partition_by: str | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ class KeyedTable:
     """A table in which the rows given for a key replace all earlier rows of that key.
 
     Without `nulls_match`, a key with a null matches nothing, as in SQL's `MERGE`, and its rows
-    only ever pile up.
+    only ever pile up. A key may have several rows, but not unboundedly many.
     """
 
     name: str
@@ -51,13 +51,13 @@ class KeyedTable:
         if self._recent not in snapshot:
             return main
         recent = snapshot.read(self._recent)
-        latest = recent.groupBy(*self.keys).max("upsert_no").toDF(*self._aliases, "latest_no")
+        changes = recent.select(*self.keys, "upsert_no").toDF(*self._aliases, "change_no")
         written = recent.where("NOT is_removal").drop("is_removal")
         if partitions is not None:
             written = written.where(F.col(self.partition_by).isin(*partitions))
         versions = main.withColumn("upsert_no", F.lit(0)).unionByName(written)
-        is_superseded = [*self._same_key(), F.col("upsert_no") < F.col("latest_no")]
-        return versions.join(latest, is_superseded, "left_anti").drop("upsert_no")
+        is_superseded = [*self._same_key(), F.col("upsert_no") < F.col("change_no")]
+        return versions.join(changes, is_superseded, "left_anti").drop("upsert_no")
 
     def with_superseded(self, snapshot: Snapshot) -> DataFrame:
         """The current rows along with replaced ones that are not yet folded away; needs no join."""

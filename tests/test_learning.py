@@ -9,6 +9,7 @@ import pandas
 import pytest
 from pyspark.sql import functions as F
 
+from grandstand.definitions import definition
 from grandstand.learning import anomalies, queries, recommendations
 from grandstand.models.star import Star
 from grandstand.sources.schemas import EVENTS
@@ -202,3 +203,15 @@ def test_planted_robots_are_flagged_and_readers_are_not(spark, sample_site):
     assert sessions.is_abnormal.mean() < 0.02
     planted = anomalies.without_abnormal_sessions(events, scores).where("event_id < 0")
     assert rows_of(planted.select("session_id").distinct()) == [("reader",)]
+
+
+def test_impact_takes_out_exactly_the_abnormal_sessions(spark, sample_site):
+    flagged = rows_of(queries.abnormal_sessions(spark, sample_site).where("is_abnormal"))
+    ordinary = f"NOT list_contains({[row[0] for row in flagged]}, coalesce(session_id, ''))"
+    expected = f"""
+        SELECT date_id, count(*), sum(time_spent_seconds),
+            count(*) FILTER ({ordinary}), sum(if({ordinary}, time_spent_seconds, 0))
+        FROM ({definition("interactions")}) GROUP BY ALL"""
+    assert flagged
+    impact = queries.abnormal_traffic_impact(spark, sample_site)
+    assert_same_rows(impact, run_sql(sample_site, expected))
