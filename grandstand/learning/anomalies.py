@@ -88,7 +88,8 @@ def score_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def without_abnormal_sessions(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The events or interactions that engagement figures should count."""
-    return rows.join(scores.where("is_abnormal").select("session_id"), "session_id", "left_anti")
+    abnormal = materialize(scores.where("is_abnormal").select("session_id"))
+    return rows.join(abnormal, "session_id", "left_anti")
 
 
 def daily_impact(interactions: DataFrame, scores: DataFrame) -> DataFrame:

@@ -38,5 +38,6 @@ def audience_segments(events: DataFrame, segments: int = 5) -> DataFrame:
         for feature, (mean, deviation) in zip(features, scales, strict=True)
     ]
     points = users.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=50, solver="row").fit(points)
+    return model.transform(points).withColumnRenamed("prediction", "segment").drop("features")

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 STARTUP_SETTINGS = {

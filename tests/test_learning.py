@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grandstand.definitions import definition
-from grandstand.learning import anomalies, queries, recommendations
+from grandstand.learning import anomalies, queries, recommendations, segments
 from grandstand.models.star import Star
 from grandstand.sources.schemas import EVENTS
 from tests.sites import odd_tables
@@ -160,6 +160,13 @@ def test_audience_segments(spark, site):
         assert distances[users.index, users.segment].sum() <= 0.55 * points.size
 
 
+@pytest.mark.parametrize("kinds", [["watch"], ["watch"] * 9, ["watch", "open", "open"]])
+def test_users_who_behave_alike_fill_fewer_segments(spark, kinds):
+    events = staged(spark, EVENTS, [event(n, user=n, kind=kind) for n, kind in enumerate(kinds)])
+    labels = [user.segment for user in segments.audience_segments(events).collect()]
+    assert (len(labels), len(set(labels))) == (len(kinds), len(set(kinds)))
+
+
 def test_sport_tagging(spark, site):
     result = queries.content_sport_tagging(spark, site).toArrow()
     assert_same_rows(result.select(range(3)), defined(site, "editorial_sports"))
