@@ -33,10 +33,6 @@ class Files:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[-1].getPath().toString() if matches else None
 
-    def largest_size(self, path: str) -> int:
-        """The bytes in a file, or in the largest file of a folder."""
-        return max((entry.getLen() for entry in self._fs.listStatus(self._path(path))), default=0)
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.errors import LossyCopy, MalformedInput, MissingInput
@@ -19,11 +19,11 @@ from grandstand.session import concurrently, configure
 from grandstand.sources.schemas import RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
 
-MAX_BYTES_PER_TASK = 256 << 20
-
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -45,22 +45,33 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return reader.csv(
         path,
         mode="FAILFAST",
-        multiLine=not _worth_splitting(spark, path),
+        multiLine=_records_span_lines(spark, path),
         nullValue=_UNUSED_NULL_MARKER,
         unescapedQuoteHandling="RAISE_ERROR",
     )
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and can be cut at any line end.
+def _records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes, which shows as an odd number of them.
 
-    A file whose records span lines has to be read from its start by a single task. Such a record
-    shows as a line with an odd number of quotes, which a parallel scan can look for.
+    If none does, files of any size can be split among tasks; otherwise each is read by one task.
+    A quote that is never closed raises, since Spark would take the rest of the file for a value.
     """
-    if Files(spark, path).largest_size(path) <= MAX_BYTES_PER_TASK:
-        return False
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    odd_lines = spark.read.text(path).where(F.col("value").contains('"') & _is_odd(quotes))
+    files, unclosed = (
+        odd_lines.groupBy(F.col("_metadata.file_path").alias("file"))
+        .count()
+        .agg(F.count("*"), F.min(F.when(_is_odd(F.col("count")), F.col("file"))))
+        .first()
+    )
+    if unclosed:
+        raise MalformedInput(f"{unclosed}: a quote is never closed")
+    return files > 0
+
+
+def _is_odd(number: Column) -> Column:
+    return number.bitwiseAND(1) == 1
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
@@ -69,7 +80,8 @@ def read_csv_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     files = Files(spark, folder)
     if missing := [path for path in paths.values() if not files.names(path)]:
         raise MissingInput(f"No CSV file at {', '.join(missing)}")
-    return {table: read_csv(spark, path, table) for table, path in paths.items()}
+    tables = concurrently(spark, lambda table: read_csv(spark, paths[table], table), paths)
+    return dict(zip(paths, tables, strict=True))
 
 
 @contextmanager
@@ -78,8 +90,10 @@ def reporting_malformed_records() -> Iterator[None]:
     try:
         yield
     except Py4JJavaError as error:
-        if found := re.search(r"\[MALFORMED_RECORD_IN_PARSING\S* (.*)", str(error)):
-            raise MalformedInput(found[1]) from error
+        trace = str(error)
+        if fault := re.search(r"(?:\[MALFORMED_\S+|TextParsingException:) (.*)", trace):
+            files = re.findall(r"while reading file (\S+)\.", trace)
+            raise MalformedInput(": ".join([*files[:1], fault[1]])) from error
         raise
 
 

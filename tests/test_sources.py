@@ -1,6 +1,7 @@
 """CSV files, landed records and databases."""
 
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,15 @@ def test_all_six_tables_survive_an_export(spark, odd_site, tmp_path):
         assert_same_rows(read_back[table], tables[table])
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["one line", "several lines"])
+def test_every_short_run_of_special_characters_survives(spark, tmp_path, line_breaks):
+    alphabet = '",\\ a#\t\x00\ufeff' + line_breaks
+    texts = ["".join(run) for length in range(4) for run in product(alphabet, repeat=length)]
+    sessions = [(text, 1, at("9999-12-31 23:59:59.999999"), *[text] * 4) for text in texts]
+    csv_files.write_csv(raw(spark, SESSIONS, sessions), str(tmp_path / "out"))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), SESSIONS), sessions)
+
+
 def test_export_tells_null_from_blank_and_doubles_quotes(spark, tmp_path):
     rows = raw(spark, CATEGORIES, [(1, 'say "hi"', "", None, None)])
     csv_files.write_csv(rows, str(tmp_path / "out"))
@@ -117,8 +127,7 @@ def test_windows_line_ends_are_read(spark, tmp_path: Path):
 
 
 @pytest.mark.parametrize("name, is_split", [('a "b", c', True), ("two\nlines", False)])
-def test_large_file_is_split_only_between_records(spark, tmp_path, monkeypatch, name, is_split):
-    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 1000)
+def test_large_file_is_split_only_between_records(spark, tmp_path, name, is_split):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     categories = [(number, name, "", None, None) for number in range(300)]

@@ -11,7 +11,7 @@ from grandstand.models.fact import FACT
 from grandstand.plans import deliveries, run
 from grandstand.plans.warehouse import Warehouse
 from grandstand.sources.csv_files import read_csv_tables
-from grandstand.sources.schemas import EVENTS, LANDING_RECORDS, RAW_TABLES, TAGS, USERS
+from grandstand.sources.schemas import CATEGORIES, EVENTS, LANDING_RECORDS, RAW_TABLES, TAGS, USERS
 from tests.sites import TINY, landed, tiny_plus, write_csv_files
 from tests.support import assert_same_rows, at, event, raw, rows_of
 
@@ -80,6 +80,8 @@ FAULTY_FILES = {
     "bad instant": (tiny_plus(USERS, "3,last week,CA,email,Polo"), MalformedInput),
     "oversized score": (tiny_plus(TAGS, "10,5,primary,nlp,100,1"), MalformedInput),
     "extra field": (tiny_plus(TAGS, "10,5,primary,nlp,1,1,1"), MalformedInput),
+    "unclosed quote": (tiny_plus(CATEGORIES, '7,a,team,4,"cut', "8,b,team,4,"), MalformedInput),
+    "stray quotes": (tiny_plus(CATEGORIES, '7,a,team,4,"cut', '8,b,team,4,"cut'), MalformedInput),
 }
 
 
