@@ -1,0 +1,49 @@
+"""Fetching the rows of comparatively few keys from a very large table."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A blocked Bloom filter: each key sets four bits in one 64-bit word. With six keys to a word,
+# about one stranger in sixty gets through.
+BITS_PER_KEY = 4
+KEYS_PER_WORD = 6
+
+# The filter is broadcast as one row of two longs per word, so it never exceeds this many rows.
+MAX_FILTER_WORDS = 1 << 22
+
+
+def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`large` without most of the rows whose key is not in `wanted`, ahead of an exact join.
+
+    When `wanted` is too big to broadcast, that join would shuffle all of `large`. A filter of
+    bounded size sheds the bulk of it in the scan instead, and never a row that matches. If
+    `wanted` can be broadcast anyway, or would saturate the filter, `large` is returned as it is.
+    """
+    wanted = wanted.select(*keys)
+    if _is_broadcast_anyway(wanted):
+        return large
+    words = max(math.ceil(wanted.count() / KEYS_PER_WORD), 1)
+    if words > MAX_FILTER_WORDS:
+        return large
+
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, {6 * BITS_PER_KEY}), {words})")
+    positions = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+    # Equal values hash alike only if their types are equal too.
+    bloom_filter = (
+        wanted.to(large.select(*keys).schema.toNullable())
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return large.join(F.broadcast(bloom_filter), may_match, "left_semi")
+
+
+def _is_broadcast_anyway(rows: DataFrame) -> bool:
+    execution = rows._jdf.queryExecution()
+    threshold = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return execution.optimizedPlan().stats().sizeInBytes() <= threshold

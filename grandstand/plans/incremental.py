@@ -13,6 +13,7 @@ from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
 from grandstand.models.feed import batch_marks
+from grandstand.operators.lookups import narrowed
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
 from grandstand.quality.audits import fact_drift
@@ -41,7 +42,7 @@ def merge_by_high_water(snapshot: Snapshot, table: KeyedTable, events: DataFrame
     has none of these flaws.
     """
     # A row is only ever replaced by a later one, so superseded rows cannot raise the mark.
-    newer = fact.after_high_water(events, table.with_superseded(snapshot))
+    newer = fact.after_high_water(events, table.versions(snapshot))
     table.upsert(snapshot, fact.interaction_fact(newer))
 
 
@@ -95,7 +96,8 @@ def high_water_drift(history: DataFrame, batches: DataFrame) -> DataFrame:
     is_merged = F.col("event_ts") > F.greatest("mark_ts", first_mark.scalar())
     new_events = batches.join(batch_marks(batches), "batch_no").withColumn("is_merged", is_merged)
     new_parts = materialize(fact.interactions(new_events, "batch_no", "is_merged"))
-    old_parts = materialize(fact.interactions(history).join(new_parts, GRAIN, "left_semi"))
+    continued = fact.interactions(narrowed(history, new_parts, GRAIN))
+    old_parts = materialize(continued.join(new_parts, GRAIN, "left_semi"))
     parts = old_parts.unionByName(new_parts, allowMissingColumns=True)
     kept = parts.where(F.isnull("batch_no") | F.col("is_merged"))
     incremental = first_per_key(kept, GRAIN, [F.desc_nulls_last("batch_no")])
@@ -123,9 +125,8 @@ class DailyContentMart(BatchJob):
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         additions = materialize(fact.interactions(rows))
-        pair = ["user_id", "content_id"]
-        stored = self.INTERACTIONS.read(snapshot)
-        before = materialize(stored.join(additions.select(*pair).distinct(), pair, "left_semi"))
+        pairs = additions.select("user_id", "content_id").distinct()
+        before = materialize(self.INTERACTIONS.look_up(snapshot, pairs, by=pairs.columns))
         after = fact.combine_interactions(before, additions)
         touched = before.unionByName(additions).select(*self.MART.keys).distinct()
         restated = (

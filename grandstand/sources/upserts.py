@@ -1,11 +1,11 @@
-"""Upserts into a stored table, at a cost that follows the batch and not the table.
+"""Upserts that write in proportion to the batch and not to the stored table.
 
 Late events scatter over weeks of daily partitions, so rewriting every touched partition would
 rewrite half the table per batch. A batch therefore writes only its own rows, to a side table
 that reads lay over the main one. Every few batches the side table is folded in.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.operators.frames import distinct_values
+from grandstand.operators.lookups import narrowed
 from grandstand.sources.snapshot import Snapshot
 
 UPSERTS_PER_FOLD = 8
@@ -45,30 +46,21 @@ class KeyedTable:
         self.create(snapshot, rows.schema)
         snapshot.append(self.name, rows)
 
-    def read(self, snapshot: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of the given partitions."""
-        main = snapshot.read(self.name, partitions)
-        if self._recent not in snapshot:
-            return main
-        recent = snapshot.read(self._recent)
-        changes = recent.select(*self.keys, "upsert_no").toDF(*self._aliases, "change_no")
-        written = recent.where("NOT is_removal").drop("is_removal")
-        if partitions is not None:
-            written = written.where(F.col(self.partition_by).isin(*partitions))
-        versions = main.withColumn("upsert_no", F.lit(0)).unionByName(written)
-        is_superseded = [*self._same_key(), F.col("upsert_no") < F.col("change_no")]
-        return versions.join(changes, is_superseded, "left_anti").drop("upsert_no")
-
-    def with_superseded(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows along with replaced ones that are not yet folded away; needs no join."""
-        main = snapshot.read(self.name)
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows. Filters on the partition column still prune the scan."""
+        return self._current(snapshot, self.versions(snapshot))
+
+    def versions(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows and the replaced ones not yet folded away, each with its `upsert_no`."""
+        main = snapshot.read(self.name).withColumn("upsert_no", F.lit(0))
         if self._recent not in snapshot:
             return main
         return main.union(snapshot.read(self._recent).where("NOT is_removal").select(*main.columns))
 
-    def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `wanted`."""
-        return self._having_key_in(self.read(snapshot), wanted)
+    def look_up(self, snapshot: Snapshot, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose key, or whose columns `by`, occur in `wanted`."""
+        by = by or self.keys
+        return self._current(snapshot, self._matching(self.versions(snapshot), wanted, by))
 
     def upsert(self, snapshot: Snapshot, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and remove the keys in `remove` that `rows` does not have."""
@@ -96,21 +88,28 @@ class KeyedTable:
             return
         if column := self.partition_by:
             recent = snapshot.read(self._recent)
-            left = self._having_key_in(snapshot.read(self.name), recent).select(column)
+            left = self._matching(snapshot.read(self.name), recent, self.keys).select(column)
             touched = distinct_values(left.union(recent.select(column)).dropna(), column)
-            snapshot.replace_partitions(self.name, self.read(snapshot, touched), touched)
+            rows = self.read(snapshot).where(F.col(column).isin(touched))
+            snapshot.replace_partitions(self.name, rows, touched)
         else:
             snapshot.replace(self.name, self.read(snapshot))
         snapshot.forget(self._recent)
 
-    @property
-    def _aliases(self) -> list[str]:
-        return [f"other_{key}" for key in self.keys]
+    def _current(self, snapshot: Snapshot, versions: DataFrame) -> DataFrame:
+        if self._recent in snapshot:
+            changes = _as_other(snapshot.read(self._recent), [*self.keys, "upsert_no"])
+            is_superseded = self._equal(self.keys) & F.expr("upsert_no < other_upsert_no")
+            versions = versions.join(changes, is_superseded, "left_anti")
+        return versions.drop("upsert_no")
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+        return narrowed(rows, wanted, by).join(_as_other(wanted, by), self._equal(by), "left_semi")
 
-    def _same_key(self) -> list[Column]:
+    def _equal(self, columns: Sequence[str]) -> Column:
         equals = "<=>" if self.nulls_match else "="
-        return [F.expr(f"{key} {equals} other_{key}") for key in self.keys]
+        return F.expr(" AND ".join(f"{name} {equals} other_{name}" for name in columns))
+
 
-    def _having_key_in(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select(*self.keys).toDF(*self._aliases)
-        return rows.join(keys, self._same_key(), "left_semi")
+def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"{name} AS other_{name}" for name in columns))

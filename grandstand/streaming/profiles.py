@@ -39,7 +39,7 @@ class UserHistory(BatchJob):
         snapshot.append(self.EDITS, stage(rows, USER_CHANGES))
         edited = materialize(self.users.join(rows.select("user_id").distinct(), "user_id"))
         states = signup_states(edited).unionByName(edit_states(snapshot.read(self.EDITS), edited))
-        outdated = self.HISTORY.read(snapshot).join(edited, "user_id", "left_semi")
+        outdated = self.HISTORY.look_up(snapshot, edited, by=["user_id"])
         self.HISTORY.upsert(snapshot, profile_versions(states), remove=outdated)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from grandstand.session import build_session
+from grandstand.session import build_session, configure
 from tests import sites
 from tests.support import write_tables
 
@@ -22,6 +22,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which nothing is small enough to broadcast, as on the largest data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return configure(session)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from grandstand.operators import graphs, sequences
+from grandstand.operators import graphs, lookups, sequences
 from grandstand.operators.copies import checksum, later_copies, suspected_copies
 from grandstand.operators.frames import literal_rows
 from grandstand.operators.ranking import top_k
@@ -87,6 +87,21 @@ def test_copies_match_on_nulls_but_not_on_equal_hashes(spark):
     assert rows_of(copies.select("id", "of")) == [(4, 2), (9, 2)]
 
 
+def test_narrowing_keeps_every_match_and_few_other_rows(shuffling_spark):
+    large = shuffling_spark.range(100_000).selectExpr("id", "if(id < 50, NULL, 'a') AS part")
+    wanted = large.where("id < 3000").selectExpr("int(id)", "part")
+    kept = lookups.narrowed(large, wanted, ["id", "part"])
+    assert kept.where("id < 3000").count() == 3000
+    assert kept.where("id >= 3000").count() < 97_000 / 40
+
+
+def test_narrowing_is_skipped_for_too_few_or_too_many_keys(spark, shuffling_spark, monkeypatch):
+    large = spark.range(1000)
+    assert lookups.narrowed(large, spark.range(100), ["id"]) is large
+    monkeypatch.setattr(lookups, "MAX_FILTER_WORDS", 10)
+    assert lookups.narrowed(large, shuffling_spark.range(100), ["id"]) is large
+
+
 def test_checksum_ignores_order_but_not_repeats_or_moved_nulls(spark):
     def digest(*rows):
         return checksum(literal_rows(spark, rows, "x string, y string"))
