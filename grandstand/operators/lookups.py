@@ -15,15 +15,20 @@ KEYS_PER_WORD = 6
 MAX_FILTER_WORDS = 1 << 22
 
 
+def matching(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `large` whose key occurs in `wanted`, where no key should be repeated often."""
+    return narrowed(large, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi")
+
+
 def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`large` without most of the rows whose key is not in `wanted`, ahead of an exact join.
 
     When `wanted` is too big to broadcast, that join would shuffle all of `large`. A filter of
-    bounded size sheds the bulk of it in the scan instead, and never a row that matches. If
-    `wanted` can be broadcast anyway, or would saturate the filter, `large` is returned as it is.
+    bounded size sheds the bulk of it in the scan instead, and never a row that matches. If either
+    side is small anyway, or `wanted` would saturate the filter, `large` is returned as it is.
     """
     wanted = wanted.select(*keys)
-    if _is_broadcast_anyway(wanted):
+    if _is_small(wanted) or _is_small(large):
         return large
     words = max(math.ceil(wanted.count() / KEYS_PER_WORD), 1)
     if words > MAX_FILTER_WORDS:
@@ -43,7 +48,8 @@ def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return large.join(F.broadcast(bloom_filter), may_match, "left_semi")
 
 
-def _is_broadcast_anyway(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner would broadcast the rows."""
     execution = rows._jdf.queryExecution()
     threshold = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     return execution.optimizedPlan().stats().sizeInBytes() <= threshold

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.models.staging import stage
 from grandstand.models.users import PROFILE, edit_states, profile_versions, signup_states
+from grandstand.operators.lookups import matching
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import USER_CHANGES
@@ -37,8 +38,10 @@ class UserHistory(BatchJob):
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         snapshot.append(self.EDITS, stage(rows, USER_CHANGES))
-        edited = materialize(self.users.join(rows.select("user_id").distinct(), "user_id"))
-        states = signup_states(edited).unionByName(edit_states(snapshot.read(self.EDITS), edited))
+        user_ids = rows.select("user_id").distinct()
+        edited = materialize(matching(self.users, user_ids, ["user_id"]))
+        edits = matching(snapshot.read(self.EDITS), edited, ["user_id"])
+        states = signup_states(edited).unionByName(edit_states(edits, edited))
         outdated = self.HISTORY.look_up(snapshot, edited, by=["user_id"])
         self.HISTORY.upsert(snapshot, profile_versions(states), remove=outdated)
 

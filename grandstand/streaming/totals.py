@@ -10,6 +10,7 @@ from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import date_id, slot_start
 from grandstand.models.staging import stage
 from grandstand.operators.frames import distinct_values
+from grandstand.operators.lookups import matching
 from grandstand.operators.ranking import top_k
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
@@ -45,11 +46,14 @@ class PlatformHourly(BatchJob):
             "total_scrolls": F.sum("scroll_count"),
             "live_events": F.count_if(F.col("live_game_flag") > 0),
         }
-        additions = materialize(
+        by_session = materialize(
             stage(rows, EVENTS)
             .groupBy(slot_start("event_ts", timedelta(hours=1)).alias("hour_start"), "session_id")
             .agg(*(amount.alias(name) for name, amount in amounts.items()))
-            .join(self.sessions.select("session_id", "platform_type"), "session_id", "left")
+        )
+        sessions = matching(self.sessions, by_session, ["session_id"])
+        additions = materialize(
+            by_session.join(sessions, "session_id", "left")
             .groupBy(*self.TABLE.keys)
             .agg(*sums(*amounts))
         )

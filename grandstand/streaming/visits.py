@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import date_id, slot_number
 from grandstand.models.staging import stage
+from grandstand.operators.lookups import matching
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import EVENTS
@@ -40,7 +41,8 @@ class Visits(BatchJob):
         first_day = fragments.agg(date_id(F.min("visit_start") - GAP)).first()[0]
         stored = self.TABLE.read(snapshot).where(F.col("end_date_id") >= first_day)
         in_reach = materialize(
-            stored.join(reach, "user_id")
+            matching(stored, fragments, ["user_id"])
+            .join(reach, "user_id")
             .where("visit_end >= reach_start AND visit_start <= reach_end")
             .select(*stored.columns)
         )

@@ -96,7 +96,7 @@ def test_narrowing_keeps_every_match_and_few_other_rows(shuffling_spark):
 
 
 def test_narrowing_is_skipped_for_too_few_or_too_many_keys(spark, shuffling_spark, monkeypatch):
-    large = spark.range(1000)
+    large = spark.range(10**9)
     assert lookups.narrowed(large, spark.range(100), ["id"]) is large
     monkeypatch.setattr(lookups, "MAX_FILTER_WORDS", 10)
     assert lookups.narrowed(large, shuffling_spark.range(100), ["id"]) is large

@@ -3,6 +3,7 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -80,12 +81,10 @@ def stream_in_parts(spark, site: str, folder: Path, name: str):
 
 
 @pytest.fixture(scope="module")
-def streamed(spark, odd_site, tmp_path_factory):
+def streamed(shuffling_spark, odd_site, tmp_path_factory):
+    run = partial(stream_in_parts, shuffling_spark, odd_site)
     with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
-        yield {
-            name: pool.submit(stream_in_parts, spark, odd_site, tmp_path_factory.mktemp(name), name)
-            for name in STREAM_JOBS
-        }
+        yield {name: pool.submit(run, tmp_path_factory.mktemp(name), name) for name in STREAM_JOBS}
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
