@@ -24,7 +24,6 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark renders the plan as text for its listeners at every adaptive step.
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column makes plans several times slower to build.

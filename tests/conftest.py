@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from grandstand.session import build_session, configure
+from grandstand.sources import upserts
 from tests import sites
 from tests.support import write_tables
 
@@ -30,6 +31,14 @@ def shuffling_spark(spark):
     return configure(session)
 
 
+@pytest.fixture(scope="module")
+def frequent_folds():
+    """Fold after every second upsert, so that jobs with few batches get to do it too."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(upserts, "UPSERTS_PER_FOLD", 2)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from grandstand.plans import queries
 from grandstand.plans.incremental import (
     ContentDimension,
     DailyContentMart,
@@ -11,7 +12,7 @@ from grandstand.plans.incremental import (
 from grandstand.sources.schemas import CONTENT, CONTENT_UPDATES, EVENTS
 from grandstand.sources.snapshot import Snapshot
 from tests.sites import TINY
-from tests.support import at, event, minute, rows_of, staged
+from tests.support import assert_same_rows, at, defined, event, minute, rows_of, staged
 
 FIRST = event(1, at("2025-12-28 23:55"), seconds=30)
 AFTER_MIDNIGHT = event(2, at("2025-12-29 00:05"), seconds=20)
@@ -74,3 +75,16 @@ def test_older_edit_never_overwrites_a_newer_one(spark, tmp_path):
     job = ContentDimension(str(tmp_path), staged(spark, CONTENT, TINY[CONTENT][:1]))
     stored = job.catch_up(staged(spark, CONTENT_UPDATES, edits))
     assert rows_of(stored) == [(10, "newest", None, None, None, None, minute(0))]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.fact_incremental_merge,
+        queries.fact_late_event_merge,
+        queries.daily_content_mart_incremental,
+        queries.content_dim_upsert,
+    ],
+)
+def test_folding_between_batches_changes_no_result(spark, odd_site, frequent_folds, query):
+    assert_same_rows(query(spark, odd_site), defined(odd_site, query.__name__))

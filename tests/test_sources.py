@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from grandstand.errors import LossyCopy
 from grandstand.sources import csv_files, landing
@@ -147,6 +148,20 @@ def test_database_reload_replaces_rows_and_keeps_the_definition(spark):
         database.replace(SESSIONS, raw(spark, SESSIONS, [(*TINY[SESSIONS][0][:6], "x" * 9)]))
 
 
+def test_database_load_recovers_from_a_task_that_committed_twice(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.in_process(spark)
+    database.replace(TAGS, raw(spark, TAGS, TINY[TAGS]))
+    assert_same_rows(database.read(spark, TAGS), TINY[TAGS])
+
+
 def test_database_keeps_awkward_text(spark):
     database = Database.in_process(spark)
     database.replace(CONTENT, raw(spark, CONTENT, AWKWARD_ITEMS))

@@ -81,7 +81,7 @@ def stream_in_parts(spark, site: str, folder: Path, name: str):
 
 
 @pytest.fixture(scope="module")
-def streamed(shuffling_spark, odd_site, tmp_path_factory):
+def streamed(shuffling_spark, odd_site, tmp_path_factory, frequent_folds):
     run = partial(stream_in_parts, shuffling_spark, odd_site)
     with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
         yield {name: pool.submit(run, tmp_path_factory.mktemp(name), name) for name in STREAM_JOBS}
