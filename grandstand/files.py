@@ -41,11 +41,14 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
+        self.create(folder, name, text.encode())
+
+    def create(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         pending, target = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):

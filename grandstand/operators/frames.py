@@ -46,6 +46,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def left_join_around_nulls(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join that rows with a null `key` bypass, so that they do not meet in one task."""
+    matched = rows.where(F.col(key).isNotNull()).join(table, key, "left")
+    return matched.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The sorted values of a column that has few of them, such as days or batch numbers."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.scratch import materialize
+from grandstand.scratch import LoopState, materialize, scratch_scope
 
 STEPS_PER_PASS = 5
 EDGES_PER_SALT = 100_000
@@ -20,29 +20,30 @@ def page_rank(
     solution, and normalising at most doubles the error. That is the stopping rule.
     """
     flows, salts = _salted_flows(edges, damping)
-    state = materialize(
+    state = LoopState(
         nodes.join(salts, "node", "left").select(
             "node", F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(1.0).alias("score")
         )
     )
     # Each node is given back its share of what jumps away, which keeps the total steady.
     jumping = F.when(F.col("salts") > 0, 1 - damping).otherwise(1.0) * F.col("score")
-    jump = state.agg(F.avg(jumping)).first()[0]
+    jump = state.rows.agg(F.avg(jumping)).first()[0]
     if jump is None:
-        return state.select("node", "score")
+        return state.rows.select("node", "score")
     while True:
-        base = state.withColumn("score", F.lit(jump))
+        scores = state.rows.drop("before")
+        base = scores.withColumn("score", F.lit(jump))
         for _ in range(STEPS_PER_PASS):
-            previous = state
-            state = _spread(state, flows, base)
+            previous = scores
+            scores = _spread(scores, flows, base)
         before = previous.select("node", F.col("score").alias("before"))
-        state = materialize(state.join(before, "node"))
-        moved, total, next_jump = state.agg(
+        state.replace(scores.join(before, "node"))
+        moved, total, next_jump = state.rows.agg(
             F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score"), F.avg(jumping)
         ).first()
         if moved <= jump * tolerance / (2 + tolerance):
-            return state.select("node", (F.col("score") / total).alias("score"))
-        state, jump = state.drop("before"), next_jump
+            return state.rows.select("node", (F.col("score") / total).alias("score"))
+        jump = next_jump
 
 
 def _salted_flows(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any length in logarithmically many passes, until every component is a star around its least
     node.
     """
-    links = materialize(
+    links = LoopState(
         edges.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
@@ -94,16 +95,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        neighbours = links.union(links.select("other", "node"))
-        summary = materialize(
-            neighbours.groupBy("node").agg(
-                F.least(F.min("other"), F.col("node")).alias("least"), F.count("*").alias("degree")
+        with scratch_scope(edges.sparkSession) as keep:
+            neighbours = links.rows.union(links.rows.select("other", "node"))
+            summary = materialize(
+                neighbours.groupBy("node").agg(
+                    F.least(F.min("other"), F.col("node")).alias("least"),
+                    F.count("*").alias("degree"),
+                )
             )
-        )
-        if summary.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-            return summary.select("node", F.col("least").alias("component"))
-        larger = neighbours.where(F.col("other") > F.col("node")).join(summary, "node")
-        links = materialize(_small_star(larger.select("other", "least").toDF("node", "other")))
+            if summary.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+                return keep(summary.select("node", F.col("least").alias("component")))
+            larger = neighbours.where(F.col("other") > F.col("node")).join(summary, "node")
+            links.replace(_small_star(larger.select("other", "least").toDF("node", "other")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what `materialize` writes inside the block only until the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what `materialize` writes inside the block only until the block ends.
+
+    Yields a function that materializes the block's result outside it, where it lives on.
+    """
+    keep = partial(_write_and_read, parent=_scope_folder.get())
     folder = TemporaryFolder(spark, shared_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(token)
         folder.remove()
@@ -50,7 +55,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     skewed join only when both sides are freshly shuffled, which an aggregate by the join key
     is not until it has been written out.
     """
+    return _write_and_read(rows, _scope_folder.get())
+
+
+class LoopState:
+    """The rows that one pass of a loop hands to the next. Only the latest ones are kept."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._parent = _scope_folder.get() or shared_folder(rows.sparkSession)
+        self._folder: TemporaryFolder | None = None
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write `rows`, which may be derived from the current ones, and then free those."""
+        outdated = self._folder
+        self._folder = TemporaryFolder(rows.sparkSession, self._parent, "pass")
+        self.rows = _write_and_read(rows, self._folder.path)
+        if outdated:
+            outdated.remove()
+
+
+def _write_and_read(rows: DataFrame, parent: str | None) -> DataFrame:
     spark = rows.sparkSession
-    folder = f"{_scope_folder.get() or scratch_folder(spark, 'rows')}/{uuid4().hex}"
+    folder = f"{parent or scratch_folder(spark, 'rows')}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
