@@ -47,11 +47,20 @@ def fly(units: Sequence[Unit], random: Random) -> list[Unit]:
 
 
 def land(units: Sequence[Unit], random: Random) -> None:
-    """Settle what the flight left: give up the total of documents, then round the last chance."""
-    if len(units) == 2:
-        _step(units, _keeping_words(*units), random)
+    """Settle what a flight over the units left open, giving up the total of documents first.
+
+    The last chance is rounded. If that costs more words than other units have, the largest of
+    them are turned over to make up for it.
+    """
+    unsettled = [unit for unit in units if unit.is_open]
+    if len(unsettled) == 2:
+        _step(unsettled, _keeping_words(*unsettled), random)
+    lacking = sum((unit.chance - round(unit.chance)) * unit.size for unit in unsettled)
     for unit in units:
         unit.chance = float(round(unit.chance))
+        gain = -unit.size if unit.chance else unit.size
+        if 0 < gain <= lacking or lacking <= gain < 0:
+            unit.chance, lacking = 1 - unit.chance, lacking - gain
 
 
 def _keeping_both(a: Unit, b: Unit, c: Unit) -> tuple[int, ...]:

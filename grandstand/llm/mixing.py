@@ -153,8 +153,9 @@ def _fly_group(group: pa.Table) -> pa.Table:
     group = group.sort_by([("size", "descending"), ("lot", "ascending")])
     units = list(map(cube.Unit, group["size"].to_pylist(), group["chance"].to_pylist()))
     random = Random(sum(group["lot"].to_pylist()))
-    unsettled = cube.fly(units, random)
+    undecided = [unit for unit in units if unit.is_open]
+    cube.fly(undecided, random)
     if group["n_groups"][0].as_py() == 1:
-        cube.land(unsettled, random)
+        cube.land(undecided, random)
     chances = pa.array([unit.chance for unit in units], pa.float64())
     return group.set_column(group.schema.get_field_index("chance"), group.field("chance"), chances)
