@@ -135,7 +135,8 @@ def _repeated_spans(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
     if anchor_bytes < min_bytes and (largest or 0) > MAX_ROUTE_BYTES:
         crowded = materialize(loads.where(F.col("load") > MAX_ROUTE_BYTES))
         refined = _repeated_spans(distinct.join(crowded, "route", "semi"), min_bytes, min_bytes)
-        found = _search(distinct.join(crowded, "route", "anti"), n_blocks, min_bytes).union(refined)
+        found = _search(distinct.join(crowded, "route", "anti"), n_blocks, min_bytes)
+        found = found.union(materialize(refined))
     else:
         found = _search(distinct, n_blocks, min_bytes)
     by_content = found.join(distinct.select("id", "digest"), "id").drop("id")
@@ -148,22 +149,24 @@ def _regions(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame
     strings = strings.select("id", "data", "copies")
     runs = materialize(_anchored_runs(strings, min_bytes, anchor_bytes))
     neighbourhood = F.xxhash64("id", F.shiftright("start", NEIGHBOURHOOD_BITS))
+    # Whole windows bring no bytes that their home lacks, so they cannot crowd it however frequent.
+    goes_home = F.lit(anchor_bytes == min_bytes) | (F.count("*") <= RARE_ANCHOR_RUNS)
     anchors = runs.groupBy("anchor").agg(
         F.sum("copies").alias("copies"),
-        (F.count("*") <= RARE_ANCHOR_RUNS).alias("is_rare"),
+        goes_home.alias("goes_home"),
         F.min(neighbourhood).alias("home"),
     )
-    route = F.when(F.col("is_rare"), F.col("home")).otherwise(F.col("anchor")).alias("route")
-    routes = materialize(anchors.where(F.col("copies") > 1).select("anchor", "is_rare", route))
+    route = F.when(F.col("goes_home"), F.col("home")).otherwise(F.col("anchor")).alias("route")
+    routes = materialize(anchors.where(F.col("copies") > 1).select("anchor", "goes_home", route))
 
     def travel_together(run: Column, next_run: Column) -> Column:
         adjacent = next_run["start"] == run["end"] - min_bytes + 1
-        return adjacent & run["is_rare"] & (next_run["route"] == run["route"])
+        return adjacent & run["goes_home"] & (next_run["route"] == run["route"])
 
     wanted = materialize(
         runs.join(routes, "anchor")
         .groupBy("id")
-        .agg(_sorted_list("start", "end", "route", "is_rare").alias("runs"))
+        .agg(_sorted_list("start", "end", "route", "goes_home").alias("runs"))
         .select("id", _merged(F.col("runs"), travel_together).alias("regions"))
     )
     data = F.substr("data", F.col("start") + 1, F.col("end") - F.col("start"))
