@@ -118,7 +118,8 @@ def _with_repeats(documents: DataFrame, min_bytes: int) -> DataFrame:
         repeats = _merged(F.col("spans"), lambda one, next_one: next_one["start"] <= one["end"])
         found = keep(in_order.select("id", repeats.alias("repeats")))
     repeats = F.coalesce("repeats", F.array().cast(_SPANS)).alias("repeats")
-    return rows.join(found, "id", "left").select("row", repeats)
+    # The spans grow with the corpus and compress too well for their files to tell their size.
+    return rows.join(found.hint("shuffle_hash"), "id", "left").select("row", repeats)
 
 
 def _repeated_spans(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -171,7 +172,7 @@ def _regions(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame
     )
     data = F.substr("data", F.col("start") + 1, F.col("end") - F.col("start"))
     return (
-        strings.join(wanted, "id")
+        strings.join(wanted.hint("shuffle_hash"), "id")
         .select("id", "data", "copies", F.inline("regions"))
         .select("id", F.col("start").alias("offset"), "route", "copies", data.alias("data"))
         .withColumn("digest", F.unhex(F.sha2("data", 256)))
