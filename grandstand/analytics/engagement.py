@@ -10,7 +10,6 @@ from grandstand.models.fact import GRAIN
 from grandstand.models.staging import CONSUMING_TYPES
 from grandstand.models.star import Star
 from grandstand.operators.frames import join_null_safe
-from grandstand.operators.lookups import narrowed
 from grandstand.scratch import materialize
 
 CUBE_DIMENSIONS = ("platform_type", "country", "content_type", "marketing_channel")
@@ -115,7 +114,7 @@ def completion_funnel(star: Star) -> DataFrame:
         "completed": in_span("first_use") | in_span("last_use"),
     }
     unsettled = materialize(spans.where("first_use < open AND complete < last_use"))
-    uses = narrowed(star.events.where(consumes), unsettled, GRAIN)
+    uses = star.events.where(consumes)
     confirmed = (
         join_null_safe(uses, unsettled, GRAIN, "inner")
         .where(in_span("event_ts"))

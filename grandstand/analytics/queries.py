@@ -1,7 +1,4 @@
-"""Reports run on a folder of input tables.
-
-The same report functions take `Warehouse.star()` to run on the stored fact instead.
-"""
+"""Reports on a folder of input tables, or on the stored marts if given `Warehouse.star()`."""
 
 from collections.abc import Mapping
 
@@ -24,185 +21,185 @@ from grandstand.sources.schemas import USER_CHANGES
 from grandstand.sources.snapshot import store_in_scratch
 
 
-def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_by_category(spark: SparkSession, source: str | Star) -> DataFrame:
     """Sports, leagues and teams ranked by the time spent on content about them or below them."""
-    return categories.ranked_engagement(Star.from_folder(spark, folder))
+    return categories.ranked_engagement(Star.of(spark, source))
 
 
-def attributed_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def attributed_engagement(spark: SparkSession, source: str | Star) -> DataFrame:
     """Viewing time shared out over the tags by weight, so that no second counts twice."""
-    return categories.attributed_seconds(Star.from_folder(spark, folder))
+    return categories.attributed_seconds(Star.of(spark, source))
 
 
-def live_tournament_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def live_tournament_engagement(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each sport's engagement during live games and major tournaments, and outside them."""
-    return categories.live_and_tournament(Star.from_folder(spark, folder))
+    return categories.live_and_tournament(Star.of(spark, source))
 
 
-def favourite_sport_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def favourite_sport_affinity(spark: SparkSession, source: str | Star) -> DataFrame:
     """The sports that users consume, set against the one they call their favourite."""
-    return categories.favourite_sport_affinity(Star.from_folder(spark, folder))
+    return categories.favourite_sport_affinity(Star.of(spark, source))
 
 
-def trending_teams(spark: SparkSession, folder: str) -> DataFrame:
+def trending_teams(spark: SparkSession, source: str | Star) -> DataFrame:
     """The ten teams that gained most viewing time in each week."""
-    return categories.trending_teams(Star.from_folder(spark, folder))
+    return categories.trending_teams(Star.of(spark, source))
 
 
-def engagement_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_by_platform(spark: SparkSession, source: str | Star) -> DataFrame:
     """Engagement on each platform."""
-    return engagement.by_platform(Star.from_folder(spark, folder))
+    return engagement.by_platform(Star.of(spark, source))
 
 
-def engagement_by_geo(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_by_geo(spark: SparkSession, source: str | Star) -> DataFrame:
     """Engagement in each city, with subtotals for states, countries and the whole site."""
-    return engagement.by_place(Star.from_folder(spark, folder))
+    return engagement.by_place(Star.of(spark, source))
 
 
-def content_type_performance(spark: SparkSession, folder: str) -> DataFrame:
+def content_type_performance(spark: SparkSession, source: str | Star) -> DataFrame:
     """Engagement and mean progress for each content type."""
-    return engagement.by_content_type(Star.from_folder(spark, folder))
+    return engagement.by_content_type(Star.of(spark, source))
 
 
-def daily_interactions(spark: SparkSession, folder: str) -> DataFrame:
+def daily_interactions(spark: SparkSession, source: str | Star) -> DataFrame:
     """Interactions per calendar day, quiet days included."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return engagement.daily_interactions(star.interactions, date_dim(star.events, star.sessions))
 
 
-def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_rollup(spark: SparkSession, source: str | Star) -> DataFrame:
     """Engagement per day, week and month, with users and sessions counted once per period."""
-    return engagement.by_period(Star.from_folder(spark, folder).interactions)
+    return engagement.by_period(Star.of(spark, source).interactions)
 
 
-def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+def session_summary(spark: SparkSession, source: str | Star) -> DataFrame:
     """What happened in every session, including those in which nothing did."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return engagement.session_summary(star.interactions, star.sessions)
 
 
-def engagement_cube(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_cube(spark: SparkSession, source: str | Star) -> DataFrame:
     """A stored cube over platform, country, content type and acquisition channel."""
-    return store_in_scratch(engagement.cube(Star.from_folder(spark, folder)), "engagement_cube")
+    return store_in_scratch(engagement.cube(Star.of(spark, source)), "engagement_cube")
 
 
-def completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def completion_funnel(spark: SparkSession, source: str | Star) -> DataFrame:
     """The drop-off from opening through consuming to completing, by content type and platform."""
-    return engagement.completion_funnel(Star.from_folder(spark, folder))
+    return engagement.completion_funnel(Star.of(spark, source))
 
 
 def semantic_metric_requests(
     spark: SparkSession,
-    folder: str,
+    source: str | Star,
     requests: Mapping[str, semantic.MetricRequest] = semantic.DASHBOARD,
 ) -> DataFrame:
     """Answers to dashboard requests for named measures, dimensions, filters and time grains."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     star.interactions = materialize(star.interactions)
     return semantic.answer_all(star, requests)
 
 
-def daily_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+def daily_user_activity(spark: SparkSession, source: str | Star) -> DataFrame:
     """A stored mart of each user's sessions, items, seconds and completions per day."""
-    mart = audience.daily_user_activity(Star.from_folder(spark, folder).interactions)
+    mart = audience.daily_user_activity(Star.of(spark, source).interactions)
     return store_in_scratch(mart, "daily_user_activity", "date_id")
 
 
-def signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def signup_cohorts(spark: SparkSession, source: str | Star) -> DataFrame:
     """How many users of each signup month and channel became active, and their viewing time."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return audience.signup_cohorts(star.users, star.events)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str | Star) -> DataFrame:
     """The share of each week's first-time users who are back in every following week."""
-    return audience.cohort_retention(Star.from_folder(spark, folder).interactions)
+    return audience.cohort_retention(Star.of(spark, source).interactions)
 
 
-def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: str | Star) -> DataFrame:
     """Active users over the last 1, 7 and 28 days, for every day."""
-    return audience.rolling_active_users(Star.from_folder(spark, folder).events)
+    return audience.rolling_active_users(Star.of(spark, source).events)
 
 
-def weekly_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_growth_accounting(spark: SparkSession, source: str | Star) -> DataFrame:
     """The new, retained, returning and lapsed users behind each week's change in audience."""
-    return audience.growth_accounting(Star.from_folder(spark, folder).events)
+    return audience.growth_accounting(Star.of(spark, source).events)
 
 
-def user_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
+def user_engagement_profile(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every user's recency, frequency, longest streak of days and main platform."""
-    return audience.engagement_profiles(Star.from_folder(spark, folder))
+    return audience.engagement_profiles(Star.of(spark, source))
 
 
-def engagement_as_was_and_as_is(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_as_was_and_as_is(spark: SparkSession, source: str | Star) -> DataFrame:
     """Engagement by the favourite sport that users had then and the one that they have now."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     history = user_dim_with_history(star.users, star.staged(USER_CHANGES))
     return audience.as_was_and_as_is(star.interactions, history)
 
 
-def top_content(spark: SparkSession, folder: str) -> DataFrame:
+def top_content(spark: SparkSession, source: str | Star) -> DataFrame:
     """The ten items of each content type with the most viewing time."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return content.top_content(star.interactions, star.content)
 
 
-def content_age_curve(spark: SparkSession, folder: str) -> DataFrame:
+def content_age_curve(spark: SparkSession, source: str | Star) -> DataFrame:
     """How attention fades with the days since publication, for each content type."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return content.age_curve(star.interactions, star.content)
 
 
-def author_performance(spark: SparkSession, folder: str) -> DataFrame:
+def author_performance(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each author's output and reach, with their typical and their best item."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return content.author_performance(star.events, star.content)
 
 
-def peak_concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
+def peak_concurrent_viewers(spark: SparkSession, source: str | Star) -> DataFrame:
     """The height and the time of each item's peak in simultaneous viewing."""
-    return content.peak_concurrency(Star.from_folder(spark, folder).interactions)
+    return content.peak_concurrency(Star.of(spark, source).interactions)
 
 
-def content_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def content_transitions(spark: SparkSession, source: str | Star) -> DataFrame:
     """Where users go next from each item."""
-    return navigation.transitions(Star.from_folder(spark, folder).interactions)
+    return navigation.transitions(Star.of(spark, source).interactions)
 
 
-def content_navigation_rank(spark: SparkSession, folder: str) -> DataFrame:
+def content_navigation_rank(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each item's importance in the graph of moves between items."""
-    return navigation.navigation_rank(Star.from_folder(spark, folder).interactions)
+    return navigation.navigation_rank(Star.of(spark, source).interactions)
 
 
-def content_co_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def content_co_engagement(spark: SparkSession, source: str | Star) -> DataFrame:
     """For each item, the ten that most often share a session with it."""
-    return navigation.co_engagement(Star.from_folder(spark, folder).events)
+    return navigation.co_engagement(Star.of(spark, source).events)
 
 
-def content_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def content_clusters(spark: SparkSession, source: str | Star) -> DataFrame:
     """Stories: groups of items that are linked by the sessions they share."""
-    return navigation.story_clusters(Star.from_folder(spark, folder).events)
+    return navigation.story_clusters(Star.of(spark, source).events)
 
 
-def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_category_reach(spark: SparkSession, source: str | Star) -> DataFrame:
     """Estimated users per category and day, week and month, from stored daily sketches."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     daily = sketches.daily_reach_sketches(star.events, star.membership())
     return sketches.reach_by_period(store_in_scratch(daily, "daily_category_reach"))
 
 
-def approx_time_spent_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_time_spent_quantiles(spark: SparkSession, source: str | Star) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the seconds spent per interaction."""
-    return sketches.time_spent_quantiles(Star.from_folder(spark, folder))
+    return sketches.time_spent_quantiles(Star.of(spark, source))
 
 
-def approx_heavy_content(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_content(spark: SparkSession, source: str | Star) -> DataFrame:
     """The items that take about half a percent or more of a week's events."""
-    return sketches.heavy_content(Star.from_folder(spark, folder).events)
+    return sketches.heavy_content(Star.of(spark, source).events)
 
 
-def approx_league_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_league_audience_overlap(spark: SparkSession, source: str | Star) -> DataFrame:
     """The estimated combined and shared audience of every two leagues."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     overlap = sketches.audience_overlap(star.events, star.membership("league"))
     return overlap.withColumnsRenamed({"a_id": "league_a_id", "b_id": "league_b_id"})

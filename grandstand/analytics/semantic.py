@@ -1,5 +1,6 @@
 """A semantic layer: dashboards ask for measures and dimensions by name and never write a join."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -60,6 +61,13 @@ class MetricRequest:
         _require_known("dimension", [*self.dimensions, *self.filters], DIMENSIONS)
         _require_known("grain", [self.grain] if self.grain else [], TIME_GRAINS)
 
+    @classmethod
+    def from_json(cls, text: str) -> "MetricRequest":
+        """A request from a JSON object with these fields, its days written as `2025-01-31`."""
+        fields = json.loads(text)
+        days = {name for name in ("first_day", "last_day") if fields.get(name)}
+        return cls(**fields | {name: date.fromisoformat(fields[name]) for name in days})
+
 
 def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
     if unknown := [name for name in names if name not in known]:

@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grandstand.analytics.semantic import MetricRequest, answer
 from grandstand.errors import DataError
+from grandstand.files import Files
 from grandstand.models.feed import accepted_events
 from grandstand.models.marts import MARTS, STAGING_VIEWS
 from grandstand.models.star import Star
@@ -14,12 +16,15 @@ from grandstand.plans import deliveries, incremental
 from grandstand.plans.run import build_models, model_summary, run_warehouse
 from grandstand.plans.warehouse import Warehouse
 from grandstand.quality.gate import require_pass
-from grandstand.registry import QUERIES
+from grandstand.registry import QUERIES, REPORTS
 from grandstand.scratch import materialize
 from grandstand.session import build_session
 from grandstand.sources import schemas
+from grandstand.sources.compaction import TARGET_FILE_BYTES
 from grandstand.sources.csv_files import export_csv_tables
+from grandstand.sources.event_store import compact_events
 from grandstand.sources.parquet import read_raw_tables, read_table
+from grandstand.sources.snapshot import Snapshot
 from grandstand.streaming import completions, feed, profiles, runner, totals, visits
 
 # Jobs that start from the raw events and then apply the accepted events of each feed batch.
@@ -57,6 +62,7 @@ ARGUMENT_HELP = {
     "state": "folder in which the job keeps its tables and progress",
     "inbox": "folder in which new Parquet files arrive",
     "destination": "folder that receives the export",
+    "request": "JSON file with measures and, if wanted, dimensions, filters, grain and days",
 }
 
 
@@ -81,19 +87,19 @@ def merge_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all declared checks, and fail if any does."""
-    report = _open(spark, args).check()
-    _show(report.orderBy("passed", "table_name", "column_name"))
-    require_pass(report)
+    outcomes = _open(spark, args).check()
+    _show(outcomes.orderBy("passed", "table_name", "column_name"))
+    require_pass(outcomes)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each sound landed delivery into the raw tables."""
-    _show(deliveries.load_deliveries(_open(spark, args), _deliveries(spark, args)))
+    _show(deliveries.load_deliveries(_open(spark, args), _landed(spark, args)))
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build each landed delivery aside, and publish it if it passes all checks."""
-    _show(deliveries.publish_deliveries(_open(spark, args), _deliveries(spark, args)))
+    _show(deliveries.publish_deliveries(_open(spark, args), _landed(spark, args)))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,9 +130,41 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.tables), args.output)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made report on the stored marts."""
+    _deliver(REPORTS[args.name](spark, _open(spark, args).star()), args.output)
+
+
+def metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a dashboard request from the stored marts."""
+    request = MetricRequest.from_json(Files(spark, args.request).read_text(args.request))
+    _deliver(answer(_open(spark, args).star(), request), args.output)
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the interactions in which the stored fact differs from a full refresh."""
+    _deliver(_open(spark, args).drift(), args.output)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the days of the stored events that would fit fewer files."""
+    days = compact_events(spark, args.warehouse, args.file_mb << 20)
+    _open(spark, args).publish()
+    _show(days.orderBy("event_date"))
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that earlier processes left and that no reader needs."""
+    for folder in Snapshot(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         _show(result)
 
@@ -136,8 +174,8 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, external_raw=raw, catalog_prefix=args.catalog_prefix)
 
 
-def _deliveries(spark: SparkSession, args: argparse.Namespace) -> deliveries.Deliveries:
-    return deliveries.Deliveries(read_table(spark, args.tables, schemas.LANDING_RECORDS))
+def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_table(spark, args.tables, schemas.LANDING_RECORDS)
 
 
 def _show(rows: DataFrame) -> None:
@@ -148,7 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="grandstand", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     parser.add_argument(
-        "--catalog-prefix", help="also publish views in the databases <prefix>raw, staging, marts"
+        "--catalog-prefix", default="", help="put before the databases raw, staging and marts"
+    )
+    parser.add_argument(
+        "--no-catalog",
+        dest="catalog_prefix",
+        action="store_const",
+        const=None,
+        help="do not enter the warehouse in the Spark catalog",
     )
     commands = parser.add_subparsers(required=True, dest="command")
 
@@ -173,7 +218,17 @@ def _parser() -> argparse.ArgumentParser:
     command(maintain, "tables", "state", job=[*FEED_JOBS, "content-dim"])
     streaming = command(stream, "tables", "inbox", "state", job=STREAM_JOBS)
     streaming.add_argument("--every", help='time between micro-batches, such as "1 minute"')
-    command(query, "tables", name=QUERIES).add_argument("--output", help="new Parquet folder")
+    for reading in (
+        command(query, "tables", name=QUERIES),
+        command(report, "warehouse", name=REPORTS),
+        command(metrics, "request", "warehouse"),
+        command(drift, "warehouse"),
+    ):
+        reading.add_argument("--output", help="new Parquet folder")
+    command(compact, "warehouse").add_argument(
+        "--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="target size of a file"
+    )
+    command(unused, "warehouse")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -23,3 +23,7 @@ class LossyCopy(DataError):
 
 class QualityGateFailed(DataError):
     """At least one declared check found offending rows."""
+
+
+class UnsafeBatch(DataError):
+    """Applying a batch now would lose or repeat input."""

@@ -1,4 +1,8 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system.
+
+Only what this process has made can be removed: an `OwnPath` is handed out when a file or a new,
+uniquely named folder is created, and nothing else offers a way to delete.
+"""
 
 from uuid import uuid4
 
@@ -28,10 +32,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in sorted order, that matches a glob pattern."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -40,10 +43,7 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
-        self.create(folder, name, text.encode())
-
-    def create(self, folder: str, name: str, content: bytes) -> None:
+    def create(self, folder: str, name: str, content: bytes) -> "OwnPath":
         """Create a small file that appears whole or not at all, and never replaces another."""
         pending, target = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._fs.create(pending, False)
@@ -53,18 +53,36 @@ class Files:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(f"{folder}/{name} was created by another writer")
+        return OwnPath(self, f"{folder}/{name}")
+
+    def new_folder(self, parent: str, prefix: str) -> "OwnPath":
+        """Reserve a name under `parent` that nobody else has, for the caller to write to."""
+        return OwnPath(self, f"{parent.rstrip('/')}/{prefix}{uuid4().hex}")
+
+
+class OwnPath(Files):
+    """A file or folder that this process has made."""
+
+    def __init__(self, files: Files, path: str) -> None:
+        self._path, self._fs = files._path, files._fs
+        self.path = path
+        self.name = path.rpartition("/")[2]
+
+    def children(self) -> list["OwnPath"]:
+        return [OwnPath(self, f"{self.path}/{name}") for name in self.names(self.path)]
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
 
 
-class TemporaryFolder(Files):
+class TemporaryFolder(OwnPath):
     """A new, uniquely named folder under `parent`. It lasts until the application ends at most."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._own_folder = self._path(self.path)
-        self._fs.mkdirs(self._own_folder)
-        self._fs.deleteOnExit(self._own_folder)
+        super().__init__(Files(spark, parent), f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._path(self.path))
+        self._fs.deleteOnExit(self._path(self.path))
 
     def remove(self) -> None:
-        self._fs.delete(self._own_folder, True)
-        self._fs.cancelDeleteOnExit(self._own_folder)
+        super().remove()
+        self._fs.cancelDeleteOnExit(self._path(self.path))

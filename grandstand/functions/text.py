@@ -23,3 +23,8 @@ def distinct_words(text: Column | str) -> Column:
     """The different lower-case words of a whole text; none if it is null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
+
+
+def sql_literal(text: str) -> str:
+    """A text as a SQL string literal, for the clauses in which SQL takes no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -14,44 +14,44 @@ from grandstand.learning import (
 from grandstand.models.star import Star
 
 
-def completion_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def completion_prediction(spark: SparkSession, source: str | Star) -> DataFrame:
     """The predicted and the real completion of the last two weeks' interactions."""
-    return completion.predict_completion(Star.from_folder(spark, folder))
+    return completion.predict_completion(Star.of(spark, source))
 
 
-def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each recent user's predicted chance of staying away for two weeks, and whether they did."""
-    return churn.predict_churn(Star.from_folder(spark, folder))
+    return churn.predict_churn(Star.of(spark, source))
 
 
-def content_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def content_recommendations(spark: SparkSession, source: str | Star) -> DataFrame:
     """Ten unseen items for every user, and whether the user went on to view them."""
-    return recommendations.evaluate_recommendations(Star.from_folder(spark, folder))
+    return recommendations.evaluate_recommendations(Star.of(spark, source))
 
 
-def audience_segments(spark: SparkSession, folder: str) -> DataFrame:
+def audience_segments(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every active user in one of five segments of similar behaviour."""
-    return segments.audience_segments(Star.from_folder(spark, folder).events)
+    return segments.audience_segments(Star.of(spark, source).events)
 
 
-def content_sport_tagging(spark: SparkSession, folder: str) -> DataFrame:
+def content_sport_tagging(spark: SparkSession, source: str | Star) -> DataFrame:
     """A sport for every item, predicted from its title."""
-    return tagging.tag_sports(Star.from_folder(spark, folder))
+    return tagging.tag_sports(Star.of(spark, source))
 
 
-def engagement_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_forecast(spark: SparkSession, source: str | Star) -> DataFrame:
     """The last week's interactions per platform and day, as forecast and as they turned out."""
-    return forecast.forecast_interactions(Star.from_folder(spark, folder))
+    return forecast.forecast_interactions(Star.of(spark, source))
 
 
-def abnormal_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def abnormal_sessions(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every active session's score for automated behaviour, with a verdict and its reasons."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     return anomalies.score_sessions(star.events, star.sessions)
 
 
-def abnormal_traffic_impact(spark: SparkSession, folder: str) -> DataFrame:
+def abnormal_traffic_impact(spark: SparkSession, source: str | Star) -> DataFrame:
     """Daily interactions and seconds with and without the abnormal sessions."""
-    star = Star.from_folder(spark, folder)
+    star = Star.of(spark, source)
     scores = anomalies.score_sessions(star.events, star.sessions)
     return anomalies.daily_impact(star.interactions, scores)

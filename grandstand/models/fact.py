@@ -70,16 +70,20 @@ def interaction_fact(events: DataFrame) -> DataFrame:
     return as_fact(interactions(events))
 
 
-def high_water_mark(fact: DataFrame) -> DataFrame:
-    """One row with `mark_ts`, the latest event time that the fact has seen."""
+def high_water_mark(rows: DataFrame, instant: str = "max_event_ts") -> DataFrame:
+    """One row with `mark_ts`, the latest event time in a fact or in the events that make it."""
     earliest = F.lit(EARLIEST_MARK).cast("timestamp")
-    return fact.agg(F.coalesce(F.max("max_event_ts"), earliest).alias("mark_ts"))
+    return rows.agg(F.coalesce(F.max(instant), earliest).alias("mark_ts"))
 
 
-def after_high_water(events: DataFrame, fact: DataFrame) -> DataFrame:
-    """The events strictly later than the fact's mark, which reaches the scan as a literal."""
-    micros = high_water_mark(fact).select(F.unix_micros("mark_ts")).first()[0]
-    return events.where(F.col("event_ts") > F.timestamp_micros(F.lit(micros)))
+def mark_micros(rows: DataFrame, instant: str = "max_event_ts") -> int:
+    """The high-water mark in microseconds since 1970, the form in which it is committed."""
+    return high_water_mark(rows, instant).select(F.unix_micros("mark_ts")).first()[0]
+
+
+def after_high_water(events: DataFrame, mark: int) -> DataFrame:
+    """The events strictly later than a mark, which reaches the scan as a literal."""
+    return events.where(F.col("event_ts") > F.timestamp_micros(F.lit(mark)))
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:

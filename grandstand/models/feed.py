@@ -23,10 +23,15 @@ def first_valid_messages(messages: DataFrame) -> DataFrame:
     return first_per_key(valid, ["event_id"], ["batch_no", "message_id"])
 
 
+def accepted_messages(messages: DataFrame, known_events: DataFrame) -> DataFrame:
+    """The messages that each add an event to `known_events`."""
+    replayed = already_held(known_events, messages, "event_id")
+    return first_valid_messages(messages).join(replayed, "event_id", "left_anti")
+
+
 def accepted_events(messages: DataFrame, known_events: DataFrame) -> DataFrame:
     """The staged events that the messages add to `known_events`, each with its `batch_no`."""
-    replayed = already_held(known_events, messages, "event_id")
-    return stage(first_valid_messages(messages).join(replayed, "event_id", "left_anti"), EVENT_FEED)
+    return stage(accepted_messages(messages, known_events), EVENT_FEED)
 
 
 def batch_marks(events: DataFrame) -> DataFrame:

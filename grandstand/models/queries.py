@@ -120,14 +120,14 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The latest event time in the fact, from which an incremental merge would go on."""
-    return fact.high_water_mark(fact.interaction_fact(Star.from_folder(spark, folder).events))
+    return fact.high_water_mark(Star.from_folder(spark, folder).events, "event_ts")
 
 
 def events_after_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's new events that lie beyond the fact's mark and so await the next merge."""
     events = Star.from_folder(spark, folder).events
     accepted = accepted_events(read_table(spark, folder, schemas.EVENT_FEED), events)
-    pending = fact.after_high_water(accepted, fact.interaction_fact(events))
+    pending = fact.after_high_water(accepted, fact.mark_micros(events, "event_ts"))
     return pending.select("batch_no", *events.columns)
 
 

@@ -32,6 +32,11 @@ class Star:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
         return cls(partial(read_table, spark, folder))
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Star") -> "Star":
+        """The models over a folder of input tables, or else those given, such as a warehouse's."""
+        return source if isinstance(source, Star) else cls.from_folder(spark, source)
+
     def staged(self, table: Table) -> DataFrame:
         return stage(self._read_raw(table), table)
 
@@ -81,13 +86,27 @@ class Star:
         """
         for table, offered in ATTRIBUTES.items():
             if wanted := [name for name in offered if name in attributes]:
-                rows = rows.join(self.staged(table).select(table.key, *wanted), table.key, "left")
+                found = self.staged(table).select(table.key, *wanted)
+                if table is SESSIONS:
+                    rows = _join_sessions(rows, found)
+                else:
+                    rows = rows.join(found, table.key, "left")
         return rows
 
     def interactions_with(self, *attributes: str) -> DataFrame:
         return self.look_up(self.interactions, *attributes)
 
 
+def _join_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """A left join in which the rows without a session are scattered instead of meeting in a task."""
+    others = [name for name in rows.columns if name != "session_id"]
+    scatter = F.xxhash64(*([name for name in others if name in fact.GRAIN] or rows.columns))
+    route = F.coalesce("session_id", scatter.cast("string"))
+    matches = (route == F.col("matched_id")) & F.isnotnull("session_id")
+    joined = rows.join(sessions.withColumnRenamed("session_id", "matched_id"), matches, "left")
+    return joined.drop("matched_id")
+
+
 def interaction_star(star: Star) -> DataFrame:
     """Interactions with the dimension keys that the fact lacks, so dashboards skip the joins."""
     attributes = ("platform_type", *PLACE, "content_type", "author_id", "marketing_channel")

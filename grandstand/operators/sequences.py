@@ -12,9 +12,6 @@ from grandstand.scratch import materialize
 
 TIME_SLICE = timedelta(minutes=10)
 
-# The most rows of one key that a single task is asked to sort.
-MAX_ROWS_PER_KEY = 50_000
-
 
 @dataclass(frozen=True)
 class PlainWindow:
@@ -62,11 +59,6 @@ class SlicedWindow(PlainWindow):
     def by_time(cls, keys: Sequence[str], instant: str, *tie_breaks: str) -> "SlicedWindow":
         return cls(keys, [instant, *tie_breaks], slot_number(instant, TIME_SLICE))
 
-    def if_needed_for(self, rows: DataFrame) -> PlainWindow:
-        """This window if `rows` has a hot key, and otherwise the cheaper plain one."""
-        hot_keys = rows.groupBy(*self.keys).count().where(F.col("count") > MAX_ROWS_PER_KEY)
-        return self if hot_keys.count() else PlainWindow(self.keys, self.order)
-
     def lag(self, rows: DataFrame, column: str, name: str, offset: int = 1) -> DataFrame:
         in_slice = self._in_slice()._spec()
         marked = rows.withColumn("_slice", self.slice_number).withColumns(
@@ -125,10 +117,8 @@ def as_of_join(
         F.lit(False).alias("_is_row"),
         F.struct(*attributes).alias("_version"),
     )
-    timeline = materialize(
-        rows.withColumn("_is_row", F.lit(True)).unionByName(starts, allowMissingColumns=True)
-    )
-    window = SlicedWindow.by_time([key], instant, "_is_row").if_needed_for(timeline)
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    window = SlicedWindow.by_time([key], instant, "_is_row")
     filled = window.fill_forward(timeline, "_version")
     return filled.where("_is_row").select(*rows.columns, "_version.*")
 
@@ -136,7 +126,7 @@ def as_of_join(
 def exact_median(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """The median of an integer column per key, found on a histogram instead of in one buffer."""
     histogram = rows.groupBy(key, column).agg(F.count("*").alias("_count"))
-    window = SlicedWindow([key], [column], F.shiftright(column, 12)).if_needed_for(rows)
+    window = SlicedWindow([key], [column], F.shiftright(column, 12))
     cumulative = window.running_sum(histogram, "_count", "_through")
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_size")))
     before = F.col("_through") - F.col("_count")

@@ -5,18 +5,25 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.errors import UnsafeBatch
 from grandstand.operators.frames import distinct_values
 from grandstand.scratch import scratch_scope
+from grandstand.sources.compaction import merge_similar_writes
 from grandstand.sources.snapshot import Snapshot
 
+APPLIED = "applied_batches"
+
 
 class BatchJob(ABC):
     """Keeps tables under `root` current, applying every numbered batch exactly once.
 
     A batch's writes and its number are committed together. After a stop, a batch has therefore
-    either happened and is skipped, or has left no trace and is done again.
+    either happened and is skipped, or has left no trace and is done again. A batch that comes
+    after one with a higher number is applied if the job `TAKES_ANY_ORDER`, and refused if not.
     """
 
+    TAKES_ANY_ORDER = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -27,7 +34,7 @@ class BatchJob(ABC):
 
     @abstractmethod
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        """Write the effect of one batch."""
+        """Write the effect of one batch, whose rows all have a `batch_no`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,17 +48,38 @@ class BatchJob(ABC):
             snapshot.commit()
         return snapshot
 
+    def applied_batches(self) -> list[list[int]]:
+        """The first and last number of each run of batches that have been applied."""
+        return Snapshot(self.spark, self.root).marks.get(APPLIED, [])
+
     def apply(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge one batch, unless it or a later one has been applied already."""
+        """Merge one batch, unless it has been applied already."""
         snapshot = self.open()
-        applied = snapshot.marks.get("batch_no")
-        if applied is None or batch_no > applied:
-            with scratch_scope(self.spark):
-                self.merge(snapshot, rows)
-            snapshot.commit(batch_no=batch_no)
+        applied = snapshot.marks.get(APPLIED, [])
+        if any(first <= batch_no <= last for first, last in applied):
+            return
+        if applied and batch_no < applied[-1][1] and not self.TAKES_ANY_ORDER:
+            raise UnsafeBatch(f"Batch {batch_no} cannot be applied after batch {applied[-1][1]}")
+        if "batch_no" not in rows.columns:
+            rows = rows.withColumn("batch_no", F.lit(batch_no))
+        with scratch_scope(self.spark):
+            self.merge(snapshot, rows)
+        for name in snapshot:
+            merge_similar_writes(snapshot, name)
+        snapshot.commit(**{APPLIED: _runs_with(applied, batch_no)})
 
     def catch_up(self, log: DataFrame) -> DataFrame:
         """Apply the outstanding batches of a log in order of `batch_no`, and return the result."""
         for batch_no in distinct_values(log, "batch_no"):
             self.apply(log.where(F.col("batch_no") == batch_no), batch_no)
         return self.result()
+
+
+def _runs_with(runs: list[list[int]], number: int) -> list[list[int]]:
+    merged: list[list[int]] = []
+    for first, last in sorted([*runs, [number, number]]):
+        if merged and merged[-1][1] + 1 == first:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged

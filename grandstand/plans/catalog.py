@@ -1,48 +1,97 @@
-"""Views in the Spark catalog, through which other sessions and SQL tools find the warehouse."""
+"""The warehouse in the Spark catalog, where other sessions and SQL tools find it by name."""
 
-from collections import defaultdict
+import hashlib
+import re
 
+from pyspark.sql import DataFrame, SparkSession
+
+from grandstand.functions.text import sql_literal
+from grandstand.models.descriptions import DESCRIPTIONS
 from grandstand.models.marts import LAYERS, STAGING_VIEWS
 from grandstand.models.staging import staging_expressions
+from grandstand.operators.frames import literal_rows
+from grandstand.quality.rules import RULES
+from grandstand.session import concurrently
+from grandstand.sources.event_store import EVENT_DAY
 from grandstand.sources.snapshot import Snapshot
 
+# A table property that tells which folders a catalog table and its statistics stand for.
+CONTENTS = "grandstand.contents"
+
+DICTIONARY_SCHEMA = """
+    layer string, table_name string, column_name string, object_type string, data_type string,
+    table_description string, checks string, row_count bigint, null_count bigint,
+    distinct_count bigint
+"""
+
 
-def create_catalog_views(snapshot: Snapshot, prefix: str) -> None:
-    """Point the databases `<prefix>raw`, `<prefix>staging` and `<prefix>marts` at a snapshot.
+def publish_catalog(snapshot: Snapshot, prefix: str) -> None:
+    """Bring the databases `<prefix>raw`, `<prefix>staging` and `<prefix>marts` up to a snapshot.
 
-    A catalog replaces views one at a time, so for a moment its readers may see old and new
-    tables together. Readers that open a `Warehouse` never do.
+    Raw tables and marts become external tables with descriptions and statistics, and staging
+    becomes views. Unchanged tables are left alone. A catalog replaces its entries one at a time,
+    so for a moment its readers may miss a table or see old and new ones together. Readers that
+    open a `Warehouse` never do.
     """
-    for layer, names in LAYERS.items():
-        database, location = f"`{prefix}{layer}`", f"{snapshot.root}/{layer}"
-        snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        for name in names:
-            stored = f"raw/{STAGING_VIEWS[name].name}" if layer == "staging" else f"{layer}/{name}"
-            if stored not in snapshot:
-                continue
-            select = _select_stored(snapshot, stored)
-            if layer == "staging":
-                columns = ", ".join(staging_expressions(STAGING_VIEWS[name]))
-                select = f"SELECT {columns} FROM ({select})"
-            snapshot.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {select}")
-
-
-def _select_stored(snapshot: Snapshot, name: str) -> str:
-    """SQL that reads exactly the current folders of a table."""
-    columns = [(field.name, field.dataType.simpleString()) for field in snapshot.schema(name)]
-    folders = snapshot.folders(name)
-    if not folders:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns)
-        return f"SELECT {nulls} WHERE false"
-    sources = [f"parquet.`{folder}`" for folder in folders]
-    if partition_column := snapshot.partition_column(name):
-        values = defaultdict(list)
-        for folder in folders:
-            write, _, value = folder.rpartition(f"/{partition_column}=")
-            values[write].append(value)
-        sources = [
-            f"parquet.`{write}` WHERE {partition_column} IN ({', '.join(current)})"
-            for write, current in values.items()
-        ]
-    select_list = ", ".join(column for column, _ in columns)
-    return " UNION ALL ".join(f"SELECT {select_list} FROM {source}" for source in sources)
+    spark = snapshot.spark
+    for layer in LAYERS:
+        location = sql_literal(f"{snapshot.root}/{layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
+    stored = [(layer, n) for layer in LAYERS for n in LAYERS[layer] if f"{layer}/{n}" in snapshot]
+    concurrently(spark, lambda model: _publish_table(snapshot, prefix, *model), stored)
+    for view, table in STAGING_VIEWS.items():
+        if ("raw", table.name) in stored:
+            spark.sql(f"""
+                CREATE OR REPLACE VIEW `{prefix}staging`.{view}
+                COMMENT 'The raw table {table.name}, with blank text as null.' AS
+                SELECT {", ".join(staging_expressions(table))} FROM `{prefix}raw`.{table.name}""")
+
+
+def _publish_table(snapshot: Snapshot, prefix: str, layer: str, name: str) -> None:
+    spark, entry, stored = snapshot.spark, f"`{prefix}{layer}`.{name}", f"{layer}/{name}"
+    folders, column = snapshot.partition_of_folders(stored), snapshot.partition_column(stored)
+    contents = hashlib.sha256(repr([snapshot.root, *sorted(folders)]).encode()).hexdigest()
+    if spark.catalog.tableExists(entry):
+        # Dropping an external table leaves its files alone, which is not so for other kinds.
+        if spark.catalog.getTable(entry).tableType != "EXTERNAL":
+            raise FileExistsError(f"{entry} exists and is not an external table")
+        if _listing(spark, f"SHOW TBLPROPERTIES {entry}").get(CONTENTS) == contents:
+            return
+        spark.sql(f"DROP TABLE {entry}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot.schema(stored))
+    location = f"{snapshot.root}/{stored}" if column else next(iter(folders))
+    spark.sql(f"""
+        CREATE TABLE {entry} ({columns}) USING parquet {f"PARTITIONED BY ({column})" if column else ""}
+        LOCATION {sql_literal(location)} COMMENT {sql_literal(DESCRIPTIONS[name])}""")
+    if column and folders:
+        parts = (f"PARTITION ({column} = {v}) LOCATION {sql_literal(f)}" for f, v in folders.items())
+        spark.sql(f"ALTER TABLE {entry} ADD {' '.join(parts)}")
+    spark.sql(f"ANALYZE TABLE {entry} COMPUTE STATISTICS FOR ALL COLUMNS")
+    spark.sql(f"ALTER TABLE {entry} SET TBLPROPERTIES ('{CONTENTS}' = '{contents}')")
+
+
+def data_dictionary(spark: SparkSession, prefix: str) -> DataFrame:
+    """One row per column of every published table and view, as the catalog describes it."""
+    checks = {(rule.table, rule.column): ",".join(sorted(rule.checks)) for rule in RULES}
+
+    def describe(layer: str, name: str) -> list[tuple]:
+        entry = f"`{prefix}{layer}`.{name}"
+        table, rows = spark.catalog.getTable(entry), []
+        kind = "view" if table.tableType == "VIEW" else "table"
+        statistics = _listing(spark, f"DESCRIBE EXTENDED {entry}").get("Statistics", "")
+        for column, data_type in spark.table(entry).drop(EVENT_DAY).dtypes:
+            counts = [None] * 3
+            if counted := re.search(r"(\d+) rows", statistics):
+                own = _listing(spark, f"DESCRIBE EXTENDED {entry} `{column}`")
+                counts = map(int, (counted[1], own["num_nulls"], own["distinct_count"]))
+            about = (kind, data_type, table.description, checks.get((name, column)))
+            rows.append((layer, name, column, *about, *counts))
+        return rows
+
+    models = [(layer, name) for layer, names in LAYERS.items() for name in names]
+    described = concurrently(spark, lambda model: describe(*model), models)
+    return literal_rows(spark, (row for rows in described for row in rows), DICTIONARY_SCHEMA)
+
+
+def _listing(spark: SparkSession, statement: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(statement).collect()}

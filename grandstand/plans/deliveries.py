@@ -16,7 +16,7 @@ from grandstand.operators.frames import literal_rows
 from grandstand.plans.warehouse import Warehouse
 from grandstand.quality.gate import describe_failures
 from grandstand.scratch import materialize
-from grandstand.sources.landing import delivery_summary, delivery_tables
+from grandstand.sources.landing import delivery_summary, delivery_tables, parse_all_tables
 from grandstand.sources.schemas import Table
 
 logger = logging.getLogger(__name__)
@@ -36,11 +36,11 @@ LOG_SCHEMAS = {
 
 
 class Deliveries:
-    """Landed records, checked once for all their deliveries."""
+    """Landed records, parsed and checked once for all their deliveries."""
 
     def __init__(self, records: DataFrame) -> None:
-        self._records = records
-        self.summary = materialize(delivery_summary(records))
+        self._parsed = parse_all_tables(records)
+        self.summary = materialize(delivery_summary(records, self._parsed))
         verdicts = self.summary.select("delivery_no", "loadable").distinct().collect()
         self.numbers = sorted(number for number, _ in verdicts)
         self.loadable = sorted(number for number, is_loadable in verdicts if is_loadable)
@@ -49,24 +49,25 @@ class Deliveries:
         """The typed tables of a loadable delivery."""
         if delivery_no not in self.loadable:
             raise ValueError(f"Delivery {delivery_no} is missing, incomplete or faulty")
-        return delivery_tables(self._records, delivery_no)
+        return delivery_tables(self._parsed, delivery_no)
 
 
-def _not_yet_logged(warehouse: Warehouse, log: str, deliveries: Deliveries) -> list[int]:
+def _not_yet_logged(warehouse: Warehouse, log: str, records: DataFrame) -> Deliveries:
     if log not in warehouse.snapshot:
         warehouse.snapshot.create(log, StructType.fromDDL(LOG_SCHEMAS[log]))
         warehouse.publish()
     last = warehouse.snapshot.marks.get(log)
-    return [number for number in deliveries.numbers if last is None or number > last]
+    return Deliveries(records if last is None else records.where(F.col("delivery_no") > last))
 
 
-def load_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+def load_deliveries(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Try each new delivery in turn; a faulty one leaves the raw tables as they were.
 
     Returns the log: each delivery's summary, with what the tables held after the attempt.
     """
     warehouse.ensure_raw_tables()
-    for number in _not_yet_logged(warehouse, LOAD_LOG, deliveries):
+    deliveries = _not_yet_logged(warehouse, LOAD_LOG, records)
+    for number in deliveries.numbers:
         if number in deliveries.loadable:
             warehouse.load(deliveries.tables(number), checked=True)
         entry = (
@@ -93,8 +94,9 @@ def reload_and_refresh_fact(
     return warehouse.table("marts", FACT)
 
 
-def refresh_changes(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+def refresh_changes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Load the first sound delivery, then the last, and list what became of each interaction."""
+    deliveries = Deliveries(records)
     if deliveries.loadable:
         before = reload_and_refresh_fact(warehouse, deliveries, deliveries.loadable[0])
         after = reload_and_refresh_fact(warehouse, deliveries, deliveries.loadable[-1])
@@ -110,13 +112,14 @@ def refresh_changes(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     )
 
 
-def publish_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+def publish_deliveries(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Load, build and check each new delivery aside, and return the log of the attempts.
 
     If no check fails, readers switch to the delivery's raw tables and all its marts together.
     Otherwise, and after a stop at any point, they keep what they had.
     """
-    for number in _not_yet_logged(warehouse, PUBLISH_LOG, deliveries):
+    deliveries = _not_yet_logged(warehouse, PUBLISH_LOG, records)
+    for number in deliveries.numbers:
         loaded, failed_checks = number in deliveries.loadable, None
         if loaded:
             warehouse.load(deliveries.tables(number), checked=True)

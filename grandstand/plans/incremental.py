@@ -1,53 +1,48 @@
 """Keeping the fact, a daily mart and the content dimension current without rebuilding them."""
 
+from collections.abc import Sequence
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.analytics.measures import measures
 from grandstand.functions.aggregates import sums
-from grandstand.functions.dates import month_id
+from grandstand.functions.dates import date_id, month_id
 from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
-from grandstand.models.feed import batch_marks
-from grandstand.operators.lookups import narrowed
+from grandstand.operators.frames import distinct_values, join_null_safe
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
-from grandstand.quality.audits import fact_drift
-from grandstand.scratch import materialize
+from grandstand.scratch import materialize, scratch_scope
 from grandstand.session import concurrently
-from grandstand.sources.schemas import CONTENT
+from grandstand.sources.schemas import CONTENT, EVENTS
 from grandstand.sources.snapshot import Snapshot
 from grandstand.sources.upserts import KeyedTable
 
+DAILY_SUMS = ("interactions", "total_seconds", "completions")
 DAILY_MEASURES = ("interactions", "user_count", "total_seconds", "completions")
 
+# The fact's latest event time is committed with the fact, so that no merge has to scan for it.
+HIGH_WATER = "high_water_micros"
 
-def high_water_table(name: str) -> KeyedTable:
-    """The fact as matched by `content_session_id`, which is null without a session.
-
-    Matching on the key's three parts is equivalent, and spreads the keyless rows over all tasks.
-    """
-    return KeyedTable(name, GRAIN, "date_id", nulls_match=False)
 
+def advance_high_water(snapshot: Snapshot, events: DataFrame) -> DataFrame:
+    """The fact rows of the staged events beyond the snapshot's mark, which then moves past them.
 
-def merge_by_high_water(snapshot: Snapshot, table: KeyedTable, events: DataFrame) -> None:
-    """Upsert the interactions of the staged events later than anything stored. This loses data.
-
-    Events at or before the mark are ignored, and an interaction that continues is replaced by
-    its continuation. Rows without a key never match and are always inserted. `LateEventFact`
-    has none of these flaws.
+    Upserting just these loses data. Events at or before the mark are ignored, and an interaction
+    that continues is replaced by its continuation. `LateEventFact` has neither flaw.
     """
-    # A row is only ever replaced by a later one, so superseded rows cannot raise the mark.
-    newer = fact.after_high_water(events, table.versions(snapshot))
-    table.upsert(snapshot, fact.interaction_fact(newer))
+    mark = snapshot.marks[HIGH_WATER]
+    newer = fact.after_high_water(events, mark)
+    snapshot.marks[HIGH_WATER] = max(mark, fact.mark_micros(newer, "event_ts"))
+    return fact.interaction_fact(newer)
 
 
-class FactJob(BatchJob):
-    """A fact that is built in full from `history` and then fed batches of staged events."""
+class EventJob(BatchJob):
+    """Tables that are built in full from `history` and then fed batches of staged events."""
 
     TABLE: KeyedTable
 
@@ -55,110 +50,148 @@ class FactJob(BatchJob):
         super().__init__(history.sparkSession, root)
         self.history = history
 
-    def create_tables(self, snapshot: Snapshot) -> None:
-        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
-
     def result(self) -> DataFrame:
         return self.TABLE.read(self.open())
 
 
-class HighWaterFact(FactJob):
-    """Maintains the fact with `merge_by_high_water`, which needs no lookup but loses data."""
+class HighWaterFact(EventJob):
+    """Maintains the fact with `advance_high_water`, which needs no lookup but loses data.
+
+    Rows are matched by `content_session_id`, so those without a session are always inserted.
+    Matching on the key's three parts is equivalent, and spreads such rows over all tasks.
+    """
+
+    TABLE = KeyedTable(FACT, GRAIN, "date_id", nulls_match=False)
 
-    TABLE = high_water_table(FACT)
+    def create_tables(self, snapshot: Snapshot) -> None:
+        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
+        snapshot.marks[HIGH_WATER] = fact.mark_micros(self.history, "event_ts")
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        merge_by_high_water(snapshot, self.TABLE, rows)
+        self.TABLE.upsert(snapshot, advance_high_water(snapshot, rows))
 
 
-class LateEventFact(FactJob):
-    """Keeps the fact equal to a full refresh, however late or split the staged events arrive.
+class ExactEventJob(EventJob):
+    """Keeps interactions equal to a full refresh, however late, split or shuffled batches come.
 
-    New events are combined with the stored rows that they continue, so old events are never read
-    again. Each event must be passed only once; `models.feed.accepted_events` sees to that.
+    A batch must not repeat an event of its own or of `history`; `models.feed.accepted_events`
+    sees to that. Where several batches hold one event, the lowest batch counts.
     """
 
-    TABLE = KeyedTable(FACT, GRAIN, "date_id")
+    TAKES_ANY_ORDER = True
+    INTERACTIONS: KeyedTable
+    COUNTED = KeyedTable("counted_events", ["event_id"], "date_id")
+
+    def create_tables(self, snapshot: Snapshot) -> None:
+        self.COUNTED.create(snapshot, _as_counted(self.history, F.lit(0)).schema)
+
+    def restate(self, snapshot: Snapshot, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The interactions that a batch touches, as they were and as they are now.
+
+        New events are combined with the stored rows that they continue. Old events are read only
+        if one displaces its counted retry, because a minimum or maximum cannot be taken back.
+        """
+        events = _as_counted(rows, F.col("batch_no"))
+        counted = self.COUNTED.look_up(snapshot, events)
+        rivals = counted.select("event_id", F.struct("*").alias("rival"))
+        contested = events.join(rivals, "event_id", "left")
+        winners = materialize(contested.where("rival IS NULL OR batch_no < rival.batch_no"))
+        new, displaced = winners.drop("rival"), winners.where("rival IS NOT NULL").select("rival.*")
+        touched = new.unionByName(displaced).select(*GRAIN).distinct()
+        steps = [
+            lambda: materialize(self.INTERACTIONS.look_up(snapshot, touched)),
+            displaced.isEmpty,
+            partial(self.COUNTED.upsert, snapshot, new),
+        ]
+        before, only_adds, _ = concurrently(self.spark, call, steps)
+        if only_adds:
+            return before, fact.combine_interactions(before, fact.interactions(new))
+        all_events = self.COUNTED.read(snapshot).unionByName(self.history, allowMissingColumns=True)
+        own_events = join_null_safe(all_events, touched, GRAIN, "left_semi")
+        return before, materialize(fact.interactions(own_events))
+
+
+def _as_counted(events: DataFrame, batch_no: Column) -> DataFrame:
+    day = date_id("event_ts").alias("date_id")
+    return events.select(*EVENTS.columns, batch_no.alias("batch_no"), day)
+
+
+class LateEventFact(ExactEventJob):
+    """The fact, of which each batch upserts just the interactions that it touches."""
+
+    TABLE = INTERACTIONS = KeyedTable(FACT, GRAIN, "date_id")
+
+    def create_tables(self, snapshot: Snapshot) -> None:
+        super().create_tables(snapshot)
+        self.TABLE.replace(snapshot, fact.interaction_fact(self.history))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        additions = materialize(fact.interactions(rows))
-        continued = self.TABLE.look_up(snapshot, additions)
-        self.TABLE.upsert(snapshot, fact.as_fact(fact.combine_interactions(continued, additions)))
+        before, after = self.restate(snapshot, rows)
+        self.TABLE.upsert(snapshot, fact.as_fact(after), remove=before)
 
 
-def high_water_drift(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """Where `HighWaterFact` would differ from a full refresh, found without running it.
+class DailyContentMart(ExactEventJob):
+    """Daily performance per item, restated for just the days and items that a batch touches.
 
-    Only interactions that the batches touch can differ. Each batch's mark follows from the event
-    times before it, and the last batch with events beyond its mark supplies the whole row.
-    """
-    first_mark = fact.high_water_mark(history.withColumnRenamed("event_ts", "max_event_ts"))
-    is_merged = F.col("event_ts") > F.greatest("mark_ts", first_mark.scalar())
-    new_events = batches.join(batch_marks(batches), "batch_no").withColumn("is_merged", is_merged)
-    new_parts = materialize(fact.interactions(new_events, "batch_no", "is_merged"))
-    continued = fact.interactions(narrowed(history, new_parts, GRAIN))
-    old_parts = materialize(continued.join(new_parts, GRAIN, "left_semi"))
-    parts = old_parts.unionByName(new_parts, allowMissingColumns=True)
-    kept = parts.where(F.isnull("batch_no") | F.col("is_merged"))
-    incremental = first_per_key(kept, GRAIN, [F.desc_nulls_last("batch_no")])
-    return fact_drift(fact.as_fact(fact.combine_interactions(parts)), fact.as_fact(incremental))
-
-
-class DailyContentMart(BatchJob):
-    """Daily performance per item, restated for just the days that a batch of events touches.
-
-    The interactions are stored too. A batch restates all that each of its users did with each of
-    its items, and the mart moves by the difference between after and before. That is exact even
-    for distinct users, and corrects both days when a late event moves an interaction.
+    A cell moves by the difference between its touched interactions after and before, which
+    corrects both days when a late event moves one. Each user's interactions per cell are counted
+    too, so that distinct users change exactly when such a count leaves or reaches zero.
     """
 
+    TABLE = KeyedTable("daily_content_mart", ["date_id", "content_id"], "date_id")
+    VIEWERS = KeyedTable("daily_viewers", [*TABLE.keys, "user_id"], "date_id")
     INTERACTIONS = KeyedTable("interactions", GRAIN, "date_id")
-    MART = KeyedTable("daily_content_mart", ["date_id", "content_id"], "date_id")
-
-    def __init__(self, root: str, history: DataFrame) -> None:
-        super().__init__(history.sparkSession, root)
-        self.history = history
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        self.INTERACTIONS.replace(snapshot, fact.interactions(self.history))
-        self.MART.replace(snapshot, daily_content(self.INTERACTIONS.read(snapshot)))
+        super().create_tables(snapshot)
+        with scratch_scope(self.spark):
+            rows = materialize(fact.interactions(self.history))
+            contents = [
+                (self.INTERACTIONS, rows),
+                (self.VIEWERS, rows.groupBy(*self.VIEWERS.keys).agg(*measures("interactions"))),
+                (self.TABLE, rows.groupBy(*self.TABLE.keys).agg(*measures(*DAILY_MEASURES))),
+            ]
+            writes = [partial(table.replace, snapshot, content) for table, content in contents]
+            concurrently(self.spark, call, writes)
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        additions = materialize(fact.interactions(rows))
-        pairs = additions.select("user_id", "content_id").distinct()
-        before = materialize(self.INTERACTIONS.look_up(snapshot, pairs, by=pairs.columns))
-        after = fact.combine_interactions(before, additions)
-        touched = before.unionByName(additions).select(*self.MART.keys).distinct()
-        restated = (
-            self.MART.look_up(snapshot, touched)
-            .unionByName(_daily_change(before, after))
-            .groupBy(*self.MART.keys)
+        before, after = self.restate(snapshot, rows)
+        changes = materialize(_differences(before, after, self.VIEWERS.keys))
+        on_touched_days = F.col("date_id").isin(distinct_values(changes, "date_id"))
+
+        held = self.VIEWERS.look_up(snapshot, changes).where(on_touched_days)
+        had = F.coalesce("had", F.lit(0))
+        has = had + F.col("interactions")
+        viewers = materialize(
+            changes.join(held.withColumnRenamed("interactions", "had"), self.VIEWERS.keys, "left")
+            .withColumn("has", has)
+            .withColumn("user_count", (has > 0).cast("long") - (had > 0).cast("long"))
+        )
+        cells = (
+            self.TABLE.look_up(snapshot, changes)
+            .where(on_touched_days)
+            .unionByName(viewers.select(*self.TABLE.keys, *DAILY_MEASURES))
+            .groupBy(*self.TABLE.keys)
             .agg(*sums(*DAILY_MEASURES))
-            .where("interactions > 0")
         )
-        upserts = [
-            partial(self.INTERACTIONS.upsert, snapshot, after),
-            partial(self.MART.upsert, snapshot, restated, remove=touched),
+        counts = viewers.select(*self.VIEWERS.keys, F.col("has").alias("interactions"))
+        new_rows = [
+            (self.INTERACTIONS, after),
+            (self.VIEWERS, counts.where("interactions > 0")),
+            (self.TABLE, cells.where("interactions > 0")),
         ]
+        upserts = [partial(table.upsert, snapshot, new, remove=before) for table, new in new_rows]
         concurrently(self.spark, call, upserts)
 
-    def result(self) -> DataFrame:
-        return self.MART.read(self.open())
-
-
-def daily_content(interactions: DataFrame) -> DataFrame:
-    """Interactions, users, seconds and completions per day and item."""
-    return interactions.groupBy("date_id", "content_id").agg(*measures(*DAILY_MEASURES))
-
 
-def _daily_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of `daily_content(after)`, and those of `daily_content(before)` negated."""
+def _differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """By how much the sums over interactions change per key."""
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     return (
-        signed.groupBy("date_id", "content_id", "sign")
-        .agg(*measures(*DAILY_MEASURES))
-        .withColumns({name: F.col("sign") * F.col(name) for name in DAILY_MEASURES})
-        .drop("sign")
+        signed.groupBy(*keys, "sign")
+        .agg(*measures(*DAILY_SUMS))
+        .groupBy(*keys)
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in DAILY_SUMS))
     )
 
 
@@ -169,6 +202,7 @@ class ContentDimension(BatchJob):
     loses. Edits cluster on recent items, so the table is partitioned by month of publication.
     """
 
+    TAKES_ANY_ORDER = True
     TABLE = KeyedTable("content_dim", ["content_id"], "publish_month")
     VERSION = ("updated_ts", "update_id")
 

@@ -1,21 +1,26 @@
 """Whole jobs run on a folder of input tables, with their stored tables in a scratch folder."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grandstand.models.feed import accepted_events
+from grandstand.models.fact import interaction_fact
+from grandstand.models.feed import accepted_events, accepted_messages
 from grandstand.models.star import Star
-from grandstand.plans import deliveries, incremental, run
+from grandstand.operators.frames import distinct_values
+from grandstand.plans import catalog, deliveries, incremental, retention, run
 from grandstand.plans.warehouse import Warehouse
+from grandstand.quality.audits import fact_drift
 from grandstand.scratch import materialize, scratch_folder
+from grandstand.sources import event_store
 from grandstand.sources.parquet import read_raw_tables, read_table
-from grandstand.sources.schemas import CONTENT_UPDATES, EVENT_FEED, LANDING_RECORDS
+from grandstand.sources.schemas import CONTENT_UPDATES, EVENT_FEED, EVENTS, LANDING_RECORDS
 
 
-def _empty_warehouse_and_deliveries(
-    spark: SparkSession, folder: str
-) -> tuple[Warehouse, deliveries.Deliveries]:
-    landed = deliveries.Deliveries(read_table(spark, folder, LANDING_RECORDS))
-    return Warehouse(spark, scratch_folder(spark, "warehouse")), landed
+def _empty_warehouse_and_records(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    records = read_table(spark, folder, LANDING_RECORDS)
+    return Warehouse(spark, scratch_folder(spark, "warehouse")), records
 
 
 def _history_and_batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -33,17 +38,17 @@ def marts_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each landed delivery whole or not at all, and report per table what happened."""
-    return deliveries.load_deliveries(*_empty_warehouse_and_deliveries(spark, folder))
+    return deliveries.load_deliveries(*_empty_warehouse_and_records(spark, folder))
 
 
 def fact_refresh_after_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The interactions that a reload of the raw tables removed, added, restated or kept."""
-    return deliveries.refresh_changes(*_empty_warehouse_and_deliveries(spark, folder))
+    return deliveries.refresh_changes(*_empty_warehouse_and_records(spark, folder))
 
 
 def gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check each delivery aside, and publish only those that pass every check."""
-    return deliveries.publish_deliveries(*_empty_warehouse_and_deliveries(spark, folder))
+    return deliveries.publish_deliveries(*_empty_warehouse_and_records(spark, folder))
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +65,9 @@ def fact_late_event_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The interactions that merging by high-water mark loses or cuts short."""
-    return incremental.high_water_drift(*_history_and_batches(spark, folder))
+    history, batches = _history_and_batches(spark, folder)
+    stored = incremental.HighWaterFact(scratch_folder(spark, "fact"), history).catch_up(batches)
+    return fact_drift(interaction_fact(history.union(batches.select(*history.columns))), stored)
 
 
 def daily_content_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +81,34 @@ def content_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.from_folder(spark, folder)
     job = incremental.ContentDimension(scratch_folder(spark, "content"), star.content)
     return job.catch_up(star.staged(CONTENT_UPDATES))
+
+
+def event_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events by day, append the feed batch by batch, and compact the fragmented days."""
+    events, root = read_table(spark, folder, EVENTS), scratch_folder(spark, "events")
+    accepted = materialize(accepted_messages(read_table(spark, folder, EVENT_FEED), events))
+    event_store.append_events(events, root)
+    for batch_no in distinct_values(accepted, "batch_no"):
+        event_store.append_events(accepted.where(F.col("batch_no") == batch_no), root)
+    return event_store.compact_events(spark, root)
+
+
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse as described and analysed catalog tables, and list their columns."""
+    prefix = f"site_{uuid4().hex[:12]}_"
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), catalog_prefix=prefix)
+    warehouse.load(read_raw_tables(spark, folder), checked=True)
+    warehouse.build()
+    warehouse.publish()
+    return catalog.data_dictionary(spark, prefix)
+
+
+def warehouse_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the warehouse after every feed batch, and show which runs are still stored."""
+    raw, feed = read_raw_tables(spark, folder), read_table(spark, folder, EVENT_FEED)
+    accepted = materialize(accepted_messages(feed, raw[EVENTS]))
+    loads = [raw]
+    for batch_no in distinct_values(feed, "batch_no"):
+        so_far = accepted.where(F.col("batch_no") <= batch_no).select(*EVENTS.columns)
+        loads.append(raw | {EVENTS: raw[EVENTS].union(so_far)})
+    return retention.publish_in_turn(spark, scratch_folder(spark, "warehouse"), loads)

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from grandstand.models.marts import LAYERS, MARTS
 from grandstand.operators.frames import union_all
 from grandstand.plans.warehouse import CHECK_REPORT, Warehouse
 from grandstand.quality.gate import require_pass
+from grandstand.scratch import scratch_scope
 from grandstand.sources.csv_files import read_csv_tables, reporting_malformed_records
 
 logger = logging.getLogger(__name__)
@@ -35,32 +37,43 @@ def run_warehouse(
     see `deliveries.publish_deliveries`.
     """
     warehouse = Warehouse(spark, root, catalog_prefix=catalog_prefix)
-    warehouse.ensure_raw_tables()
 
     def load() -> None:
         with reporting_malformed_records():
             warehouse.load(read_csv_tables(spark, csv_folder))
 
+    _with_retry(warehouse, warehouse.ensure_raw_tables, retry_delay_seconds)
     for step in (load, warehouse.build, warehouse.check):
         publish_step(warehouse, step, retry_delay_seconds)
-    warehouse.create_session_views()
+    _with_retry(warehouse, warehouse.create_session_views, retry_delay_seconds)
     if raise_on_failed_check:
         require_pass(warehouse.snapshot.read(CHECK_REPORT))
     return run_summary(warehouse)
 
 
 def publish_step(warehouse: Warehouse, step: Callable, retry_delay_seconds: float) -> None:
-    """Do one step and publish it, with a second attempt unless the data is at fault."""
+    """Do one step and publish it. A step replaces whole tables, so repeating it is harmless."""
+
+    @wraps(step)
+    def do_and_publish() -> None:
+        with scratch_scope(warehouse.spark):
+            step()
+        warehouse.publish()
+
+    _with_retry(warehouse, do_and_publish, retry_delay_seconds)
+
+
+def _with_retry(warehouse: Warehouse, action: Callable, delay_seconds: float) -> None:
+    """Make a second attempt from the published state, unless the data is at fault."""
     try:
-        step()
+        action()
     except DataError:
         raise
     except Exception:
-        logger.exception("Step %s failed and is tried once more", step.__name__)
-        time.sleep(retry_delay_seconds)
+        logger.exception("Step %s failed and is tried once more", action.__name__)
+        time.sleep(delay_seconds)
         warehouse.discard()
-        step()
-    warehouse.publish()
+        action()
 
 
 def build_models(warehouse: Warehouse, models: Iterable[str] | None = None) -> None:

@@ -3,20 +3,26 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grandstand.errors import MissingInput
-from grandstand.models.fact import FACT
+from grandstand.functions.dates import date_id
+from grandstand.models.fact import FACT, GRAIN, interaction_fact, mark_micros
 from grandstand.models.marts import LAYERS, MARTS, STAGING_VIEWS
 from grandstand.models.staging import stage
 from grandstand.models.star import Star
-from grandstand.operators.frames import row_counts
-from grandstand.plans.catalog import create_catalog_views
-from grandstand.plans.incremental import high_water_table, merge_by_high_water
+from grandstand.operators.frames import literal_rows, row_counts
+from grandstand.plans.catalog import publish_catalog
+from grandstand.plans.incremental import HIGH_WATER, advance_high_water
+from grandstand.quality.audits import fact_drift
 from grandstand.quality.constraints import enforce_constraints
 from grandstand.quality.gate import check_report
+from grandstand.scratch import materialize
 from grandstand.session import concurrently
-from grandstand.sources.schemas import RAW_TABLES, Table
+from grandstand.sources.event_store import EVENT_DAY, by_day
+from grandstand.sources.schemas import EVENTS, RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
+from grandstand.sources.upserts import merge_into
 
 CHECK_REPORT = "audit/check_report"
 
@@ -28,7 +34,7 @@ class Warehouse:
     of them at once.
 
     With `external_raw`, the raw layer is those tables, kept by someone else and not copied.
-    With `catalog_prefix`, publishing also points views in the Spark catalog at the new tables.
+    With `catalog_prefix`, publishing also enters the new tables in the Spark catalog.
     """
 
     def __init__(
@@ -45,7 +51,9 @@ class Warehouse:
         self.snapshot = Snapshot(spark, root)
 
     def raw(self, table: Table) -> DataFrame:
-        return self.external_raw[table] if self.external_raw else self._stored("raw", table.name)
+        if self.external_raw:
+            return self.external_raw[table]
+        return self._stored("raw", table.name).drop(EVENT_DAY)
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A raw table, staging view or mart."""
@@ -87,11 +95,19 @@ class Warehouse:
     def ensure_raw_tables(self) -> None:
         """Create the raw tables that are absent, empty. Existing rows stay."""
         absent = [table for table in RAW_TABLES if f"raw/{table.name}" not in self.snapshot]
-        for table in absent:
-            self.snapshot.create(f"raw/{table.name}", table.schema)
         if absent:
+            self._write_raw({table: literal_rows(self.spark, [], table.schema) for table in absent})
             self.publish()
 
+    def _write_raw(self, tables: Mapping[Table, DataFrame]) -> None:
+        def write(table: Table) -> None:
+            if table is EVENTS:
+                self.snapshot.replace(f"raw/{table.name}", by_day(tables[table]), EVENT_DAY)
+            else:
+                self.snapshot.replace(f"raw/{table.name}", tables[table].to(table.schema))
+
+        concurrently(self.spark, write, tables)
+
     def load(self, tables: Mapping[Table, DataFrame], checked: bool = False) -> None:
         """Replace all six raw tables, or none if one is missing or breaks a constraint.
 
@@ -100,12 +116,8 @@ class Warehouse:
         """
         if missing := [table.name for table in RAW_TABLES if table not in tables]:
             raise MissingInput(f"A load needs all raw tables, but lacks {', '.join(missing)}")
-
-        def write(table: Table) -> None:
-            self.snapshot.replace(f"raw/{table.name}", tables[table].to(table.schema))
-
         try:
-            concurrently(self.spark, write, RAW_TABLES)
+            self._write_raw(tables)
             if not checked:
                 enforce_constraints({table: self.raw(table) for table in RAW_TABLES})
         except Exception:
@@ -120,22 +132,36 @@ class Warehouse:
         star = Star(self.raw)
 
         def write(name: str) -> None:
-            mart = MARTS[name]
-            self.snapshot.replace(f"marts/{name}", mart.build(star), mart.partition_by)
+            mart, stored = MARTS[name], f"marts/{name}"
+            bucket_by = self.snapshot.bucket_keys(stored) if stored in self.snapshot else ()
+            self.snapshot.replace(stored, mart.build(star), mart.partition_by, bucket_by)
+            if name == FACT:
+                self.snapshot.marks[HIGH_WATER] = mark_micros(star.events, "event_ts")
 
         concurrently(self.spark, write, names)
 
     def merge_fact(self) -> None:
         """Add the raw events beyond the fact's mark to it, or build it in full if there is none.
 
-        This is far cheaper than `build`, but see `merge_by_high_water` for what it loses.
+        This is far cheaper than `build`, but see `advance_high_water` for what it loses. The first
+        merge buckets the fact by its key, and it stays so, so that no later one shuffles it.
         """
-        if f"marts/{FACT}" not in self.snapshot:
+        name, snapshot = f"marts/{FACT}", self.snapshot
+        if HIGH_WATER not in snapshot.marks:
             self.build([FACT])
             return
-        table = high_water_table(f"marts/{FACT}")
-        merge_by_high_water(self.snapshot, table, Star(self.raw).events)
-        table.fold(self.snapshot)
+        if not snapshot.bucket_keys(name):
+            snapshot.replace(name, snapshot.read(name), MARTS[FACT].partition_by, bucket_by=GRAIN)
+        events = self.raw(EVENTS)
+        if not self.external_raw:
+            first_day = date_id(F.timestamp_micros(F.lit(snapshot.marks[HIGH_WATER])))
+            events = self._stored("raw", EVENTS.name).where(F.col(EVENT_DAY) >= first_day)
+        rows = materialize(advance_high_water(snapshot, stage(events, EVENTS)))
+        merge_into(snapshot, name, rows, outdated=rows.dropna(subset=GRAIN))
+
+    def drift(self) -> DataFrame:
+        """The interactions in which the stored fact differs from a full refresh."""
+        return fact_drift(interaction_fact(Star(self.raw).events), self.table("marts", FACT))
 
     def check(self) -> DataFrame:
         """Run all declared checks. The report is stored, to be published with what it judges."""
@@ -148,7 +174,7 @@ class Warehouse:
         """Switch readers to everything that was loaded and built since the last time."""
         self.snapshot.commit(**marks)
         if self.catalog_prefix is not None:
-            create_catalog_views(self.snapshot, self.catalog_prefix)
+            publish_catalog(self.snapshot, self.catalog_prefix)
 
     def discard(self) -> None:
         """Forget unpublished changes and return to what readers see."""

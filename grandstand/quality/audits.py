@@ -11,7 +11,6 @@ from grandstand.models.staging import EVENT_TYPES
 from grandstand.models.star import Star
 from grandstand.models.tags import EDITORIAL
 from grandstand.operators.frames import join_null_safe
-from grandstand.operators.lookups import narrowed
 from grandstand.scratch import materialize
 
 FLAGS = ("completed_flag", "live_game_flag", "major_tournament_flag")
@@ -88,7 +87,7 @@ def event_rule_audit(star: Star) -> DataFrame:
     )
     is_cut = " OR ".join(f"first_ts < {ts} AND {ts} <= last_ts" for _, ts in limits)
     cut_spans = materialize(spans.where(is_cut))
-    in_cut_spans = join_null_safe(narrowed(star.events, cut_spans, keys), cut_spans, keys, "inner")
+    in_cut_spans = join_null_safe(star.events, cut_spans, keys, "inner")
     early_events = in_cut_spans.selectExpr(
         "event_date",
         *(f"if(event_ts < {ts} AND {ts} <= last_ts, 1, 0) AS {rule}" for rule, ts in limits),

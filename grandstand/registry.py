@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,16 @@ from grandstand.quality import queries as quality
 from grandstand.sources import queries as sources
 from grandstand.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plans, streaming, sources, models, quality, analytics, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# These also take the `Star` of a stored warehouse in place of the folder.
+REPORTS = _public_functions(analytics, learning)
+QUERIES = _public_functions(plans, streaming, sources, models, quality) | REPORTS

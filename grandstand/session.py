@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,11 +12,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A sum that does not fit its column must fail the job instead of wrapping.
     "spark.sql.ansi.enabled": "true",
+}
+
+# Applied only where the caller has not chosen a value.
+DEFAULT_TUNING = {
     # The default timestamp encoding has no usable statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins on user, session and item rely on hot keys being split at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, and the rows of one key compress far better than others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -46,17 +49,23 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session started elsewhere."""
+    """Apply the settings that results depend on, and tuning where the caller has set none."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     # By default each daily folder of a table is listed by a task of its own.
     cores = spark.sparkContext.defaultParallelism
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for name, value in (DEFAULT_TUNING | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call `action` on every item at once, so small Spark jobs do not queue behind large ones."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [call.result() for call in calls]

@@ -6,16 +6,18 @@ An unquoted empty field is null and `""` is the empty text, in both directions.
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.errors import LossyCopy, MalformedInput, MissingInput
-from grandstand.files import Files
+from grandstand.files import Files, OwnPath
 from grandstand.operators.copies import checksum
+from grandstand.scratch import scratch_scope
 from grandstand.session import concurrently, configure
+from grandstand.sources.csv_records import REFUSAL, file_records, refuse, typed_records
 from grandstand.sources.schemas import RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
 
@@ -28,9 +30,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a field equal to its null marker as null, and by default that includes `""`. With a
-# marker that no file holds, only fields that are really empty become null.
-_UNUSED_NULL_MARKER = uuid4().hex
+# Per folder of exports, the latest one that this process has written.
+_own_exports: dict[str, OwnPath] = {}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -40,38 +41,17 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a CSV file or folder by position with the declared types; a bad value fails the job."""
-    reader = configure(spark).read.schema(table.schema).options(**_DIALECT)
-    return reader.csv(
-        path,
-        mode="FAILFAST",
-        multiLine=_records_span_lines(spark, path),
-        nullValue=_UNUSED_NULL_MARKER,
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
-
-
-def _records_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes, which shows as an odd number of them.
-
-    If none does, files of any size can be split among tasks; otherwise each is read by one task.
-    A quote that is never closed raises, since Spark would take the rest of the file for a value.
-    """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    odd_lines = spark.read.text(path).where(F.col("value").contains('"') & _is_odd(quotes))
-    files, unclosed = (
-        odd_lines.groupBy(F.col("_metadata.file_path").alias("file"))
-        .count()
-        .agg(F.count("*"), F.min(F.when(_is_odd(F.col("count")), F.col("file"))))
-        .first()
-    )
-    if unclosed:
-        raise MalformedInput(f"{unclosed}: a quote is never closed")
-    return files > 0
-
+    """Read a CSV file or folder by position with the declared types.
 
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1
+    A malformed record or a bad value fails any job on the result, whichever columns it uses.
+    Missing values are left to the constraints of the load.
+    """
+    with reporting_malformed_records():
+        parsed = typed_records(file_records(configure(spark), path), table)
+    fault = refuse(F.col("reason"), F.col("column_name"), F.left("csv_text", F.lit(200)))
+    is_unreadable = F.col("reason").isin("malformed", "bad_value")
+    row = F.when(is_unreadable, fault).otherwise(F.struct(*table.columns))
+    return parsed.select(F.inline_outer(F.array(row)))
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
@@ -89,11 +69,9 @@ def reporting_malformed_records() -> Iterator[None]:
     """Tell a job that failed on a bad record from one that failed for a passing reason."""
     try:
         yield
-    except Py4JJavaError as error:
-        trace = str(error)
-        if fault := re.search(r"(?:\[MALFORMED_\S+|TextParsingException:) (.*)", trace):
-            files = re.findall(r"while reading file (\S+)\.", trace)
-            raise MalformedInput(": ".join([*files[:1], fault[1]])) from error
+    except (Py4JJavaError, PySparkException) as error:
+        if fault := re.search(f"{REFUSAL}(.*)", str(error)):
+            raise MalformedInput(fault[1]) from error
         raise
 
 
@@ -101,21 +79,29 @@ def export_csv_tables(spark: SparkSession, tables: Mapping[Table, DataFrame], ro
     """Export tables to a new folder under `root` and return that folder.
 
     Each table is read back and compared with what was written. Only then does the export take
-    the place of the previous one as `latest_export`.
+    the place of the previous one as `latest_export`. That one is removed if this process wrote it.
     """
     snapshot = Snapshot(spark, root)
-    name = f"export-{uuid4().hex}"
+    folder = Files(spark, root).new_folder(root, "export-")
 
     def export(table: Table) -> None:
-        path = f"{root}/{name}/{table.name}.csv"
+        path = f"{folder.path}/{table.name}.csv"
         rows = tables[table].select(*table.columns)
         write_csv(rows, path)
         if checksum(read_csv(spark, path, table)) != checksum(rows):
             raise LossyCopy(f"{path} does not read back as the rows that were written")
 
-    concurrently(spark, export, tables)
-    snapshot.commit(export=name)
-    return f"{root}/{name}"
+    try:
+        with scratch_scope(spark):
+            concurrently(spark, export, tables)
+    except Exception:
+        folder.remove()
+        raise
+    snapshot.commit(export=folder.name)
+    if earlier := _own_exports.get(snapshot.root):
+        earlier.remove()
+    _own_exports[snapshot.root] = folder
+    return folder.path
 
 
 def latest_export(spark: SparkSession, root: str) -> str:

@@ -1,12 +1,15 @@
 """CSV records as they land, one per row: typing them and finding the ones a load must refuse."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandstand.functions.csv_fields import split_fields, typed_value, unquote
 from grandstand.operators.copies import later_copies
 from grandstand.operators.frames import union_all
 from grandstand.scratch import materialize
+from grandstand.session import concurrently
+from grandstand.sources.csv_records import typed_records
 from grandstand.sources.schemas import RAW_TABLES, Table
 from grandstand.sources.snapshot import store_table
 
@@ -15,34 +18,18 @@ ORIGIN = ("record_id", "delivery_no", "target_table")
 
 
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
-    """Type the records of one table and name the first fault of each.
+    """Type the records of one table and name the first fault of each, as `typed_records` does."""
+    own = records.where(f"target_table = '{table.name}' AND record_no <> {HEADER_RECORD_NO}")
+    return typed_records(own.select(*ORIGIN, "csv_text"), table)
 
-    `reason` is null for a sound record, and otherwise `malformed` (quoting or field count),
-    `bad_value` or `missing_value`. `column_name` is the leftmost column with that fault.
-    """
-    carried = [*ORIGIN, "csv_text"]
-    texts, values = [], []
-    for position, (name, kind) in enumerate(table.columns.items()):
-        texts.append(unquote(f"get(fields, {position})") + f" AS {name}_text")
-        values.append(typed_value(f"{name}_text", kind) + f" AS {name}")
-    return (
-        records.where(f"target_table = '{table.name}' AND record_no <> {HEADER_RECORD_NO}")
-        .selectExpr(*carried, f"{split_fields('csv_text')} AS fields")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .withColumn("fault", _first_fault(table))
-        .selectExpr(*carried, *table.columns, "fault.*")
-    )
 
+def parse_all_tables(records: DataFrame) -> dict[Table, DataFrame]:
+    """The typed records of all six tables, parsed once and kept."""
 
-def _first_fault(table: Table) -> Column:
-    faults = {f"array_size(fields) IS DISTINCT FROM {len(table.columns)}": "'malformed', NULL"}
-    for name in table.columns:
-        faults[f"{name}_text IS NOT NULL AND {name} IS NULL"] = f"'bad_value', '{name}'"
-    for name in table.required:
-        faults[f"{name} IS NULL"] = f"'missing_value', '{name}'"
-    branches = " ".join(f"WHEN {found} THEN struct({fault})" for found, fault in faults.items())
-    return F.expr(f"CASE {branches} END").cast("struct<reason string, column_name string>")
+    def parse(table: Table) -> DataFrame:
+        return materialize(parse_records(records, table).drop("csv_text"))
+
+    return dict(zip(RAW_TABLES, concurrently(records.sparkSession, parse, RAW_TABLES)))
 
 
 def sort_out_records(records: DataFrame, table: Table, root: str) -> DataFrame:
@@ -61,10 +48,13 @@ def sort_out_records(records: DataFrame, table: Table, root: str) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every record that stops a load: the unreadable ones, and sound ones that repeat a key."""
+    return _rejects({table: parse_records(records, table) for table in RAW_TABLES})
+
 
+def _rejects(parsed: Mapping[Table, DataFrame]) -> DataFrame:
     def verdicts_of(table: Table) -> DataFrame:
         key = F.col(table.key) if table.key else F.lit(None)
-        return parse_records(records, table).select(
+        return parsed[table].select(
             *ORIGIN,
             "reason",
             "column_name",
@@ -79,7 +69,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return unreadable.union(repeats.select(*ORIGIN, F.lit("duplicate_key"), "key_column"))
 
 
-def delivery_summary(records: DataFrame) -> DataFrame:
+def delivery_summary(records: DataFrame, parsed: Mapping[Table, DataFrame]) -> DataFrame:
     """Six rows per delivery with each table's files, records and bad records.
 
     `loadable` is true for a delivery that has a file for every table and no bad record.
@@ -89,7 +79,7 @@ def delivery_summary(records: DataFrame) -> DataFrame:
         F.countDistinct("file_name").alias("file_count"),
         F.count_if(F.col("record_no") != HEADER_RECORD_NO).alias("record_count"),
     )
-    bad = rejected_records(records).groupBy(*keys).agg(F.count("*").alias("bad_records"))
+    bad = _rejects(parsed).groupBy(*keys).agg(F.count("*").alias("bad_records"))
     table_names = F.explode(F.lit([table.name for table in RAW_TABLES]))
     expected = records.select("delivery_no").distinct().withColumn("target_table", table_names)
     counts = expected.join(landed, keys, "left").join(bad, keys, "left").fillna(0)
@@ -97,7 +87,7 @@ def delivery_summary(records: DataFrame) -> DataFrame:
     return counts.withColumn("loadable", F.every(is_fit).over(Window.partitionBy("delivery_no")))
 
 
-def delivery_tables(records: DataFrame, delivery_no: int) -> dict[Table, DataFrame]:
+def delivery_tables(parsed: Mapping[Table, DataFrame], delivery_no: int) -> dict[Table, DataFrame]:
     """The six typed tables of a delivery that `delivery_summary` found loadable."""
-    delivery = records.where(F.col("delivery_no") == delivery_no)
-    return {table: parse_records(delivery, table).select(*table.columns) for table in RAW_TABLES}
+    is_wanted = F.col("delivery_no") == delivery_no
+    return {table: rows.where(is_wanted).select(*table.columns) for table, rows in parsed.items()}

@@ -6,114 +6,222 @@ folder, and a small numbered file in `_commits` says which folders are current:
     <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/_commits/0000000007.json
 
-A job that stops before its commit leaves only folders that no reader looks at.
+A job that stops before its commit leaves only folders that no reader looks at. The version of a
+table before the current one is kept for readers that began on it. Older and abandoned folders are
+freed at each commit if this process wrote them; those of others are left to `unused_folders`.
 """
 
 import json
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from grandstand.files import Files
+from grandstand.files import Files, OwnPath
 from grandstand.operators.frames import literal_rows
 from grandstand.scratch import scratch_folder
 from grandstand.session import configure
+from grandstand.sources.buckets import KEY_HASH, BucketedFolder, join_by_key, key_hash
+
+# Per root, what this process has written and not yet freed, with the version it was written on.
+_own_paths: dict[str, dict[OwnPath, int]] = defaultdict(dict)
 
 
 class Snapshot:
     """The tables under `root` as of the latest commit, plus this object's uncommitted writes.
 
-    `marks` are small values, such as the last batch applied, that are committed with the tables.
-    A table may be partitioned by one integer column that is never null.
+    `marks` are small values, such as the batches applied, that are committed with the tables.
+    A table may be partitioned by one integer column that is never null, and bucketed by a key.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        self._commits = f"{self.root}/_commits"
-        state = {"version": 0, "tables": {}, "marks": {}}
-        if latest := self._files.last_match(f"{self._commits}/*.json"):
-            state = json.loads(self._files.read_text(latest))
-        self.version: int = state["version"]
+        self.version = self._latest_version()
+        state = {"tables": {}, "marks": {}}
+        if self.version:
+            state = json.loads(self._files.read_text(self._commit_path(self.version)))
         self.marks: dict = state["marks"]
         self._tables: dict[str, dict] = state["tables"]
+        self._previous: dict[str, list[str]] = state.get("previous", {})
+        self._committed = self._current_folders()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
     def partition_column(self, name: str) -> str | None:
         return self._tables[name]["partition_by"]
 
+    def bucket_keys(self, name: str) -> Sequence[str]:
+        return self._tables[name].get("bucket_by", [])
+
     def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table's rows, or those of the given partitions."""
         return [
-            f"{self.root}/{name}/{folder}"
-            for folder, partition in self._tables[name]["folders"].items()
+            folder
+            for folder, partition in self.partition_of_folders(name).items()
             if partitions is None or partition in partitions
         ]
 
+    def partition_of_folders(self, name: str) -> dict[str, int | None]:
+        folders = self._tables[name]["folders"]
+        return {f"{self.root}/{name}/{folder}": value for folder, value in folders.items()}
+
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or just the given partitions of it."""
-        schema = self.schema(name)
-        folders = tuple(self.folders(name, partitions))
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        return _read_folders(self.spark, f"{self.root}/{name}", folders, schema)
+        return self.read_folders(name, self.folders(name, partitions))
 
-    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Start a table afresh, without rows."""
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.schema(name))
+        return _read_folders(self.spark, f"{self.root}/{name}", tuple(folders), self.schema(name))
+
+    def read_buckets(self, name: str) -> DataFrame:
+        """A bucketed table with its `key_hash`, which `join_by_key` joins without a shuffle."""
+        writes = defaultdict(list)
+        for folder, partition in self._tables[name]["folders"].items():
+            writes[folder.partition("/")[0].removeprefix("write=")].append(partition)
+        if not writes:
+            return self.read(name).select("*", key_hash(self.bucket_keys(name)))
+        return self._buckets(name).scan(writes)
+
+    def look_up(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows of a bucketed table whose key occurs in `batch`."""
+        stored = self.read_buckets(name)
+        return join_by_key(stored, batch, self.bucket_keys(name), "semi").drop(KEY_HASH)
+
+    def create(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> None:
+        """Start a table afresh, without rows. It gets a bucket for each shuffle partition."""
         self._tables[name] = {
             "schema": schema.toNullable().jsonValue(),
             "partition_by": partition_by,
+            "bucket_by": list(bucket_by),
+            "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
             "folders": {},
         }
 
     def forget(self, name: str) -> None:
-        """Take a table out of the snapshot, if it is there. Earlier commits keep their files."""
+        """Take a table out of the snapshot, if it is there."""
         self._tables.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> None:
         """Make `rows` the whole table."""
-        self.create(name, rows.schema, partition_by)
+        self.create(name, rows.schema, partition_by, bucket_by)
         self.append(name, rows)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Make `rows` the content of the given partitions; those that get no row become empty."""
-        table = self._tables[name]
-        table["folders"] = {
-            folder: partition
-            for folder, partition in table["folders"].items()
-            if partition not in partitions
-        }
-        self.append(name, rows)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, taking its columns from them by name."""
-        table = self._tables[name]
-        rows = rows.to(self.schema(name))
-        folder = f"write=w{uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
-        if column := table["partition_by"]:
-            # Rebalancing merges small partitions into few tasks and spreads a hot one over many.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-            for child in self._files.names(path):
-                table["folders"][f"{folder}/{child}"] = int(child.removeprefix(f"{column}="))
+    def drop_folders(self, name: str, folders: Collection[str]) -> None:
+        """Take the rows in some of its `folders` out of a table."""
+        for folder in folders:
+            del self._tables[name]["folders"][folder.removeprefix(f"{self.root}/{name}/")]
+
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows to a table, taking its columns from them by name.
+
+        Rebalancing merges small partitions into few tasks and spreads a hot one over many.
+        """
+        rows, column = rows.to(self.schema(name)), self.partition_column(name)
+        write = self._claim(self._files.new_folder(f"{self.root}/{name}", "write=w"))
+        if self.bucket_keys(name):
+            self._buckets(name).insert(rows, write.name.removeprefix("write="))
+        elif column:
+            arranged = rows.hint("rebalance", column) if rebalance else rows
+            arranged.write.partitionBy(column).parquet(write.path)
         else:
-            rows.write.parquet(path)
-            table["folders"][folder] = None
-
-    def commit(self, **marks: int | str | None) -> None:
+            rows.write.parquet(write.path)
+        folders = self._tables[name]["folders"]
+        if column:
+            for part in map(self._claim, write.children()):
+                folders[f"{write.name}/{part.name}"] = int(part.name.removeprefix(f"{column}="))
+        elif write.exists(write.path):
+            folders[write.name] = None
+
+    def commit(self, **marks: object) -> None:
         """Show all writes so far to new readers. Fails if someone else has committed meanwhile."""
-        state = {"version": self.version + 1, "tables": self._tables, "marks": self.marks | marks}
-        self._files.create_text(self._commits, f"{state['version']:010d}.json", json.dumps(state))
-        self.version, self.marks = state["version"], state["marks"]
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"Another writer has committed to {self.root}")
+        current, previous = self._current_folders(), dict(self._previous)
+        for name, folders in self._committed.items():
+            if replaced := folders - current.get(name, set()):
+                previous[name] = sorted(replaced)
+        state = {"tables": self._tables, "previous": previous, "marks": self.marks | marks}
+        folder, _, file_name = self._commit_path(self.version + 1).rpartition("/")
+        self._claim(self._files.create(folder, file_name, json.dumps(state).encode()))
+        self.version, self.marks = self.version + 1, state["marks"]
+        self._committed, self._previous = current, previous
+        self._free_unused()
+
+    def release_previous(self, name: str) -> None:
+        """Commit, and stop keeping the table's previous version for readers that began on it."""
+        self._previous.pop(name, None)
+        self._committed.pop(name, None)
+        self.commit()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no kept version needs. They may be deleted while no writer runs."""
+        needed, unused = self._needed_paths(), []
+        for name in sorted({*self._tables, *self._previous}):
+            for write in self._children(f"{self.root}/{name}"):
+                candidates = self._children(write) if write in needed else [write]
+                unused += [path for path in candidates if path not in needed]
+        return unused
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
+
+    def _claim(self, made: OwnPath) -> OwnPath:
+        _own_paths[self.root][made] = self.version
+        return made
+
+    def _free_unused(self) -> None:
+        """Whatever was written on an older version can no longer be committed."""
+        needed, own = self._needed_paths(), _own_paths[self.root]
+        for made, written_on in list(own.items()):
+            if written_on < self.version and made.path not in needed:
+                made.remove()
+                del own[made]
+
+    def _needed_paths(self) -> set[str]:
+        needed = {self._commit_path(self.version), self._commit_path(self.version - 1)}
+        for name, folders in [*self._current_folders().items(), *self._previous.items()]:
+            writes = {folder.partition("/")[0] for folder in folders}
+            needed |= {f"{self.root}/{name}/{folder}" for folder in [*folders, *writes]}
+        return needed
+
+    def _current_folders(self) -> dict[str, set[str]]:
+        return {name: set(table["folders"]) for name, table in self._tables.items()}
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        commits = self._files.names(f"{self.root}/_commits")
+        return int(commits[-1].removesuffix(".json")) if commits else 0
+
+    def _buckets(self, name: str) -> BucketedFolder:
+        table = self._tables[name]
+        layout = table["partition_by"], table["bucket_by"], table["buckets"]
+        return BucketedFolder(self.spark, f"{self.root}/{name}", self.schema(name), *layout)
 
 
 @lru_cache(maxsize=64)

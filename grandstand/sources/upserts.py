@@ -1,30 +1,47 @@
-"""Upserts that write in proportion to the batch and not to the stored table.
+"""Upserts that shuffle and write in proportion to the batch and not to the stored table.
 
-Late events scatter over weeks of daily partitions, so rewriting every touched partition would
-rewrite half the table per batch. A batch therefore writes only its own rows, to a side table
-that reads lay over the main one. Every few batches the side table is folded in.
+The stored rows are bucketed by key, so a batch finds its rows without moving the others. Late
+events scatter over weeks of daily partitions, so rewriting every touched partition would rewrite
+half the table per batch. A `KeyedTable` therefore collects a few batches before it does that.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.operators.frames import distinct_values
-from grandstand.operators.lookups import narrowed
+from grandstand.sources.buckets import KEY_HASH, join_by_key, key_hash
 from grandstand.sources.snapshot import Snapshot
 
 UPSERTS_PER_FOLD = 8
 
 
+def merge_into(snapshot: Snapshot, name: str, rows: DataFrame, outdated: DataFrame) -> None:
+    """Remove the keys of `outdated` from a bucketed table and add `rows`.
+
+    Only the partitions that a row enters or leaves are rewritten.
+    """
+    staying = join_by_key(snapshot.read_buckets(name), outdated, snapshot.bucket_keys(name), "anti")
+    touched = None
+    if column := snapshot.partition_column(name):
+        leaving = snapshot.look_up(name, outdated)
+        touched = distinct_values(leaving.select(column).union(rows.select(column)), column)
+        staying = staying.where(F.col(column).isin(touched))
+    snapshot.drop_folders(name, snapshot.folders(name, touched))
+    snapshot.append(name, staying.drop(KEY_HASH).unionByName(rows))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the rows given for a key replace all earlier rows of that key.
 
     Without `nulls_match`, a key with a null matches nothing, as in SQL's `MERGE`, and its rows
     only ever pile up. A key may have several rows, but not unboundedly many.
+
+    The snapshot has no table of this `name`, only two parts that `read` puts together.
     """
 
     name: str
@@ -32,47 +49,40 @@ class KeyedTable:
     partition_by: str | None = None
     nulls_match: bool = True
 
+    @property
+    def _older(self) -> str:
+        return f"{self.name}/older_part"
+
     @property
     def _recent(self) -> str:
-        return f"{self.name}_recent"
+        return f"{self.name}/recent_part"
 
     def create(self, snapshot: Snapshot, schema: StructType) -> None:
         """Start the table afresh, without rows."""
-        snapshot.create(self.name, schema, self.partition_by)
+        snapshot.create(self._older, schema, self.partition_by, bucket_by=self.keys)
         snapshot.forget(self._recent)
 
     def replace(self, snapshot: Snapshot, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.create(snapshot, rows.schema)
-        snapshot.append(self.name, rows)
+        snapshot.append(self._older, rows)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows. Filters on the partition column still prune the scan."""
-        return self._current(snapshot, self.versions(snapshot))
-
-    def versions(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows and the replaced ones not yet folded away, each with its `upsert_no`."""
-        main = snapshot.read(self.name).withColumn("upsert_no", F.lit(0))
-        if self._recent not in snapshot:
-            return main
-        return main.union(snapshot.read(self._recent).where("NOT is_removal").select(*main.columns))
+        return self._current(snapshot, wanted=None)
 
-    def look_up(self, snapshot: Snapshot, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The current rows whose key, or whose columns `by`, occur in `wanted`."""
-        by = by or self.keys
-        return self._current(snapshot, self._matching(self.versions(snapshot), wanted, by))
+    def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `wanted`."""
+        return self._current(snapshot, self._matchable(wanted))
 
     def upsert(self, snapshot: Snapshot, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and remove the keys in `remove` that `rows` does not have."""
         if self._recent not in snapshot:
-            if not snapshot.folders(self.name):
-                snapshot.append(self.name, rows)
-                return
             bookkeeping = StructType.fromDDL("is_removal boolean, upsert_no int")
-            snapshot.create(self._recent, StructType([*snapshot.schema(self.name), *bookkeeping]))
+            snapshot.create(self._recent, StructType([*snapshot.schema(self._older), *bookkeeping]))
         changes = rows.withColumn("is_removal", F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
+            removals = remove.select(*self.keys, F.lit(True).alias("is_removal")).distinct()
             changes = changes.unionByName(removals, allowMissingColumns=True)
         upsert_no = len(snapshot.folders(self._recent)) + 1
         snapshot.append(self._recent, changes.withColumn("upsert_no", F.lit(upsert_no)))
@@ -80,36 +90,32 @@ class KeyedTable:
             self.fold(snapshot)
 
     def fold(self, snapshot: Snapshot) -> None:
-        """Move the recent upserts into the main table, rewriting only the partitions they touch.
-
-        A row may have moved, so the partition that it leaves counts as touched too.
-        """
-        if self._recent not in snapshot:
-            return
-        if column := self.partition_by:
-            recent = snapshot.read(self._recent)
-            left = self._matching(snapshot.read(self.name), recent, self.keys).select(column)
-            touched = distinct_values(left.union(recent.select(column)).dropna(), column)
-            rows = self.read(snapshot).where(F.col(column).isin(touched))
-            snapshot.replace_partitions(self.name, rows, touched)
-        else:
-            snapshot.replace(self.name, self.read(snapshot))
-        snapshot.forget(self._recent)
-
-    def _current(self, snapshot: Snapshot, versions: DataFrame) -> DataFrame:
+        """Merge the recent upserts into the older rows."""
         if self._recent in snapshot:
-            changes = _as_other(snapshot.read(self._recent), [*self.keys, "upsert_no"])
-            is_superseded = self._equal(self.keys) & F.expr("upsert_no < other_upsert_no")
-            versions = versions.join(changes, is_superseded, "left_anti")
-        return versions.drop("upsert_no")
-
-    def _matching(self, rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-        return narrowed(rows, wanted, by).join(_as_other(wanted, by), self._equal(by), "left_semi")
+            changes = snapshot.read(self._recent)
+            merge_into(snapshot, self._older, self._latest(changes), self._matchable(changes))
+            snapshot.forget(self._recent)
 
-    def _equal(self, columns: Sequence[str]) -> Column:
-        equals = "<=>" if self.nulls_match else "="
-        return F.expr(" AND ".join(f"{name} {equals} other_{name}" for name in columns))
+    def _current(self, snapshot: Snapshot, wanted: DataFrame | None) -> DataFrame:
+        def chosen(part: DataFrame) -> DataFrame:
+            found = part if wanted is None else join_by_key(part, wanted, self.keys, "semi")
+            return found.drop(KEY_HASH)
 
-
-def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"{name} AS other_{name}" for name in columns))
+        older = snapshot.read_buckets(self._older)
+        if self._recent not in snapshot:
+            return chosen(older)
+        changes = snapshot.read(self._recent)
+        unchanged = join_by_key(older, self._matchable(changes), self.keys, "anti")
+        changed = self._latest(chosen(changes.select("*", key_hash(self.keys))))
+        return chosen(unchanged).unionByName(changed)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """The rows of each key's last upsert."""
+        stands = F.col("upsert_no") == F.max("upsert_no").over(Window.partitionBy(*self.keys))
+        if not self.nulls_match:
+            stands |= F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        standing = changes.withColumn("stands", stands).where("stands AND NOT is_removal")
+        return standing.drop("stands", "is_removal", "upsert_no")
+
+    def _matchable(self, rows: DataFrame) -> DataFrame:
+        return rows if self.nulls_match else rows.dropna(subset=list(self.keys))

@@ -10,7 +10,6 @@ from grandstand.functions.dates import date_id, seconds_between, slot_number
 from grandstand.models.fact import GRAIN
 from grandstand.models.staging import stage
 from grandstand.operators.frames import distinct_values
-from grandstand.operators.lookups import matching
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import EVENTS
@@ -46,7 +45,7 @@ class OpenToComplete(BatchJob):
         limits = (F.col("event_ts") + sign * MAX_TIME_TO_COMPLETE for sign in (-1, 1))
         near_days = arrived.select(F.explode(F.array(*map(date_id, limits))).alias("day"))
         nearby = snapshot.read(self.MILESTONES, distinct_values(near_days, "day"))
-        stored = matching(nearby, arrived.select(*GRAIN).distinct(), GRAIN)
+        stored = nearby.join(arrived.select(*GRAIN).distinct(), GRAIN, "semi")
         newly_opened = match_completions(arrived, stored.unionByName(arrived))
         snapshot.append(self.PAIRS, newly_opened.union(match_completions(stored, arrived)))
         snapshot.append(self.MILESTONES, arrived)

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.functions.dates import seconds_between
-from grandstand.models.feed import (
-    accepted_events,
-    batch_marks,
-    first_valid_messages,
-    is_valid_message,
-)
+from grandstand.models.feed import batch_marks, first_valid_messages, is_valid_message
 from grandstand.models.staging import stage
 from grandstand.operators.copies import already_held
 from grandstand.operators.frames import literal_rows
@@ -25,9 +20,9 @@ from grandstand.sources.schemas import EVENT_FEED, EVENTS
 from grandstand.sources.snapshot import Snapshot
 
 
-def _unseen_messages(messages: DataFrame, seen: DataFrame) -> DataFrame:
+def _unseen_messages(messages: DataFrame, snapshot: Snapshot, seen: str) -> DataFrame:
     """Each message once, unless an earlier micro-batch has brought it already."""
-    redelivered = already_held(seen, messages, "message_id")
+    redelivered = snapshot.look_up(seen, messages)
     return materialize(messages.distinct().join(redelivered, "message_id", "left_anti"))
 
 
@@ -46,14 +41,16 @@ class EventIngest(BatchJob):
         self.raw_events = raw_events
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.create(self.EVENTS, EVENTS.schema)
+        snapshot.create(self.EVENTS, EVENTS.schema, bucket_by=["event_id"])
         snapshot.create(self.QUARANTINE, EVENT_FEED.schema)
-        snapshot.create(self.OUTCOMES, StructType.fromDDL(self.OUTCOME_SCHEMA))
+        outcome = StructType.fromDDL(self.OUTCOME_SCHEMA)
+        snapshot.create(self.OUTCOMES, outcome, bucket_by=["message_id"])
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        messages = _unseen_messages(rows, snapshot.read(self.OUTCOMES))
-        stored_ids = self.raw_events.select("event_id", F.lit("replay").alias("repeat")).union(
-            snapshot.read(self.EVENTS).select("event_id", F.lit("retry"))
+        messages = _unseen_messages(rows, snapshot, self.OUTCOMES)
+        replayed = already_held(self.raw_events.select("event_id"), messages, "event_id")
+        stored_ids = replayed.withColumn("repeat", F.lit("replay")).union(
+            snapshot.look_up(self.EVENTS, messages).select("event_id", F.lit("retry"))
         )
         firsts = first_valid_messages(messages).select("message_id", F.lit(True).alias("is_first"))
         outcome = F.coalesce(
@@ -61,7 +58,7 @@ class EventIngest(BatchJob):
             F.col("repeat"),
             F.when(F.col("is_first"), "accepted").otherwise("retry"),
         )
-        matched = messages.join(already_held(stored_ids, messages, "event_id"), "event_id", "left")
+        matched = messages.join(stored_ids, "event_id", "left")
         # Once a reload has taken accepted events into the raw ones, they match on both sides.
         once = first_per_key(matched, ["message_id"], [F.col("repeat") != "replay"])
         judged = materialize(once.join(firsts, "message_id", "left").withColumn("outcome", outcome))
@@ -79,19 +76,11 @@ class EventIngest(BatchJob):
 class FeedFact(LateEventFact):
     """The interaction fact, starting empty and counting the first valid message of each event."""
 
-    COUNTED = "counted_event_ids"
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(root, stage(literal_rows(spark, [], EVENTS.schema), EVENTS))
 
-    def create_tables(self, snapshot: Snapshot) -> None:
-        super().create_tables(snapshot)
-        snapshot.create(self.COUNTED, self.history.select("event_id").schema)
-
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        events = materialize(accepted_events(rows, snapshot.read(self.COUNTED)))
-        snapshot.append(self.COUNTED, events)
-        super().merge(snapshot, events)
+        super().merge(snapshot, stage(first_valid_messages(rows), EVENT_FEED))
 
 
 class LatenessMonitor(BatchJob):
@@ -109,12 +98,13 @@ class LatenessMonitor(BatchJob):
     )
 
     def create_tables(self, snapshot: Snapshot) -> None:
-        snapshot.create(self.SEEN, StructType.fromDDL("message_id bigint"))
+        ids = StructType.fromDDL("message_id bigint")
+        snapshot.create(self.SEEN, ids, bucket_by=["message_id"])
         snapshot.create(self.REPORTS, StructType.fromDDL(self.REPORT_SCHEMA))
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         timed = rows.select("message_id", "batch_no", "received_ts", "event_ts").dropna()
-        messages = _unseen_messages(timed, snapshot.read(self.SEEN))
+        messages = _unseen_messages(timed, snapshot, self.SEEN)
         snapshot.append(self.SEEN, messages)
         snapshot.append(self.REPORTS, _lateness(messages, snapshot.read(self.REPORTS)))
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from grandstand.models.staging import stage
 from grandstand.models.users import PROFILE, edit_states, profile_versions, signup_states
-from grandstand.operators.lookups import matching
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
 from grandstand.sources.schemas import USER_CHANGES
@@ -21,7 +20,7 @@ class UserHistory(BatchJob):
     """
 
     EDITS = "profile_edits"
-    HISTORY = KeyedTable("user_history", ["user_id", "version_no"])
+    HISTORY = KeyedTable("user_history", ["user_id"])
 
     def __init__(self, root: str, users: DataFrame) -> None:
         super().__init__(users.sparkSession, root)
@@ -31,19 +30,17 @@ class UserHistory(BatchJob):
         first = signup_states(self.users).withColumns(
             {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp")}
         )
-        snapshot.create(self.EDITS, USER_CHANGES.schema)
+        snapshot.create(self.EDITS, USER_CHANGES.schema, bucket_by=["user_id"])
         self.HISTORY.replace(
             snapshot, first.select("user_id", "version_no", "valid_from", "valid_to", *PROFILE)
         )
 
     def merge(self, snapshot: Snapshot, rows: DataFrame) -> None:
         snapshot.append(self.EDITS, stage(rows, USER_CHANGES))
-        user_ids = rows.select("user_id").distinct()
-        edited = materialize(matching(self.users, user_ids, ["user_id"]))
-        edits = matching(snapshot.read(self.EDITS), edited, ["user_id"])
+        edited = materialize(self.users.join(rows.select("user_id").distinct(), "user_id", "semi"))
+        edits = snapshot.look_up(self.EDITS, edited)
         states = signup_states(edited).unionByName(edit_states(edits, edited))
-        outdated = self.HISTORY.look_up(snapshot, edited, by=["user_id"])
-        self.HISTORY.upsert(snapshot, profile_versions(states), remove=outdated)
+        self.HISTORY.upsert(snapshot, profile_versions(states))
 
     def result(self) -> DataFrame:
         return self.HISTORY.read(self.open())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grandstand.errors import UnsafeBatch
 from grandstand.files import Files
 from grandstand.operators.frames import distinct_values
 from grandstand.plans.batches import BatchJob
@@ -41,6 +42,8 @@ def read_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def start(job: BatchJob, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply the stream's micro-batches every `interval`, or else just until it is caught up."""
+    checkpoint = f"{job.root}/_stream"
+    _require_intact(checkpoint, job)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(job.apply)
@@ -50,6 +53,14 @@ def start(job: BatchJob, stream: DataFrame, interval: str | None = None) -> Stre
     )
 
 
+def _require_intact(checkpoint: str, job: BatchJob) -> None:
+    """A stream that has lost its checkpoint would reuse numbers, and the job would skip them."""
+    planned = map(int, Files(job.spark, checkpoint).names(f"{checkpoint}/offsets"))
+    applied = job.applied_batches()
+    if applied and max(planned, default=-1) < applied[-1][1]:
+        raise UnsafeBatch(f"{checkpoint} lacks micro-batches that the job has already applied")
+
+
 def drain(job: BatchJob, stream: DataFrame) -> DataFrame:
     """Process whatever has arrived since the job last ran, and return its result."""
     start(job, stream).awaitTermination()
@@ -60,9 +71,13 @@ def replay(job: BatchJob, log: DataFrame, table: Table) -> DataFrame:
     """Backfill a job from a stored log, delivering its batches one after another as files.
 
     A batch may span any number of files: the stream runs only once all of them are in place.
+    Batches that an earlier call has delivered are not delivered again.
     """
-    inbox = f"{job.root}/inbox"
+    inbox, files = f"{job.root}/inbox", Files(job.spark, job.root)
     for batch_no in distinct_values(log, "batch_no"):
-        log.where(F.col("batch_no") == batch_no).write.mode("append").parquet(inbox)
-        start(job, read_stream(job.spark, inbox, table)).awaitTermination()
+        folder = f"{inbox}/batch{batch_no}"
+        if not files.exists(f"{folder}/_DELIVERED"):
+            log.where(F.col("batch_no") == batch_no).write.mode("append").parquet(folder)
+            files.create(folder, "_DELIVERED", b"")
+        start(job, read_stream(job.spark, f"{inbox}/batch*", table)).awaitTermination()
     return job.result()

@@ -10,7 +10,6 @@ from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import date_id, slot_start
 from grandstand.models.staging import stage
 from grandstand.operators.frames import distinct_values
-from grandstand.operators.lookups import matching
 from grandstand.operators.ranking import top_k
 from grandstand.plans.batches import BatchJob
 from grandstand.scratch import materialize
@@ -51,7 +50,7 @@ class PlatformHourly(BatchJob):
             .groupBy(slot_start("event_ts", timedelta(hours=1)).alias("hour_start"), "session_id")
             .agg(*(amount.alias(name) for name, amount in amounts.items()))
         )
-        sessions = matching(self.sessions, by_session, ["session_id"])
+        sessions = self.sessions.select("session_id", "platform_type")
         additions = materialize(
             by_session.join(sessions, "session_id", "left")
             .groupBy(*self.TABLE.keys)
