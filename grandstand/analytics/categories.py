@@ -1,28 +1,49 @@
 """Engagement by sport, league and team."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandstand.analytics.measures import STANDARD, measures
+from grandstand.analytics.measures import (
+    ADDITIVE,
+    ADDITIVE_INPUTS,
+    STANDARD,
+    combined_measures,
+    measures,
+)
+from grandstand.functions.aggregates import sums
 from grandstand.functions.dates import week_start
+from grandstand.models.fact import GRAIN
 from grandstand.models.hierarchy import roll_up
 from grandstand.models.star import Star
 from grandstand.operators.frames import join_null_safe
 from grandstand.operators.ranking import top_k
 from grandstand.scratch import materialize
+from grandstand.session import concurrently
 
 
 def ranked_engagement(star: Star) -> DataFrame:
     """The standard measures per category, descendants included, ranked by seconds per level.
 
     An interaction counts once under every category that its item belongs to, so the rows add up
-    to more than the site's total.
+    to more than the site's total. Sums meet the categories per item. Only the distinct counts
+    need the fan-out, and they take it as bare pairs of item and user or session.
     """
-    totals = (
-        star.interactions.join(star.membership(), "content_id")
-        .groupBy("category_id")
-        .agg(*measures(*STANDARD))
+    interactions, membership = concurrently(
+        star.categories.sparkSession,
+        lambda model: materialize(model()),
+        [lambda: star.interactions.select(*GRAIN, *ADDITIVE_INPUTS), star.membership],
     )
+
+    def per_category(rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return rows.join(membership, "content_id").groupBy("category_id").agg(*aggregates)
+
+    per_item = interactions.groupBy("content_id").agg(*measures(*ADDITIVE))
+    parts = per_category(per_item, *sums(*ADDITIVE))
+    for viewer in ("user", "session"):
+        pairs = interactions.select("content_id", f"{viewer}_id").dropna()
+        counts = per_category(pairs, F.countDistinct(f"{viewer}_id").alias(f"{viewer}_count"))
+        parts = parts.unionByName(counts, allowMissingColumns=True)
+    totals = combined_measures(parts, "category_id")
     names = star.categories.select("category_id", "category_name", "category_level")
     # The window sees one row per category, however much traffic there is.
     in_level = Window.partitionBy("category_level").orderBy(F.desc("total_seconds"), "category_id")

@@ -19,6 +19,7 @@ STANDARD = (
     "completion_rate",
 )
 ADDITIVE = ("interactions", "total_seconds", "total_scrolls", "completions")
+ADDITIVE_INPUTS = ("time_spent_seconds", "scroll_count", "completed_flag")
 MASK = "rollup_mask"
 
 # Aggregates over interactions.
@@ -87,8 +88,13 @@ def subtotals(
     for key, fixed in (("user", of_user), ("session", of_session)):
         counts = distinct_counts(f"{key}_id", fixed, f"{key}_count")
         parts = parts.unionByName(counts, allowMissingColumns=True)
+    return combined_measures(parts, MASK, *dimensions)
+
+
+def combined_measures(parts: DataFrame, *groups: str) -> DataFrame:
+    """The standard measures per group, from rows that each hold some of its counts and sums."""
     return (
-        parts.groupBy(MASK, *dimensions)
+        parts.groupBy(*groups)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in STANDARD[:-1]))
         .withColumn("completion_rate", F.col("completions") / F.col("interactions"))
     )
