@@ -120,6 +120,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_branches(rows: DataFrame) -> list[list[str]]:
+    """For each leaf of the physical plan, the operators from that leaf up to the root."""
+
+    def branches(node) -> list[list[str]]:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = [branch for child in children for branch in branches(child)] or [[]]
+        return [[*branch, node.simpleString(100)] for branch in below]
+
+    return branches(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def exact_page_rank(size: int, edges: list[tuple]) -> numpy.ndarray:
     moves = numpy.zeros((size, size))
     for source, target, weight in edges:

@@ -41,10 +41,10 @@ def test_loaded_delivery_can_be_exported(spark, tmp_path, capsys):
     assert_same_rows(read_csv_tables(spark, export)[USERS], TINY[USERS])
 
 
-def test_maintain_records_the_last_batch(spark, tmp_path):
+def test_maintain_records_the_applied_batches(spark, tmp_path):
     site = write_tables(tmp_path / "site", TINY | {EVENT_FEED: [message(1, 4, event(9))]})
     assert main(["maintain", "late-event-fact", site, str(tmp_path / "state")]) == 0
-    assert Snapshot(spark, str(tmp_path / "state")).marks == {"batch_no": 4}
+    assert Snapshot(spark, str(tmp_path / "state")).marks == {"applied_batches": [[4, 4]]}
 
 
 def test_stream_catches_up(spark, tiny_site, tmp_path):

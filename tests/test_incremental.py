@@ -2,6 +2,8 @@
 
 import pytest
 
+from grandstand.errors import UnsafeBatch
+from grandstand.models.feed import accepted_events
 from grandstand.plans import queries
 from grandstand.plans.incremental import (
     ContentDimension,
@@ -9,10 +11,21 @@ from grandstand.plans.incremental import (
     HighWaterFact,
     LateEventFact,
 )
-from grandstand.sources.schemas import CONTENT, CONTENT_UPDATES, EVENTS
+from grandstand.sources.schemas import CONTENT, CONTENT_UPDATES, EVENT_FEED, EVENTS
 from grandstand.sources.snapshot import Snapshot
 from tests.sites import TINY
-from tests.support import assert_same_rows, at, defined, event, minute, rows_of, staged
+from tests.support import (
+    assert_same_rows,
+    at,
+    defined,
+    event,
+    message,
+    minute,
+    raw,
+    rows_of,
+    staged,
+    write_tables,
+)
 
 FIRST = event(1, at("2025-12-28 23:55"), seconds=30)
 AFTER_MIDNIGHT = event(2, at("2025-12-29 00:05"), seconds=20)
@@ -67,13 +80,55 @@ def test_moved_interaction_corrects_both_days_of_the_mart(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "job_type, definition",
+    [(LateEventFact, "fact_late_event_merge"), (DailyContentMart, "daily_content_mart_incremental")],
+)
+def test_batch_that_comes_after_a_higher_one_still_counts(spark, tmp_path, job_type, definition):
+    feed = [
+        message(1, 1, AFTER_MIDNIGHT),
+        message(2, 2, LATE),
+        message(3, 2, AT_THE_MARK),
+        message(4, 2, AFTER_MIDNIGHT),
+        message(5, 3, event(3, at("2025-12-30"), user=2, item=11, seconds=900, done=1)),
+        message(6, 3, event(4, at("2025-12-31"), seconds=800, done=1)),
+        message(7, 3, event(5, at("2025-12-29"), item=12)),
+    ]
+    history = staged(spark, EVENTS, [FIRST])
+    job = job_type(str(tmp_path / "state"), history)
+    for arrived in ([row for row in feed if row[1] != 2], feed):
+        result = job.catch_up(accepted_events(raw(spark, EVENT_FEED, arrived), history))
+    site = write_tables(tmp_path / "site", {EVENTS: [FIRST], EVENT_FEED: feed})
+    assert_same_rows(result, defined(site, definition))
+
+
+def test_high_water_merge_refuses_a_batch_out_of_order(spark, tmp_path):
+    job = HighWaterFact(str(tmp_path), staged(spark, EVENTS, []))
+    job.apply(staged(spark, EVENTS, [AFTER_MIDNIGHT]), 3)
+    with pytest.raises(UnsafeBatch):
+        job.apply(staged(spark, EVENTS, [FIRST]), 2)
+
+
+def test_mart_writes_only_the_day_that_a_batch_touches(spark, tmp_path):
+    history = [event(day, minute(day * 24 * 60), session=f"s{day}") for day in range(3)]
+    job = DailyContentMart(str(tmp_path), staged(spark, EVENTS, history))
+    before = job.open()
+    job.apply(staged(spark, EVENTS, [event(9, minute(24 * 60), session="other")]), 1)
+    after = job.open()
+    for name in after:
+        new_folders = set(after.folders(name)) - set(before.folders(name) if name in before else [])
+        assert {row.date_id for row in after.read_folders(name, new_folders).collect()} <= {20250306}
+    assert [row[2:4] for row in rows_of(job.result())] == [(1, 1), (2, 1), (1, 1)]
+
+
 def test_older_edit_never_overwrites_a_newer_one(spark, tmp_path):
     def edit(update_id, batch_no, offset, title):
         return (update_id, batch_no, 10, minute(offset), title, None, "", None, None)
 
     edits = [edit(5, 1, 0, "newest"), edit(4, 2, 0, "same instant"), edit(6, 3, -1, "older")]
     job = ContentDimension(str(tmp_path), staged(spark, CONTENT, TINY[CONTENT][:1]))
-    stored = job.catch_up(staged(spark, CONTENT_UPDATES, edits))
+    job.catch_up(staged(spark, CONTENT_UPDATES, edits[1:]))
+    stored = job.catch_up(staged(spark, CONTENT_UPDATES, [*edits, edit(7, 4, -2, "oldest")]))
     assert rows_of(stored) == [(10, "newest", None, None, None, None, minute(0))]
 
 

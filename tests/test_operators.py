@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from grandstand.operators import graphs, lookups, sequences
+from grandstand.operators import graphs, sequences
 from grandstand.operators.copies import checksum, later_copies, suspected_copies
 from grandstand.operators.frames import literal_rows
 from grandstand.operators.ranking import top_k
@@ -13,11 +13,6 @@ from grandstand.operators.sequences import PlainWindow, SlicedWindow
 from tests.support import assert_same_rows, exact_page_rank, minute, physical_plan, rows_of
 
 
-@pytest.fixture(params=[3, 10_000], ids=["hot keys", "small keys"])
-def key_limit(request, monkeypatch):
-    monkeypatch.setattr(sequences, "MAX_ROWS_PER_KEY", request.param)
-
-
 @pytest.fixture(scope="module")
 def series(spark):
     draw = random.Random(1)
@@ -42,14 +37,7 @@ def test_sliced_window_equals_plain_window(series, function, arguments):
     assert_same_rows(*(getattr(window, function)(series, *arguments) for window in (sliced, plain)))
 
 
-def test_window_is_sliced_only_for_hot_keys(series, monkeypatch):
-    window = SlicedWindow.by_time(["key"], "ts", "id")
-    assert type(window.if_needed_for(series)) is PlainWindow
-    monkeypatch.setattr(sequences, "MAX_ROWS_PER_KEY", 30)
-    assert window.if_needed_for(series) is window
-
-
-def test_as_of_join_finds_the_latest_started_version(spark, series, key_limit):
+def test_as_of_join_finds_the_latest_started_version(spark, series):
     versions = [(key, minute(start), start) for key in (0, 1) for start in (5, 6, 10, 55)]
     joined = sequences.as_of_join(
         series,
@@ -65,7 +53,7 @@ def test_as_of_join_finds_the_latest_started_version(spark, series, key_limit):
     assert_same_rows(joined.select("id", "start"), expected)
 
 
-def test_exact_median(spark, key_limit):
+def test_exact_median(spark):
     draw = random.Random(2)
     groups = {key: draw.choices([-9000, 0, 0, 1, 5000, 70_000], k=key) for key in range(1, 25)}
     rows = [(key, value) for key, values in groups.items() for value in values]
@@ -87,21 +75,6 @@ def test_copies_match_on_nulls_but_not_on_equal_hashes(spark):
     assert rows_of(copies.select("id", "of")) == [(4, 2), (9, 2)]
 
 
-def test_narrowing_keeps_every_match_and_few_other_rows(shuffling_spark):
-    large = shuffling_spark.range(100_000).selectExpr("id", "if(id < 50, NULL, 'a') AS part")
-    wanted = large.where("id < 3000").selectExpr("int(id)", "part")
-    kept = lookups.narrowed(large, wanted, ["id", "part"])
-    assert kept.where("id < 3000").count() == 3000
-    assert kept.where("id >= 3000").count() < 97_000 / 40
-
-
-def test_narrowing_is_skipped_for_too_few_or_too_many_keys(spark, shuffling_spark, monkeypatch):
-    large = spark.range(10**9)
-    assert lookups.narrowed(large, spark.range(100), ["id"]) is large
-    monkeypatch.setattr(lookups, "MAX_FILTER_WORDS", 10)
-    assert lookups.narrowed(large, shuffling_spark.range(100), ["id"]) is large
-
-
 def test_checksum_ignores_order_but_not_repeats_or_moved_nulls(spark):
     def digest(*rows):
         return checksum(literal_rows(spark, rows, "x string, y string"))

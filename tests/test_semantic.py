@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from grandstand.analytics.measures import STANDARD
-from grandstand.analytics.semantic import MetricRequest, answer, answer_all
+from grandstand.analytics.semantic import DASHBOARD, MetricRequest, answer, answer_all
 from grandstand.definitions import expand
 from grandstand.models.star import Star
 from tests.support import assert_same_rows, defined, rows_of, run_sql
@@ -60,6 +60,44 @@ def test_filters_grain_and_days_together(odd, odd_site):
     assert_same_rows(answer(odd, request), run_sql(odd_site, expand(expected)))
 
 
+CATEGORISED = """
+    ${described_interactions} LEFT JOIN (
+        SELECT content_id, category_id, category_name
+        FROM ${content_category_rollup} JOIN ${stg_categories} USING (category_id, category_level)
+        WHERE category_level = '%s'
+    ) USING (content_id)"""
+
+DASHBOARD_ANSWERS = {
+    "site_totals": """
+        SELECT count(*), count(DISTINCT user_id), count(DISTINCT session_id),
+            sum(time_spent_seconds), sum(scroll_count),
+            count(*) FILTER (completed_flag > 0), avg((completed_flag > 0)::INTEGER)
+        FROM ${described_interactions}""",
+    "weekly_by_platform": """
+        SELECT date_trunc('week', first_event_ts)::DATE, platform_type,
+            count(*), count(DISTINCT user_id)
+        FROM ${described_interactions} GROUP BY ALL""",
+    "monthly_by_sport": f"""
+        SELECT date_trunc('month', first_event_ts)::DATE, category_id, category_name,
+            count(*), sum(time_spent_seconds)
+        FROM {CATEGORISED % "sport"} GROUP BY ALL""",
+    "live_leagues_on_mobile": f"""
+        SELECT category_id, category_name, count(DISTINCT user_id), avg(time_spent_seconds)
+        FROM {CATEGORISED % "league"}
+        WHERE live_game_flag > 0 AND platform_type IN ('Android', 'iOS') GROUP BY ALL""",
+    "daily_video_by_channel": """
+        SELECT first_event_ts::DATE, marketing_channel, count(*), avg((completed_flag > 0)::INTEGER)
+        FROM ${described_interactions} WHERE content_type = 'video' GROUP BY ALL""",
+}
+
+
+@pytest.mark.parametrize("tile", DASHBOARD)
+def test_dashboard_tiles(odd, odd_site, tile):
+    expected = run_sql(odd_site, expand(DASHBOARD_ANSWERS[tile]))
+    assert expected.num_rows
+    assert_same_rows(answer(odd, DASHBOARD[tile]), expected)
+
+
 def test_item_tagged_with_two_filtered_teams_counts_once(tiny):
     request = MetricRequest(["total_seconds"], filters={"team_name": ["Gulls", "Otters"]})
     assert rows_of(answer(tiny, request)) == [(50,)]

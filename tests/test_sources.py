@@ -1,5 +1,6 @@
 """CSV files, landed records and databases."""
 
+from contextlib import nullcontext
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -7,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from grandstand.errors import LossyCopy
-from grandstand.sources import csv_files, landing
+from grandstand.errors import LossyCopy, MalformedInput
+from grandstand.sources import csv_files, csv_records, landing
 from grandstand.sources.database import Database
 from grandstand.sources.parquet import read_raw_tables
 from grandstand.sources.schemas import (
@@ -48,12 +49,15 @@ USER_RECORDS = {
     ",2025-02-29T00:00:00Z,CA,email,Polo": ("bad_value", "signup_ts"),
     "3,2025-01-01T00:00:00,CA,email,Polo": ("bad_value", "signup_ts"),
     "3,2025-01-01T00:00:00Z,CA,,": ("missing_value", "marketing_channel"),
+    "3,2025,CA,email,Polo": ("bad_value", "signup_ts"),
+    "3,12:30:00,CA,email,Polo": ("bad_value", "signup_ts"),
     "3,2024-02-29T00:00:00-0800,CA,email,Polo": None,
 }
 TAG_RECORDS = {
     "1,1,primary,nlp,,": None,
     "1,1,primary,nlp,99.9994,.5": None,
     "1,1,primary,nlp,99.9995,1": ("bad_value", "confidence_score"),
+    '1,1,primary,nlp,"0,5","1,25"': ("bad_value", "confidence_score"),
     "1,1,primary,nlp,1,NaN": ("bad_value", "attribution_weight"),
 }
 
@@ -65,10 +69,22 @@ def test_each_bad_record_gets_its_first_fault(spark):
     assert found == {text: fault for text, fault in (USER_RECORDS | TAG_RECORDS).items() if fault}
 
 
+@pytest.mark.parametrize("text", [*USER_RECORDS, *TAG_RECORDS])
+def test_files_get_the_same_verdict_as_landed_records(spark, tmp_path, text):
+    table = USERS if text in USER_RECORDS else TAGS
+    reason, _ = (USER_RECORDS | TAG_RECORDS)[text] or (None, None)
+    (tmp_path / "table.csv").write_text(f"header\n{text}\n")
+    refused = pytest.raises(MalformedInput) if reason in ("malformed", "bad_value") else nullcontext()
+    with refused, csv_files.reporting_malformed_records():
+        rows = csv_files.read_csv(spark, str(tmp_path / "table.csv"), table)
+        (required,) = rows.select(*table.required).collect()
+        assert (None in list(required)) == (reason == "missing_value")
+
+
 def test_landed_text_and_numbers_keep_their_values(spark):
     delivery = {CONTENT: [*AWKWARD_ITEMS, (99, '"' * 50_000, *TINY[CONTENT][0][2:])]}
     records = raw(spark, LANDING_RECORDS, landed(delivery | {TAGS: ["1,-2,a,b,0.0005,"]}))
-    tables = landing.delivery_tables(records, 1)
+    tables = landing.delivery_tables(landing.parse_all_tables(records), 1)
     assert_same_rows(tables[CONTENT], delivery[CONTENT])
     assert rows_of(tables[TAGS]) == [(1, -2, "a", "b", Decimal("0.001"), None)]
 
@@ -118,24 +134,31 @@ def test_only_a_verified_export_replaces_the_earlier_one(spark, tmp_path, monkey
     with pytest.raises(LossyCopy):
         export(TINY[USERS])
     assert csv_files.latest_export(spark, str(tmp_path)) == second
+    assert [str(folder) for folder in tmp_path.glob("export-*")] == [second]
 
 
-def test_windows_line_ends_are_read(spark, tmp_path: Path):
+def test_mixed_line_ends_are_read(spark, tmp_path: Path):
     path = tmp_path / "categories.csv"
-    path.write_bytes(b'a,b,c,d,e\r\n1,"x\ny",sport,,""\r\n2,y,team,1,\r\n')
-    rows = csv_files.read_csv(spark, str(path), CATEGORIES)
-    assert rows_of(rows) == [(1, "x\ny", "sport", None, ""), (2, "y", "team", 1, None)]
-
-
-@pytest.mark.parametrize("name, is_split", [('a "b", c', True), ("two\nlines", False)])
-def test_large_file_is_split_only_between_records(spark, tmp_path, name, is_split):
+    path.write_bytes(b'a,"b\nb",c,d,e\r\n1,"x\r\ny",sport,,""\r\n2,y,team,1,\r\n3,z,team,1,x\n4,z,t,,x')
+    assert rows_of(csv_files.read_csv(spark, str(path), CATEGORIES)) == [
+        (1, "x\r\ny", "sport", None, ""),
+        (2, "y", "team", 1, None),
+        (3, "z", "team", 1, "x"),
+        (4, "z", "t", None, "x"),
+    ]
+
+
+@pytest.mark.parametrize("name", ['a "b", c', "two\nlines", '\n9,"like",a,,record\n' * 99])
+def test_large_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(csv_records, "LINES_PER_STRETCH_BITS", 3)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    categories = [(number, name, "", None, None) for number in range(300)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    categories = [(n, "plain" if n % 70 else name, "", None, None) for n in range(300)]
     folder = write_csv_files(tmp_path / "csv", {CATEGORIES: categories})
     rows = csv_files.read_csv(session, f"{folder}/categories.csv", CATEGORIES)
     assert_same_rows(rows, categories)
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    splits = spark.read.schema("split long").parquet(*rows.inputFiles())
+    assert splits.distinct().count() > 2
 
 
 def test_database_reload_replaces_rows_and_keeps_the_definition(spark):

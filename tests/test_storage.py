@@ -9,10 +9,12 @@ import pytest
 from grandstand import scratch
 from grandstand.files import Files
 from grandstand.operators.frames import literal_rows
+from grandstand.plans.batches import BatchJob
+from grandstand.session import configure
 from grandstand.sources import upserts
 from grandstand.sources.snapshot import Snapshot, store_table
-from grandstand.sources.upserts import KeyedTable
-from tests.support import assert_same_rows, physical_plan, rows_of
+from grandstand.sources.upserts import KeyedTable, merge_into
+from tests.support import assert_same_rows, physical_plan, plan_branches, rows_of
 
 
 @pytest.fixture
@@ -54,18 +56,66 @@ def test_filters_prune_stored_partitions(root, frame):
     assert rows_of(stored) == [("b", 2, 2)]
 
 
-def test_fold_rewrites_only_the_partitions_that_rows_enter_or_leave(spark, root, frame):
-    snapshot, table = Snapshot(spark, root), KeyedTable("table", ["key"], "day")
-    table.replace(snapshot, frame(("stays", 1, 1), ("moves", 3, 1)))
+def test_merge_rewrites_only_the_partitions_that_rows_enter_or_leave(spark, root, frame):
+    snapshot, moved = Snapshot(spark, root), frame(("moves", 2, 5))
+    snapshot.replace("table", frame(("stays", 1, 1), ("moves", 3, 1)), "day", bucket_by=["key"])
     before = snapshot.folders("table")
-    table.upsert(snapshot, frame(("moves", 2, 5)))
-    assert snapshot.folders("table") == before
-
-    table.fold(snapshot)
+    merge_into(snapshot, "table", moved, outdated=moved)
     assert snapshot.folders("table", [1, 3]) == before[:1]
     assert rows_of(snapshot.read("table")) == [("moves", 2, 5), ("stays", 1, 1)]
 
 
+def test_stored_rows_meet_a_batch_without_being_shuffled(shuffling_spark, root):
+    stored = shuffling_spark.range(500).selectExpr("string(id) AS key", "int(id % 2) AS day")
+    snapshot, table = Snapshot(shuffling_spark, root), KeyedTable("table", ["key"], "day")
+    catalog_before = shuffling_spark.sql("SHOW TABLES").collect()
+    table.replace(snapshot, stored)
+    table.upsert(snapshot, stored.where("key = '7'").withColumn("day", stored.day + 4))
+    # Another process starts with an empty catalog.
+    for entry in set(shuffling_spark.sql("SHOW TABLES").collect()) - set(catalog_before):
+        shuffling_spark.sql(f"DROP TABLE {entry.tableName}")
+
+    found = table.look_up(snapshot, stored.where("key IN ('7', '8')"))
+    for rows in (found, table.read(snapshot)):
+        (branch,) = (branch for branch in plan_branches(rows) if "Bucketed: true" in branch[0])
+        assert not any("Exchange" in operator for operator in branch)
+    assert rows_of(found) == [("7", 5), ("8", 0)]
+    assert "table" not in snapshot
+
+
+def test_ten_replacements_leave_two_copies_and_spare_foreign_folders(spark, root, frame):
+    foreign = Path(root, "table", "write=from-another-process")
+    foreign.mkdir(parents=True)
+    stale_writer = Snapshot(spark, root)
+    stale_writer.replace("table", frame(("abandoned", 1, 0)))
+    readers = [store_table(frame(("a", 1, run)), root, "table", "day") for run in range(10)]
+    assert len(list(Path(root, "table").iterdir())) == 3
+    assert [rows_of(reader) for reader in readers[-2:]] == [[("a", 1, 8)], [("a", 1, 9)]]
+    assert Snapshot(spark, root).unused_folders() == [f"file:{foreign}"]
+    with pytest.raises(FileExistsError):
+        stale_writer.commit()
+
+
+def test_fifty_batches_leave_few_folders_and_commits(spark, root, frame):
+    class Log(BatchJob):
+        def create_tables(self, snapshot):
+            snapshot.create("log", frame().schema)
+
+        def merge(self, snapshot, rows):
+            snapshot.append("log", rows)
+
+        def result(self):
+            return self.open().read("log")
+
+    job = Log(spark, root)
+    for batch_no in range(50):
+        job.apply(frame(("a", 1, batch_no)), batch_no)
+    assert [row[2] for row in rows_of(job.result())] == list(range(50))
+    assert job.applied_batches() == [[0, 49]]
+    assert len(list(Path(root, "log").iterdir())) <= 14
+    assert len(list(Path(root, "_commits").glob("*.json"))) == 2
+
+
 @pytest.mark.parametrize("partition_by", ["day", None])
 def test_keyed_table_behaves_like_a_dictionary(spark, root, frame, partition_by, monkeypatch):
     monkeypatch.setattr(upserts, "UPSERTS_PER_FOLD", 3)
@@ -105,6 +155,21 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, frame):
     assert rows_of(outside) == [("a", 1, 1)]
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark, frame):
+    state = scratch.LoopState(frame(("a", 1, 1)))
+    (first,) = state.rows.inputFiles()
+    state.replace(state.rows.withColumn("value", state.rows.value + 1))
+    assert rows_of(state.rows) == [("a", 1, 2)] and not Files(spark, first).exists(first)
+
+
+def test_the_callers_tuning_is_left_alone(spark):
+    session, factor = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    session.conf.set(factor, "7")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    configure(session)
+    assert (session.conf.get(factor), session.conf.get("spark.sql.session.timeZone")) == ("7", "UTC")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from grandstand.cli import STREAM_JOBS
+from grandstand.errors import UnsafeBatch
 from grandstand.models.star import Star
 from grandstand.sources.schemas import EVENT_FEED, EVENTS, USER_CHANGES, USERS
 from grandstand.streaming import runner
@@ -128,3 +129,16 @@ def test_late_edit_revives_one_that_had_changed_nothing(spark, tmp_path):
         (2, minute(20), "Judo"),
         (3, None, "Polo"),
     ]
+
+
+def test_second_replay_adds_no_row_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
+    job = UserHistory(str(tmp_path), staged(spark, USERS, [(1, minute(0), "CA", "", "Polo")]))
+    edits = raw(spark, USER_CHANGES, [(n, n, 1, minute(n), "CA", None, f"{n}") for n in (1, 2)])
+    runner.replay(job, edits.where("batch_no = 1"), USER_CHANGES)
+    for _ in range(2):
+        assert runner.replay(job, edits, USER_CHANGES).count() == 3
+        assert job.open().read(job.EDITS).count() == 2
+
+    (tmp_path / "_stream").rename(tmp_path / "_misplaced")
+    with pytest.raises(UnsafeBatch):
+        runner.replay(job, edits, USER_CHANGES)

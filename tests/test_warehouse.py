@@ -1,6 +1,7 @@
 """Loading, building, checking and publishing, with faulty input and stops along the way."""
 
 from contextlib import nullcontext
+from itertools import count, takewhile
 
 import pytest
 
@@ -8,12 +9,14 @@ from grandstand import cli
 from grandstand.analytics.categories import ranked_engagement
 from grandstand.errors import ConstraintViolation, MalformedInput, MissingInput
 from grandstand.models.fact import FACT
+from grandstand.operators.frames import distinct_values
 from grandstand.plans import deliveries, run
 from grandstand.plans.warehouse import Warehouse
 from grandstand.sources.csv_files import read_csv_tables
 from grandstand.sources.schemas import CATEGORIES, EVENTS, LANDING_RECORDS, RAW_TABLES, TAGS, USERS
+from grandstand.sources.snapshot import Snapshot
 from tests.sites import TINY, landed, tiny_plus, write_csv_files
-from tests.support import assert_same_rows, at, event, raw, rows_of
+from tests.support import assert_same_rows, at, event, plan_branches, raw, rows_of
 
 
 class Stop(BaseException):
@@ -54,9 +57,26 @@ def test_clean_run_loads_builds_and_passes(warehouse, first_run):
 def test_other_sessions_find_all_layers_in_the_catalog(spark, warehouse):
     other = spark.newSession()
     assert_same_rows(other.table("tiny_raw.users"), TINY[USERS])
-    for layer, name in (("staging", "stg_sessions"), ("marts", FACT)):
-        assert other.catalog.getTable(f"tiny_{layer}.{name}").tableType == "VIEW"
-        assert_same_rows(other.table(f"tiny_{layer}.{name}"), warehouse.table(layer, name))
+    for layer, name, kind in (("staging", "stg_sessions", "VIEW"), ("marts", FACT, "EXTERNAL")):
+        stored = warehouse.table(layer, name)
+        assert other.catalog.getTable(f"tiny_{layer}.{name}").tableType == kind
+        assert_same_rows(other.table(f"tiny_{layer}.{name}").select(*stored.columns), stored)
+
+
+def test_raw_events_are_stored_by_day(warehouse):
+    days = warehouse.snapshot.partition_of_folders(f"raw/{EVENTS.name}").values()
+    assert set(days) == {int(f"{row[4]:%Y%m%d}") for row in TINY[EVENTS]}
+
+
+def test_commands_answer_from_the_stored_marts(spark, warehouse, tmp_path):
+    request = tmp_path / "request.json"
+    request.write_text('{"measures": ["interactions"], "first_day": "2025-12-29"}')
+    commands = {"metrics": str(request), "report": "daily_interactions"}
+    for command, subject in commands.items():
+        assert cli.main([command, subject, warehouse.root, "--output", f"{tmp_path}/{command}"]) == 0
+    days = spark.read.parquet(f"{tmp_path}/report").where("date_id >= 20251229")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == [(3,)]
+    assert sum(day.interactions for day in days.collect()) == 3
 
 
 def test_reports_run_on_the_stored_fact_without_double_counting(warehouse):
@@ -64,6 +84,13 @@ def test_reports_run_on_the_stored_fact_without_double_counting(warehouse):
     assert rows_of(ranked.select("interactions", "total_seconds")) == [(3, 60)]
 
 
+def test_sums_are_taken_per_item_before_they_meet_the_categories(warehouse):
+    branches = plan_branches(ranked_engagement(warehouse.star()))
+    (summed,) = (branch for branch in branches if "time_spent_seconds" in branch[0])
+    before_join = takewhile(lambda operator: "Join" not in operator, summed)
+    assert any(operator.startswith("HashAggregate(keys=[content_id") for operator in before_join)
+
+
 def test_ensuring_raw_tables_creates_them_empty_and_keeps_rows(spark, warehouse, tmp_path):
     Warehouse(spark, str(tmp_path), catalog_prefix="new_").ensure_raw_tables()
     assert Warehouse(spark, str(tmp_path)).raw(EVENTS).schema == EVENTS.schema
@@ -129,6 +156,29 @@ def test_failed_step_is_tried_once_more(spark, tmp_path, failures, commits):
     assert Warehouse(spark, str(tmp_path)).snapshot.version == commits
 
 
+def test_run_retries_table_creation_commits_and_views(spark, tmp_path, monkeypatch):
+    failed = []
+
+    def fail_once(owner, method_name: str, on_call: int) -> None:
+        method, calls = getattr(owner, method_name), count(1)
+
+        def flaky(*arguments):
+            method(*arguments)
+            if next(calls) == on_call:
+                failed.append(method_name)
+                raise ConnectionError
+
+        monkeypatch.setattr(owner, method_name, flaky)
+
+    fail_once(Warehouse, "ensure_raw_tables", 1)
+    fail_once(Snapshot, "commit", 2)
+    fail_once(Warehouse, "create_session_views", 1)
+    folder, root = write_csv_files(tmp_path / "csv", TINY), str(tmp_path / "warehouse")
+    run.run_warehouse(spark, folder, root, retry_delay_seconds=0)
+    assert failed == ["ensure_raw_tables", "commit", "create_session_views"]
+    assert_same_rows(Warehouse(spark, root).raw(EVENTS), TINY[EVENTS])
+
+
 def test_refreshing_the_fact_drops_stale_rows_and_spares_other_marts(spark, warehouse):
     calendar = warehouse.snapshot.folders("marts/date_dim")
     warehouse.load(frames(spark, TINY | {EVENTS: TINY[EVENTS][:1]}))
@@ -147,6 +197,15 @@ def test_merging_the_fact_adds_later_events_and_keeps_stale_rows(spark, warehous
     ]
 
 
+def test_drift_audit_finds_what_a_merge_lost(spark, warehouse):
+    assert warehouse.drift().isEmpty()
+    late, continued = event(8, at("2020-01-01"), item=12), event(9, at("2026-01-01"), seconds=7)
+    warehouse.load(frames(spark, tiny_plus(EVENTS, late, continued)))
+    warehouse.merge_fact()
+    drift = warehouse.drift().select("drift_kind", "full_seconds", "incremental_seconds")
+    assert rows_of(drift) == [("different", 57, 7), ("missing", 10, None)]
+
+
 def test_unknown_model_is_refused(warehouse):
     with pytest.raises(ValueError, match="weather_dim"):
         warehouse.build(["weather_dim"])
@@ -154,8 +213,14 @@ def test_unknown_model_is_refused(warehouse):
 
 def test_readers_keep_the_live_marts_through_failures_and_stops(spark, tmp_path, monkeypatch):
     unknown_item, new_item = (tiny_plus(EVENTS, event(6, item=item)) for item in (404, 12))
-    records = raw(spark, LANDING_RECORDS, landed(TINY, unknown_item, new_item))
-    landing, root = deliveries.Deliveries(records), str(tmp_path)
+    landing, root = raw(spark, LANDING_RECORDS, landed(TINY, unknown_item, new_item)), str(tmp_path)
+    parse, parsed = deliveries.parse_all_tables, []
+
+    def note_and_parse(records):
+        parsed.append(distinct_values(records, "delivery_no"))
+        return parse(records)
+
+    monkeypatch.setattr(deliveries, "parse_all_tables", note_and_parse)
     check, live_rows = Warehouse.check, []
 
     def check_and_stop_the_third_time(warehouse):
@@ -169,6 +234,7 @@ def test_readers_keep_the_live_marts_through_failures_and_stops(spark, tmp_path,
         deliveries.publish_deliveries(Warehouse(spark, root), landing)
     log = deliveries.publish_deliveries(Warehouse(spark, root), landing)
 
+    assert parsed == [[1, 2, 3], [3]]
     assert live_rows == [False, 4, 4, 4]
     assert rows_of(log) == [
         (1, True, 0, True, 1, 4),
