@@ -59,8 +59,8 @@ def format_chats(
         "conversation", _turn(F.col("opening"), is_new=F.lit(False)).alias("system")
     )
     retains = F.col("system").isNotNull() & (F.col("first_turn") > 0)
-    with_system = F.when(retains, F.array_prepend("turns", F.col("system"))).otherwise(F.col("turns"))
-    return _rendered(spans.join(system_turns, "conversation", "left").withColumn("turns", with_system))
+    shown = F.when(retains, F.array_prepend("turns", F.col("system"))).otherwise(F.col("turns"))
+    return _rendered(spans.join(system_turns, "conversation", "left").withColumn("turns", shown))
 
 
 def _slices(rows: DataFrame) -> DataFrame:
@@ -114,8 +114,9 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     near_next_cell = start >= (cell + 1) * stride - (room - stride)
     furthest = F.when(near_next_cell, 2 * cell + 3).otherwise(2 * cell + 1)
     allowance = F.when(fits_whole, 0).otherwise(F.least(F.lit(history), floor_div(room, 2)))
+    beside_system = F.greatest(budget - F.col("system_tokens"), F.lit(max(budget // 4, 1)))
     offers = (
-        turns.withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(budget // 4 or 1)))
+        turns.withColumn("room", beside_system)
         .withColumn("stride", room - allowance)
         .withColumn("cell", floor_div(start, stride))
         .withColumn("last", F.when(fits_whole | (end == 0), own).otherwise(furthest))
@@ -159,12 +160,14 @@ def _rendered(windows: DataFrame) -> DataFrame:
         spans = F.when(turn["is_target"], F.array_append(so_far["spans"], span))
         return mask(start + length + len(TURN_END), spans.otherwise(so_far["spans"]))
 
+    def written(turn: Column) -> Column:
+        return F.concat(turn["header"], turn["body"], F.lit(TURN_END))
+
     nothing = mask(F.lit(0), F.array().cast("array<struct<start int, length int>>"))
-    texts = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END)))
     return windows.select(
         "conversation.conv_id",
         "first_turn",
-        F.array_join(texts, "").alias("text"),
+        F.array_join(F.transform("turns", written), "").alias("text"),
         total(F.col("turns.tokens")).alias("n_tokens"),
         F.size(F.filter("turns", lambda turn: ~turn["is_new"])).alias("n_repeated"),
         F.aggregate("turns", nothing, extend)["spans"].alias("loss_spans"),

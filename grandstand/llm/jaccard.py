@@ -45,7 +45,7 @@ class Links(NamedTuple):
 def jaccard_links(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> Links:
-    """Every link. A group of near copies has quadratically many, which its component does not need."""
+    """Every link. A group of near copies has quadratically many; components need far fewer."""
     with working_tables(documents.sparkSession) as keep:
         join = _SetJoin(documents, shingle_words, threshold)
         members = join.members().select("key.doc_id", "n_shingles", "set_id")
@@ -97,8 +97,8 @@ def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> Data
             .groupBy("component")
             .agg(F.min(nulls_last)["key"].alias("first"))
         )
-        first = F.coalesce("first", "key").alias("first")
-        return keep(left_join_around_nulls(members, firsts, "component").select("key", "n_shingles", first))
+        grouped = left_join_around_nulls(members, firsts, "component")
+        return keep(grouped.select("key", "n_shingles", F.coalesce("first", "key").alias("first")))
 
 
 class _SetJoin:
@@ -120,7 +120,8 @@ class _SetJoin:
 
     def members(self) -> DataFrame:
         rows = self._rows.select("key", "n_shingles", "digest")
-        return left_join_around_nulls(rows, self._sets.select("digest", "set_id"), "digest").drop("digest")
+        set_ids = self._sets.select("digest", "set_id")
+        return left_join_around_nulls(rows, set_ids, "digest").drop("digest")
 
     def _prefix_postings(self) -> DataFrame:
         """One row per set and `shingle` that could be the first which it shares with a partner.

@@ -58,7 +58,8 @@ def plan_mix(
         sources = materialize(_source_targets(units, weight, volume, max_repeats))
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         expected, lot = F.col("n_rows") * rate, F.xxhash64(F.lit(seed), "key")
-        open_units = units.join(sources, F.col("key.source").eqNullSafe(F.col("source"))).withColumns(
+        same_source = F.col("key.source").eqNullSafe(F.col("source"))
+        open_units = units.join(sources, same_source).withColumns(
             {
                 "certain": F.floor(expected),
                 "chance": expected - F.floor(expected),
@@ -81,12 +82,14 @@ def mix_sources(
 ) -> DataFrame:
     """The documents, each as often as `plan_mix` takes it, with their columns unchanged.
 
-    Of rows that agree in id, source and text, any one stands for all.
+    They come in a random order, so that the copies of a document do not follow one another. Of
+    rows that agree in id, source and text, any one stands for all.
     """
     plan = plan_mix(documents, weight, volume, max_repeats, seed)
     rows = documents.select(_mix_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
     taken = rows.join(plan.where(F.col("copies") > 0).select("key", "copies"), "key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.sortWithinPartitions(F.xxhash64(F.lit(seed), "key", "copy")).select("row.*")
 
 
 def copies_per_row(plan: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def cycling_weights() -> Column:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, and a checksum of its ids."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY)
     sequences = pack_sequences(read_documents(spark, folder), vocabulary, PACKING_END_ID)
     ids = F.substr("ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
@@ -78,7 +78,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         )
     )
     turns, targets = F.flatten("windows.turns"), F.array_join("windows.targets", "")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     return read_back.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),

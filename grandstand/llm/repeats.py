@@ -113,7 +113,8 @@ def _with_repeats(documents: DataFrame, min_bytes: int) -> DataFrame:
         data = F.col("row.text").cast("binary").alias("data")
         strings = rows.select("id", data, F.lit(1).cast("long").alias("copies"))
         anchor_bytes = max(LOAD_BYTES, min(ANCHOR_BYTES, min_bytes // 2))
-        spans = _repeated_spans(strings.where(F.length("data") >= min_bytes), min_bytes, anchor_bytes)
+        long_enough = strings.where(F.length("data") >= min_bytes)
+        spans = _repeated_spans(long_enough, min_bytes, anchor_bytes)
         in_order = spans.groupBy("id").agg(_sorted_list("start", "end").alias("spans"))
         repeats = _merged(F.col("spans"), lambda one, next_one: next_one["start"] <= one["end"])
         found = keep(in_order.select("id", repeats.alias("repeats")))
@@ -142,7 +143,7 @@ def _repeated_spans(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
         found = _search(distinct, n_blocks, min_bytes)
     by_content = found.join(distinct.select("id", "digest"), "id").drop("id")
     placed = regions.select("id", "offset", "digest").join(by_content, "digest")
-    return placed.select("id", *((F.col("offset") + F.col(at)).alias(at) for at in ("start", "end")))
+    return placed.selectExpr("id", "offset + start AS start", "offset + end AS end")
 
 
 def _regions(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -219,7 +220,7 @@ def _merged(spans: Column, belong_together: Callable[[Column, Column], Column])
     """Sorted spans with each chain of neighbours made one. A later span never ends earlier."""
 
     def breaks_before(place: Column) -> Column:
-        return ~F.coalesce(belong_together(F.get(spans, place - 1), F.get(spans, place)), F.lit(False))
+        return ~belong_together(F.get(spans, place - 1), F.get(spans, place)).eqNullSafe(True)
 
     firsts = F.filter(spans, lambda _, place: breaks_before(place))
     lasts = F.filter(spans, lambda _, place: breaks_before(place + 1))

@@ -36,6 +36,8 @@ FRAGMENT_SHIFT = HASH_BITS + 1
 PARITY_WORDS = 8
 TEXT_BYTES_PER_RANGE = 8 << 20
 
+_QUESTION = "block long, range long, codes binary, counts binary"
+_ANSWER = "block long, range long, bands binary"
 _SEGMENT = pa.struct([("fragment", pa.int32()), ("shingles", pa.list_(pa.int64()))])
 _ORDERED_SET = pa.schema(
     [
@@ -64,10 +66,9 @@ def ordered_sets(documents: DataFrame, shingle_words: int, threshold: Fraction)
     n_ranges = max(text_bytes // TEXT_BYTES_PER_RANGE, shuffle_partitions(documents.sparkSession))
 
     ask = partial(_ask_frequencies, shingle_words=shingle_words, n_ranges=n_ranges)
-    questions = blocks.mapInArrow(ask, "block long, range long, codes binary, counts binary")
-    answers = materialize(
-        questions.groupBy("range").applyInArrow(_count_range, "block long, range long, bands binary")
-    )
+    questions = blocks.mapInArrow(ask, _QUESTION)
+    by_range = questions.groupBy("range")
+    answers = materialize(by_range.applyInArrow(_count_range, _ANSWER))
 
     def order_block(block: pa.Table, block_answers: pa.Table) -> pa.Table:
         bands, _ = bytes_and_offsets(block_answers.sort_by("range")["bands"])

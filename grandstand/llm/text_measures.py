@@ -59,9 +59,11 @@ def _words_in_repeated_windows(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
 
+    def numbered(text: Column, at: Column) -> Column:
+        return F.struct(text.alias("text"), at.alias("at"))
+
     def covered_words(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        repeated = let(F.sort_array(numbered), _places_with_equal_neighbour)
+        repeated = let(F.sort_array(F.transform(windows, numbered)), _places_with_equal_neighbour)
         return F.when(_repeats(windows) > 0, let(repeated, _covered_by_windows)).otherwise(0)
 
     return F.when(F.size(words) > width, let(windows, covered_words)).otherwise(0)
@@ -69,7 +71,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
 def _places_with_equal_neighbour(by_text: Column) -> Column:
     def has_twin(window: Column, rank: Column) -> Column:
-        return window["text"].isin(F.get(by_text, rank - 1)["text"], F.get(by_text, rank + 1)["text"])
+        before, after = F.get(by_text, rank - 1), F.get(by_text, rank + 1)
+        return window["text"].isin(before["text"], after["text"])
 
     return F.sort_array(F.filter(by_text, has_twin)["at"])
 

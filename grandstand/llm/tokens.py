@@ -15,6 +15,7 @@ from grandstand.llm.batches import binary_array, bytes_and_offsets
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 1_000_000
+LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 2048
 
 # Holds every kind of place at which `_word_starts` cuts, and look-alikes at which it does not.
@@ -67,7 +68,7 @@ class Encoder:
                 self._known.popitem()
         for place, ids in zip(missing, self._ids([words[place] for place in missing])):
             found[place] = ids
-            if len(words[place]) <= 32:
+            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._known[words[place]] = ids
         return found
 
@@ -77,7 +78,8 @@ class Encoder:
             part = [text.decode(errors="replace") for text in texts[first : first + WORDS_PER_CALL]]
             encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            ids += _values(binary_array(lists.values.to_numpy(), lists.offsets.to_numpy() * ID_BYTES))
+            offsets = lists.offsets.to_numpy() * ID_BYTES
+            ids += _values(binary_array(lists.values.to_numpy(), offsets))
         return ids
 
 

@@ -58,8 +58,9 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark):
         for conv_id, conversation in conversations.items()
         for at, turn in enumerate(conversation)
     ]
+    targets = loss_texts(F.col("text"), F.col("loss_spans"))
     windows = format_chats(turns(spark, rows), budget, history, F.length("text")).withColumns(
-        {"turns": parse_turns(F.col("text")), "targets": loss_texts(F.col("text"), F.col("loss_spans"))}
+        {"turns": parse_turns(F.col("text")), "targets": targets}
     )
 
     def tokens(some_turns) -> int:
@@ -85,8 +86,9 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark):
 def test_odd_conversations_read_back_from_their_windows(spark):
     draw = random.Random(3)
     roles = ["system", "user", "assistant", "assistant", None, "tool|>\n<", ">"]
+    conv_ids, numbers = [None, *range(20)], [None, *range(-2, 9)]
     rows = [
-        (draw.choice([None, *range(20)]), draw.choice([None, *range(-2, 9)]), role, awkward_text(draw))
+        (draw.choice(conv_ids), draw.choice(numbers), role, awkward_text(draw))
         for role in draw.choices(roles, k=200)
     ]
     rows += rows[:9] + [(50, 0, "system", "s " * 9000), (50, 1, "assistant", "long " * 50_000)]

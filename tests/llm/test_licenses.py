@@ -27,7 +27,8 @@ def test_named_licenses_equal_a_direct_search(spark, tmp_path):
     rows = numbered([*texts, prose(1, 9000) + " General Public License"]) + odd_rows()
     rows += [(5, "mit license", None), (5, "mit license", None), (None, "a mit license", None)]
     report = queries.license_mentions(spark, write_corpus(tmp_path, rows)).collect()
-    assert_same_rows([row[:6] for row in report], [(row[0], *base_mentions(row[1])) for row in rows])
+    expected = [(doc_id, *base_mentions(text)) for doc_id, text, _ in rows]
+    assert_same_rows([row[:6] for row in report], expected)
     assert all(row.labels == row.base_labels and row.score == bool(row.n_base) for row in report)
 
 
@@ -57,4 +58,5 @@ def test_notices_are_found_through_edits_but_not_from_scraps(spark):
 
 def test_each_notice_is_recognised_as_itself(spark):
     rows = scan_licenses(documents(spark, numbered(n.text for n in NOTICES)), NOTICES).collect()
-    assert [[m.template for m in row.matches] for row in sorted(rows)] == [[n.name] for n in NOTICES]
+    found = [[match.template for match in row.matches] for row in sorted(rows)]
+    assert found == [[notice.name] for notice in NOTICES]

@@ -28,7 +28,8 @@ def test_new_shard_takes_its_share_and_nothing_else_moves(sharded):
 
 def test_removed_shard_gives_away_only_its_own(sharded):
     remaining = {shard: 1 for shard in range(9) if shard != 4}
-    assert_same_rows(moved_records(sharded, remaining).drop("new_shard"), sharded.where("shard = 4"))
+    moved = moved_records(sharded, remaining)
+    assert_same_rows(moved.drop("new_shard"), sharded.where("shard = 4"))
 
 
 def test_slots_have_no_gaps_however_the_rows_are_cut(spark):
