@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from grandstand.llm.queries import (
 from grandstand.llm.repeats import remove_repeats
 from grandstand.llm.tokens import vocabulary_path
 from grandstand.scratch import scratch_scope
+from grandstand.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope(spark) as keep_stage:
                 docs = keep_stage(stage(spark, docs, sf_dir))
         return keep_result(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
