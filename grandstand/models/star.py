@@ -98,7 +98,7 @@ class Star:
 
 
 def _join_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """A left join in which the rows without a session are scattered instead of meeting in a task."""
+    """A left join that scatters the rows without a session, so that they meet in no task."""
     others = [name for name in rows.columns if name != "session_id"]
     scatter = F.xxhash64(*([name for name in others if name in fact.GRAIN] or rows.columns))
     route = F.coalesce("session_id", scatter.cast("string"))

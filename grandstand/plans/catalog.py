@@ -60,11 +60,15 @@ def _publish_table(snapshot: Snapshot, prefix: str, layer: str, name: str) -> No
         spark.sql(f"DROP TABLE {entry}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot.schema(stored))
     location = f"{snapshot.root}/{stored}" if column else next(iter(folders))
+    partitioning = f"PARTITIONED BY ({column})" if column else ""
     spark.sql(f"""
-        CREATE TABLE {entry} ({columns}) USING parquet {f"PARTITIONED BY ({column})" if column else ""}
+        CREATE TABLE {entry} ({columns}) USING parquet {partitioning}
         LOCATION {sql_literal(location)} COMMENT {sql_literal(DESCRIPTIONS[name])}""")
     if column and folders:
-        parts = (f"PARTITION ({column} = {v}) LOCATION {sql_literal(f)}" for f, v in folders.items())
+        parts = (
+            f"PARTITION ({column} = {value}) LOCATION {sql_literal(folder)}"
+            for folder, value in folders.items()
+        )
         spark.sql(f"ALTER TABLE {entry} ADD {' '.join(parts)}")
     spark.sql(f"ANALYZE TABLE {entry} COMPUTE STATISTICS FOR ALL COLUMNS")
     spark.sql(f"ALTER TABLE {entry} SET TBLPROPERTIES ('{CONTENTS}' = '{contents}')")

@@ -11,7 +11,9 @@ from grandstand.plans.warehouse import Warehouse
 from grandstand.scratch import scratch_scope
 from grandstand.sources.schemas import RAW_TABLES, Table
 
-REPORT_SCHEMA = "run_no int, table_name string, row_count bigint, retained boolean, rows_at_end bigint"
+REPORT_SCHEMA = (
+    "run_no int, table_name string, row_count bigint, retained boolean, rows_at_end bigint"
+)
 
 
 def publish_in_turn(

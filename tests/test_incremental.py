@@ -82,7 +82,10 @@ def test_moved_interaction_corrects_both_days_of_the_mart(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job_type, definition",
-    [(LateEventFact, "fact_late_event_merge"), (DailyContentMart, "daily_content_mart_incremental")],
+    [
+        (LateEventFact, "fact_late_event_merge"),
+        (DailyContentMart, "daily_content_mart_incremental"),
+    ],
 )
 def test_batch_that_comes_after_a_higher_one_still_counts(spark, tmp_path, job_type, definition):
     feed = [
@@ -117,7 +120,8 @@ def test_mart_writes_only_the_day_that_a_batch_touches(spark, tmp_path):
     after = job.open()
     for name in after:
         new_folders = set(after.folders(name)) - set(before.folders(name) if name in before else [])
-        assert {row.date_id for row in after.read_folders(name, new_folders).collect()} <= {20250306}
+        written = after.read_folders(name, new_folders).collect()
+        assert {row.date_id for row in written} <= {20250306}
     assert [row[2:4] for row in rows_of(job.result())] == [(1, 1), (2, 1), (1, 1)]
 
 

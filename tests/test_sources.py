@@ -74,7 +74,8 @@ def test_files_get_the_same_verdict_as_landed_records(spark, tmp_path, text):
     table = USERS if text in USER_RECORDS else TAGS
     reason, _ = (USER_RECORDS | TAG_RECORDS)[text] or (None, None)
     (tmp_path / "table.csv").write_text(f"header\n{text}\n")
-    refused = pytest.raises(MalformedInput) if reason in ("malformed", "bad_value") else nullcontext()
+    is_unreadable = reason in ("malformed", "bad_value")
+    refused = pytest.raises(MalformedInput) if is_unreadable else nullcontext()
     with refused, csv_files.reporting_malformed_records():
         rows = csv_files.read_csv(spark, str(tmp_path / "table.csv"), table)
         (required,) = rows.select(*table.required).collect()
@@ -139,7 +140,8 @@ def test_only_a_verified_export_replaces_the_earlier_one(spark, tmp_path, monkey
 
 def test_mixed_line_ends_are_read(spark, tmp_path: Path):
     path = tmp_path / "categories.csv"
-    path.write_bytes(b'a,"b\nb",c,d,e\r\n1,"x\r\ny",sport,,""\r\n2,y,team,1,\r\n3,z,team,1,x\n4,z,t,,x')
+    header = b'a,"b\nb",c,d,e\r\n'
+    path.write_bytes(header + b'1,"x\r\ny",sport,,""\r\n2,y,team,1,\r\n3,z,team,1,x\n4,z,t,,x')
     assert rows_of(csv_files.read_csv(spark, str(path), CATEGORIES)) == [
         (1, "x\r\ny", "sport", None, ""),
         (2, "y", "team", 1, None),

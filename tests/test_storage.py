@@ -167,7 +167,8 @@ def test_the_callers_tuning_is_left_alone(spark):
     session.conf.set(factor, "7")
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     configure(session)
-    assert (session.conf.get(factor), session.conf.get("spark.sql.session.timeZone")) == ("7", "UTC")
+    assert session.conf.get(factor) == "7"
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
 
 
 def test_a_cluster_must_name_a_shared_folder():

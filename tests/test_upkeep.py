@@ -25,7 +25,8 @@ from tests.support import (
 
 def test_compaction_report_matches_its_sql(spark, odd_site):
     days = queries.event_store_compaction(spark, odd_site)
-    assert_same_rows(days.drop("files_before", "files_after"), defined(odd_site, "stored_event_days"))
+    expected = defined(odd_site, "stored_event_days")
+    assert_same_rows(days.drop("files_before", "files_after"), expected)
     assert days.where("files_after <> 1 OR files_before < write_count").isEmpty()
 
 

@@ -73,7 +73,8 @@ def test_commands_answer_from_the_stored_marts(spark, warehouse, tmp_path):
     request.write_text('{"measures": ["interactions"], "first_day": "2025-12-29"}')
     commands = {"metrics": str(request), "report": "daily_interactions"}
     for command, subject in commands.items():
-        assert cli.main([command, subject, warehouse.root, "--output", f"{tmp_path}/{command}"]) == 0
+        output = ["--output", f"{tmp_path}/{command}"]
+        assert cli.main([command, subject, warehouse.root, *output]) == 0
     days = spark.read.parquet(f"{tmp_path}/report").where("date_id >= 20251229")
     assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == [(3,)]
     assert sum(day.interactions for day in days.collect()) == 3
