@@ -28,6 +28,8 @@ SELECT doc_id,
     NOT base_failed
         AND 10 * n_symbols <= n_words
         AND 100 * n_dup_lines <= 45 * len(lines)
+        AND 100 * len([1 FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]])
+            <= 40 * n_words
         AND 2 * len(regexp_extract_all(body, '[\p{L}\p{M}]')) >= word_chars
         AND 2 * len(regexp_extract_all(body, '\p{Lu}')) <= word_chars
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept

@@ -26,6 +26,7 @@ class TextMeasures:
     n_lines: Column
     n_dup_lines: Column
     n_repeat_words: Column
+    n_echoed_words: Column
 
 
 def measure(text: Column, words: Column | None = None) -> TextMeasures:
@@ -41,6 +42,7 @@ def measure(text: Column, words: Column | None = None) -> TextMeasures:
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, _repeats),
         "n_repeat_words": let(words, _words_in_repeated_windows),
+        "n_echoed_words": let(words, _equal_to_previous),
     }
     return TextMeasures(**{name: count.cast("long") for name, count in counts.items()})
 
@@ -53,6 +55,10 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _equal_to_previous(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """The words that lie in a window of `REPEAT_WINDOW_WORDS` which the text has twice or more."""
     width = REPEAT_WINDOW_WORDS

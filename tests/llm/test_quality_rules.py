@@ -21,6 +21,7 @@ JUNK = {
     "repeated_passages": " ".join(WORDS[:60] + WORDS[:20]),
     "many_symbols": " | ".join(WORDS),
     "repeated_lines": "\n".join(f"{word} {word}\nmenu\nback" for word in WORDS[:30]),
+    "stuttering": " ".join(word for word in WORDS for _ in range(3)),
     "few_letters": " ".join(map(str, range(1000, 1050))),
     "mostly_capitals": " ".join(WORDS).upper(),
     "short_words": " ".join(random.Random(1).choices("abcdefghijk", k=60)),
