@@ -12,12 +12,13 @@ from grandstand.analytics import (
     navigation,
     semantic,
     sketches,
+    tiles,
 )
 from grandstand.models.dimensions import date_dim
 from grandstand.models.star import Star
 from grandstand.models.users import user_dim_with_history
 from grandstand.scratch import materialize
-from grandstand.sources.schemas import USER_CHANGES
+from grandstand.sources.schemas import METRIC_REQUESTS, USER_CHANGES
 from grandstand.sources.snapshot import store_in_scratch
 
 
@@ -99,6 +100,12 @@ def semantic_metric_requests(
     return semantic.answer_all(star, requests)
 
 
+def stored_metric_requests(spark: SparkSession, source: str | Star) -> DataFrame:
+    """The answer to every stored dashboard request, or the reason why it has none."""
+    star = Star.of(spark, source)
+    return tiles.answer_tiles(star, star.staged(METRIC_REQUESTS))
+
+
 def daily_user_activity(spark: SparkSession, source: str | Star) -> DataFrame:
     """A stored mart of each user's sessions, items, seconds and completions per day."""
     mart = audience.daily_user_activity(Star.of(spark, source).interactions)

@@ -60,6 +60,8 @@ class MetricRequest:
         _require_known("measure", self.measures, MEASURES)
         _require_known("dimension", [*self.dimensions, *self.filters], DIMENSIONS)
         _require_known("grain", [self.grain] if self.grain else [], TIME_GRAINS)
+        if self.first_day and self.last_day and self.first_day > self.last_day:
+            raise ValueError("The first day lies after the last")
 
     @classmethod
     def from_json(cls, text: str) -> "MetricRequest":
@@ -70,7 +72,7 @@ class MetricRequest:
 
 
 def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
-    if unknown := [name for name in names if name not in known]:
+    if unknown := [repr(name) for name in names if name not in known]:
         raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")
 
 

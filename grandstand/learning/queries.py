@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.learning import (
     anomalies,
+    automation,
     churn,
     completion,
     forecast,
@@ -12,6 +13,7 @@ from grandstand.learning import (
     tagging,
 )
 from grandstand.models.star import Star
+from grandstand.sources.schemas import SCREENED_EVENTS, SESSION_REVIEWS
 
 
 def completion_prediction(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -55,3 +57,10 @@ def abnormal_traffic_impact(spark: SparkSession, source: str | Star) -> DataFram
     star = Star.of(spark, source)
     scores = anomalies.score_sessions(star.events, star.sessions)
     return anomalies.daily_impact(star.interactions, scores)
+
+
+def automated_session_prediction(spark: SparkSession, source: str | Star) -> DataFrame:
+    """Each session's chance of being a program, screened out or not, as learned from reviews."""
+    star = Star.of(spark, source)
+    events = star.events.union(star.staged(SCREENED_EVENTS))
+    return automation.predict_automation(events, star.staged(SESSION_REVIEWS))

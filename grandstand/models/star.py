@@ -84,8 +84,9 @@ class Star:
 
         No row is lost or repeated; what cannot be found is null.
         """
+        lacking = set(attributes) - set(rows.columns)
         for table, offered in ATTRIBUTES.items():
-            if wanted := [name for name in offered if name in attributes]:
+            if wanted := [name for name in offered if name in lacking]:
                 found = self.staged(table).select(table.key, *wanted)
                 if table is SESSIONS:
                     rows = _join_sessions(rows, found)

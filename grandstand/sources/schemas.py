@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -160,3 +162,30 @@ LANDING_RECORDS = Table(
     },
     key="record_id",
 )
+
+SCREENED_EVENTS = Table("screened_events", EVENTS.columns, key="event_id")
+
+SESSION_REVIEWS = Table(
+    "session_reviews",
+    {"review_id": BIGINT, "session_id": TEXT, "reviewed_ts": INSTANT, "verdict": TEXT},
+    key="review_id",
+    optional=("session_id", "verdict"),
+)
+
+_TEXTS = ArrayType(TEXT)
+
+METRIC_REQUESTS = Table(
+    "metric_requests",
+    {
+        "request_id": BIGINT,
+        "title": TEXT,
+        "measures": _TEXTS,
+        "dimensions": _TEXTS,
+        "filters": ArrayType(StructType().add("dimension", TEXT).add("allowed", _TEXTS)),
+        "grain": TEXT,
+        "date_from": DateType(),
+        "date_to": DateType(),
+    },
+    key="request_id",
+    optional=("dimensions", "filters", "grain", "date_from", "date_to"),
+)

@@ -24,6 +24,9 @@ INPUT_TABLES = (
     schemas.USER_CHANGES,
     schemas.CONTENT_UPDATES,
     schemas.LANDING_RECORDS,
+    schemas.SCREENED_EVENTS,
+    schemas.SESSION_REVIEWS,
+    schemas.METRIC_REQUESTS,
 )
 
 

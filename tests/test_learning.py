@@ -222,3 +222,12 @@ def test_impact_takes_out_exactly_the_abnormal_sessions(spark, sample_site):
     assert flagged
     impact = queries.abnormal_traffic_impact(spark, sample_site)
     assert_same_rows(impact, run_sql(sample_site, expected))
+
+
+def test_automated_sessions_are_recognised_among_held_out_reviews(spark, large_sample_site):
+    sessions = queries.automated_session_prediction(spark, large_sample_site)
+    judged = sessions.where("held_out AND is_automated IS NOT NULL")
+    outcomes = Counter(rows_of(judged.selectExpr("probability > 0.5", "is_automated")))
+    found = outcomes[True, True]
+    assert found / (found + outcomes[True, False]) > 0.8, outcomes
+    assert found / (found + outcomes[False, True]) > 0.7, outcomes

@@ -6,9 +6,11 @@ import pytest
 
 from grandstand.analytics.measures import STANDARD
 from grandstand.analytics.semantic import DASHBOARD, MetricRequest, answer, answer_all
+from grandstand.analytics.tiles import answer_tiles
 from grandstand.definitions import expand
 from grandstand.models.star import Star
-from tests.support import assert_same_rows, defined, rows_of, run_sql
+from grandstand.sources.schemas import METRIC_REQUESTS
+from tests.support import assert_same_rows, defined, raw, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,20 @@ def test_several_requests_share_one_long_table(tiny):
 def test_unknown_names_are_refused(fields):
     with pytest.raises(ValueError):
         MetricRequest(**fields)
+
+
+def test_faulty_tiles_do_not_spoil_the_others(spark, tiny_site):
+    teams = [("team_name", ["Gulls", "Otters", None]), None, ("team_name", ["Otters", "Gulls"])]
+    stored = [
+        (1, "twice", ["total_seconds"] * 2, None, [*teams, ("city", None)], None, None, None),
+        (2, "nowhere", ["interactions"], ["city"], [("city", [])], "day", None, None),
+        (3, "unnamed", [None], [], [], None, None, None),
+        (4, "reversed", ["interactions"], [], [], None, date(2025, 1, 2), date(2025, 1, 1)),
+    ]
+    tiles = answer_tiles(Star.from_folder(spark, tiny_site), raw(spark, METRIC_REQUESTS, stored))
+    assert rows_of(tiles.selectExpr("request_id", "value", "problem IS NOT NULL")) == [
+        (1, 50, False),
+        (2, None, False),
+        (3, None, True),
+        (4, None, True),
+    ]
