@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grandstand.operators.graphs import connected_components
 from grandstand.scratch import materialize
@@ -19,7 +18,7 @@ def link_components(links: DataFrame) -> DataFrame:
     which spares the distributed search most of its passes.
     """
     links = materialize(links.select("source", "target"))
-    shares = links.repartition(links.count() // LINKS_PER_TASK + 1, F.least("source", "target"))
+    shares = links.repartition(links.count() // LINKS_PER_TASK + 1, "source", "target")
     return connected_components(shares.mapInArrow(_stars, "source long, target long"))
 
 
