@@ -114,17 +114,14 @@ def _with_repeats(documents: DataFrame, min_bytes: int) -> DataFrame:
         strings = rows.select("id", data, F.lit(1).cast("long").alias("copies"))
         anchor_bytes = max(LOAD_BYTES, min(ANCHOR_BYTES, min_bytes // 2))
         long_enough = strings.where(F.length("data") >= min_bytes)
-        spans = _repeated_spans(long_enough, min_bytes, anchor_bytes)
-        in_order = spans.groupBy("id").agg(_sorted_list("start", "end").alias("spans"))
-        repeats = _merged(F.col("spans"), lambda one, next_one: next_one["start"] <= one["end"])
-        found = keep(in_order.select("id", repeats.alias("repeats")))
+        found = keep(_repeats_in(long_enough, min_bytes, anchor_bytes))
     repeats = F.coalesce("repeats", F.array().cast(_SPANS)).alias("repeats")
     # The spans grow with the corpus and compress too well for their files to tell their size.
     return rows.join(found.hint("shuffle_hash"), "id", "left").select("row", repeats)
 
 
-def _repeated_spans(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Runs of repeated windows as `id`, `start` and `end`, in strings that have `copies` each."""
+def _repeats_in(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """The `repeats` of each `id` that has any, among strings of `data` with `copies` each."""
     regions = materialize(_regions(strings, min_bytes, anchor_bytes))
     distinct = materialize(
         regions.groupBy("route", "digest", "data")
@@ -136,14 +133,17 @@ def _repeated_spans(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
     n_blocks = max((all_bytes or 0) // BLOCK_BYTES, shuffle_partitions(strings.sparkSession))
     if anchor_bytes < min_bytes and (largest or 0) > MAX_ROUTE_BYTES:
         crowded = materialize(loads.where(F.col("load") > MAX_ROUTE_BYTES))
-        refined = _repeated_spans(distinct.join(crowded, "route", "semi"), min_bytes, min_bytes)
+        refined = _repeats_in(distinct.join(crowded, "route", "semi"), min_bytes, min_bytes)
         found = _search(distinct.join(crowded, "route", "anti"), n_blocks, min_bytes)
-        found = found.union(materialize(refined))
+        found = found.union(materialize(refined).select("id", F.inline("repeats")))
     else:
         found = _search(distinct, n_blocks, min_bytes)
     by_content = found.join(distinct.select("id", "digest"), "id").drop("id")
     placed = regions.select("id", "offset", "digest").join(by_content, "digest")
-    return placed.selectExpr("id", "offset + start AS start", "offset + end AS end")
+    spans = placed.selectExpr("id", "offset + start AS start", "offset + end AS end")
+    in_order = spans.groupBy("id").agg(_sorted_list("start", "end").alias("spans"))
+    repeats = _merged(F.col("spans"), lambda span, next_span: next_span["start"] <= span["end"])
+    return in_order.select("id", repeats.alias("repeats"))
 
 
 def _regions(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
