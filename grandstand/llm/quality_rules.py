@@ -53,10 +53,13 @@ def standard_rules(counts: TextMeasures) -> dict[str, Column]:
     }
 
 
-def estimate_rules(
-    documents: DataFrame, rules: Rules, sample_rows: int = SAMPLE_ROWS, seed: int = 0
-) -> list[RuleEstimate]:
-    """Try every rule on about `sample_rows` documents, and list the most worthwhile first.
+def sample_of(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -> DataFrame:
+    """About `sample_rows` of the documents, drawn evenly from all of them."""
+    return documents.sample(min(1.0, sample_rows / max(documents.count(), 1)), seed)
+
+
+def estimate_rules(sample: DataFrame, rules: Rules) -> list[RuleEstimate]:
+    """Try every rule on every row of the sample, and list the most worthwhile first.
 
     Rules are timed by the executor's own clock, read between them on each row. Every rule is
     credited with half a rejection, so that those which reject nothing are ordered by cost.
@@ -65,8 +68,7 @@ def estimate_rules(
     readings = [clock]
     for rejects in rules.values():
         readings += [F.coalesce(rejects.cast("long"), F.lit(0)), clock]
-    fraction = min(1.0, sample_rows / max(documents.count(), 1))
-    trials = documents.sample(fraction, seed).select(F.array(*readings).alias("trial"))
+    trials = sample.select(F.array(*readings).alias("trial"))
     trial = F.col("trial")
     figures = [
         F.struct(
@@ -87,26 +89,30 @@ def cascade(rules: Rules, order: Sequence[RuleEstimate]) -> Column:
 
 
 def judge_quality(
-    documents: DataFrame, rules: Rules | None = None, sample_rows: int = SAMPLE_ROWS
+    documents: DataFrame, rules: Rules | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
     """All documents with `rejected_by`: the name of a rule that rejects them, or null if none does.
 
     `rules` maps names to conditions on the documents' columns, by default the standard rules on
     `text`. A condition that is null does not reject. Where several rules would reject a document,
-    the one named depends on the measured order.
+    the one named depends on the order measured on the `sample`, by default `sample_of` them. Spark
+    samples after computing all columns, so if some are costly, pass a sample drawn before that.
 
     A null or empty text has too few words, and a long one is measured whole. Every row is judged
     alone, whatever its id and however often it is repeated. A column named `rejected_by` is
     replaced, and an empty table stays empty.
     """
-    rules = standard_rules(measure(document_text())) if rules is None else rules
-    order = estimate_rules(documents, rules, sample_rows)
-    return documents.withColumn("rejected_by", cascade(rules, order))
+    return documents.withColumn("rejected_by", _fitted_cascade(documents, rules, sample))
 
 
 def filter_quality(
-    documents: DataFrame, rules: Rules | None = None, sample_rows: int = SAMPLE_ROWS
+    documents: DataFrame, rules: Rules | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
     """The documents that `judge_quality` would not reject, with their columns unchanged."""
+    return documents.where(_fitted_cascade(documents, rules, sample).isNull())
+
+
+def _fitted_cascade(documents: DataFrame, rules: Rules | None, sample: DataFrame | None) -> Column:
     rules = standard_rules(measure(document_text())) if rules is None else rules
-    return documents.where(cascade(rules, estimate_rules(documents, rules, sample_rows)).isNull())
+    sample = sample_of(documents) if sample is None else sample
+    return cascade(rules, estimate_rules(sample, rules))

@@ -17,7 +17,7 @@ from grandstand.llm.license_templates import BASE_PHRASES
 from grandstand.llm.licenses import scan_licenses
 from grandstand.llm.mixing import copies_per_row, plan_mix
 from grandstand.llm.packing import pack_sequences
-from grandstand.llm.quality_rules import base_rules, judge_quality, standard_rules
+from grandstand.llm.quality_rules import base_rules, judge_quality, sample_of, standard_rules
 from grandstand.llm.repeats import find_repeats, kept_bytes
 from grandstand.llm.sharding import assign_shards, equal_weights, rendezvous_shard
 from grandstand.llm.text_measures import measure
@@ -127,14 +127,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, and whether the cascade of quality rules keeps it."""
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     counts = measure(F.col("text"), F.col("words"))
-    measured = (
-        read_texts(spark, folder)
-        .withColumn("words", words_of(F.col("text")))
-        .withColumns({name: getattr(counts, name) for name in reported})
-    )
+    columns = {name: getattr(counts, name) for name in reported}
+
+    def measured(texts: DataFrame) -> DataFrame:
+        return texts.withColumn("words", words_of(F.col("text"))).withColumns(columns)
+
     # The rules read the reported counts instead of computing them again.
     counts = replace(counts, **{name: F.col(name) for name in reported})
-    return judge_quality(measured, standard_rules(counts)).select(
+    texts = read_texts(spark, folder)
+    judged = judge_quality(measured(texts), standard_rules(counts), measured(sample_of(texts)))
+    return judged.select(
         "doc_id",
         *reported,
         reduce(or_, base_rules(counts).values()).alias("base_failed"),

@@ -9,6 +9,7 @@ from grandstand.llm.quality_rules import (
     estimate_rules,
     filter_quality,
     judge_quality,
+    sample_of,
 )
 from tests.llm.corpora import documents, numbered, odd_rows, prose, run_sql, write_corpus
 from tests.support import assert_same_rows, assert_same_table, physical_plan, rows_of
@@ -50,10 +51,10 @@ def test_report_equals_its_sql(spark, tmp_path):
 
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
-    rows = spark.range(3000, numPartitions=1)
+    sample = sample_of(spark.range(3000, numPartitions=1), 300)
     slow_id = F.length(F.sha2(F.repeat(F.col("id").cast("string"), 200_000), 512)) * 0 + F.col("id")
     rules = {"slow": slow_id % 10 < 6, "idle": F.col("id") < 0, "keen": F.col("id") % 2 == 0}
-    estimates = {estimate.name: estimate for estimate in estimate_rules(rows, rules, 300)}
+    estimates = {estimate.name: estimate for estimate in estimate_rules(sample, rules)}
     assert next(iter(estimates)) == "keen"
     assert 0.5 < estimates["slow"].rejected < 0.7 and estimates["idle"].rejected < 0.01
     assert estimates["slow"].nanoseconds > 3 * estimates["keen"].nanoseconds
