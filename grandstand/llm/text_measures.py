@@ -62,8 +62,10 @@ def _equal_to_previous(words: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """The words that lie in a window of `REPEAT_WINDOW_WORDS` which the text has twice or more."""
     width = REPEAT_WINDOW_WORDS
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+
+    def window_at(start: Column) -> Column:
+        # Inside a lambda, `slice` would copy all words for every window.
+        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
 
     def numbered(text: Column, at: Column) -> Column:
         return F.struct(text.alias("text"), at.alias("at"))
@@ -72,6 +74,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         repeated = let(F.sort_array(F.transform(windows, numbered)), _places_with_equal_neighbour)
         return F.when(_repeats(windows) > 0, let(repeated, _covered_by_windows)).otherwise(0)
 
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
     return F.when(F.size(words) > width, let(windows, covered_words)).otherwise(0)
 
 
