@@ -60,22 +60,33 @@ def _equal_to_previous(words: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """The words that lie in a window of `REPEAT_WINDOW_WORDS` which the text has twice or more."""
+    """The words that lie in a window of `REPEAT_WINDOW_WORDS` which the text has twice or more.
+
+    Hashes show cheaply that most texts have no such window. The others are compared by spelling.
+    """
     width = REPEAT_WINDOW_WORDS
 
     def window_at(start: Column) -> Column:
         # Inside a lambda, `slice` would copy all words for every window.
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(text.alias("text"), start.alias("at"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
+    repeated = let(F.sort_array(windows), _places_with_equal_neighbour)
+    may_repeat = (F.size(words) > width) & (let(_window_hashes(words, width), _repeats) > 0)
+    return F.when(may_repeat, let(repeated, _covered_by_windows)).otherwise(0)
 
-    def numbered(text: Column, at: Column) -> Column:
-        return F.struct(text.alias("text"), at.alias("at"))
 
-    def covered_words(windows: Column) -> Column:
-        repeated = let(F.sort_array(F.transform(windows, numbered)), _places_with_equal_neighbour)
-        return F.when(_repeats(windows) > 0, let(repeated, _covered_by_windows)).otherwise(0)
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, made from those of two half windows."""
+    if width == 1:
+        return words
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
-    return F.when(F.size(words) > width, let(windows, covered_words)).otherwise(0)
+    def paired(halves: Column) -> Column:
+        later_halves = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later_halves, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), paired)
 
 
 def _places_with_equal_neighbour(by_text: Column) -> Column:
