@@ -7,17 +7,20 @@ order changes what the filter costs, never which documents it keeps. No Python r
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.columns import document_text
+from grandstand.llm.columns import document_text, words_of
 from grandstand.llm.text_measures import TextMeasures, measure
 
 SAMPLE_ROWS = 2000
 
 Rules = Mapping[str, Column]
 
+_WORDS = f"words_{uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class RuleEstimate:
@@ -102,17 +105,26 @@ def judge_quality(
     alone, whatever its id and however often it is repeated. A column named `rejected_by` is
     replaced, and an empty table stays empty.
     """
-    return documents.withColumn("rejected_by", _fitted_cascade(documents, rules, sample))
+    prepared, verdict = _fitted_cascade(documents, rules, sample)
+    return prepared.withColumn("rejected_by", verdict).drop(_WORDS)
 
 
 def filter_quality(
     documents: DataFrame, rules: Rules | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
     """The documents that `judge_quality` would not reject, with their columns unchanged."""
-    return documents.where(_fitted_cascade(documents, rules, sample).isNull())
+    prepared, verdict = _fitted_cascade(documents, rules, sample)
+    return prepared.where(verdict.isNull()).drop(_WORDS)
 
 
-def _fitted_cascade(documents: DataFrame, rules: Rules | None, sample: DataFrame | None) -> Column:
-    rules = standard_rules(measure(document_text())) if rules is None else rules
+def _fitted_cascade(
+    documents: DataFrame, rules: Rules | None, sample: DataFrame | None
+) -> tuple[DataFrame, Column]:
+    """The documents with all that the rules need, and the cascade over them."""
     sample = sample_of(documents) if sample is None else sample
-    return cascade(rules, estimate_rules(sample, rules))
+    if rules is None:
+        # As the output of a generator, the words are split once and not again inside every rule.
+        words = F.explode_outer(F.array(words_of(document_text())))
+        documents, sample = documents.withColumn(_WORDS, words), sample.withColumn(_WORDS, words)
+        rules = standard_rules(measure(document_text(), F.col(_WORDS)))
+    return documents, cascade(rules, estimate_rules(sample, rules))

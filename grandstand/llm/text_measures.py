@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grandstand.llm.columns import WORD, let, total, words_of
+from grandstand.llm.columns import WORD, let, total
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
@@ -29,9 +29,8 @@ class TextMeasures:
     n_echoed_words: Column
 
 
-def measure(text: Column, words: Column | None = None) -> TextMeasures:
-    """The measures of a text that is not null. Pass its `words` if they are already split."""
-    words = words_of(text) if words is None else words
+def measure(text: Column, words: Column) -> TextMeasures:
+    """The measures of a text that is not null, and that has been split into `words`."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
