@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from grandstand.llm.batches import binary_array, bytes_and_offsets
@@ -16,7 +17,7 @@ from grandstand.llm.batches import binary_array, bytes_and_offsets
 ID_BYTES = 4
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
-WORDS_PER_CALL = 2048
+TEXTS_PER_CALL = 2048
 
 # Holds every kind of place at which `_word_starts` cuts, and look-alikes at which it does not.
 PROBE_TEXT = "It's a test, of the cuts.\nÉté: (один)  two;\n\n3 4.5 \n x  y... don't! New York?\n"
@@ -40,47 +41,51 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = PROBE_TEXT.encode()
-        self._splits_words = self._by_words(pa.array([probe])).to_pylist() == self._ids([probe])
+        self._words = self._word_ids = pa.array([], pa.binary())
+        probe = pa.array([PROBE_TEXT.encode()])
+        self._splits_words = self._by_words(probe) == self._tokenized(probe)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """The ids of each text, followed by `end_id`. No text may be null."""
-        ids = _values(self._by_words(texts)) if self._splits_words else self._ids(_values(texts))
+        ids = self._by_words(texts) if self._splits_words else self._tokenized(texts)
         end = end_id.to_bytes(ID_BYTES, "little")
-        return [text_ids + end for text_ids in ids]
+        return [text_ids + end for text_ids in _values(ids)]
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_and_offsets(texts)
         starts = _word_starts(data, offsets)
         words = binary_array(data, starts).dictionary_encode()
-        word_ids = pa.array(self._look_up(_values(words.dictionary)), pa.large_binary())
-        ids, id_offsets = bytes_and_offsets(word_ids.take(words.indices))
+        ids, id_offsets = bytes_and_offsets(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, id_offsets[np.searchsorted(starts, offsets)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest arrivals are the ones to forget.
-            for _ in range(min(len(self._known), len(missing))):
-                self._known.popitem()
-        for place, ids in zip(missing, self._ids([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = ids
-        return found
-
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        ids = []
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            part = [text.decode(errors="replace") for text in texts[first : first + WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._tokenized(new_words)
+        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Frequent words are met early, so the latest arrivals are the ones that make room."""
+        is_short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED_WORD)
+        staying = max(REMEMBERED_WORDS - len(words), 0)
+        self._words = pa.concat_arrays([self._words[:staying], words.filter(is_short)])
+        self._word_ids = pa.concat_arrays([self._word_ids[:staying], ids.filter(is_short)])
+
+    def _tokenized(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            part = _values(texts.slice(first, TEXTS_PER_CALL))
+            spellings = [text.decode(errors="replace") for text in part]
+            encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
             lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            offsets = lists.offsets.to_numpy() * ID_BYTES
-            ids += _values(binary_array(lists.values.to_numpy(), offsets))
-        return ids
+            parts.append(binary_array(lists.values.to_numpy(), lists.offsets.to_numpy() * ID_BYTES))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
