@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 from grandstand.functions.text import sql_literal
 
 KEY_HASH = "key_hash"
+# A catalog entry is cleared of freed writes once it lists this many that are not current.
+MAX_OUTDATED_WRITES = 64
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """A bucket is read by one task, so there is one per core, unless shuffles use fewer."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -51,12 +59,13 @@ class BucketedFolder:
     def scan(self, writes: Mapping[str, Sequence[int | None]]) -> DataFrame:
         """The rows, with their `key_hash`, in the given partitions of each write."""
         name = self._catalog_entry()
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        if {f"write={write}" for write in writes} - {row[0].partition("/")[0] for row in listed}:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        listed = {row[0].partition("/")[0].removeprefix("write=") for row in partitions}
+        if writes.keys() - listed or len(listed - writes.keys()) > MAX_OUTDATED_WRITES:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         tests = [f"write = '{write}'" for write in writes]
         if self.partition_by:
-            values = (", ".join(map(str, partitions)) for partitions in writes.values())
+            values = (", ".join(map(str, current)) for current in writes.values())
             tests = [f"{test} AND {self.partition_by} IN ({v})" for test, v in zip(tests, values)]
         return self.spark.table(name).where(" OR ".join(tests)).select(*self.schema.names, KEY_HASH)
 

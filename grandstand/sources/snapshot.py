@@ -23,7 +23,7 @@ from grandstand.files import Files, OwnPath
 from grandstand.operators.frames import literal_rows
 from grandstand.scratch import scratch_folder
 from grandstand.session import configure
-from grandstand.sources.buckets import KEY_HASH, BucketedFolder, join_by_key, key_hash
+from grandstand.sources.buckets import KEY_HASH, BucketedFolder, bucket_count, join_by_key, key_hash
 
 # Per root, what this process has written and not yet freed, with the version it was written on.
 _own_paths: dict[str, dict[OwnPath, int]] = defaultdict(dict)
@@ -106,12 +106,12 @@ class Snapshot:
         partition_by: str | None = None,
         bucket_by: Sequence[str] = (),
     ) -> None:
-        """Start a table afresh, without rows. It gets a bucket for each shuffle partition."""
+        """Start a table afresh, without rows."""
         self._tables[name] = {
             "schema": schema.toNullable().jsonValue(),
             "partition_by": partition_by,
             "bucket_by": list(bucket_by),
-            "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            "buckets": bucket_count(self.spark),
             "folders": {},
         }
 
