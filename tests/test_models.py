@@ -50,7 +50,7 @@ def test_sum_beyond_32_bits_fails_the_fact_but_not_the_reports(spark):
 
 def test_high_water_filter_reaches_the_scan(star):
     stored = fact.interaction_fact(star.events.where("event_id <= 2"))
-    newer = fact.after_high_water(star.events, stored)
+    newer = fact.after_high_water(star.events, fact.mark_micros(stored))
     assert "GreaterThan(event_ts" in physical_plan(newer)
     assert rows_of(newer.select("event_id")) == [(3,), (4,), (5,)]
 
