@@ -141,11 +141,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
 
 def scan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records, with each file read from front to back by one task."""
+    """All records in their stored order, read by as many tasks as there are files."""
     index = read_index(spark, folder)
     n_files = index.select("file").distinct().count()
-    by_file = index.repartition(max(1, n_files), "file").sortWithinPartitions("file", "offset")
-    return read_records(by_file, folder)
+    in_order = index.repartitionByRange(max(1, n_files), "start").sortWithinPartitions("start")
+    return read_records(in_order, folder)
 
 
 def _records_folder(folder: str) -> tuple[fs.FileSystem, str]:
