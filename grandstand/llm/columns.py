@@ -1,8 +1,8 @@
-"""Column expressions that the corpus operators share."""
+"""The columns and keys of documents, and expressions that the corpus operators share."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -23,6 +23,17 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(document_text()).alias("text_hash"))
 
 
+def rows_by_key(documents: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """One document per `key` as the struct `row`, left-joined to a stored `table` with that key.
+
+    The texts are shuffled once. That takes a key of exactly the stored type, since Spark would
+    otherwise cast it for the join and shuffle them again.
+    """
+    key = key.cast(table.schema["key"].dataType).alias("key")
+    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(table.hint("shuffle_hash"), "key", "left")
+
+
 def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.columns import document_key, floor_div
+from grandstand.llm.columns import document_key, floor_div, rows_by_key
 from grandstand.llm.components import link_components
 from grandstand.llm.runtime import ship_library, working_tables
 from grandstand.llm.shingles import PARITY_WORDS, ordered_sets
@@ -73,8 +73,8 @@ def drop_near_duplicates(
     Of rows that agree in id and text only one stays, even if they have no words.
     """
     later = _grouped(documents, shingle_words, threshold).where(F.col("key") != F.col("first"))
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(later, "key", "anti").select("row.*")
+    rows = rows_by_key(documents, document_key(), later.select("key", F.lit(True).alias("goes")))
+    return rows.where(F.col("goes").isNull()).select("row.*")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

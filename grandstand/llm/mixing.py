@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.llm import cube
-from grandstand.llm.columns import document_key, document_text, floor_div, word_count
+from grandstand.llm.columns import document_key, document_text, floor_div, rows_by_key, word_count
 from grandstand.llm.runtime import ship_library, working_tables
 from grandstand.operators.frames import union_all
 from grandstand.scratch import materialize
@@ -86,8 +86,7 @@ def mix_sources(
     rows that agree in id, source and text, any one stands for all.
     """
     plan = plan_mix(documents, weight, volume, max_repeats, seed)
-    rows = documents.select(_mix_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    taken = rows.join(plan.where(F.col("copies") > 0).select("key", "copies"), "key")
+    taken = rows_by_key(documents, _mix_key(), plan.select("key", "copies")).where("copies > 0")
     copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return copies.sortWithinPartitions(F.xxhash64(F.lit(seed), "key", "copy")).select("row.*")
 

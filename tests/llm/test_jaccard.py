@@ -5,7 +5,7 @@ from itertools import combinations
 from grandstand.llm import jaccard, plain_sql, queries
 from grandstand.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpora import documents, numbered, odd_rows, prose, run_sql, write_corpus
-from tests.support import assert_same_rows, assert_same_table, rows_of
+from tests.support import assert_same_rows, assert_same_table, physical_plan, rows_of
 
 
 def shingle_set(text: str | None, width: int) -> set:
@@ -78,4 +78,5 @@ def test_one_document_of_each_group_stays(spark):
     staying = [(3, text + " end", "a"), (4, other, "b"), (4, prose(3, 50), "b"), (6, None, None)]
     going = [(5, text, "c"), (None, text, None), staying[1], (9, other + " more", "d")]
     kept = drop_near_duplicates(documents(spark, going + staying))
+    assert physical_plan(kept).count("Exchange") == 2
     assert_same_rows(kept, documents(spark, staying))

@@ -6,7 +6,7 @@ import pytest
 from grandstand.llm import cube, mixing, queries
 from grandstand.llm.mixing import mix_sources, plan_mix, weights_by_name
 from tests.llm.corpora import documents, odd_rows, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -75,6 +75,7 @@ def test_mix_repeats_whole_documents_as_planned_in_any_order(spark):
     given = documents(spark, rows)
     mixed = mix_sources(given, weights)
     assert mixed.columns == given.columns
+    assert physical_plan(mixed).count("Exchange") == 2
     assert set(rows_of(mixed)) <= set(rows_of(given))
     planned = Counter()
     for row in plan_mix(documents(spark, rows[::-1]).repartition(3), weights).collect():
