@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANK = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is just the ASCII space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def document_id() -> Column:

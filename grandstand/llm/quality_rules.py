@@ -49,7 +49,7 @@ def standard_rules(counts: TextMeasures) -> dict[str, Column]:
         "many_symbols": 10 * counts.n_symbols > counts.n_words,
         "repeated_lines": 100 * counts.n_dup_lines > 45 * counts.n_lines,
         "stuttering": 100 * counts.n_echoed_words > 40 * counts.n_words,
-        "few_letters": 2 * counts.n_letters < counts.word_chars,
+        "few_letters": 2 * counts.n_non_letters > counts.word_chars,
         "mostly_capitals": 2 * counts.n_capitals > counts.word_chars,
         "short_words": counts.word_chars < 2 * counts.n_words,
         "long_words": counts.word_chars > 15 * counts.n_words,

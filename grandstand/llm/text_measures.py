@@ -1,5 +1,6 @@
 """Counts that describe the make-up of a text, as built-in column expressions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -21,7 +22,7 @@ class TextMeasures:
     n_words: Column
     word_chars: Column
     n_symbols: Column
-    n_letters: Column
+    n_non_letters: Column
     n_capitals: Column
     n_lines: Column
     n_dup_lines: Column
@@ -36,7 +37,7 @@ def measure(text: Column, words: Column) -> TextMeasures:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": _characters_matching(text, SYMBOLS),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_non_letters": _characters_matching(text, r"[^\p{L}\s\p{M}]"),
         "n_capitals": _characters_matching(text, r"\p{Lu}"),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, _repeats),
@@ -47,7 +48,7 @@ def measure(text: Column, words: Column) -> TextMeasures:
 
 
 def _characters_matching(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
+    return F.regexp_count(text, F.lit(characters))
 
 
 def _repeats(values: Column) -> Column:
@@ -61,7 +62,7 @@ def _equal_to_previous(words: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """The words that lie in a window of `REPEAT_WINDOW_WORDS` which the text has twice or more.
 
-    Hashes show cheaply that most texts have no such window. The others are compared by spelling.
+    Hashes show cheaply that most windows have no twin. The others are compared by spelling.
     """
     width = REPEAT_WINDOW_WORDS
 
@@ -70,10 +71,13 @@ def _words_in_repeated_windows(words: Column) -> Column:
         text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
         return F.struct(text.alias("text"), start.alias("at"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
-    repeated = let(F.sort_array(windows), _places_with_equal_neighbour)
-    may_repeat = (F.size(words) > width) & (let(_window_hashes(words, width), _repeats) > 0)
-    return F.when(may_repeat, let(repeated, _covered_by_windows)).otherwise(0)
+    def covered(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_alike(hashes), window_at)
+        repeated = F.sort_array(_twins(suspects, lambda window: window["text"])["at"])
+        return F.when(_repeats(hashes) > 0, let(repeated, _covered_by_windows)).otherwise(0)
+
+    n_windows = F.greatest(F.size(words) - width + 1, F.lit(0))
+    return let(F.slice(_window_hashes(words, width), 1, n_windows), covered)
 
 
 def _window_hashes(words: Column, width: int) -> Column:
@@ -88,12 +92,24 @@ def _window_hashes(words: Column, width: int) -> Column:
     return let(_window_hashes(words, width - width // 2), paired)
 
 
-def _places_with_equal_neighbour(by_text: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = F.get(by_text, rank - 1), F.get(by_text, rank + 1)
-        return window["text"].isin(before["text"], after["text"])
+def _places_of_alike(hashes: Column) -> Column:
+    """The places of the hashes whose lower half occurs twice. Numbers sort faster than structs."""
+    tagged = F.transform(hashes, lambda value, place: F.shiftleft(value, 32) + place)
+    alike = _twins(tagged, lambda value: F.shiftright(value, 32))
+    return F.transform(alike, lambda value: value.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that agree with another in the part by which they are sorted first."""
+
+    def beside_their_like(in_order: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = F.get(in_order, rank - 1), F.get(in_order, rank + 1)
+            return leading_part(value).isin(leading_part(before), leading_part(after))
+
+        return F.filter(in_order, has_twin)
 
-    return F.sort_array(F.filter(by_text, has_twin)["at"])
+    return let(F.sort_array(values), beside_their_like)
 
 
 def _covered_by_windows(starts: Column) -> Column:

@@ -45,7 +45,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 def test_report_equals_its_sql(spark, tmp_path):
     draw = random.Random(3)
     loops = [draw.choice(" \n").join(draw.choices(["ab", "ab", "ba#"], k=n)) for n in range(70)]
-    folder = write_corpus(tmp_path, numbered([*JUNK.values(), *loops]) + odd_rows())
+    spaced = [gap.join(WORDS) for gap in "\t\v\f\r\x1c\x85\xa0\u2003\u2028\u3000"]
+    folder = write_corpus(tmp_path, numbered([*JUNK.values(), *loops, *spaced]) + odd_rows())
     report = queries.quality_verdicts(spark, folder).toArrow()
     assert_same_table(report, run_sql(folder, plain_sql.QUALITY_VERDICTS))
 
