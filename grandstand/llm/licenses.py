@@ -19,6 +19,8 @@ from grandstand.operators.frames import literal_rows
 
 # Runs of digits, lower-case ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words in a lower-cased text, spelt so that Java finds them several times faster.
+_JAVA_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # The template k-grams are broadcast, so their number is limited.
 MAX_TEMPLATE_WORDS = 500_000
 
@@ -85,7 +87,8 @@ def _template_grams(
 
 def _document_grams(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
     lowered = F.translate(document_text(), string.ascii_uppercase, string.ascii_lowercase)
-    split = documents.select(document_key().alias("key"), words_of(lowered, WORD).alias("words"))
+    words = words_of(lowered, _JAVA_WORD)
+    split = documents.select(document_key().alias("key"), words.alias("words"))
     places = split.withColumn("n_words", F.size("words").cast("long")).select(
         "*", F.posexplode_outer("words").alias("word", "spelling")
     )
