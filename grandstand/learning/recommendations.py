@@ -38,6 +38,10 @@ MIN_LIFT = 2
 # The topic that every item has and that interests every user, with a lift of 1.
 ANYTHING = ""
 
+# Every user tries the top of that topic's chart, so each of these positions is spread over tasks.
+HOT_POSITIONS = 100
+SALTS = 256
+
 POSITIONS_PER_BLOCK = 10_000
 PAIR = ["user_id", "content_id"]
 
@@ -66,8 +70,7 @@ def recommend(history: DataFrame, content: DataFrame, today: Column, k: int = 10
     topics = content.select("content_id", topic.alias("topic"))
     charts = _topic_charts(seen, topics)
     scored = (
-        _positions_to_try(_interests(seen, topics, charts), k)
-        .join(charts, ["topic", "position"])
+        _with_chart_entries(_positions_to_try(_interests(seen, topics, charts), k), charts)
         .groupBy(*PAIR)
         .agg(F.max(F.col("weight") * F.col("trend")).alias("score"))
         .join(seen, PAIR, "left_anti")
@@ -123,3 +126,12 @@ def _positions_to_try(interests: DataFrame, k: int) -> DataFrame:
         .repartition("user_id", "topic", "first")
         .withColumn("position", F.explode(F.sequence("first", last)))
     )
+
+
+def _with_chart_entries(tries: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each try with the item at its position. Hot entries are repeated once for every salt."""
+    is_hot = (F.col("topic") == ANYTHING) & (F.col("position") <= HOT_POSITIONS)
+    salts = F.when(is_hot, SALTS).otherwise(1)
+    entries = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = tries.withColumn("salt", F.pmod(F.hash("user_id"), salts))
+    return salted.join(entries, ["topic", "position", "salt"])
