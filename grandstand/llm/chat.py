@@ -15,6 +15,7 @@ from grandstand.llm.columns import document_text, floor_div, total
 SYSTEM, ASSISTANT = "system", "assistant"
 MARKER_TOKENS = 4
 TURNS_PER_SLICE_BITS = 12
+CELLS_PER_BAND = 64
 # Up to four letters, or any other visible character: about what a subword vocabulary gives.
 TOKEN_ESTIMATE = r"\p{L}{1,4}|\S"
 
@@ -53,14 +54,12 @@ def format_chats(
         document_text(),
         (F.greatest(text_tokens.cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
     )
-    slices = _slices(rows)
-    spans = _spans(_laid_out(rows, slices), budget, history)
-    system_turns = slices.where((F.col("turns_before") == 0) & (F.col("system_tokens") > 0)).select(
-        "conversation", _turn(F.col("opening"), is_new=F.lit(False)).alias("system")
-    )
+    slices = _with_cell_size(_slices(rows), budget, history)
+    spans = _spans(_offers(_laid_out(rows, slices)))
     retains = F.col("system").isNotNull() & (F.col("first_turn") > 0)
     shown = F.when(retains, F.array_prepend("turns", F.col("system"))).otherwise(F.col("turns"))
-    return _rendered(spans.join(system_turns, "conversation", "left").withColumn("turns", shown))
+    windows = spans.join(_system_turns(slices), ["conversation", "band"], "left")
+    return _rendered(windows.withColumn("turns", shown))
 
 
 def _slices(rows: DataFrame) -> DataFrame:
@@ -85,6 +84,27 @@ def _slices(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_cell_size(slices: DataFrame, budget: int, history: int) -> DataFrame:
+    """Add a window's `room` beside the system turn, and the `stride` that history leaves of it."""
+    room, fits_whole = F.col("room"), F.col("fits_whole")
+    allowance = F.when(fits_whole, 0).otherwise(F.least(F.lit(history), floor_div(room, 2)))
+    return (
+        slices.withColumn("fits_whole", F.col("all_tokens") <= budget)
+        .withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(max(budget // 4, 1))))
+        .withColumn("stride", room - allowance)
+    )
+
+
+def _system_turns(slices: DataFrame) -> DataFrame:
+    """The `system` turn of each conversation that needs several windows, once for every `band`."""
+    last_band = floor_div(F.col("all_tokens"), F.col("stride") * CELLS_PER_BAND)
+    return slices.where("turns_before = 0 AND system_tokens > 0 AND NOT fits_whole").select(
+        "conversation",
+        F.explode(F.sequence(F.lit(0), last_band)).alias("band"),
+        _turn(F.col("opening"), is_new=F.lit(False)).alias("system"),
+    )
+
+
 def _laid_out(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Each turn's `place`, and its `start` and `end` in tokens. The system turn takes no space."""
     in_order = Window.partitionBy("conversation", "slice").orderBy("turn", "role", "text", "tokens")
@@ -101,31 +121,32 @@ def _laid_out(rows: DataFrame, slices: DataFrame) -> DataFrame:
     )
 
 
-def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """The history and new `turns` of every window.
+def _offers(turns: DataFrame) -> DataFrame:
+    """Each turn once for its own `window`, where it `is_new`, and for those that may repeat it.
 
     Cell `c` has the window `2c`. Its last turn, if it reaches too far for the budget, gets the
-    window `2c + 1` to itself. A turn is sent to its own window and to those that may repeat it.
+    window `2c + 1` to itself. The windows of a `band` of cells are put together in one task.
     """
     start, end, room, stride, cell = map(F.col, ("start", "end", "room", "stride", "cell"))
-    fits_whole = F.col("all_tokens") <= budget
     too_far = (end > cell * stride + room) & (start > cell * stride)
     own = 2 * cell + too_far.cast("int")
     near_next_cell = start >= (cell + 1) * stride - (room - stride)
     furthest = F.when(near_next_cell, 2 * cell + 3).otherwise(2 * cell + 1)
-    allowance = F.when(fits_whole, 0).otherwise(F.least(F.lit(history), floor_div(room, 2)))
-    beside_system = F.greatest(budget - F.col("system_tokens"), F.lit(max(budget // 4, 1)))
-    offers = (
-        turns.withColumn("room", beside_system)
-        .withColumn("stride", room - allowance)
-        .withColumn("cell", floor_div(start, stride))
-        .withColumn("last", F.when(fits_whole | (end == 0), own).otherwise(furthest))
+    return (
+        turns.withColumn("cell", floor_div(start, stride))
+        .withColumn("last", F.when(F.col("fits_whole") | (end == 0), own).otherwise(furthest))
         .select("*", F.posexplode(F.sequence(own, "last")).alias("distance", "window"))
         .withColumn("is_new", F.col("distance") == 0)
+        .withColumn("band", floor_div(F.col("window"), 2 * CELLS_PER_BAND))
+        .repartition("conversation", "band")
     )
-    is_new = F.col("is_new")
+
+
+def _spans(offers: DataFrame) -> DataFrame:
+    """The history and new `turns` of every window."""
+    start, end, room, stride, is_new = map(F.col, ("start", "end", "room", "stride", "is_new"))
     offered = F.struct("place", "start", "role", "text", "tokens", "is_new")
-    windows = offers.groupBy("conversation", "window", "room", "stride").agg(
+    windows = offers.groupBy("conversation", "band", "window", "room", "stride").agg(
         F.sort_array(F.collect_list(offered)).alias("offered"),
         F.min(F.when(is_new, F.col("place"))).alias("first_turn"),
         F.min(F.when(is_new, start)).alias("start"),
@@ -135,6 +156,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     chosen = F.filter("offered", lambda turn: turn["is_new"] | (turn["start"] >= earliest))
     return windows.where(F.col("first_turn").isNotNull()).select(
         "conversation",
+        "band",
         "first_turn",
         F.transform(chosen, lambda turn: _turn(turn, turn["is_new"])).alias("turns"),
     )

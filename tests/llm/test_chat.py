@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -83,6 +83,18 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark):
     assert covered == conversations and repeats > 50
 
 
+def test_long_conversation_is_spread_over_tasks_and_retains_its_system_turn(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = [(1, 0, "system", "rules")] + [(1, at, "assistant", "a" * 20) for at in range(1, 9000)]
+    windows = format_chats(turns(session, rows), 100, 30, F.length("text"))
+    found = windows.withColumn("task", F.spark_partition_id()).collect()
+    assert all(window.text.startswith("<|system|>\nrules</s>") for window in found)
+    assert sum(len(window.loss_spans) for window in found) == len(rows) - 1
+    assert max(Counter(window.task for window in found).values()) < len(found) / 3
+
+
 def test_odd_conversations_read_back_from_their_windows(spark):
     draw = random.Random(3)
     roles = ["system", "user", "assistant", "assistant", None, "tool|>\n<", ">"]
