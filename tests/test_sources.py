@@ -163,6 +163,14 @@ def test_large_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch, name)
     assert splits.distinct().count() > 2
 
 
+def test_tables_read_together_keep_their_records_of_several_lines_apart(spark, tmp_path):
+    categories = [(1, "two\nlines", "sport", None, '"\n"')]
+    written = dict.fromkeys(RAW_TABLES, []) | {CONTENT: AWKWARD_ITEMS, CATEGORIES: categories}
+    tables = csv_files.read_csv_tables(spark, write_csv_files(tmp_path / "csv", written))
+    for table in (CONTENT, CATEGORIES, USERS):
+        assert_same_rows(tables[table], written[table])
+
+
 def test_database_reload_replaces_rows_and_keeps_the_definition(spark):
     database = Database.in_process(spark)
     narrow = Database(database.url, {"createTableColumnTypes": "city VARCHAR(8)"})
