@@ -31,6 +31,9 @@ MARTS = {
     "user_dim": Mart(lambda star: users.user_dim(star.users)),
 }
 
+# The marts that are derived from events. The others stay as they are when only events arrive.
+EVENT_MARTS = (FACT, "date_dim")
+
 STAGING_VIEWS = {view_name(table): table for table in RAW_TABLES}
 
 LAYERS = {

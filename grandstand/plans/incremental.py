@@ -13,6 +13,7 @@ from grandstand.functions.dates import date_id, month_id
 from grandstand.models import fact
 from grandstand.models.dimensions import content_dim
 from grandstand.models.fact import FACT, GRAIN
+from grandstand.operators.copies import key_filter, split_by_filter
 from grandstand.operators.frames import distinct_values, join_null_safe
 from grandstand.operators.ranking import first_per_key
 from grandstand.plans.batches import BatchJob
@@ -41,6 +42,26 @@ def advance_high_water(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     return fact.interaction_fact(newer)
 
 
+def add_to_fact(snapshot: Snapshot, name: str, events: DataFrame) -> None:
+    """Count further staged events into a fact stored by day, so that it equals a full refresh.
+
+    Only the days that an interaction enters or leaves are rewritten. Late events touch many days
+    but few rows of each, so a filter of their keys lets the other rows pass by the shuffle.
+    """
+    new = materialize(fact.interactions(events))
+    if new.isEmpty():
+        return
+    new_keys = key_filter(new, GRAIN)
+    suspects, _ = split_by_filter(snapshot.read(name), new_keys, GRAIN)
+    continued = join_null_safe(suspects, new, GRAIN, "left_semi")
+    days = distinct_values(continued.select("date_id").union(new.select("date_id")), "date_id")
+    suspects, untouched = split_by_filter(snapshot.read(name, days), new_keys, GRAIN)
+    restated = fact.as_fact(fact.combine_interactions(suspects, new).hint("rebalance", "date_id"))
+    snapshot.drop_folders(name, snapshot.folders(name, days))
+    snapshot.append(name, untouched.unionByName(restated), rebalance=False)
+    snapshot.marks[HIGH_WATER] = fact.mark_micros(snapshot.read(name))
+
+
 class EventJob(BatchJob):
     """Tables that are built in full from `history` and then fed batches of staged events."""
 

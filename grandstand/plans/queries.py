@@ -107,8 +107,8 @@ def warehouse_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the warehouse after every feed batch, and show which runs are still stored."""
     raw, feed = read_raw_tables(spark, folder), read_table(spark, folder, EVENT_FEED)
     accepted = materialize(accepted_messages(feed, raw[EVENTS]))
-    loads = [raw]
-    for batch_no in distinct_values(feed, "batch_no"):
-        so_far = accepted.where(F.col("batch_no") <= batch_no).select(*EVENTS.columns)
-        loads.append(raw | {EVENTS: raw[EVENTS].union(so_far)})
-    return retention.publish_in_turn(spark, scratch_folder(spark, "warehouse"), loads)
+    batches = [
+        accepted.where(F.col("batch_no") == batch_no).select(*EVENTS.columns)
+        for batch_no in distinct_values(feed, "batch_no")
+    ]
+    return retention.publish_in_turn(spark, scratch_folder(spark, "warehouse"), [raw], batches)

@@ -1,15 +1,22 @@
 """Replacing the warehouse night after night while only two versions take up room."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grandstand.files import Files
-from grandstand.models.marts import MARTS
+from grandstand.models.fact import FACT
+from grandstand.models.marts import EVENT_MARTS, MARTS
+from grandstand.models.staging import stage
 from grandstand.operators.frames import literal_rows, row_counts
+from grandstand.plans.incremental import add_to_fact
 from grandstand.plans.warehouse import Warehouse
 from grandstand.scratch import scratch_scope
-from grandstand.sources.schemas import RAW_TABLES, Table
+from grandstand.session import concurrently
+from grandstand.sources.compaction import merge_similar_writes
+from grandstand.sources.event_store import STORED_EVENTS, by_day
+from grandstand.sources.schemas import EVENTS, RAW_TABLES, Table
 
 REPORT_SCHEMA = (
     "run_no int, table_name string, row_count bigint, retained boolean, rows_at_end bigint"
@@ -17,32 +24,56 @@ REPORT_SCHEMA = (
 
 
 def publish_in_turn(
-    spark: SparkSession, root: str, loads: Iterable[Mapping[Table, DataFrame]]
+    spark: SparkSession,
+    root: str,
+    loads: Iterable[Mapping[Table, DataFrame]],
+    event_batches: Iterable[DataFrame] = (),
 ) -> DataFrame:
-    """Publish each set of checked raw tables with fresh marts, and report what is left of each.
+    """Publish run after run with fresh marts, and report what is left of each.
+
+    Each of `loads`, a set of checked raw tables, makes a run that replaces everything. Each of
+    `event_batches`, checked events that are not stored yet, then makes a run that adds them. It
+    shares with its predecessor all folders that they do not change.
 
     Every commit frees what neither its run nor the one before needs. A run counts as `retained`
-    if all its folders are still there at the end, and is then read again by a reader that began
-    on it.
+    if its commit and all its folders are still there at the end, and is then read again by a
+    reader that began on it.
     """
     runs = []
-    for tables in loads:
-        warehouse = Warehouse(spark, root)
-        with scratch_scope(spark):
-            warehouse.load(tables, checked=True)
-            warehouse.build()
-        warehouse.publish()
-        runs.append((warehouse, _table_sizes(warehouse)))
-
-    files, report = Files(spark, root), []
+    for write, inputs in ((_replace_all, loads), (_add_events, event_batches)):
+        for rows in inputs:
+            warehouse = Warehouse(spark, root)
+            with scratch_scope(spark):
+                write(warehouse, rows)
+            warehouse.snapshot.release_older_versions()
+            warehouse.publish()
+            runs.append((warehouse, _table_sizes(warehouse)))
+
+    report = []
     for run_no, (reader, sizes) in enumerate(runs):
-        folders = (folder for name in reader.snapshot for folder in reader.snapshot.folders(name))
-        retained = all(map(files.exists, folders))
+        retained = reader.snapshot.is_kept()
         at_end = _table_sizes(reader) if retained else {}
         report += [(run_no, name, rows, retained, at_end.get(name)) for name, rows in sizes.items()]
     return literal_rows(spark, report, REPORT_SCHEMA)
 
 
+def _replace_all(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
+    warehouse.load(tables, checked=True)
+    warehouse.build()
+
+
+def _add_events(warehouse: Warehouse, events: DataFrame) -> None:
+    """Append raw events, and bring their marts to what a full refresh would give."""
+    snapshot = warehouse.snapshot
+    snapshot.append(STORED_EVENTS, by_day(events))
+    merge_similar_writes(snapshot, STORED_EVENTS)
+    steps = [
+        partial(add_to_fact, snapshot, f"marts/{FACT}", stage(events, EVENTS)),
+        partial(warehouse.build, [name for name in EVENT_MARTS if name != FACT]),
+    ]
+    concurrently(warehouse.spark, call, steps)
+
+
 def _table_sizes(warehouse: Warehouse) -> dict[str, int]:
     tables = {f"raw_{table.name}": warehouse.raw(table) for table in RAW_TABLES}
     tables |= {name: warehouse.table("marts", name) for name in MARTS}

@@ -177,6 +177,15 @@ class Snapshot:
         self._committed.pop(name, None)
         self.commit()
 
+    def release_older_versions(self) -> None:
+        """Let the next commit keep only what it and this version need, in unchanged tables too."""
+        self._previous = {}
+
+    def is_kept(self) -> bool:
+        """Whether this version's commit and all its folders are still stored."""
+        folders = (folder for name in self for folder in self.folders(name))
+        return all(map(self._files.exists, [self._commit_path(self.version), *folders]))
+
     def unused_folders(self) -> list[str]:
         """The folders that no kept version needs. They may be deleted while no writer runs."""
         needed, unused = self._needed_paths(), []

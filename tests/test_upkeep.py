@@ -3,6 +3,9 @@
 import pytest
 
 from grandstand.models.fact import FACT
+from grandstand.models.marts import MARTS
+from grandstand.models.star import Star
+from grandstand.operators import copies
 from grandstand.plans import catalog, queries
 from grandstand.plans.warehouse import Warehouse
 from grandstand.sources import compaction
@@ -13,6 +16,7 @@ from grandstand.sources.snapshot import Snapshot
 from tests.sites import TINY
 from tests.support import (
     assert_same_rows,
+    at,
     defined,
     event,
     message,
@@ -65,6 +69,59 @@ def test_only_the_last_two_runs_stay_stored(spark, tmp_path):
     ]
 
 
+def retention_run(spark, tmp_path, monkeypatch, tables) -> tuple:
+    """The report of the runs over `tables`, and the warehouse that they leave."""
+    root = str(tmp_path / "warehouse")
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: root)
+    report = queries.warehouse_retention(spark, write_tables(tmp_path / "site", tables))
+    return report, Warehouse(spark, root)
+
+
+def test_a_run_rewrites_only_what_its_events_change(spark, tmp_path, monkeypatch):
+    # With a filter of one word, keys that are not in the batch pass it too.
+    monkeypatch.setattr(copies, "FILTER_WORDS", 1)
+    quiet, later, late = at("2025-03-01"), at("2025-03-07"), at("2025-02-20")
+    stored = [event(n, item=n) for n in range(40)]
+    stored += [event(40, quiet, item=40), event(41, later, session="")]
+    added = [event(50, late, item=3), event(51, at("2027-01-01"), session="", seconds=7, done=1)]
+    added += [event(n, item=n) for n in range(60, 80)]
+    feed = [message(n, 1, row) for n, row in enumerate(added)]
+    publish, folders = Warehouse.publish, []
+
+    def publish_and_note(warehouse):
+        publish(warehouse)
+        folders.append({name: set(warehouse.snapshot.folders(name)) for name in warehouse.snapshot})
+
+    monkeypatch.setattr(Warehouse, "publish", publish_and_note)
+    _, live = retention_run(spark, tmp_path, monkeypatch, TINY | {EVENTS: stored, EVENT_FEED: feed})
+    first, second = folders
+    replaced = {name: gone for name in first if (gone := first[name] - second[name])}
+    assert replaced.keys() == {f"marts/{FACT}", "marts/date_dim"}
+    assert {folder[-8:] for folder in replaced[f"marts/{FACT}"]} == {"20250305", "20250307"}
+    assert_same_rows(live.raw(EVENTS), stored + added)
+    for name, mart in MARTS.items():
+        assert_same_rows(live.table("marts", name), mart.build(Star(live.raw)))
+
+
+def test_runs_without_new_events_still_free_older_runs(spark, tmp_path, monkeypatch):
+    feed = [message(batch_no, batch_no, event(2)) for batch_no in (1, 2, 3)]
+    tables = TINY | {EVENTS: [event(1)], EVENT_FEED: feed}
+    report, live = retention_run(spark, tmp_path, monkeypatch, tables)
+    assert rows_of(report.where("retained").select("run_no").distinct()) == [(2,), (3,)]
+    assert len(list(tmp_path.glob(f"warehouse/marts/{FACT}/write=*"))) == 1
+    assert rows_of(live.table("marts", FACT).select("time_spent_seconds")) == [(20,)]
+    assert live.snapshot.unused_folders() == []
+
+
+def test_a_key_filter_passes_every_key_of_its_batch_and_few_others(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    batch = rows.where("key IS NULL OR key % 50 = 0")
+    suspects, others = copies.split_by_filter(rows, copies.key_filter(batch, ["key"]), ["key"])
+    assert set(rows_of(batch)) <= set(rows_of(suspects))
+    assert others.count() > 4850
+    assert_same_rows(suspects.union(others), rows)
+
+
 def test_dictionary_follows_the_published_tables(spark, tiny_site, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="described_")
     warehouse.load(read_raw_tables(spark, tiny_site))
