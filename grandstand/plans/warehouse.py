@@ -18,7 +18,7 @@ from grandstand.quality.audits import fact_drift
 from grandstand.quality.constraints import enforce_constraints
 from grandstand.quality.gate import check_report
 from grandstand.scratch import materialize
-from grandstand.session import concurrently
+from grandstand.session import concurrently, dense_codec
 from grandstand.sources.event_store import EVENT_DAY, by_day
 from grandstand.sources.schemas import EVENTS, RAW_TABLES, Table
 from grandstand.sources.snapshot import Snapshot
@@ -48,7 +48,7 @@ class Warehouse:
         self.root = root
         self.external_raw = external_raw
         self.catalog_prefix = catalog_prefix
-        self.snapshot = Snapshot(spark, root)
+        self.snapshot = Snapshot(spark, root, dense_codec(spark))
 
     def raw(self, table: Table) -> DataFrame:
         if self.external_raw:
@@ -178,4 +178,4 @@ class Warehouse:
 
     def discard(self) -> None:
         """Forget unpublished changes and return to what readers see."""
-        self.snapshot = Snapshot(self.spark, self.root)
+        self.snapshot = Snapshot(self.spark, self.root, dense_codec(self.spark))

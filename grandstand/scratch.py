@@ -47,7 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     Besides cutting the lineage, this gives the planner the true size of the rows, so that it
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     skewed join only when both sides are freshly shuffled, which an aggregate by the join key
     is not until it has been written out.
     """
-    return _write_and_read(rows, _scope_folder.get())
+    return _write_and_read(rows, _scope_folder.get(), codec)
 
 
 class LoopState:
@@ -75,8 +75,8 @@ class LoopState:
             outdated.remove()
 
 
-def _write_and_read(rows: DataFrame, parent: str | None) -> DataFrame:
+def _write_and_read(rows: DataFrame, parent: str | None, codec: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{parent or scratch_folder(spark, 'rows')}/{uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -61,6 +61,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet codec for bulky data: Zstandard, unless the caller has chosen one."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call `action` on every item at once, so small Spark jobs do not queue behind large ones."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

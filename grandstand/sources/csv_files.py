@@ -30,14 +30,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A compressed file is read by one task, so it is kept to about one split's worth of text.
+RECORDS_PER_COMPRESSED_FILE = 1_000_000
+
 # Per folder of exports, the latest one that this process has written.
 _own_exports: dict[str, OwnPath] = {}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder of CSV files."""
+def write_csv(rows: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write rows to a new folder of CSV files, plain or `compressed` with gzip."""
     instants = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
-    rows.write.options(**_DIALECT).csv(folder, timestampFormat=instants)
+    writer = rows.write.options(**_DIALECT)
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_COMPRESSED_FILE)
+    writer.csv(folder, timestampFormat=instants)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

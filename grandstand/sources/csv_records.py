@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.csv_fields import split_fields, typed_value, unquote
 from grandstand.scratch import materialize
+from grandstand.session import dense_codec
 from grandstand.sources.schemas import Table
 
 REFUSAL = "Refused CSV input "
@@ -35,7 +36,8 @@ def file_records(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             (quotes % 2).alias("toggles"),
-        )
+        ),
+        dense_codec(spark),
     ).withColumn("stretch", F.shiftright("line", LINES_PER_STRETCH_BITS))
     involved = materialize(_involved_stretches(lines))
     plain = lines.join(involved, _STRETCH, "anti").select("file", "value")

@@ -34,10 +34,12 @@ class Snapshot:
 
     `marks` are small values, such as the batches applied, that are committed with the tables.
     A table may be partitioned by one integer column that is never null, and bucketed by a key.
+    Tables without buckets are written with `codec`, if given, instead of the session's.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, codec: str | None = None) -> None:
         self.spark = configure(spark)
+        self._codec = codec
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
         self.version = self._latest_version()
@@ -146,9 +148,9 @@ class Snapshot:
             self._buckets(name).insert(rows, write.name.removeprefix("write="))
         elif column:
             arranged = rows.hint("rebalance", column) if rebalance else rows
-            arranged.write.partitionBy(column).parquet(write.path)
+            arranged.write.partitionBy(column).parquet(write.path, compression=self._codec)
         else:
-            rows.write.parquet(write.path)
+            rows.write.parquet(write.path, compression=self._codec)
         folders = self._tables[name]["folders"]
         if column:
             for part in map(self._claim, write.children()):

@@ -117,6 +117,16 @@ def test_every_short_run_of_special_characters_survives(spark, tmp_path, line_br
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), SESSIONS), sessions)
 
 
+def test_compressed_files_are_bounded_and_read_back_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_COMPRESSED_FILE", 1)
+    folder, items = tmp_path / "out", raw(spark, CONTENT, AWKWARD_ITEMS)
+    csv_files.write_csv(items.coalesce(1), str(folder), compressed=True)
+    assert len(list(folder.glob("*.csv.gz"))) == len(AWKWARD_ITEMS)
+    rows = csv_files.read_csv(spark, str(folder), CONTENT)
+    assert_same_rows(rows, AWKWARD_ITEMS)
+    assert any(path.endswith(".zstd.parquet") for path in rows.inputFiles())
+
+
 def test_export_tells_null_from_blank_and_doubles_quotes(spark, tmp_path):
     rows = raw(spark, CATEGORIES, [(1, 'say "hi"', "", None, None)])
     csv_files.write_csv(rows, str(tmp_path / "out"))

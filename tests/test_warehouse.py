@@ -68,6 +68,18 @@ def test_raw_events_are_stored_by_day(warehouse):
     assert set(days) == {int(f"{row[4]:%Y%m%d}") for row in TINY[EVENTS]}
 
 
+def test_tables_are_stored_with_zstandard_unless_the_caller_chooses(spark, warehouse, tmp_path):
+    def codecs(rows) -> set[str]:
+        return {path.split(".")[-2] for path in rows.inputFiles()}
+
+    assert codecs(warehouse.raw(EVENTS)) == codecs(warehouse.table("marts", FACT)) == {"zstd"}
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    other = Warehouse(session, str(tmp_path))
+    other.snapshot.replace("raw/users", raw(session, USERS, TINY[USERS]))
+    assert codecs(other.raw(USERS)) == {"snappy"}
+
+
 def test_commands_answer_from_the_stored_marts(spark, warehouse, tmp_path):
     request = tmp_path / "request.json"
     request.write_text('{"measures": ["interactions"], "first_day": "2025-12-29"}')
